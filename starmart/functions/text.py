@@ -31,7 +31,7 @@ def sorted_text(values: Column, separator: str = ", ") -> Column:
     return F.concat_ws(separator, F.sort_array(values))
 
 
-def spelling_key(text: Column) -> Column:
+def spelling_key(text: Column | str) -> Column:
     """What is left of a name without its case, accents, Unicode form, hyphens and spacing.
 
     Spark has no Unicode normalisation, so that step runs in Arrow. Apply it to distinct values.

@@ -11,7 +11,7 @@ from pyspark.sql import types as T
 from starmart.functions.measures import total
 from starmart.functions.parsing import TEXT, named, typed
 from starmart.operators.joins import lookup
-from starmart.operators.rows import stack
+from starmart.operators.rows import stack, tally
 
 
 def per_table(reports: Mapping[str, DataFrame], label: str = "table_name") -> DataFrame:
@@ -21,7 +21,7 @@ def per_table(reports: Mapping[str, DataFrame], label: str = "table_name") -> Da
 
 def row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Each table's `row_count`."""
-    return per_table({name: df.agg(F.count("*").alias("row_count")) for name, df in tables.items()})
+    return per_table({name: tally(df) for name, df in tables.items()})
 
 
 def table_shape(df: DataFrame) -> DataFrame:
@@ -129,8 +129,7 @@ def heavy_values(df: DataFrame, column: str, min_share: float) -> DataFrame:
     values = df.select(named(column).cast(TEXT).alias("value")).where(F.isnotnull("value"))
     (candidates,) = values.freqItems(["value"], min_share / 2).first()
     return (
-        values.groupBy(F.when(F.col("value").isin(candidates), F.col("value")).alias("value"))
-        .agg(F.count("*").alias("row_count"))
+        tally(values, F.when(F.col("value").isin(candidates), F.col("value")).alias("value"))
         .withColumn("value_count", F.sum("row_count").over(Window.partitionBy()))
         .where(F.isnotnull("value") & (F.col("row_count") / F.col("value_count") >= min_share))
     )

@@ -17,6 +17,11 @@ def stack(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
 
 
+def tally(df: DataFrame, *columns: Column | str) -> DataFrame:
+    """Each distinct combination of the columns, with its `row_count`."""
+    return df.groupBy(*columns).agg(F.count("*").alias("row_count"))
+
+
 def is_complete(df: DataFrame, columns: Sequence[str]) -> Column:
     """Whether none of the columns is null or NaN. Empty text is a value."""
     tests = [named(name).isNotNull() for name in columns]

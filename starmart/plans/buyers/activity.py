@@ -8,7 +8,8 @@ from starmart.functions.dates import day_of, days_between, month_of
 from starmart.functions.measures import sums, total
 from starmart.operators.quantiles import with_quantile_scores
 from starmart.operators.rows import drop_incomplete
-from starmart.plans.entities import current_orders, paid_totals, with_buyer
+from starmart.plans.entities import current_orders, with_buyer
+from starmart.plans.gold.model import payment_totals
 from starmart.plans.silver.tables import Silver
 from starmart.sources.parquet import overwrite_table
 from starmart.sources.scratch import materialize
@@ -19,7 +20,7 @@ SKETCH_BITS = 14
 
 def buyer_measures(silver: Silver) -> DataFrame:
     """Each buyer's `recency_days` before the latest purchase of all, `frequency` and `monetary`."""
-    orders = _dated_orders(silver).join(paid_totals(silver), "order_id", "left")
+    orders = _dated_orders(silver).join(payment_totals(silver), "order_id", "left")
     buyers = materialize(
         _with_known_buyer(orders, silver)
         .groupBy("customer_unique_id")

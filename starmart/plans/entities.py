@@ -97,11 +97,6 @@ def shipped_items(silver: Silver, orders: DataFrame) -> DataFrame:
     return items.withColumn("distance_km", route)
 
 
-def paid_totals(silver: Silver) -> DataFrame:
-    """The `paid_total` of each order that has payments."""
-    return silver["payments"].groupBy("order_id").agg(F.sum("payment_value").alias("paid_total"))
-
-
 def scored_reviews(silver: Silver) -> DataFrame:
     """The reviews whose score is on the scale."""
     return silver["reviews"].where(F.col("review_score").between(LOWEST_SCORE, HIGHEST_SCORE))

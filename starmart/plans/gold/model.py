@@ -9,13 +9,24 @@ from starmart.operators.joins import lookup
 from starmart.operators.keys import business_key, with_row_key
 from starmart.plans.silver.tables import Silver
 
-_ITEM_COLUMNS = ("order_id", "product_id", "seller_id", "price", "freight_value")
-_KEYED_ENTITIES = ("customer", "product", "seller")
+_ITEM_COLUMNS = {
+    "order_id": "order_id",
+    "product_id": "product_key",
+    "seller_id": "seller_key",
+    "price": "item_price",
+    "freight_value": "item_freight_value",
+}
+
+
+def with_place(addresses: DataFrame, silver: Silver) -> DataFrame:
+    """Add the point of each `zip_code`. Silver has one per prefix, so no row is added or lost."""
+    names = {"zip_prefix": "zip_code", "city": "geo_city", "state": "geo_state"}
+    return lookup(addresses, silver["geolocation"].withColumnsRenamed(names), "zip_code")
 
 
 def dim_customers(silver: Silver) -> DataFrame:
     """One row per customer, with the coordinates and place names of their zip prefix."""
-    return _with_place(silver["customers"], silver).select(
+    return with_place(silver["customers"], silver).select(
         *business_key("customer"),
         "customer_unique_id",
         "zip_code",
@@ -30,7 +41,7 @@ def dim_customers(silver: Silver) -> DataFrame:
 
 def dim_sellers(silver: Silver) -> DataFrame:
     """One row per seller, with the coordinates of their zip prefix."""
-    return _with_place(silver["sellers"], silver).select(
+    return with_place(silver["sellers"], silver).select(
         *business_key("seller"), "zip_code", "city", "state", "latitude", "longitude"
     )
 
@@ -62,14 +73,30 @@ def dim_date(silver: Silver) -> DataFrame:
     return number_days(purchase_days(silver["orders"]))
 
 
-def order_metrics(silver: Silver, exact_totals: bool = False) -> DataFrame:
-    """Per distinct version of an order: what was paid, how, and its mean review score.
+def payment_totals(silver: Silver) -> DataFrame:
+    """Per order with payments: `payment_rows`, `paid_total` and the list of `payment_types`."""
+    return (
+        silver["payments"]
+        .groupBy("order_id")
+        .agg(
+            F.count("*").alias("payment_rows"),
+            F.sum("payment_value").alias("paid_total"),
+            distinct_list("payment_type").alias("payment_types"),
+        )
+    )
 
-    `paid_total` is the true sum of the payments. `total_order_value` is the figure that the
-    fact table has always carried, in which each payment counts once per review and per repeat
-    of the order row; `exact_totals` makes it the true sum too. Both come from per-order
-    aggregates, so the payments and reviews of an order are never paired.
-    """
+
+def review_totals(silver: Silver) -> DataFrame:
+    """Per order with reviews: `review_rows` and `avg_review_score`, in range or not."""
+    return (
+        silver["reviews"]
+        .groupBy("order_id")
+        .agg(F.count("*").alias("review_rows"), F.avg("review_score").alias("avg_review_score"))
+    )
+
+
+def order_versions(silver: Silver) -> DataFrame:
+    """Each distinct version of an order, with its `order_rows` and the order's two totals."""
     versions = (
         silver["orders"]
         .groupBy(
@@ -81,20 +108,22 @@ def order_metrics(silver: Silver, exact_totals: bool = False) -> DataFrame:
         )
         .agg(F.count("*").alias("order_rows"))
     )
-    payments = (
-        silver["payments"]
-        .groupBy("order_id")
-        .agg(F.sum("payment_value").alias("paid_total"), distinct_list("payment_type").alias("types"))
-    )
-    reviews = (
-        silver["reviews"]
-        .groupBy("order_id")
-        .agg(F.count("*").alias("review_rows"), F.avg("review_score").alias("avg_review_score"))
-    )
+    totals = payment_totals(silver).join(review_totals(silver), "order_id", "full")
+    return lookup(versions, totals, "order_id")
+
+
+def order_metrics(silver: Silver, exact_totals: bool = False) -> DataFrame:
+    """Per distinct version of an order: what was paid, how, and its mean review score.
+
+    `paid_total` is the true sum of the payments. `total_order_value` is the sum over a join of
+    orders, reviews and payments, which existing dashboards expect: each payment counts once per
+    review and per repeat of the order row. `exact_totals` makes it the true sum too. Both come
+    from per-order aggregates, so the payments and reviews of an order are never paired.
+    """
     order_value = F.col("paid_total")
     if not exact_totals:
         order_value = order_value * F.col("order_rows") * F.coalesce("review_rows", F.lit(1))
-    return lookup(versions, payments.join(reviews, "order_id", "full"), "order_id").select(
+    return order_versions(silver).select(
         "order_id",
         "customer_id",
         day_of("order_purchase_timestamp").alias("order_date"),
@@ -104,27 +133,41 @@ def order_metrics(silver: Silver, exact_totals: bool = False) -> DataFrame:
         "order_delivered_customer_date",
         order_value.alias("total_order_value"),
         "paid_total",
-        F.coalesce("types", F.lit("")).alias("payment_types"),
+        F.coalesce("payment_types", F.lit("")).alias("payment_types"),
         "avg_review_score",
     )
 
 
-def item_facts(items: DataFrame, metrics: DataFrame, date_column: str) -> DataFrame:
+def with_date_key(rows: DataFrame, dates: DataFrame) -> DataFrame:
+    """Swap `order_date` for its key in the date dimension; no date gives a null key."""
+    # Safe to broadcast: at most one 8-byte row per calendar day.
+    keys = F.broadcast(dates.select(F.col("full_date").alias("order_date"), "date_key"))
+    return rows.join(keys, "order_date", "left").drop("order_date")
+
+
+def item_measures(silver: Silver) -> DataFrame:
+    """The columns that an item gives to the fact, under their names there."""
+    return silver["order_items"].select(*_ITEM_COLUMNS).withColumnsRenamed(_ITEM_COLUMNS)
+
+
+def item_facts(silver: Silver, metrics: DataFrame, date_column: str) -> DataFrame:
     """Each item with each version of its order, dated by the metrics' `date_column`.
 
     Only `item_price` and `item_freight_value` may be summed: the order's figures repeat on each
     of its items. Keys stay even if their dimension lacks them.
     """
-    return lookup(items.select(*_ITEM_COLUMNS), metrics, "order_id", "inner").select(
+    return lookup(item_measures(silver), metrics, "order_id", "inner").select(
         "order_id",
-        *(F.col(f"{entity}_id").alias(f"{entity}_key") for entity in _KEYED_ENTITIES),
+        F.col("customer_id").alias("customer_key"),
+        "product_key",
+        "seller_key",
         date_column,
         "order_purchase_timestamp",
         "order_delivered_customer_date",
         "delivered_date",
         "estimated_date",
-        F.col("price").alias("item_price"),
-        F.col("freight_value").alias("item_freight_value"),
+        "item_price",
+        "item_freight_value",
         "total_order_value",
         "avg_review_score",
         "payment_types",
@@ -133,10 +176,8 @@ def item_facts(items: DataFrame, metrics: DataFrame, date_column: str) -> DataFr
 
 def fact_sales(silver: Silver, exact_totals: bool = False) -> DataFrame:
     """Every item sold, with a unique `fact_key`, its dimension keys and its order's metrics."""
-    # At most one 8-byte row per calendar day. Joining it to orders rather than items is cheaper.
-    date_keys = dim_date(silver).select(F.col("full_date").alias("order_date"), "date_key")
-    metrics = order_metrics(silver, exact_totals).join(F.broadcast(date_keys), "order_date", "left")
-    return with_row_key(item_facts(silver["order_items"], metrics, "date_key"), "fact_key")
+    metrics = with_date_key(order_metrics(silver, exact_totals), dim_date(silver))
+    return with_row_key(item_facts(silver, metrics, "date_key"), "fact_key")
 
 
 def star_schema(silver: Silver, exact_totals: bool = False) -> dict[str, DataFrame]:
@@ -148,9 +189,3 @@ def star_schema(silver: Silver, exact_totals: bool = False) -> dict[str, DataFra
         "dim_date": dim_date(silver),
         "fact_sales": fact_sales(silver, exact_totals),
     }
-
-
-def _with_place(addresses: DataFrame, silver: Silver) -> DataFrame:
-    """Silver has one point per prefix, so the lookup neither adds nor removes a row."""
-    names = {"zip_prefix": "zip_code", "city": "geo_city", "state": "geo_state"}
-    return lookup(addresses, silver["geolocation"].withColumnsRenamed(names), "zip_code")

@@ -52,7 +52,7 @@ def apply_increment(table: VersionedTable, silver: Silver, before: str | None =
         return lookup(rows, order_ids, "order_id", "left_semi") if since else rows
 
     known = Silver(known_rows)
-    facts = item_facts(known["order_items"], order_metrics(known), "order_date")
+    facts = item_facts(known, order_metrics(known), "order_date")
     # More rows may yet come with the latest landing time, so the next increment starts at it.
     reached = before or touched.agg(F.max("landed_at").cast("string")).first()[0] or since
     table.replace(order_ids, facts, complete_before=reached)

@@ -10,7 +10,7 @@ from starmart.functions.text import spelling_key, state_code
 from starmart.operators.joins import lookup
 from starmart.operators.quality import key_counts, rule_violations
 from starmart.operators.quantiles import exact_medians
-from starmart.operators.rows import drop_incomplete, least_per_key, stack
+from starmart.operators.rows import drop_incomplete, least_per_key, stack, tally
 from starmart.operators.schema import conform
 from starmart.plans.silver.tables import Silver
 from starmart.sources.parquet import read_table
@@ -164,8 +164,8 @@ def city_spellings(spark: SparkSession, bronze_dir: str) -> DataFrame:
         )
         for extract, owner in ADDRESS_OWNERS.items()
     )
-    counted = drop_incomplete(places).groupBy("state", "spelling").agg(F.count("*").alias("row_count"))
-    spellings = materialize(counted.withColumn("city_key", spelling_key(F.col("spelling"))), "cities")
+    counted = tally(drop_incomplete(places), "state", "spelling")
+    spellings = materialize(counted.withColumn("city_key", spelling_key("spelling")), "spellings")
     city = ["state", "city_key"]
     commonest = least_per_key(spellings, city, prefer=[-F.col("row_count")], keep=["spelling"])
     return lookup(spellings, commonest.withColumnRenamed("spelling", "standard_spelling"), city)

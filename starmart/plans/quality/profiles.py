@@ -22,6 +22,7 @@ from starmart.operators.quality import (
     row_counts,
     unreadable_values,
 )
+from starmart.operators.rows import tally
 from starmart.plans.extracts import CONVERSIONS, EXTRACTS, SOURCE_KEYS
 from starmart.session import for_each
 from starmart.sources.parquet import read_table
@@ -154,5 +155,4 @@ def late_arrivals(spark: SparkSession, bronze_dir: str, grace_days: int = 1) ->
 
 def _spellings(df: DataFrame, column: str) -> DataFrame:
     """Counting first means that each spelling is parsed once."""
-    values = df.where(F.isnotnull(column)).groupBy(F.col(column).cast(TEXT).alias("raw_value"))
-    return values.agg(F.count("*").alias("row_count"))
+    return tally(df.where(F.isnotnull(column)), F.col(column).cast(TEXT).alias("raw_value"))

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from starmart.catalog import job
 from starmart.operators.quality import per_table
-from starmart.operators.rows import is_complete, least_per_key
+from starmart.operators.rows import is_complete, least_per_key, tally
 from starmart.plans.extracts import REQUIRED_IDS
 from starmart.plans.silver import cleaners
 from starmart.session import for_each
@@ -39,7 +39,7 @@ def quarantine_rejects(
         )
         rejects = overwrite_table(_rejects(raw, extract), quarantine_dir, extract)
         kept = rejects.agg(F.lit(KEPT), F.lit(raw.count()) - F.count("*"))
-        return rejects.groupBy("outcome").agg(F.count("*").alias("row_count")).union(kept)
+        return tally(rejects, "outcome").union(kept)
 
     ledger = per_table(for_each(spark, [*_ONE_ROW_PER_KEY, *REQUIRED_IDS], account_for))
     return ledger.where(F.col("row_count") > 0)

@@ -9,13 +9,13 @@ from starmart.plans.entities import (
     current_orders,
     delivery_days,
     order_scores,
-    paid_totals,
     product_categories,
     sold_items,
     with_buyer,
     with_category,
     with_seller_state,
 )
+from starmart.plans.gold.model import payment_totals
 from starmart.plans.silver.tables import Silver
 from starmart.sources.parquet import overwrite_table
 
@@ -47,7 +47,7 @@ def load_order_summary(spark: SparkSession, data_dir: str, out_dir: str | None =
     orders = (
         current_orders(silver, "customer_id", "purchased_at", "delivered_at", "delivery_delay")
         .join(contents, "order_id", "left")
-        .join(paid_totals(silver), "order_id", "left")
+        .join(payment_totals(silver), "order_id", "left")
         .join(order_scores(silver), "order_id", "left")
     )
     totals = ("item_count", "seller_count", "goods_value", "freight_total", "paid_total")

@@ -20,6 +20,7 @@ from starmart.plans.extracts import CONVERSIONS, REQUIRED_IDS
 PAYMENT_TYPE_NAMES = {"boleto": "bank slip"}
 UNKNOWN_CATEGORY = "Unknown"
 
+LOCAL_NAME, ENGLISH_NAME = "product_category_name", "product_category_name_english"
 BOX_SIDES = ("product_length_cm", "product_height_cm", "product_width_cm")
 
 
@@ -47,9 +48,14 @@ def standard_geolocation(raw: DataFrame, *extra: Column | str) -> DataFrame:
     )
 
 
+def chosen_customers(raw: DataFrame) -> DataFrame:
+    """The row that stands for each customer id, complete or not."""
+    return least_per_key(standard_customers(raw), ["customer_id"])
+
+
 def clean_customers(raw: DataFrame) -> DataFrame:
     """One row per customer. If the chosen row is incomplete, the customer is dropped."""
-    return drop_incomplete(least_per_key(standard_customers(raw), ["customer_id"]))
+    return drop_incomplete(chosen_customers(raw))
 
 
 def clean_sellers(raw: DataFrame) -> DataFrame:
@@ -84,21 +90,27 @@ def clean_reviews(raw: DataFrame) -> DataFrame:
     return _identified_rows(raw, "raw_reviews")
 
 
-def clean_products(raw: DataFrame, translation: DataFrame) -> DataFrame:
-    """Every product listing, with its English category, weight in kilograms and box volume.
+def translated_products(raw: DataFrame, translation: DataFrame) -> DataFrame:
+    """Every product listing with each English name of its category, or with null.
 
     Neither side is deduplicated, so a category translated twice repeats its products. Both
     sides come straight from a scan: Spark broadcasts the translation by its file size, or else
     splits a hot category itself.
     """
-    local, english = "product_category_name", "product_category_name_english"
-    names = convert_columns(translation, {local: TEXT, english: TEXT})
-    derived = {
-        "product_category": F.coalesce(english, local, F.lit(UNKNOWN_CATEGORY)),
-        "product_weight_kg": kilograms(typed(raw, "product_weight_g", DOUBLE)),
-        "product_volume_cm3": box_volume(*(typed(raw, side, DOUBLE) for side in BOX_SIDES)),
-    }
-    return convert_columns(raw, {local: TEXT}).join(names, local, "left").withColumns(derived)
+    products = convert_columns(raw, {"product_id": TEXT, LOCAL_NAME: TEXT})
+    names = convert_columns(translation, {LOCAL_NAME: TEXT, ENGLISH_NAME: TEXT})
+    return products.join(names, LOCAL_NAME, "left")
+
+
+def clean_products(raw: DataFrame, translation: DataFrame) -> DataFrame:
+    """Every product listing, with its English category, weight in kilograms and box volume."""
+    return translated_products(raw, translation).withColumns(
+        {
+            "product_category": F.coalesce(ENGLISH_NAME, LOCAL_NAME, F.lit(UNKNOWN_CATEGORY)),
+            "product_weight_kg": kilograms(typed(raw, "product_weight_g", DOUBLE)),
+            "product_volume_cm3": box_volume(*(typed(raw, side, DOUBLE) for side in BOX_SIDES)),
+        }
+    )
 
 
 def _ids(raw: DataFrame, *names: str) -> list[Column]:
