@@ -65,6 +65,6 @@ def calendar_attributes(day: Column) -> dict[str, Column]:
         "day": F.dayofmonth(day),
         "quarter": F.quarter(day),
         "day_of_week": weekday,
-        "day_name": F.element_at(F.lit(list(DAY_NAMES)), weekday),
+        "day_name": F.elt(weekday, *map(F.lit, DAY_NAMES)),
         "is_weekend": F.coalesce(weekday.isin(SUNDAY, SATURDAY), F.lit(False)),
     }

@@ -149,35 +149,66 @@ def primary_key_faults(df: DataFrame, key: str) -> DataFrame:
     )
 
 
-def key_counts(tables: Mapping[str, DataFrame], key: str) -> DataFrame:
-    """Per value of `key`, null included, its number of rows in each table, as one column each.
+def key_counts(tables: Mapping[str, DataFrame], *keys: str) -> DataFrame:
+    """Per value of `keys`, null included, its number of rows in each table, as one column each.
 
     A union and one aggregation stand in for outer joins, so neither hot nor repeated keys matter.
     """
-    tagged = stack(df.select(key, F.lit(True).alias(name)) for name, df in tables.items())
-    return tagged.groupBy(key).agg(*(F.count(name).alias(name) for name in tables))
-
-
-def foreign_key_faults(fact: DataFrame, dimension: DataFrame, key: str) -> DataFrame:
-    """One row: `fact_rows`, `null_rows` (which pass, as in SQL), `orphan_rows`, `orphan_keys`."""
-    is_null, rows = F.col(key).isNull(), F.col("fact")
-    is_orphan = ~is_null & (F.col("dimension") == 0)
-    return key_counts({"fact": fact, "dimension": dimension}, key).agg(
-        total(rows).alias("fact_rows"),
-        total(F.when(is_null, rows)).alias("null_rows"),
-        total(F.when(is_orphan, rows)).alias("orphan_rows"),
-        F.count_if(is_orphan).alias("orphan_keys"),
-    )
+    tagged = stack(df.select(*keys, F.lit(True).alias(name)) for name, df in tables.items())
+    return tagged.groupBy(*keys).agg(*(F.count(name).alias(name) for name in tables))
+
+
+def key_usage(fact: DataFrame, dimensions: Mapping[str, DataFrame]) -> DataFrame:
+    """Per `key_name` and `key_value` (as text), its `fact_rows` and its `dimension_rows`.
+
+    `dimensions` are given by the name of their key, which is also the fact's column.
+    """
+
+    def keys_of(df: DataFrame, *names: str) -> DataFrame:
+        as_text = df.select(*(F.col(name).cast(TEXT) for name in names))
+        return as_text.unpivot([], list(names), "key_name", "key_value")
+
+    sides = {
+        "fact_rows": keys_of(fact, *dimensions),
+        "dimension_rows": stack(keys_of(table, key) for key, table in dimensions.items()),
+    }
+    return key_counts(sides, "key_name", "key_value")
+
+
+def is_orphan() -> Column:
+    """Whether a row of `key_usage` is a key that its dimension lacks. Null passes, as in SQL."""
+    return F.isnotnull("key_value") & (F.col("dimension_rows") == 0)
 
 
-def orphan_rows(fact: DataFrame, dimensions: Mapping[str, DataFrame]) -> DataFrame:
-    """The fact rows with any non-null key that is absent from its dimension, given by key."""
+def foreign_key_faults(usage: DataFrame, constraints: Mapping[str, str]) -> DataFrame:
+    """From `key_usage`, the null and orphaned keys of each named constraint on a key."""
+
+    def faults(constraint: str, key: str) -> dict[str, Column]:
+        is_key, rows = F.col("key_name") == key, F.col("fact_rows")
+        return {
+            "constraint_name": F.lit(constraint),
+            "fact_rows": total(F.when(is_key, rows)),
+            "null_rows": total(F.when(is_key & F.isnull("key_value"), rows)),
+            "orphan_rows": total(F.when(is_key & is_orphan(), rows)),
+            "orphan_keys": F.count_if(is_key & is_orphan()),
+        }
+
+    return _one_row_each(usage, [faults(*constraint) for constraint in constraints.items()])
+
+
+def orphan_rows(fact: DataFrame, usage: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The fact rows with any key that `usage`, a stored `key_usage`, shows to be an orphan.
+
+    The fact is joined to the missing keys, which are usually few, rather than to the dimensions.
+    """
     checked = fact
-    for key, dimension in dimensions.items():
-        members = dimension.select(key).distinct().withColumn(f"_found_{key}", F.lit(True))
-        checked = lookup(checked, members, key)
-    orphaned = (F.col(key).isNotNull() & F.col(f"_found_{key}").isNull() for key in dimensions)
-    return checked.where(reduce(operator.or_, orphaned)).select(*fact.columns)
+    for key in keys:
+        missing = usage.where((F.col("key_name") == key) & is_orphan()).select(
+            F.col("key_value").try_cast(fact.schema[key].dataType).alias(key),
+            F.lit(True).alias(f"_lacks_{key}"),
+        )
+        checked = lookup(checked, missing, key)
+    return checked.where(F.coalesce(*(f"_lacks_{key}" for key in keys))).select(*fact.columns)
 
 
 def _type_name(data_type: T.DataType) -> Column:

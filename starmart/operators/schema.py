@@ -1,5 +1,6 @@
 """Give a table its shape: from a declared schema, or from its values."""
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -33,6 +34,11 @@ _TYPES = (
     (_BOOLEAN, T.BooleanType()),
 )
 
+_ISO_TIME = rf"{ISO_DATE}(?:[ T]\d\d:\d\d\S*)?"
+_BOOLEANS = ("true", "false", "True", "False", "TRUE", "FALSE")
+_COULD_BE_TYPED = re.compile("|".join([DECIMAL_NUMBER, _ISO_TIME, *_BOOLEANS]), re.ASCII)
+_FIRST_ROWS = 2_000
+
 
 class MissingColumnsError(ValueError):
     """A table lacks columns that its declared schema requires."""
@@ -65,9 +71,17 @@ def with_inferred_types(text: DataFrame) -> DataFrame:
     Spark's own CSV inference does not promise that: it takes '12,50' for a number, which then
     reads as null, and it reads times in the session's zone.
     """
-    names = text.columns
-    seen = text.agg(*(F.bit_or(_spelling(named(name))) for name in names)).first()
-    return text.select(*(named(n).cast(_covering_type(s)).alias(n) for n, s in zip(names, seen)))
+    types = dict.fromkeys(text.columns, TEXT)
+    if undecided := _undecided_columns(text):
+        seen = text.agg(*(F.bit_or(_spelling(named(name))) for name in undecided)).first()
+        types.update(zip(undecided, map(_covering_type, seen)))
+    return text.select(*(named(name).cast(target).alias(name) for name, target in types.items()))
+
+
+def _undecided_columns(text: DataFrame) -> list[str]:
+    """One word among the first rows proves that a column is text; the others need a full pass."""
+    columns = zip(text.columns, zip(*text.head(_FIRST_ROWS)))
+    return [n for n, values in columns if all(map(_COULD_BE_TYPED.fullmatch, filter(None, values)))]
 
 
 def _spelling(text: Column) -> Column:
@@ -77,15 +91,13 @@ def _spelling(text: Column) -> Column:
         .otherwise(_WIDE_INT)
     )
     has_fraction = text.contains(".") | text.contains("e") | text.contains("E")
-    is_time = text.rlike(rf"\A{ISO_DATE}(?:[ T]\d\d:\d\d\S*)?\z")
+    is_number = text.rlike(rf"\A{DECIMAL_NUMBER}\z")
+    is_time = text.rlike(rf"\A{_ISO_TIME}\z") & text.try_cast(TIMESTAMP).isNotNull()
     return (
         F.when(text.isNull(), 0)
-        .when(text.rlike(rf"\A{DECIMAL_NUMBER}\z"), F.when(has_fraction, _FRACTION).otherwise(whole))
-        .when(
-            is_time & text.try_cast(TIMESTAMP).isNotNull(),
-            F.when(text.contains(":"), _TIME).otherwise(_DATE),
-        )
-        .when(text.isin("true", "false", "True", "False", "TRUE", "FALSE"), _BOOLEAN)
+        .when(is_number, F.when(has_fraction, _FRACTION).otherwise(whole))
+        .when(is_time, F.when(text.contains(":"), _TIME).otherwise(_DATE))
+        .when(text.isin(*_BOOLEANS), _BOOLEAN)
         .otherwise(_OTHER)
     )
 

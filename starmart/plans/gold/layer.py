@@ -5,19 +5,20 @@ scratch space, which suits a trial run.
 """
 
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.catalog import job
 from starmart.operators.ordered import number_rows
-from starmart.operators.quality import per_table, primary_key_faults
+from starmart.operators.quality import primary_key_faults
 from starmart.plans.gold import model
-from starmart.plans.gold.integrity import DIMENSIONS, FACT, PRIMARY_KEYS, orphaned_facts
+from starmart.plans.gold.integrity import DIMENSIONS, FACT, PRIMARY_KEYS, key_report
 from starmart.plans.silver.tables import Silver
 from starmart.session import for_each
-from starmart.sources.scratch import materialize, scratch_folder
+from starmart.sources.parquet import overwrite_table
+from starmart.sources.scratch import scratch_folder, temporary_folder
 from starmart.sources.warehouse import Folder, Warehouse
 
 log = logging.getLogger(__name__)
@@ -62,28 +63,39 @@ def load_gold(
     `on_stored` is told the name of each finished table.
     """
     target = reach(spark, warehouse)
-    plans = model.star_schema(Silver.stored(spark, silver_dir), exact_totals)
-    # Staging computes each table once for both its preview and its load, and the warehouse is
-    # not touched until all five have been built.
-    staged = for_each(spark, plans, lambda name: materialize(plans[name], name), len(plans))
-
-    def load(name: str) -> DataFrame:
-        _log_preview(name, staged[name])
-        table = target.replace(name, staged[name])
-        if on_stored:
-            on_stored(name)
-        return table
-
-    loaded = for_each(spark, DIMENSIONS, load)
-    loaded[FACT] = load(FACT)
-
-    report = materialize(_key_report(loaded), "gold-report")
+    silver = Silver.stored(spark, silver_dir)
+    plans = {**model.dimensions(silver), FACT: model.fact_sales(silver, exact_totals)}
+    report = key_report(publish(plans, target, on_stored))
     faulty = [row.table_name for row in report.collect() if _log_findings(**row.asDict())]
     if strict and faulty:
         raise KeyFaultError(f"key faults in {', '.join(sorted(faulty))}")
     return report
 
 
+def publish(
+    plans: Mapping[str, DataFrame],
+    warehouse: Warehouse,
+    on_stored: Callable[[str], None] | None = None,
+) -> dict[str, DataFrame]:
+    """Replace the four dimensions and then the fact, and return all five as loaded.
+
+    The tables are staged first. That computes each once for both its preview and its load, and
+    leaves the warehouse alone until all have been built.
+    """
+    spark = plans[FACT].sparkSession
+    with temporary_folder(spark, "staging") as folder:
+        staged = for_each(spark, plans, lambda n: overwrite_table(plans[n], folder, n), len(plans))
+
+        def load(name: str) -> DataFrame:
+            _log_preview(name, staged[name])
+            table = warehouse.replace(name, staged[name])
+            if on_stored:
+                on_stored(name)
+            return table
+
+        return {**for_each(spark, DIMENSIONS, load), FACT: load(FACT)}
+
+
 @job
 def load_dim_customers(spark: SparkSession, data_dir: str, warehouse: Target = None) -> DataFrame:
     """Replace `dim_customers`: customers with the coordinates and place of their zip prefix."""
@@ -123,8 +135,8 @@ def order_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 @job
 def number_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give customers compact integer keys, 1 to N in the order of their ids."""
-    customers = Silver.open(spark, data_dir)["customers"].select("customer_id", "customer_unique_id")
-    numbered = number_rows(customers, ["customer_id"], "customer_number")
+    ids = Silver.open(spark, data_dir)["customers"].select("customer_id", "customer_unique_id")
+    numbered = number_rows(ids, ["customer_id"], "customer_number")
     return numbered.select("customer_id", "customer_number", "customer_unique_id")
 
 
@@ -140,18 +152,6 @@ def _load_table(
     return loaded
 
 
-def _key_report(loaded: dict[str, DataFrame]) -> DataFrame:
-    orphans = orphaned_facts(loaded).agg(F.count("*")).scalar()
-    return per_table(
-        {
-            name: primary_key_faults(loaded[name], key).withColumn(
-                "orphan_rows", orphans if name == FACT else F.lit(0)
-            )
-            for name, key in PRIMARY_KEYS.items()
-        }
-    )
-
-
 def _log_preview(name: str, table: DataFrame) -> None:
     rows = table.select(F.to_json(F.struct("*"))).head(PREVIEW_ROWS)
     log.info("gold %s: %s\n%s", name, table.schema.simpleString(), "\n".join(r[0] for r in rows))

@@ -96,8 +96,8 @@ def review_totals(silver: Silver) -> DataFrame:
 
 
 def order_versions(silver: Silver) -> DataFrame:
-    """Each distinct version of an order, with its `order_rows` and the order's two totals."""
-    versions = (
+    """Each distinct version of an order, with its `order_date` and its number of `order_rows`."""
+    return (
         silver["orders"]
         .groupBy(
             "order_id",
@@ -107,9 +107,14 @@ def order_versions(silver: Silver) -> DataFrame:
             day_of("order_estimated_delivery_date").alias("estimated_date"),
         )
         .agg(F.count("*").alias("order_rows"))
+        .withColumn("order_date", day_of("order_purchase_timestamp"))
     )
+
+
+def with_order_totals(orders: DataFrame, silver: Silver) -> DataFrame:
+    """Add the `payment_totals` and `review_totals` of each row's order."""
     totals = payment_totals(silver).join(review_totals(silver), "order_id", "full")
-    return lookup(versions, totals, "order_id")
+    return lookup(orders, totals, "order_id")
 
 
 def order_metrics(silver: Silver, exact_totals: bool = False) -> DataFrame:
@@ -123,10 +128,10 @@ def order_metrics(silver: Silver, exact_totals: bool = False) -> DataFrame:
     order_value = F.col("paid_total")
     if not exact_totals:
         order_value = order_value * F.col("order_rows") * F.coalesce("review_rows", F.lit(1))
-    return order_versions(silver).select(
+    return with_order_totals(order_versions(silver), silver).select(
         "order_id",
         "customer_id",
-        day_of("order_purchase_timestamp").alias("order_date"),
+        "order_date",
         day_of("order_delivered_customer_date").alias("delivered_date"),
         "estimated_date",
         "order_purchase_timestamp",
@@ -180,12 +185,23 @@ def fact_sales(silver: Silver, exact_totals: bool = False) -> DataFrame:
     return with_row_key(item_facts(silver, metrics, "date_key"), "fact_key")
 
 
-def star_schema(silver: Silver, exact_totals: bool = False) -> dict[str, DataFrame]:
-    """All five tables by name, dimensions first."""
-    return {
-        "dim_customers": dim_customers(silver),
-        "dim_products": dim_products(silver),
-        "dim_sellers": dim_sellers(silver),
-        "dim_date": dim_date(silver),
-        "fact_sales": fact_sales(silver, exact_totals),
-    }
+def fact_keys(silver: Silver) -> DataFrame:
+    """The five keys of each `fact_sales` row, for which no payment or review has to be read."""
+    orders = with_date_key(order_versions(silver), dim_date(silver))
+    keys = lookup(item_measures(silver), orders, "order_id", "inner").select(
+        F.col("customer_id").alias("customer_key"), "product_key", "seller_key", "date_key"
+    )
+    return with_row_key(keys, "fact_key")
+
+
+DIMENSION_PLANS = {
+    "dim_customers": dim_customers,
+    "dim_products": dim_products,
+    "dim_sellers": dim_sellers,
+    "dim_date": dim_date,
+}
+
+
+def dimensions(silver: Silver) -> dict[str, DataFrame]:
+    """The four dimensions by name."""
+    return {name: build(silver) for name, build in DIMENSION_PLANS.items()}

@@ -18,7 +18,7 @@ from starmart.operators.rows import stack
 from starmart.plans.gold.model import item_facts, order_metrics
 from starmart.plans.history.landing import landed
 from starmart.plans.silver.tables import Silver
-from starmart.sources.scratch import materialize, scratch_folder
+from starmart.sources.scratch import materialized, scratch_folder
 from starmart.sources.versioned import VersionedTable
 
 log = logging.getLogger(__name__)
@@ -43,19 +43,17 @@ def apply_increment(table: VersionedTable, silver: Silver, before: str | None =
         return
 
     arrivals = stack(silver[name].select("order_id", "landed_at") for name in FACT_SOURCES)
-    per_order = arrivals.where(landed(since, before)).groupBy("order_id")
-    touched = materialize(per_order.agg(F.max("landed_at").alias("landed_at")), "touched-orders")
-    order_ids = touched.select("order_id")
-
-    def known_rows(name: str) -> DataFrame:
-        rows = silver[name].where(landed(before=before))
-        return lookup(rows, order_ids, "order_id", "left_semi") if since else rows
-
-    known = Silver(known_rows)
-    facts = item_facts(known, order_metrics(known), "order_date")
+    arrivals = arrivals.where(landed(since, before))
     # More rows may yet come with the latest landing time, so the next increment starts at it.
-    reached = before or touched.agg(F.max("landed_at").cast("string")).first()[0] or since
-    table.replace(order_ids, facts, complete_before=reached)
+    reached = before or arrivals.agg(F.max("landed_at").cast("string")).first()[0] or since
+
+    known = Silver(lambda name: silver[name].where(landed(before=before)))
+    if not table.exists():
+        table.append(_facts(known), complete_before=reached)
+        return
+    with materialized(arrivals.select("order_id").distinct(), "touched-orders") as order_ids:
+        touched = Silver(lambda name: lookup(known[name], order_ids, "order_id", "left_semi"))
+        table.replace(order_ids, _facts(touched), complete_before=reached)
 
 
 @job
@@ -71,3 +69,7 @@ def refresh_facts(
     for before in (*cutoffs, None):
         apply_increment(table, silver, before)
     return table.read()
+
+
+def _facts(silver: Silver) -> DataFrame:
+    return item_facts(silver, order_metrics(silver), "order_date")

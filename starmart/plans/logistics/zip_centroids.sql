@@ -2,7 +2,7 @@ WITH points AS (
     SELECT DISTINCT as_int(geolocation_zip_code_prefix) AS zip_prefix,
            geolocation_lat AS lat, geolocation_lng AS lng
     FROM raw_geolocation
-    WHERE lat BETWEEN -90 AND 90 AND lng BETWEEN -180 AND 180 AND (lat <> 0 OR lng <> 0)
+    WHERE isfinite(lat + lng) AND abs(lat) <= 90 AND abs(lng) <= 180 AND (lat <> 0 OR lng <> 0)
 ), centres AS (
     SELECT zip_prefix, median(lat) AS latitude, median(lng) AS longitude FROM points GROUP BY ALL
 )

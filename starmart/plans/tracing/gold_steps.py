@@ -9,7 +9,7 @@ from starmart.operators.keys import business_key, with_row_key
 from starmart.operators.rows import tally
 from starmart.plans.entities import product_categories, with_category
 from starmart.plans.gold import model
-from starmart.plans.gold.integrity import PRIMARY_KEYS
+from starmart.plans.gold.integrity import FACT, PRIMARY_KEYS
 from starmart.plans.gold.layer import PREVIEW_ROWS
 from starmart.plans.silver.tables import Silver
 
@@ -19,7 +19,8 @@ def preview_gold(
     spark: SparkSession, data_dir: str, table: str = "dim_customers", rows: int = PREVIEW_ROWS
 ) -> DataFrame:
     """The first rows by key that a gold table would get, without loading it."""
-    return model.star_schema(Silver.open(spark, data_dir))[table].sort(PRIMARY_KEYS[table]).limit(rows)
+    build = {**model.DIMENSION_PLANS, FACT: model.fact_sales}[table]
+    return build(Silver.open(spark, data_dir)).sort(PRIMARY_KEYS[table]).limit(rows)
 
 
 @job
@@ -94,7 +95,8 @@ def order_fan_out(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows that joining each order to its reviews and payments gives; this inflates totals."""
     counts = ["order_rows", "review_rows", "payment_rows"]
     orders, reviews, payments = (F.greatest(name, F.lit(1)) for name in counts)
-    versions = model.order_versions(Silver.open(spark, data_dir)).fillna(0, counts)
+    silver = Silver.open(spark, data_dir)
+    versions = model.with_order_totals(model.order_versions(silver), silver).fillna(0, counts)
     return versions.select("order_id", *counts, (orders * reviews * payments).alias("joined_rows"))
 
 
@@ -108,7 +110,7 @@ def order_date_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @job
 def item_measures(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All items under their fact names, including those that the fact loses for want of an order."""
+    """All items under their fact names, including those that it loses for want of an order."""
     return model.item_measures(Silver.open(spark, data_dir))
 
 

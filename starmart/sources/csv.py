@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from starmart.functions.measures import or_zero
-from starmart.functions.parsing import TEXT
+from starmart.functions.parsing import DOUBLE, TEXT, named
 from starmart.operators.schema import conform, with_inferred_types
 from starmart.sources.files import Entry, copy_file, list_folder, literal_path, read_bytes
 from starmart.sources.scratch import materialize, scratch_folder
@@ -53,18 +53,22 @@ def read_csv(
         text = _read_by_line(spark, paths, as_text)
     if text is None:
         text = _read_with_spark(spark, paths, as_text, multi_line=True)
-    return with_inferred_types(text) if schema is None else conform(text, schema)
+    if schema is None:
+        return with_inferred_types(text)
+    # Unlike dirty number text, a column that is declared as double may hold NaN and infinities.
+    doubles = [field.name for field in schema if field.dataType == DOUBLE and field.name in header]
+    return conform(text.withColumns({n: named(n).try_cast(DOUBLE) for n in doubles}), schema)
 
 
 def write_csv(df: DataFrame, folder: str, header: bool = True) -> None:
-    """Replace a folder with CSV files from which `read_csv` gets every value back unchanged."""
+    """Fill a new folder with CSV files from which `read_csv` gets every value back unchanged."""
     df.write.options(
         header=header,
         ignoreLeadingWhiteSpace=False,
         ignoreTrailingWhiteSpace=False,
         timestampNTZFormat="yyyy-MM-dd HH:mm:ss.SSSSSS",
         **DIALECT,
-    ).csv(folder, mode="overwrite")
+    ).csv(folder)
 
 
 def without_carriage_return(line: Column) -> Column:
@@ -134,7 +138,8 @@ def _flips(line: Column) -> Column:
 
 def _with_flips_so_far(lines: DataFrame) -> DataFrame:
     """Count a file's flips up to each line: within its split, plus those of earlier splits."""
-    earlier = Window.partitionBy("file").orderBy("offset").rowsBetween(Window.unboundedPreceding, -1)
+    in_file = Window.partitionBy("file").orderBy("offset")
+    earlier = in_file.rowsBetween(Window.unboundedPreceding, -1)
     carried = (
         lines.groupBy(*_SPLIT)
         .agg(F.sum("flips").alias("flips"))

@@ -34,5 +34,6 @@ def overwrite_table(
     spark = df.sparkSession
     path = table_path(folder or scratch_folder(spark, "table"), name)
     rows = df.hint("rebalance", *partition_by) if partition_by else df
-    rows.write.parquet(path, mode="overwrite", partitionBy=list(partition_by))
+    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
+    writer.partitionBy(*partition_by).parquet(path)
     return spark.read.schema(df.schema).parquet(literal_path(path))

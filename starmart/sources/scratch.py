@@ -8,7 +8,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starmart.sources.files import locate, make_folder
+from starmart.sources.files import literal_path, locate, make_folder
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -32,6 +32,18 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return path
 
 
+@contextmanager
+def temporary_folder(spark: SparkSession, label: str) -> Iterator[str]:
+    """Like `scratch_folder`, but the folder is removed after the block."""
+    folder = scratch_folder(spark, label)
+    try:
+        yield folder
+    finally:
+        system, location = locate(spark, folder)
+        system.delete(location, True)
+        system.cancelDeleteOnExit(location)
+
+
 def materialize(df: DataFrame, label: str) -> DataFrame:
     """Compute `df` once into a scratch table and return that table.
 
@@ -43,16 +55,11 @@ def materialize(df: DataFrame, label: str) -> DataFrame:
 
 @contextmanager
 def materialized(df: DataFrame, label: str) -> Iterator[DataFrame]:
-    """Like `materialize`, but the table is removed after the block; for long-running jobs."""
-    folder = scratch_folder(df.sparkSession, label)
-    try:
+    """Like `materialize`, but the table is removed after the block."""
+    with temporary_folder(df.sparkSession, label) as folder:
         yield _store(df, folder)
-    finally:
-        system, location = locate(df.sparkSession, folder)
-        system.delete(location, True)
-        system.cancelDeleteOnExit(location)
 
 
 def _store(df: DataFrame, folder: str) -> DataFrame:
     df.write.parquet(f"{folder}/rows")
-    return df.sparkSession.read.schema(df.schema).parquet(f"{folder}/rows")
+    return df.sparkSession.read.schema(df.schema).parquet(literal_path(f"{folder}/rows"))

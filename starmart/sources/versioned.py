@@ -17,6 +17,7 @@ from starmart.sources.files import Journal, list_folder, literal_path
 from starmart.sources.scratch import materialized
 
 _PARTITION, _WHOLE = "part", "all"
+_MAX_FOLDERS_PER_PARTITION = 32
 
 
 class VersionedTable:
@@ -63,11 +64,15 @@ class VersionedTable:
         return {label for (label,) in rows.select(self._label()).distinct().collect()}
 
     def append(self, rows: DataFrame, **notes: Any) -> None:
-        """Add rows."""
-        self._commit(rows, set(), notes)
+        """Add rows. Partitions that many appends have scattered are compacted on the way."""
+        folders = self._folders()
+        scattered = {part for part in folders if len(folders[part]) >= _MAX_FOLDERS_PER_PARTITION}
+        if scattered:
+            rows = rows.unionByName(self.read(scattered))
+        self._commit(rows, scattered, notes)
 
     def replace(self, keys: DataFrame, rows: DataFrame, **notes: Any) -> None:
-        """Remove the stored rows that match `keys`, a stored table of keys, and add `rows`."""
+        """Remove the stored rows that match `keys`, a table of distinct keys, and add `rows`."""
         touched = self._partitions_holding(keys)
         if touched:
             rows = rows.unionByName(self.read(touched).join(keys, keys.columns, "left_anti"))
@@ -81,22 +86,21 @@ class VersionedTable:
         **notes: Any,
     ) -> None:
         """Upsert by non-null keys. `resolve` reduces rows, new or stored, to one per key."""
-        with materialized(resolve(changes), "changes") as rows:
-            changed = rows.select(*keys)
-            touched = self._partitions_holding(changed)
-            if touched:
-                stored = self.read(touched)
-                merged = resolve(rows.unionByName(stored.join(changed, list(keys), "left_semi")))
-                rows = merged.unionByName(stored.join(changed, list(keys), "left_anti"))
-            self._commit(rows, touched, notes)
+        if not self.exists():
+            self._commit(resolve(changes), set(), notes)
+        elif self._partition is None:
+            self._commit(resolve(changes.unionByName(self.read())), {_WHOLE}, notes)
+        else:
+            with materialized(changes, "changes") as rows:
+                touched = self._partitions_holding(rows.select(*keys).distinct())
+                self._commit(resolve(rows.unionByName(self.read(touched))), touched, notes)
 
     def unused_folders(self) -> list[str]:
         """Folders of earlier versions and stopped writes, for a retention job to remove.
 
         They are never removed here, because a reader of an earlier version may still need them.
         """
-        version = self._journal.latest() or {"partitions": {}}
-        used = {folder for folders in version["partitions"].values() for folder in folders}
+        used = {folder for folders in self._folders().values() for folder in folders}
         return [
             partition.path
             for write in list_folder(self._spark, self._root)
@@ -105,6 +109,10 @@ class VersionedTable:
             if partition.is_folder and f"{write.name}/{partition.name}" not in used
         ]
 
+    def _folders(self) -> dict[str, list[str]]:
+        version = self._journal.latest()
+        return version["partitions"] if version else {}
+
     def _partitions_holding(self, keys: DataFrame) -> set[str]:
         if not self.exists():
             return set()
@@ -120,7 +128,7 @@ class VersionedTable:
         labelled = rows.withColumn(_PARTITION, self._label()).hint("rebalance", _PARTITION)
         labelled.write.partitionBy(_PARTITION).parquet(f"{self._root}/{write}")
 
-        before = (self._journal.latest() or {"partitions": {}})["partitions"]
+        before = self._folders()
         partitions = {label: folders for label, folders in before.items() if label not in replaced}
         for entry in list_folder(self._spark, f"{self._root}/{write}"):
             if entry.name.startswith(f"{_PARTITION}="):

@@ -3,6 +3,7 @@
 from abc import ABC, abstractmethod
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -23,6 +24,7 @@ _STATE_SETTINGS = {
 }
 
 
+@dataclass
 class StreamJob(ABC):
     """A job that reads the files arriving in `<landing_dir>/<extract>/`.
 
@@ -31,13 +33,10 @@ class StreamJob(ABC):
     `max_batch_bytes` cuts a backlog into batches of about that size.
     """
 
-    def __init__(
-        self, spark: SparkSession, landing_dir: str, out_dir: str, max_batch_bytes: int | None = None
-    ):
-        self.spark = spark
-        self.landing_dir = landing_dir
-        self.out_dir = out_dir
-        self._limits = {"maxBytesPerTrigger": max_batch_bytes} if max_batch_bytes else {}
+    spark: SparkSession
+    landing_dir: str
+    out_dir: str
+    max_batch_bytes: int | None = field(default=None, kw_only=True)
 
     @abstractmethod
     def result(self) -> DataFrame:
@@ -66,7 +65,9 @@ class StreamJob(ABC):
         folder = f"{self.landing_dir}/{extract}"
         make_folder(self.spark, folder)
         # By default Spark ignores a file that is a week older than the newest it has seen.
-        reader = self.spark.readStream.options(maxFileAge="36500d", **self._limits)
+        reader = self.spark.readStream.option("maxFileAge", "36500d")
+        if self.max_batch_bytes:
+            reader = reader.option("maxBytesPerTrigger", self.max_batch_bytes)
         return reader.schema(schema or declared_schema(extract)).parquet(folder)
 
     def _write_batch(self, table: str, rows: DataFrame, batch_id: int) -> None:

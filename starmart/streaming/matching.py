@@ -2,7 +2,7 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
@@ -15,6 +15,9 @@ from starmart.streaming.base import StreamJob
 # How far apart an order and its payment may land, and how far out of order files may arrive.
 REACH = timedelta(hours=48)
 DISORDER = timedelta(hours=1)
+# How long rows wait in the state. Spark measures this in the session's zone, where a day can be
+# short, so it has a margin; what matches is decided on wall-clock times alone.
+HOLD = REACH + timedelta(days=1)
 
 _HEARTBEATS = "heartbeats"
 
@@ -26,8 +29,8 @@ class OutOfOrderError(RuntimeError):
 class OrderPayments(StreamJob):
     """Pair each order row with the payments that land within 48 hours of it, before or after.
 
-    An order without one is written with null payment columns once both streams have moved past
-    its 48 hours; state older than that is dropped too. Both extracts must therefore arrive in
+    An order without one is written with null payment columns once both streams have moved more
+    than `HOLD` past it; older state is dropped too. Both extracts must therefore arrive in
     landing order. If one of them falls silent or ends, `heartbeat` moves time on.
     """
 
@@ -35,7 +38,7 @@ class OrderPayments(StreamJob):
         return read_table(self.spark, self.out_dir, "order_payments")
 
     def heartbeat(self, landed_through: str) -> None:
-        """Declare that all rows with a `landed_at` up to this ISO time have been processed."""
+        """Declare that after the next batch no row will come that landed by this ISO time."""
         beat = self.spark.range(1, numPartitions=1).select(
             (wall_clock(landed_through) + DISORDER).alias("landed_at")
         )
@@ -45,7 +48,7 @@ class OrderPayments(StreamJob):
         query = super().catch_up()
         states = [state for batch in query.recentProgress for state in batch.stateOperators]
         if skipped := sum(state.numRowsDroppedByWatermark for state in states):
-            raise OutOfOrderError(f"{skipped} rows arrived out of landing order and were not matched")
+            raise OutOfOrderError(f"{skipped} rows came out of landing order and were not matched")
         return query
 
     def _writer(self) -> DataStreamWriter:
@@ -64,10 +67,11 @@ class OrderPayments(StreamJob):
             "period", F.explode(F.array(earliest, earliest + 1))
         )
 
-        reach = f"INTERVAL {REACH.total_seconds():.0f} SECONDS"
-        matches = F.expr(
-            "o.order_id = p.order_id AND o.period = p.period"
-            f" AND p.time >= o.time - {reach} AND p.time <= o.time + {reach}"
+        matches = (
+            (F.col("o.order_id") == F.col("p.order_id"))
+            & (F.col("o.period") == F.col("p.period"))
+            & _within("landed_at", REACH)
+            & _within("time", HOLD)
         )
         return (
             orders.alias("o")
@@ -99,3 +103,8 @@ class OrderPayments(StreamJob):
             .where(~F.col("time").eqNullSafe(F.col("beat_time")))
             .drop("beat_time")
         )
+
+
+def _within(time: str, gap: timedelta) -> Column:
+    ordered = F.col(f"o.{time}")
+    return F.col(f"p.{time}").between(ordered - gap, ordered + gap)

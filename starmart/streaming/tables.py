@@ -1,8 +1,9 @@
 """Streams that keep a silver table or a dimension current."""
 
+from dataclasses import dataclass
 from functools import cached_property, partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -26,7 +27,8 @@ class SilverReviews(StreamJob):
     def _writer(self) -> DataStreamWriter:
         # The file sink logs which files each batch wrote, and readers see only those.
         reviews = clean_reviews(self._arrivals("raw_reviews"))
-        return reviews.writeStream.format("parquet").options(path=table_path(self.out_dir, "reviews"))
+        path = table_path(self.out_dir, "reviews")
+        return reviews.writeStream.format("parquet").option("path", path)
 
 
 class UniquePayments(StreamJob):
@@ -53,6 +55,7 @@ class UniquePayments(StreamJob):
         )
 
 
+@dataclass
 class CurrentCustomers(StreamJob):
     """Keep a dimension at each customer's latest complete address, with its coordinates.
 
@@ -60,12 +63,7 @@ class CurrentCustomers(StreamJob):
     Geolocation is read once per run from the bronze or silver folder `data_dir`.
     """
 
-    def __init__(
-        self, spark: SparkSession, landing_dir: str, out_dir: str, data_dir: str, **options: int
-    ):
-        super().__init__(spark, landing_dir, out_dir, **options)
-        self._data_dir = data_dir
-        self._table = VersionedTable(spark, f"{out_dir}/dim_customers", month_label("updated_at"))
+    data_dir: str
 
     def result(self) -> DataFrame:
         return self._table.read()
@@ -74,9 +72,14 @@ class CurrentCustomers(StreamJob):
         changes = drop_incomplete(standard_customers(self._arrivals("raw_customers"), "landed_at"))
         return changes.writeStream.foreachBatch(self._upsert)
 
+    @cached_property
+    def _table(self) -> VersionedTable:
+        root = f"{self.out_dir}/dim_customers"
+        return VersionedTable(self.spark, root, month_label("updated_at"))
+
     @cached_property
     def _coordinates(self) -> DataFrame:
-        points = Silver.open(self.spark, self._data_dir)["geolocation"]
+        points = Silver.open(self.spark, self.data_dir)["geolocation"]
         zip_code = F.col("zip_prefix").alias("zip_code")
         return materialize(points.select(zip_code, "latitude", "longitude"), "coordinates")
 

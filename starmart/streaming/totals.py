@@ -4,10 +4,11 @@ Each batch is aggregated and added to a stored table. Unlike windows under a wat
 totals never close: a row counts however late it comes, and the newest periods are visible.
 """
 
+from dataclasses import dataclass
 from datetime import timedelta
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -33,11 +34,6 @@ class HourlyOrders(StreamJob):
     its own purchases, so its cost does not grow with the history.
     """
 
-    def __init__(self, spark: SparkSession, landing_dir: str, out_dir: str, **options: int):
-        super().__init__(spark, landing_dir, out_dir, **options)
-        self._counts = VersionedTable(spark, f"{out_dir}/hourly_orders")
-        self._counted = VersionedTable(spark, f"{out_dir}/counted_orders", month_label("hour_start"))
-
     def result(self) -> DataFrame:
         return self._counts.read()
 
@@ -50,6 +46,15 @@ class HourlyOrders(StreamJob):
         dated = drop_incomplete(orders, ["order_purchase_timestamp"])
         return dated.writeStream.foreachBatch(self._count)
 
+    @cached_property
+    def _counts(self) -> VersionedTable:
+        return VersionedTable(self.spark, f"{self.out_dir}/hourly_orders")
+
+    @cached_property
+    def _counted(self) -> VersionedTable:
+        root = f"{self.out_dir}/counted_orders"
+        return VersionedTable(self.spark, root, month_label("hour_start"))
+
     def _count(self, orders: DataFrame, batch_id: int) -> None:
         # The counted orders are committed last, so a replay finds the same orders to be new.
         if is_applied(self._counted, batch_id):
@@ -73,18 +78,14 @@ class HourlyOrders(StreamJob):
             self._counted.append(new, batch_id=batch_id)
 
 
+@dataclass
 class CategoryRevenue(StreamJob):
     """Units and revenue per category, in seven-day windows of landing time that start daily.
 
     Products are read once per run from the bronze or silver folder `data_dir`.
     """
 
-    def __init__(
-        self, spark: SparkSession, landing_dir: str, out_dir: str, data_dir: str, **options: int
-    ):
-        super().__init__(spark, landing_dir, out_dir, **options)
-        self._data_dir = data_dir
-        self._totals = VersionedTable(spark, f"{out_dir}/category_revenue")
+    data_dir: str
 
     def result(self) -> DataFrame:
         return self._totals.read()
@@ -93,9 +94,13 @@ class CategoryRevenue(StreamJob):
         items = clean_order_items(self._arrivals("raw_order_items"))
         return items.select("product_id", "price", "landed_at").writeStream.foreachBatch(self._add)
 
+    @cached_property
+    def _totals(self) -> VersionedTable:
+        return VersionedTable(self.spark, f"{self.out_dir}/category_revenue")
+
     @cached_property
     def _categories(self) -> DataFrame:
-        return materialize(product_categories(Silver.open(self.spark, self._data_dir)), "categories")
+        return materialize(product_categories(Silver.open(self.spark, self.data_dir)), "categories")
 
     def _add(self, items: DataFrame, batch_id: int) -> None:
         # Items are totalled by day first, so days are copied into seven windows, not items.
