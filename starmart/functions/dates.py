@@ -45,15 +45,19 @@ def days_between(start: Column | str, end: Column | str) -> Column:
     return F.datediff(day_of(end), day_of(start))
 
 
-def epoch_micros(time: Column | str) -> Column:
-    """Wall-clock microseconds since 1970."""
-    since_epoch = F.try_subtract(time, wall_clock(EPOCH))
-    return F.call_function("div", since_epoch, F.lit(timedelta(microseconds=1)))
+def elapsed_micros(start: Column | str, end: Column | str) -> Column:
+    """Signed wall-clock microseconds from `start` to `end`."""
+    return F.call_function("div", F.try_subtract(end, start), F.lit(timedelta(microseconds=1)))
 
 
 def elapsed_days(start: Column | str, end: Column | str) -> Column:
     """Signed days of 24 hours from `start` to `end`, with their fraction."""
-    return (epoch_micros(end) - epoch_micros(start)) / MICROS_PER_DAY
+    return elapsed_micros(start, end) / MICROS_PER_DAY
+
+
+def epoch_micros(time: Column | str) -> Column:
+    """Wall-clock microseconds since 1970."""
+    return elapsed_micros(wall_clock(EPOCH), time)
 
 
 def calendar_attributes(day: Column) -> dict[str, Column]:

@@ -8,20 +8,20 @@ together. A missing value has a bin of its own, which is surprising only if it i
 import math
 from collections import defaultdict
 
-import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.catalog import job
 from starmart.functions.dates import elapsed_days
-from starmart.functions.measures import clamp
+from starmart.operators.rows import tally
 from starmart.plans.entities import current_orders
 from starmart.plans.silver.tables import Silver
 from starmart.sources.scratch import materialize
 
 # Bins are even in asinh(value): fine near zero, logarithmic beyond, and defined for negatives.
-_BINS_PER_UNIT, _LAST_BIN = 3, 60
-_MISSING_BIN = _LAST_BIN + 1
+# Their number is odd, so that 0 lies in the middle of one. Two more take what lies beyond them.
+_BINS, _BINS_PER_UNIT = 121, 3
+_MISSING_BIN = _BINS + 2
 
 
 @job
@@ -34,33 +34,21 @@ def order_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     orders = materialize(_traits(Silver.open(spark, data_dir)), "order-traits")
     bins = {name: _bin(F.col(name)) for name in orders.columns if name != "order_id"}
-    # At most 122 bins per trait are collected.
-    counts = orders.withColumns(bins).unpivot([], list(bins), "trait", "bin").groupBy("trait", "bin")
+    binned = orders.withColumns(bins).unpivot([], list(bins), "trait", "bin")
     histograms = defaultdict(dict)
-    for trait, position, count in counts.count().collect():
+    # What is collected is bounded by the number of bins.
+    for trait, position, count in tally(binned, "trait", "bin").collect():
         histograms[trait][position] = count
 
-    findings = F.array(
-        *(
-            F.struct(
-                _surprise(position, histograms[name]).alias("surprise"),
-                F.lit(name).alias("trait"),
-                F.col(name).alias("value"),
-            )
-            for name, position in bins.items()
-        )
-    )
-    score = F.aggregate("findings", F.lit(0.0), lambda so_far, finding: so_far + finding["surprise"])
-    main = F.when(F.col("anomaly_score") > 0, F.array_max("findings"))
-    return (
-        orders.select("order_id", findings.alias("findings"))
-        .withColumn("anomaly_score", score)
-        .select(
-            "order_id",
-            "anomaly_score",
-            main["trait"].alias("main_reason"),
-            main["value"].alias("reason_value"),
-        )
+    surprises = F.col("surprises")
+    main = F.array_position(surprises, F.nullif(F.array_max(surprises), F.lit(0.0))).cast("int")
+    return orders.withColumn(
+        "surprises", F.array(*(_surprise(bins[name], histograms[name]) for name in bins))
+    ).select(
+        "order_id",
+        sum(surprises[n] for n in range(len(bins))).alias("anomaly_score"),
+        F.elt(main, *map(F.lit, bins)).alias("main_reason"),
+        F.get(F.array(*bins), main - 1).alias("reason_value"),
     )
 
 
@@ -107,11 +95,13 @@ def _traits(silver: Silver) -> DataFrame:
 
 
 def _bin(value: Column) -> Column:
-    position = clamp(F.rint(F.asinh(value) * _BINS_PER_UNIT), -_LAST_BIN, _LAST_BIN)
+    edge = _BINS / _BINS_PER_UNIT / 2
+    position = F.width_bucket(F.asinh(value), F.lit(-edge), F.lit(edge), _BINS)
     return F.coalesce(position.cast("int"), F.lit(_MISSING_BIN))
 
 
 def _surprise(position: Column, histogram: dict[int, int]) -> Column:
     commonest = max(histogram.values(), default=1)
-    by_bin = [math.log(commonest / histogram.get(n, 1)) for n in range(-_LAST_BIN, _MISSING_BIN + 1)]
-    return F.get(F.lit(np.array(by_bin)), position + _LAST_BIN)
+    by_bin = (math.log(commonest / histogram.get(n, 1)) for n in range(_MISSING_BIN + 1))
+    literals = ", ".join(f"{value!r}D" for value in by_bin)
+    return F.get(F.expr(f"array({literals})"), position)

@@ -7,15 +7,16 @@ per category they bought from, and one with all products. Reading each shelf jus
 get past what the buyer owns gives the exact top of the list without scoring all products.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.catalog import job
 from starmart.functions.dates import wall_clock
+from starmart.functions.measures import or_zero
 from starmart.models import DEFAULT_SPLIT
 from starmart.operators.joins import lookup
 from starmart.operators.ordered import group_sum, in_order, running_sum
-from starmart.operators.rows import top_per_key
+from starmart.operators.rows import stack, top_per_key
 from starmart.plans.entities import (
     current_orders,
     product_categories,
@@ -31,6 +32,8 @@ BUYER = "customer_unique_id"
 # A buyer's taste starts out as that of everyone, with the weight of this many products.
 PRIOR_PRODUCTS = 4
 
+_GENERAL = "all"
+_PLACE = ["shelf", "slot"]
 _CHUNK = 10_000
 
 
@@ -40,30 +43,29 @@ def recommend_products(
 ) -> DataFrame:
     """Recommend to each buyer products that they have not bought, from purchases before `split`."""
     owned = materialize(_purchases(Silver.open(spark, data_dir), split), "purchases")
-    # A shelf is named by a list of one category, or by the empty list.
-    shelved = owned.withColumn("shelf", F.explode(F.array(F.array("product_category"), F.array())))
+    shelved = owned.withColumn("shelf", F.explode(F.array(_category_shelf(), F.lit(_GENERAL))))
+    tastes = shelved.groupBy(BUYER, "shelf").agg(F.count("*").alias("bought"))
+    totals = owned.groupBy(BUYER).agg(F.count("*").alias("bought_in_all"))
+    tastes = materialize(lookup(tastes, totals, BUYER), "tastes")
 
-    popularity = shelved.groupBy("shelf", "product_id").agg(F.count("*").alias("buyers"))
-    shelves = in_order(popularity, ["shelf"], [F.desc("buyers"), "product_id"]).with_columns(
-        slot=running_sum(F.lit(1)), shelf_buyers=group_sum("buyers")
-    )
-    tastes = materialize(shelved.groupBy(BUYER, "shelf").agg(F.count("*").alias("bought")), "tastes")
-    is_general = F.size("shelf") == 0
+    own_taste = F.when(F.col("shelf") != _GENERAL, F.col("bought") / F.col("shelf_buyers"))
+    taste = or_zero(own_taste) + PRIOR_PRODUCTS / max(owned.count(), 1)
+    score = F.col("buyers") * taste / (F.col("bought_in_all") + PRIOR_PRODUCTS)
+    offers = lookup(_slots(tastes, count), _shelves(shelved, tastes, count), _PLACE, "inner")
 
-    # A product read from both of its shelves keeps the weight from its category's, the greater.
-    own_taste = F.when(is_general, 0).otherwise(F.col("bought") / F.col("shelf_buyers"))
-    weight = F.col("buyers") * (own_taste + PRIOR_PRODUCTS / max(owned.count(), 1))
+    # An ordinary buyer's rows share one lane, so they are cut to the best before the last shuffle.
+    lane = F.pmod(F.xxhash64("product_id"), F.ceil(F.col("bought_in_all") / _CHUNK))
     candidates = (
-        lookup(_slots(tastes, count), shelves.rows(), ["shelf", "slot"], "inner")
-        .groupBy(BUYER, "product_id")
-        .agg(F.max(weight).alias("weight"))
-        .join(owned, [BUYER, "product_id"], "left_anti")
-    )
-    best = top_per_key(candidates, [BUYER], [F.desc("weight"), "product_id"], count, "rank_no")
-    score = F.col("weight") / (F.col("bought") + PRIOR_PRODUCTS)
-    return lookup(best, tastes.where(is_general), BUYER).select(
-        BUYER, "rank_no", "product_id", score.alias("score")
+        stack([offers.withColumn("score", score), lookup(owned, totals, BUYER)])
+        .select(BUYER, lane.alias("lane"), "product_id", "score")
+        .repartition(BUYER, "lane")
+        .groupBy(BUYER, "lane", "product_id")
+        # A product read from both of its shelves keeps the score from its category's, the greater.
+        .agg(F.max("score").alias("score"), F.bool_or(F.isnull("score")).alias("is_owned"))
+        .where(~F.col("is_owned"))
     )
+    best = top_per_key(candidates, [BUYER], [F.desc("score"), "product_id"], count, "rank_no")
+    return best.select(BUYER, "rank_no", "product_id", "score")
 
 
 def _purchases(silver: Silver, split: str) -> DataFrame:
@@ -74,6 +76,20 @@ def _purchases(silver: Silver, split: str) -> DataFrame:
     return with_category(bought.distinct(), product_categories(silver))
 
 
+def _category_shelf() -> Column:
+    return F.concat(F.lit("in "), "product_category")
+
+
+def _shelves(shelved: DataFrame, tastes: DataFrame, count: int) -> DataFrame:
+    """The products of each shelf by popularity, as far as any buyer needs to read."""
+    popularity = shelved.groupBy("shelf", "product_id").agg(F.count("*").alias("buyers"))
+    ranked = in_order(popularity, ["shelf"], [F.desc("buyers"), "product_id"]).with_columns(
+        slot=running_sum(F.lit(1)), shelf_buyers=group_sum("buyers")
+    )
+    depths = tastes.groupBy("shelf").agg((F.max("bought") + count).alias("depth"))
+    return materialize(lookup(ranked.rows(), depths, "shelf").where("slot <= depth"), "shelves")
+
+
 def _slots(tastes: DataFrame, count: int) -> DataFrame:
     """The slots to read on each shelf: `count`, plus one for each product that is already owned.
 

@@ -11,13 +11,12 @@ from fractions import Fraction
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmart.functions.measures import or_zero
+from starmart.functions.measures import or_zero, sums
 from starmart.operators.joins import lookup
+from starmart.operators.keys import with_row_key
 from starmart.operators.rows import stack
 from starmart.sources.scratch import materialize
 
-_ITERATIONS_PER_PLAN = 5
-
 
 class Baskets:
     """The distinct pairs of a `basket` and an `item` in a table.
@@ -35,6 +34,7 @@ class Baskets:
         self._large_members = self._members.where(is_large).select("basket", "item")
         items = self._members.groupBy("item").agg(
             F.count("*").alias("baskets"),
+            F.count_if(F.col("size") > 1).alias("shared_baskets"),
             F.sum(F.col("size") - 1).alias("weight"),
             F.max(F.when(is_large, F.struct("size", "basket"))).alias("largest"),
         )
@@ -88,32 +88,34 @@ class Baskets:
         """The PageRank `score` of each `item` that has a neighbour; common baskets are weights.
 
         The graph is never built. Each item pays an equal share into each of its baskets, and
-        draws the whole pool of each. A private basket with a negative gain takes its own
-        shares back out. So an iteration is linear in the memberships.
+        draws the whole pool of each, less its own shares. So an iteration is linear in the
+        memberships.
         """
-        linked = self._items.where(F.col("weight") > 0)
-        item_count = max(linked.count(), 1)
-        common = lookup(self._members, linked.select("item", "weight"), "item", "inner")
-        links = stack(
-            [
-                common.select("item", "weight", "basket", F.lit(1).alias("gain")),
-                linked.select(
-                    "item", "weight", F.col("item").alias("basket"), (-F.col("baskets")).alias("gain")
-                ),
-            ]
-        )
-        links = materialize(links, "basket-links")
-
-        pool, share = ["basket", "gain"], F.col("score") / F.col("weight")
-        new_score = (1 - damping) / item_count + damping * F.sum(F.col("pool") * F.col("gain"))
-        scores = linked.select("item", F.lit(1 / item_count).alias("score"))
-        for iteration in range(1, iterations + 1):
-            pools = lookup(links, scores, "item").groupBy(*pool).agg(F.sum(share).alias("pool"))
-            scores = lookup(links, pools, pool).groupBy("item").agg(new_score.alias("score"))
-            # Iterations within one plan share the shuffles of `links`; storing keeps plans short.
-            if iteration % _ITERATIONS_PER_PLAN == 0:
-                scores = materialize(scores, "scores")
-        return scores
+        linked = self._items.where(F.col("weight") > 0).select("item", "weight", "shared_baskets")
+        nodes = materialize(with_row_key(linked, "node"), "nodes")
+        node_count, links = max(nodes.count(), 1), self._numbered_links(nodes)
+
+        share = F.col("score") / F.col("weight")
+        new_score = (1 - damping) / node_count + damping * F.sum("amount")
+        scores = nodes.drop("item").withColumn("score", F.lit(1 / node_count))
+        for _ in range(iterations):
+            paid = lookup(links, scores.select("node", share.alias("amount")), "node")
+            drawn = lookup(links, paid.groupBy("pool").agg(*sums("amount")), "pool")
+            own = scores.withColumn("amount", -share * F.col("shared_baskets"))
+            totals = stack([drawn, own]).groupBy("node")
+            updated = totals.agg(*sums("weight", "shared_baskets"), new_score.alias("score"))
+            scores = materialize(updated, "scores")
+        return nodes.join(scores.select("node", "score"), "node").select("item", "score")
+
+    def _numbered_links(self, nodes: DataFrame) -> DataFrame:
+        """The memberships as two numbers, `node` and `pool`, which are far cheaper than ids.
+
+        A basket's members are stored together, so most pools are summed before any shuffle.
+        """
+        members = self._members.where(F.col("size") > 1)
+        pools = materialize(with_row_key(members.select("basket").distinct(), "pool"), "pools")
+        links = lookup(lookup(members, nodes, "item"), pools, "basket").select("node", "pool")
+        return materialize(links.hint("rebalance", "pool").sortWithinPartitions("pool"), "links")
 
     def _paired_members(self) -> DataFrame:
         """The memberships that are not set aside, with the basket that their item set `aside`."""

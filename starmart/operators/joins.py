@@ -21,9 +21,8 @@ def lookup(
     out both, at the price of one more shuffle of `table`.
     """
     keys = [on] if isinstance(on, str) else list(on)
-    left = {f"_left_{key}": F.col(key) for key in keys}
     # The planner sees through an alias, but does not know that greatest(k, k) is k.
-    right = {f"_right_{key}": F.greatest(key, key) for key in keys}
+    left, right = ({f"_{side}_{k}": F.greatest(k, k) for k in keys} for side in ("left", "right"))
     matches = [F.col(a) == F.col(b) for a, b in zip(left, right)]
     joined = rows.withColumns(left).join(table.withColumns(right).drop(*keys), matches, how)
     return joined.drop(*left, *right)

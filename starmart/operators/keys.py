@@ -3,6 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starmart.operators.rows import drop_incomplete, least_per_key, stack
+
 
 def business_key(entity: str) -> list[Column]:
     """`<entity>_id` twice: as the dimension's `<entity>_key` and as `<entity>_id_original`."""
@@ -13,3 +15,16 @@ def business_key(entity: str) -> list[Column]:
 def with_row_key(df: DataFrame, name: str) -> DataFrame:
     """Put a unique 64-bit key first, without a shuffle. Values have gaps and differ by run."""
     return df.select(F.monotonically_increasing_id().alias(name), "*")
+
+
+def complete_dimension(dimension: DataFrame, fact: DataFrame, key: str) -> DataFrame:
+    """The dimension with exactly one row per non-null key that it or the fact holds.
+
+    Of repeated rows the least stays. A key that only the fact knows gets a placeholder without
+    attributes, marked `is_inferred`, so that a join to the dimension neither loses nor repeats
+    fact rows.
+    """
+    members = dimension.withColumn("is_inferred", F.lit(False))
+    placeholders = fact.select(key).distinct().withColumn("is_inferred", F.lit(True))
+    candidates = drop_incomplete(stack([members, placeholders]), [key])
+    return least_per_key(candidates, [key], [F.col("is_inferred")]).select(*members.columns)

@@ -11,7 +11,7 @@ from pyspark.sql import types as T
 from starmart.functions.measures import total
 from starmart.functions.parsing import TEXT, named, typed
 from starmart.operators.joins import lookup
-from starmart.operators.rows import stack, tally
+from starmart.operators.rows import aggregate_rows, stack, tally
 
 
 def per_table(reports: Mapping[str, DataFrame], label: str = "table_name") -> DataFrame:
@@ -36,7 +36,7 @@ def table_shape(df: DataFrame) -> DataFrame:
 
 def column_types(df: DataFrame) -> DataFrame:
     """Per column, its position from 1, its type and its number of values."""
-    return _one_row_each(
+    return aggregate_rows(
         df,
         [
             {
@@ -53,7 +53,7 @@ def column_types(df: DataFrame) -> DataFrame:
 def missing_values(df: DataFrame) -> DataFrame:
     """Per column, its nulls and its empty texts."""
     rows = F.count("*")
-    return _one_row_each(
+    return aggregate_rows(
         df,
         [
             {
@@ -77,7 +77,7 @@ def unreadable_values(df: DataFrame, targets: Mapping[str, T.DataType]) -> DataF
             for name, target in targets.items()
         }
     )
-    return _one_row_each(
+    return aggregate_rows(
         lost,
         [
             {
@@ -95,7 +95,7 @@ def unreadable_values(df: DataFrame, targets: Mapping[str, T.DataType]) -> DataF
 def rule_violations(df: DataFrame, rules: Mapping[str, str]) -> DataFrame:
     """Per named SQL condition, the rows where it is false and those where it is null."""
     outcomes = df.select(*(F.expr(rule).alias(name) for name, rule in rules.items()))
-    return _one_row_each(
+    return aggregate_rows(
         outcomes,
         [
             {
@@ -193,7 +193,7 @@ def foreign_key_faults(usage: DataFrame, constraints: Mapping[str, str]) -> Data
             "orphan_keys": F.count_if(is_key & is_orphan()),
         }
 
-    return _one_row_each(usage, [faults(*constraint) for constraint in constraints.items()])
+    return aggregate_rows(usage, [faults(*constraint) for constraint in constraints.items()])
 
 
 def orphan_rows(fact: DataFrame, usage: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -213,9 +213,3 @@ def orphan_rows(fact: DataFrame, usage: DataFrame, keys: Sequence[str]) -> DataF
 
 def _type_name(data_type: T.DataType) -> Column:
     return F.lit(data_type.simpleString().removesuffix("_ntz"))
-
-
-def _one_row_each(df: DataFrame, rows: Sequence[Mapping[str, Column]]) -> DataFrame:
-    """Compute several rows of aggregates in a single pass."""
-    structs = (F.struct(*(value.alias(name) for name, value in row.items())) for row in rows)
-    return df.agg(F.array(*structs).alias("rows")).select(F.inline("rows"))

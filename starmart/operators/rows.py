@@ -1,7 +1,7 @@
 """Choose, filter and stack rows."""
 
 import operator
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
@@ -22,6 +22,12 @@ def tally(df: DataFrame, *columns: Column | str) -> DataFrame:
     return df.groupBy(*columns).agg(F.count("*").alias("row_count"))
 
 
+def aggregate_rows(df: DataFrame, rows: Sequence[Mapping[str, Column]]) -> DataFrame:
+    """Compute several rows of aggregates, each given by column name, in a single pass."""
+    structs = (F.struct(*(value.alias(name) for name, value in row.items())) for row in rows)
+    return df.agg(F.array(*structs).alias("rows")).select(F.inline("rows"))
+
+
 def is_complete(df: DataFrame, columns: Sequence[str]) -> Column:
     """Whether none of the columns is null or NaN. Empty text is a value."""
     tests = [named(name).isNotNull() for name in columns]

@@ -37,6 +37,7 @@ _COLUMNS = {
 }
 
 EXTRACTS = tuple(_COLUMNS)
+DATED_EXTRACTS = tuple(name for name, columns in _COLUMNS.items() if "landed_at" in columns)
 
 # What identifies a row at the source. Nothing enforces these keys.
 SOURCE_KEYS = {

@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starmart.catalog import job
-from starmart.functions.dates import day_of
+from starmart.functions.dates import day_of, elapsed_days
 from starmart.functions.measures import sums
+from starmart.functions.parsing import TIMESTAMP, convert_columns
 from starmart.operators.joins import lookup
 from starmart.operators.rows import drop_incomplete
 from starmart.operators.timeline import fill_calendar, with_trailing_sums
@@ -139,3 +140,32 @@ def seller_delivery_record(spark: SparkSession, data_dir: str) -> DataFrame:
         keep=["order_id", "seller_id", "purchased_at"],
     )
     return record.withColumn("avg_delay_90d", F.try_divide("delays", "timed")).drop("delays", "timed")
+
+
+@job
+def seller_dispatch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each seller misses the shipping deadline, and who caused their late deliveries.
+
+    A late order is put down to the seller if it reached the carrier after the earliest deadline
+    of the seller's items, and otherwise to the carrier.
+    """
+    silver = Silver.open(spark, data_dir)
+    items = convert_columns(silver["order_items"], {"shipping_limit_date": TIMESTAMP})
+    deadline = F.min("shipping_limit_date").alias("deadline")
+    shipments = items.groupBy("seller_id", "order_id").agg(deadline)
+    handed_over = "order_delivered_carrier_date"
+    orders = current_orders(silver, handed_over, "delivery_delay")
+    days_over = F.col("days_over")
+    return (
+        lookup(shipments, convert_columns(orders, {handed_over: TIMESTAMP}), "order_id", "inner")
+        .withColumn("days_over", elapsed_days("deadline", handed_over))
+        .groupBy("seller_id")
+        .agg(
+            F.count("*").alias("order_count"),
+            F.count(days_over).alias("timed_orders"),
+            F.count_if(days_over > 0).alias("missed_deadlines"),
+            F.avg(F.when(days_over > 0, days_over)).alias("avg_days_over"),
+            F.count_if(is_late() & (days_over > 0)).alias("late_by_seller"),
+            F.count_if(is_late() & (days_over <= 0)).alias("late_by_carrier"),
+        )
+    )

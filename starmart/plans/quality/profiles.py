@@ -1,6 +1,6 @@
 """Measure the bronze tables as they are, before any cleaning."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starmart.catalog import job
@@ -23,7 +23,8 @@ from starmart.operators.quality import (
     unreadable_values,
 )
 from starmart.operators.rows import tally
-from starmart.plans.extracts import CONVERSIONS, EXTRACTS, SOURCE_KEYS
+from starmart.operators.timeline import fill_calendar
+from starmart.plans.extracts import CONVERSIONS, DATED_EXTRACTS, EXTRACTS, SOURCE_KEYS
 from starmart.session import for_each
 from starmart.sources.parquet import read_table
 
@@ -52,6 +53,9 @@ EVENT_TIMES = {
     "raw_reviews": ("review_answer_timestamp",),
 }
 
+# A daily count varies by about its square root; this many times that is still put down to chance.
+CHANCE_DEVIATIONS = 4
+
 
 @job
 def count_rows(spark: SparkSession, bronze_dir: str) -> DataFrame:
@@ -153,6 +157,36 @@ def late_arrivals(spark: SparkSession, bronze_dir: str, grace_days: int = 1) ->
     )
 
 
+@job
+def volume_alerts(
+    spark: SparkSession, bronze_dir: str, weeks: int = 5, factor: float = 2.0
+) -> DataFrame:
+    """Find the days on which an extract landed far fewer or more rows than usual, or none.
+
+    `usual_rows` is the median of the same weekday in the `weeks` before. A day is 'low' or 'high'
+    if it is off by more than `factor`, and by more than chance explains for so few rows.
+    """
+    landings = for_each(spark, DATED_EXTRACTS, lambda name: read_table(spark, bronze_dir, name))
+    days = per_table({name: rows.select("landed_at") for name, rows in landings.items()})
+    volumes = tally(days, "table_name", day_of("landed_at").alias("landed_date"))
+
+    same_weekday = Window.partitionBy("table_name", F.dayofweek("landed_date"))
+    before = same_weekday.orderBy("landed_date").rowsBetween(-weeks, -1)
+    rows, usual = F.col("row_count"), F.col("usual_rows")
+    status = (
+        F.when(usual.isNull(), "new")
+        .when(F.abs(rows - usual) <= CHANCE_DEVIATIONS * F.sqrt(usual + 1), "normal")
+        .when(rows * factor < usual, "low")
+        .when(rows > usual * factor, "high")
+        .otherwise("normal")
+    )
+    return (
+        fill_calendar(volumes, ["table_name"], "landed_date")
+        .withColumn("usual_rows", F.percentile(rows, 0.5).over(before))
+        .withColumn("status", status)
+    )
+
+
 def _spellings(df: DataFrame, column: str) -> DataFrame:
     """Counting first means that each spelling is parsed once."""
     return tally(df.where(F.isnotnull(column)), F.col(column).cast(TEXT).alias("raw_value"))

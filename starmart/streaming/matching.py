@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from starmart.functions.dates import epoch_micros, wall_clock
+from starmart.functions.dates import day_of, epoch_micros, wall_clock
 from starmart.operators.rows import stack
 from starmart.plans.silver.cleaners import clean_orders, clean_payments
 from starmart.sources.parquet import read_table, table_path
@@ -20,6 +20,7 @@ DISORDER = timedelta(hours=1)
 HOLD = REACH + timedelta(days=1)
 
 _HEARTBEATS = "heartbeats"
+_PERIOD_DAYS = 14
 
 
 class OutOfOrderError(RuntimeError):
@@ -58,15 +59,11 @@ class OrderPayments(StreamJob):
         payments = clean_payments(self._arrivals("raw_payments")).drop("payment_installments")
 
         # The period is part of the join key, which spreads a busy order id over time and keeps
-        # each probe short. A payment's reach spans two periods, so it is filed under both.
-        width = 2 * REACH.total_seconds()
-        period = F.floor(F.unix_seconds("time") / width)
-        earliest = F.floor((F.unix_seconds("time") - REACH.total_seconds()) / width)
-        orders = self._with_event_time(orders).withColumn("period", period)
-        payments = self._with_event_time(payments).withColumn(
-            "period", F.explode(F.array(earliest, earliest + 1))
-        )
-
+        # each probe short. A payment whose reach spans two periods is filed under both.
+        landed_at = F.col("landed_at")
+        reached = F.sequence(_period(landed_at - REACH), _period(landed_at + REACH))
+        orders = self._with_event_time(orders).withColumn("period", _period(landed_at))
+        payments = self._with_event_time(payments).withColumn("period", F.explode(reached))
         matches = (
             (F.col("o.order_id") == F.col("p.order_id"))
             & (F.col("o.period") == F.col("p.period"))
@@ -105,6 +102,10 @@ class OrderPayments(StreamJob):
         )
 
 
+def _period(time: Column) -> Column:
+    return F.floor(F.unix_date(day_of(time)) / _PERIOD_DAYS)
+
+
 def _within(time: str, gap: timedelta) -> Column:
     ordered = F.col(f"o.{time}")
     return F.col(f"p.{time}").between(ordered - gap, ordered + gap)

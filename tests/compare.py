@@ -1,5 +1,7 @@
 """Compare a job's result with DuckDB's answer to its SQL."""
 
+import io
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -29,6 +31,13 @@ def rows(df: DataFrame) -> list[tuple]:
     return sorted(map(tuple, df.collect()), key=lambda row: [(v is None, v) for v in row])
 
 
+def physical_plan(df: DataFrame) -> str:
+    """What `explain` prints; after an action, it includes the choices made while running."""
+    with redirect_stdout(io.StringIO()) as output:
+        df.explain()
+    return output.getvalue()
+
+
 def assert_same(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
     """Equal columns, types and rows in any row order; doubles may differ in their last digits."""
     actual, expected = (t.toArrow() if isinstance(t, DataFrame) else t for t in (actual, expected))
