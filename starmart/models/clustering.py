@@ -94,7 +94,8 @@ def _step(
     # Moving a centre to its cluster's mean saves the weight times the square of the move.
     saved = sum(row.weight * math.dist(row.mean, centres[row.position]) ** 2 for row in clusters)
     cost = max(sum(row.cost for row in clusters) - saved, 0.0)
-    _, stray = max(((row.reach, row.outermost) for row in clusters if row.varies), default=(0, None))
+    strays = [(row.reach, row.outermost) for row in clusters if row.varies]
+    _, stray = max(strays, default=(0, None))
     return [row.mean for row in clusters], cost, stray
 
 

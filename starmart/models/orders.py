@@ -40,7 +40,10 @@ def predict_late_delivery(
     routes = (
         shipped_items(silver, orders.select("order_id", "customer_id"))
         .groupBy("order_id")
-        .agg(F.max("distance_km").alias("longest_km"), F.count_distinct("seller_id").alias("sellers"))
+        .agg(
+            F.max("distance_km").alias("longest_km"),
+            F.count_distinct("seller_id").alias("sellers"),
+        )
     )
     features = {
         "promised_days": clamp(elapsed_days("purchased_at", "promised_at"), 0, 90),

@@ -25,7 +25,7 @@ def flatten_records(
     """
     # Spark stops reading after the first value. A marker behind it exposes trailing garbage.
     wrapped = F.concat(F.lit('{"body":'), payload, F.lit(',"complete":true}'))
-    envelope = T.StructType().add("body", schema).add("complete", "boolean").add("damaged", "string")
+    envelope = T.StructType.fromDDL("complete boolean, damaged string").add("body", schema)
     body = F.col("_parsed.body")
     tests = [
         F.col("_parsed.complete"),

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from starmart.functions.dates import epoch_micros
+from starmart.functions.dates import EPOCH, wall_clock
 from starmart.functions.parsing import named
 
 
@@ -41,9 +41,9 @@ def drop_incomplete(df: DataFrame, columns: Sequence[str] | None = None) -> Data
     return df.where(is_complete(df, columns or df.columns))
 
 
-def newest(time: Column | str) -> Column:
+def newest(time: str) -> Column:
     """A preference for `least_per_key`: the latest time wins."""
-    return -epoch_micros(time)
+    return wall_clock(EPOCH) - F.col(time)
 
 
 def least_per_key(

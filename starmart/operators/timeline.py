@@ -53,8 +53,9 @@ def with_trailing_sums(
         return F.struct(time.alias("_time"), F.lit(sign).alias("_sign"))
 
     reads = F.col("_sign") == 0
+    moments = F.array(event(at, 0), event(happened, 1), event(happened + span, -1))
     events = (
-        df.select("*", F.inline(F.array(event(at, 0), event(happened, 1), event(happened + span, -1))))
+        df.select("*", F.inline(moments))
         .where(reads | F.isnotnull("_time"))
         .select(
             *keys,

@@ -15,5 +15,6 @@ WITH polls AS (
     FROM polls WHERE used_default
 )
 SELECT poll_id, n::INTEGER AS person_no, people_count, person.name, person.craft, used_default,
-       person.name || ' is currently in space flying on the ' || person.craft || '! Hello! :)' AS line
+       person.name || ' is currently in space flying on the ' || person.craft || '! Hello! :)'
+           AS line
 FROM rosters, unnest(people) WITH ORDINALITY AS listed (person, n)

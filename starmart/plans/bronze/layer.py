@@ -1,12 +1,12 @@
 """Land a folder of CSV extracts as Parquet, so that later layers never parse CSV again."""
 
 import logging
-from collections.abc import Callable, Mapping
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import types as T
 
 from starmart.operators.quality import per_table, table_shape
+from starmart.plans.extracts import EXTRACTS, declared_schema
 from starmart.session import for_each
 from starmart.sources.csv import SUFFIX, read_csv
 from starmart.sources.files import Entry, list_folder
@@ -28,12 +28,14 @@ def load_bronze(
     spark: SparkSession,
     raw_dir: str,
     bronze_dir: str,
-    schemas: Mapping[str, T.StructType] | None = None,
+    declared_types: bool = False,
     on_stored: Callable[[str], None] | None = None,
 ) -> DataFrame:
     """Replace one Parquet table per CSV file. Nothing is filtered, trimmed or deduplicated.
 
-    Types are inferred, except for tables in `schemas`, which saves a pass over their files.
+    Types are inferred. With `declared_types` the nine known extracts are held to their declared
+    schemas instead, which saves a pass over their files and keeps types the same in every load.
+
     The first error fails the job; tables stored by then stay. `on_stored` is told the name of
     each finished table. Returns each stored table's rows, columns and null cells.
     """
@@ -42,7 +44,8 @@ def load_bronze(
         raise FileNotFoundError(f"no {SUFFIX} files in {raw_dir}")
 
     def land(name: str) -> DataFrame:
-        rows = read_csv(spark, extracts[name].path, (schemas or {}).get(name))
+        schema = declared_schema(name) if declared_types and name in EXTRACTS else None
+        rows = read_csv(spark, extracts[name].path, schema)
         stored = overwrite_table(rows, bronze_dir, name)
         log.info("bronze %s: loaded %d rows from %s", name, stored.count(), extracts[name].path)
         if on_stored:

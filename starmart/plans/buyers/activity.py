@@ -31,8 +31,9 @@ def buyer_measures(silver: Silver) -> DataFrame:
         ),
         "buyers",
     )
-    recency = days_between("last_purchase", buyers.agg(F.max("last_purchase")).scalar())
-    return buyers.select("customer_unique_id", recency.alias("recency_days"), "frequency", "monetary")
+    latest = buyers.agg(F.max("last_purchase")).scalar()
+    recency = days_between("last_purchase", latest).alias("recency_days")
+    return buyers.select("customer_unique_id", recency, "frequency", "monetary")
 
 
 @job

@@ -36,7 +36,7 @@ def addresses_at_purchase(spark: SparkSession, bronze_dir: str) -> DataFrame:
 
 @job
 def customer_changes(spark: SparkSession, bronze_dir: str, since: str = "2024-07-01") -> DataFrame:
-    """Show which customers a full refresh inserts, changes or removes, against a load at `since`."""
+    """The customers that a full refresh inserts, changes or removes, against a load at `since`."""
     raw = read_table(spark, bronze_dir, "raw_customers")
     previous = clean_customers(raw.where(landed(before=since)))
     return diff_tables(previous, clean_customers(raw), ["customer_id"])

@@ -107,7 +107,10 @@ def open_order_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
         with_buyer(orders, silver)
         .unpivot("customer_state", ["purchased_at", "delivered_at"], "event", "time")
         .groupBy("customer_state", day_of("time").alias("report_date"))
-        .agg(F.count_if(placed).alias("placed_orders"), F.count_if(~placed).alias("delivered_orders"))
+        .agg(
+            F.count_if(placed).alias("placed_orders"),
+            F.count_if(~placed).alias("delivered_orders"),
+        )
     )
     days = fill_calendar(movements, ["customer_state"], "report_date", F.col("placed_orders") > 0)
     so_far = Window.partitionBy("customer_state").orderBy("report_date")
@@ -139,7 +142,8 @@ def seller_delivery_record(spark: SparkSession, data_dir: str) -> DataFrame:
         },
         keep=["order_id", "seller_id", "purchased_at"],
     )
-    return record.withColumn("avg_delay_90d", F.try_divide("delays", "timed")).drop("delays", "timed")
+    mean_delay = F.try_divide("delays", "timed")
+    return record.withColumn("avg_delay_90d", mean_delay).drop("delays", "timed")
 
 
 @job

@@ -3,7 +3,8 @@ SELECT (floor(km / 250) * 250)::INTEGER AS band_km, count(*) AS unit_count,
        avg(freight_value) AS avg_freight
 FROM (
     SELECT delivery_delay, freight_value,
-           sin((s.lat - c.lat) / 2) ** 2 + cos(c.lat) * cos(s.lat) * sin((s.lng - c.lng) / 2) ** 2 AS h,
+           sin((s.lat - c.lat) / 2) ** 2
+               + cos(c.lat) * cos(s.lat) * sin((s.lng - c.lng) / 2) ** 2 AS h,
            2 * 6371 * asin(sqrt(if(h > 1, 1, h))) AS km
     FROM {{sales_wide}}
     LEFT JOIN {{located_parties}} c ON c.side = 'customer' AND c.key = customer_id

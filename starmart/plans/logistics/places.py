@@ -74,7 +74,7 @@ def zip_centroids(spark: SparkSession, bronze_dir: str, stray_km: float = 50.0)
 def nearest_sellers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the closest seller to every customer, however far away; null for unlocated ones."""
     silver = Silver.open(spark, data_dir)
-    customers = materialize(customer_locations(silver).toDF("customer_key", "location"), "customers")
+    customers = materialize(customer_locations(silver).toDF("customer_key", "location"), "places")
     nearest = nearest_sites(customers, seller_locations(silver).toDF("site", "location"))
     return lookup(customers, nearest, "location").select(
         "customer_key", F.col("site").alias("seller_key"), "distance_km"

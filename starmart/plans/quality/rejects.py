@@ -20,7 +20,7 @@ _ONE_ROW_PER_KEY = {
     "raw_geolocation": (cleaners.standard_geolocation, "zip_prefix", False),
     "raw_sellers": (cleaners.standard_sellers, "seller_id", False),
 }
-_ORIGIN = ["source_file", "source_row"]
+_ORIGIN = {"source_file": "_metadata.file_path", "source_row": "_metadata.row_index"}
 
 
 @job
@@ -34,9 +34,8 @@ def quarantine_rejects(
     """
 
     def account_for(extract: str) -> DataFrame:
-        raw = read_table(spark, bronze_dir, extract).withColumns(
-            {"source_file": F.col("_metadata.file_path"), "source_row": F.col("_metadata.row_index")}
-        )
+        origin = {name: F.col(field) for name, field in _ORIGIN.items()}
+        raw = read_table(spark, bronze_dir, extract).withColumns(origin)
         rejects = overwrite_table(_rejects(raw, extract), quarantine_dir, extract)
         kept = rejects.agg(F.lit(KEPT), F.lit(raw.count()) - F.count("*"))
         return tally(rejects, "outcome").union(kept)
@@ -57,7 +56,7 @@ def _rejects(raw: DataFrame, extract: str) -> DataFrame:
     passes = is_complete(chosen, chosen.columns) if must_be_complete else F.lit(True)
     outcome = F.when(passes, KEPT).otherwise(MISSING_VALUE).alias("outcome")
     return (
-        raw.join(chosen.select(*_ORIGIN, outcome), _ORIGIN, "left")
+        raw.join(chosen.select(*_ORIGIN, outcome), list(_ORIGIN), "left")
         .fillna({"outcome": DUPLICATE_KEY})
         .where(F.col("outcome") != KEPT)
         .select(*raw.columns, "outcome")

@@ -47,6 +47,7 @@ def category_monthly_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     items = sold_items(silver, current_orders(silver, "purchased_at").dropna())
     month, revenue = F.col("purchase_month"), F.col("revenue")
     in_time = Window.partitionBy("product_category").orderBy(month)
+    month_revenue = F.sum(revenue).over(Window.partitionBy(month))
     follows_directly = F.lag(month).over(in_time) == F.add_months(month, -1)
     return (
         with_category(items, product_categories(silver))
@@ -54,7 +55,7 @@ def category_monthly_growth(spark: SparkSession, data_dir: str) -> DataFrame:
         .agg(F.count("*").alias("unit_count"), total("price").alias("revenue"))
         .withColumns(
             {
-                "month_share": F.try_divide(revenue, F.sum(revenue).over(Window.partitionBy(month))),
+                "month_share": F.try_divide(revenue, month_revenue),
                 "previous_revenue": F.when(follows_directly, F.lag(revenue).over(in_time)),
             }
         )

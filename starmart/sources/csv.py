@@ -3,6 +3,8 @@
 Spark reads such a file in a single task, because a split point could fall inside a quoted
 field. That is fine for many files of similar size, but not for one large extract, which is
 read as lines instead and put together again where a field spans several.
+
+Text comes back unchanged, except that Spark's parser can drop NUL characters from quoted fields.
 """
 
 import logging
@@ -61,7 +63,7 @@ def read_csv(
 
 
 def write_csv(df: DataFrame, folder: str, header: bool = True) -> None:
-    """Fill a new folder with CSV files from which `read_csv` gets every value back unchanged."""
+    """Fill a new folder with CSV files for `read_csv`, trimming nothing."""
     df.write.options(
         header=header,
         ignoreLeadingWhiteSpace=False,

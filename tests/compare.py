@@ -1,7 +1,5 @@
 """Compare a job's result with DuckDB's answer to its SQL."""
 
-import io
-from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -33,9 +31,7 @@ def rows(df: DataFrame) -> list[tuple]:
 
 def physical_plan(df: DataFrame) -> str:
     """What `explain` prints; after an action, it includes the choices made while running."""
-    with redirect_stdout(io.StringIO()) as output:
-        df.explain()
-    return output.getvalue()
+    return df._jdf.queryExecution().executedPlan().toString()
 
 
 def assert_same(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:

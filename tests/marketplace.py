@@ -103,7 +103,7 @@ def odd_extracts(seed: int = 1) -> dict[str, Rows]:
         "raw_order_items": [draw.item(draw.choice(orders)) for _ in range(700)],
         "raw_payments": [draw.payment(draw.choice(orders)) for _ in range(300)],
         "raw_reviews": [draw.review(draw.choice(orders)) for _ in range(240)],
-        "raw_sellers": [{"seller_id": draw.id("s", 30), **draw.address("seller")} for _ in range(60)],
+        "raw_sellers": [draw.seller() for _ in range(60)],
         "raw_products": [draw.product() for _ in range(90)],
     }
     return {
@@ -157,6 +157,9 @@ class _Draw(random.Random):
             **self.address("customer"),
         }
 
+    def seller(self) -> dict:
+        return {"seller_id": self.id("s", 30), **self.address("seller")}
+
     def point(self) -> dict:
         near = (round(self.gauss(-23, 0.4), 4), round(self.gauss(-46, 3), 4))
         latitude, longitude = self.usually(near, [*ODD_POINTS, (float("nan"), 1.0)])

@@ -1,6 +1,7 @@
 """CSV files must come back as they were written. Damaged files here are made up."""
 
 import random
+from collections import Counter
 from datetime import datetime
 
 import pytest
@@ -79,6 +80,20 @@ def test_a_large_file_is_split_although_fields_span_the_cuts(read, configure, ne
     assert rows(table) == records
 
 
+@pytest.mark.parametrize("small_file_bytes", [0, 1 << 20])
+@pytest.mark.parametrize("breaks", ["", "\r", "\r\n\u2028\x85\ufeff"])
+def test_random_text_comes_back_unchanged(read, configure, breaks, small_file_bytes):
+    configure({"spark.sql.files.maxPartitionBytes": "3000"})
+    draw, letters = random.Random(6), "a ,\"'\\\t#é" + breaks
+
+    def text() -> str | None:
+        return "".join(draw.choices(letters, k=draw.randrange(5))) or None
+
+    records = [(text(), text(), text()) for _ in range(1_000)]
+    table = read(csv_text([("a", "b", "c"), *records]), small_file_bytes=small_file_bytes)
+    assert Counter(rows(table)) == Counter(records)
+
+
 def test_a_large_file_without_quoted_line_breaks_is_read_by_many_tasks(read, configure):
     configure({"spark.sql.files.maxPartitionBytes": "1500"})
     records = [(n, 'a "b", c') for n in range(600)]

@@ -53,8 +53,8 @@ def test_a_sample_holds_a_tenth_of_the_orders_with_all_their_rows(spark, data_di
     assert abs(len(drawn) - len(known) / 10) <= 1 + 1.5 * math.sqrt(len(known))
     assert drawn == {key: [counts[name][key] for name in names] for key in drawn}
     for name in names:
-        stored = Counter(rows(read_table(spark, str(tmp_path), name)))
-        assert stored == Counter(tuple(r.values()) for r in extracts[name] if r["order_id"] in drawn)
+        expected = [tuple(row.values()) for row in extracts[name] if row["order_id"] in drawn]
+        assert Counter(rows(read_table(spark, str(tmp_path), name))) == Counter(expected)
 
 
 def test_other_orders_do_not_change_whether_one_is_drawn(spark, small_dir, tmp_path):

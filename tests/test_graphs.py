@@ -34,7 +34,7 @@ def purchases(spark, contents):
 
 
 @pytest.mark.parametrize("block_size", [1, 4, 100])
-def test_pairs_and_neighbours_do_not_depend_on_what_counts_as_large(purchases, contents, block_size):
+def test_pairs_and_neighbours_whatever_counts_as_large(purchases, contents, block_size):
     baskets = Baskets(purchases, "cart", "product", block_size)
     own = Counter(item for items in contents.values() for item in items)
     shared = Counter(pair for items in contents.values() for pair in combinations(items, 2))
@@ -68,7 +68,7 @@ def test_a_giant_basket_is_never_paired(spark):
 
 def test_frequent_sets(purchases, contents):
     counts = Counter(
-        subset for items in contents.values() for n in (1, 2, 3) for subset in combinations(items, n)
+        part for items in contents.values() for n in (1, 2, 3) for part in combinations(items, n)
     )
     expected = [(list(subset), n, n / len(contents)) for subset, n in counts.items() if n >= 2]
     found = frequent_sets(purchases, "cart", "product", max_size=3, min_support=0.04, min_baskets=1)

@@ -2,6 +2,7 @@
 
 import logging
 from datetime import datetime
+from functools import partial
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -12,7 +13,6 @@ from pyspark.sql import functions as F
 from starmart.plans.bronze.drop_folder import load_dropped_points
 from starmart.plans.bronze.layer import load_bronze
 from starmart.plans.etl import run_etl
-from starmart.plans.extracts import EXTRACTS, declared_schema
 from starmart.plans.gold.integrity import DIMENSIONS, monthly_control_totals
 from starmart.plans.gold.layer import KeyFaultError, load_gold
 from starmart.plans.gold.model import order_metrics
@@ -74,8 +74,7 @@ def assert_complete_load(spark, out_dir: Path, landed_dir: str) -> None:
 
 @pytest.mark.parametrize("declared", [False, True])
 def test_bronze_keeps_every_row_and_value(spark, raw_dir, odd_dir, landed_dir, tmp_path, declared):
-    schemas = {name: declared_schema(name) for name in EXTRACTS} if declared else None
-    report = load_bronze(spark, raw_dir, str(tmp_path), schemas)
+    report = load_bronze(spark, raw_dir, str(tmp_path), declared_types=declared)
     assert_same(report, specified(odd_dir, "bronze_shapes"))
     reviews = read_table(spark, str(tmp_path), "raw_reviews")
     assert_same(reviews, read_table(spark, landed_dir, "raw_reviews"))
@@ -130,7 +129,7 @@ def test_reviews_and_repeated_rows_inflate_the_total(spark, tmp_path, exact_tota
     )
     metrics = order_metrics(Silver.open(spark, bronze_dir), exact_totals)
     figures = metrics.select("total_order_value", "paid_total", "payment_types", "avg_review_score")
-    assert rows(figures) == [(order_value, 100.0, "bank slip, voucher", 4.0), (None, None, "", None)]
+    assert rows(figures) == [(order_value, 100, "bank slip, voucher", 4), (None, None, "", None)]
 
 
 def test_gold_loads_the_fact_last_and_logs_what_it_finds(spark, silver_dir, odd_dir, caplog):
@@ -210,7 +209,8 @@ def test_extracts_may_have_other_names_and_no_landing_time(spark, landed_dir, tm
 
 
 def test_a_read_of_one_month_touches_no_other_folder(spark, odd_dir, tmp_path):
-    months = dict(rows(partition_orders(spark, odd_dir, str(tmp_path))["purchase_month", "row_count"]))
+    summary = partition_orders(spark, odd_dir, str(tmp_path))
+    months = dict(rows(summary.select("purchase_month", "row_count")))
     march = read_month(spark, str(tmp_path), "2024-03")
     for file in tmp_path.rglob("part-*"):
         if file.parent.name != "purchase_month=2024-03":
@@ -225,9 +225,10 @@ def test_rejected_rows_are_quarantined_with_their_raw_values(spark, tmp_path):
         tmp_path / "bronze", raw_sellers=sellers, raw_payments=[{"payment_value": " 1,5"}]
     )
     quarantine_rejects(spark, bronze_dir, str(tmp_path))
-    rejected = read_table(spark, str(tmp_path), "raw_sellers")["seller_city", "source_row", "outcome"]
+    quarantine = partial(read_table, spark, str(tmp_path))
+    rejected = quarantine("raw_sellers").select("seller_city", "source_row", "outcome")
     assert rows(rejected) == [("a town", 2, "duplicate_key"), ("b town", 0, "duplicate_key")]
-    rejected = read_table(spark, str(tmp_path), "raw_payments")["payment_value", "landed_at", "outcome"]
+    rejected = quarantine("raw_payments").select("payment_value", "landed_at", "outcome")
     assert rows(rejected) == [(" 1,5", datetime(2024, 1, 1), "missing_value")]
 
 

@@ -77,21 +77,26 @@ def test_freight(spark, data_dir, has_signal):
         assert error <= 0.7 * (usual - scored.freight_value).abs().mean()
 
 
-def test_later_outcomes_do_not_leak_into_predictions(spark, small_dir, tmp_path):
+@pytest.mark.parametrize(
+    "predict, extract, outcome",
+    [
+        (predict_freight, "raw_order_items", {"freight_value": "999"}),
+        (predict_low_review, "raw_reviews", {"review_score": "1"}),
+        (
+            predict_late_delivery,
+            "raw_orders",
+            {"order_delivered_customer_date": "2030-01-01", "order_status": "lost"},
+        ),
+    ],
+)
+def test_later_outcomes_do_not_leak(spark, small_dir, tmp_path, predict, extract, outcome):
     later, extracts = set(later_orders(small_dir).index), read_extracts(small_dir)
-    outcomes = {
-        "raw_order_items": {"freight_value": "999"},
-        "raw_reviews": {"review_score": "1"},
-        "raw_orders": {"order_delivered_customer_date": "2030-01-01", "order_status": "lost"},
-    }
-    for extract, predict in zip(outcomes, (predict_freight, predict_low_review, predict_late_delivery)):
-        altered = [r | outcomes[extract] if r["order_id"] in later else r for r in extracts[extract]]
-        altered_dir = write_extracts(tmp_path / extract, **(extracts | {extract: altered}))
-        before, after = (
-            {(row[0], round(row[-1], 5)) for row in predict(spark, folder).collect()}
-            for folder in (small_dir, altered_dir)
-        )
-        assert before <= after
+    extracts[extract] = [r | outcome if r["order_id"] in later else r for r in extracts[extract]]
+    before, after = (
+        {(row[0], round(row[-1], 5)) for row in predict(spark, folder).collect()}
+        for folder in (small_dir, write_extracts(tmp_path, **extracts))
+    )
+    assert before <= after
 
 
 @pytest.mark.parametrize("predict", [predict_late_delivery, predict_low_review, predict_freight])
@@ -101,8 +106,8 @@ def test_every_row_is_scored_even_with_nothing_to_learn_from(spark, odd_dir, pre
 
 def test_delivery_zones_are_compact_and_settled(spark, data_dir, has_signal):
     zones = delivery_zones(spark, data_dir).toPandas()
-    customers = table(data_dir, "dim_customers").query("abs(latitude) <= 90 & abs(longitude) <= 180")
-    assert dict(zip(zones.zip_code, zones.customer_count)) == Counter(customers.zip_code)
+    located = table(data_dir, "dim_customers").query("abs(latitude) <= 90 & abs(longitude) <= 180")
+    assert dict(zip(zones.zip_code, zones.customer_count)) == Counter(located.zip_code)
     assert set(zones.zone_id) == set(range(1, 13))
 
     points, weights = zones[["latitude", "longitude"]].values, zones.customer_count.values
@@ -170,7 +175,8 @@ def test_recommendations_beat_the_best_sellers(spark, scale):
     )
     buyers = Counter(product for products in owned.values() for product in products)
     best_sellers = sorted(buyers, key=lambda product: (-buyers[product], product))
-    listed = recommend_products(spark, supplied(scale)).toPandas().groupby(BUYER).product_id.agg(set)
+    recommended = recommend_products(spark, supplied(scale)).toPandas()
+    listed = recommended.groupby(BUYER).product_id.agg(set)
     assert set(listed.index) == owned.keys() and (listed.map(len) == 10).all()
 
     hits = baseline_hits = 0

@@ -92,9 +92,10 @@ def test_as_of_join_takes_the_latest_version_that_is_not_later(spark):
         earlier = [v[1:] for v in versions if key and v[0] == key and at is not None and v[1] <= at]
         return max(earlier, default=(None, None))
 
+    undated = ("hot", None, "never valid")
     joined = as_of_join(
         spark.createDataFrame(events, "key string, at int"),
-        spark.createDataFrame([*versions, ("hot", None, "x")], "key string, since int, name string"),
+        spark.createDataFrame([*versions, undated], "key string, since int, name string"),
         ["key"],
         "at",
         "since",
@@ -141,7 +142,8 @@ def test_diff_tells_null_values_from_absent_rows(spark):
 
 def test_calendar_gives_every_key_every_day(spark):
     days = [date(2024, 2, 28), date(2024, 2, 29), date(2024, 3, 1)]
-    df = spark.createDataFrame([("a", days[0], 5), (None, days[2], 7)], "k string, day date, n long")
+    sales = [("a", days[0], 5), (None, days[2], 7)]
+    df = spark.createDataFrame(sales, "k string, day date, n long")
     filled = [("a", days[0], 5), ("a", days[1], 0), ("a", days[2], 0)]
     filled += [(None, days[0], 0), (None, days[1], 0), (None, days[2], 7)]
     assert rows(fill_calendar(df, ["k"], "day")) == filled

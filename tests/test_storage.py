@@ -83,7 +83,7 @@ def test_replace_can_empty_a_table(spark, table):
     assert table.read().columns == ["id", "month", "version"] and table.read().isEmpty()
 
 
-def test_a_change_that_stops_before_its_commit_leaves_the_table_as_it_was(spark, table, monkeypatch):
+def test_a_stopped_change_leaves_the_table_as_it_was(spark, table, monkeypatch):
     before = rows(table.read())
     monkeypatch.setattr(Journal, "append", Mock(side_effect=OSError("stopped")))
     with pytest.raises(OSError, match="stopped"):
