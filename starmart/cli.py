@@ -79,7 +79,8 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="starmart", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
     for name, function in LAYERS.items():
-        _add_command(commands, name, function)
+        # A scheduled load must never fall back to scratch space.
+        _add_command(commands, name, function, required=["silver_dir"])
 
     run = commands.add_parser("run", help="Run one job: a table, a check, a report or a model.")
     jobs = run.add_subparsers(required=True, metavar="JOB")
@@ -95,7 +96,9 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
-def _add_command(commands: Any, name: str, function: Callable) -> argparse.ArgumentParser:
+def _add_command(
+    commands: Any, name: str, function: Callable, required: Sequence[str] = ()
+) -> argparse.ArgumentParser:
     """A command whose arguments are the function's parameters and whose help is its docstring."""
     description = inspect.getdoc(function)
     command = commands.add_parser(
@@ -107,7 +110,7 @@ def _add_command(commands: Any, name: str, function: Callable) -> argparse.Argum
     command.set_defaults(function=function)
     for parameter in _parameters(function):
         kind, default = _ARGUMENT_KINDS[parameter.annotation], parameter.default
-        if default is parameter.empty:
+        if default is parameter.empty or parameter.name in required:
             command.add_argument(parameter.name, **kind)
         else:
             flag, note = parameter.name.replace("_", "-"), default and f"default: {default}"

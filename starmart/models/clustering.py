@@ -10,7 +10,9 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starmart.functions.measures import sums
 from starmart.session import for_each
+from starmart.sources.scratch import materialize
 
 Centre = Sequence[float]
 
@@ -20,21 +22,23 @@ def cluster(
     axes: Sequence[str],
     count: int,
     weight: str | None = None,
+    cell_size: float = 0.05,
     starts: int = 3,
     tolerance: float = 0.002,
 ) -> DataFrame:
     """Add each point's `cluster`, from 1, and `centre`, the weighted mean of its cluster.
 
     There are `count` clusters, or one per distinct point if those are fewer. MLlib finds the
-    centres, in the best of several `starts`. It can stop early or leave a cluster empty, so
-    further steps follow until none is empty and one more gains less than `tolerance` of the
-    cost. `points` is read many times, so pass a stored table.
+    centres, in the best of several `starts`. Its many passes run on grid cells of `cell_size`,
+    whose number stops growing with the points. Steps on the points themselves follow until no
+    cluster is empty and one more gains less than `tolerance` of the cost. `points` is read a few
+    times, so pass a stored table.
     """
     weighted = points.withColumn("_weight", F.col(weight) if weight else F.lit(1))
     centres = [[0.0] * len(axes)]
     means = centres
     if not points.isEmpty():
-        found = _search(weighted, axes, count, starts)
+        found = _search(_cells(weighted, axes, cell_size), axes, count, starts)
         centres, means = _settle(weighted, axes, count, found, tolerance)
     position = _nearest(axes, centres)["position"]
     return points.withColumn("cluster", position + 1).withColumn(
@@ -42,6 +46,17 @@ def cluster(
     )
 
 
+def _cells(points: DataFrame, axes: Sequence[str], size: float) -> DataFrame:
+    """The points of each grid cell as one point: their mean, with all their weight."""
+    cells = points.groupBy(F.array(*(F.rint(F.col(axis) / size) for axis in axes)).alias("_cell"))
+    merged = cells.agg(*(_mean(axis).alias(axis) for axis in axes), *sums("_weight"))
+    return materialize(merged.drop("_cell"), "cells")
+
+
+def _mean(axis: str) -> Column:
+    return F.sum(F.col("_weight") * F.col(axis)) / F.sum("_weight")
+
+
 def _search(points: DataFrame, axes: Sequence[str], count: int, starts: int) -> list[Centre]:
     vectors = VectorAssembler(inputCols=list(axes), outputCol="features").transform(points)
 
@@ -82,7 +97,7 @@ def _step(
         .groupBy(nearest["position"].alias("position"))
         .agg(
             F.sum(weight).alias("weight"),
-            F.array(*(F.sum(weight * F.col(axis)) / F.sum(weight) for axis in axes)).alias("mean"),
+            F.array(*map(_mean, axes)).alias("mean"),
             F.sum(weight * nearest["square"]).alias("cost"),
             reduce(operator.or_, (F.min(axis) < F.max(axis) for axis in axes)).alias("varies"),
             F.max(nearest["square"]).alias("reach"),

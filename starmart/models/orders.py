@@ -3,7 +3,7 @@
 Features are clamped to plausible ranges, so that a mistyped date or size cannot tilt a model.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.catalog import job
@@ -40,16 +40,13 @@ def predict_late_delivery(
     routes = (
         shipped_items(silver, orders.select("order_id", "customer_id"))
         .groupBy("order_id")
-        .agg(
-            F.max("distance_km").alias("longest_km"),
-            F.count_distinct("seller_id").alias("sellers"),
-        )
+        .agg(F.max("distance_km").alias("longest_km"), _is_split())
     )
     features = {
         "promised_days": clamp(elapsed_days("purchased_at", "promised_at"), 0, 90),
         "longest_km": clamp(F.col("longest_km"), 0, 5_000),
         "route_unknown": F.isnull("longest_km"),
-        "log_sellers": F.log1p(or_zero("sellers")),
+        "several_sellers": F.col("is_split"),
         "peak_season": F.month("purchased_at").isin(*PEAK_MONTHS),
     }
     rows = orders.join(routes, "order_id", "left")
@@ -62,11 +59,10 @@ def predict_low_review(spark: SparkSession, data_dir: str, split: str = DEFAULT_
     """Predict from an order's contents and delivery whether its worst review scores 1 or 2."""
     silver = Silver.open(spark, data_dir)
     is_low = (F.min("review_score") <= HIGHEST_LOW_SCORE).alias("is_low")
-    sellers = F.count_distinct("seller_id").alias("sellers")
     rows = (
         current_orders(silver, "order_status", "purchased_at", "delivery_delay")
         .join(scored_reviews(silver).groupBy("order_id").agg(is_low), "order_id")
-        .join(silver["order_items"].groupBy("order_id").agg(sellers), "order_id", "left")
+        .join(silver["order_items"].groupBy("order_id").agg(_is_split()), "order_id", "left")
     )
     days_late = clamp(or_zero("delivery_delay"), 0, 30)
     features = {
@@ -74,8 +70,8 @@ def predict_low_review(spark: SparkSession, data_dir: str, split: str = DEFAULT_
         "log_days_late": F.log1p(days_late),
         "no_delivery_time": F.isnull("delivery_delay"),
         "not_delivered": F.lower("order_status") != "delivered",
-        "no_items": F.isnull("sellers"),
-        "log_sellers": F.log1p(or_zero("sellers")),
+        "no_items": F.isnull("is_split"),
+        "several_sellers": F.col("is_split"),
     }
     scored = train_and_score(rows, split, logistic, "is_low", features, ["order_id", "is_low"])
     return scored.withColumnRenamed("prediction", "low_probability")
@@ -108,3 +104,9 @@ def predict_freight(spark: SparkSession, data_dir: str, split: str = DEFAULT_SPL
     keep = ["order_id", "item_sequence", "product_id", "seller_id", "freight_value"]
     scored = train_and_score(rows, split, least_squares, "freight_value", features, keep)
     return scored.select(*keep, F.greatest("prediction", F.lit(0.0)).alias("predicted_freight"))
+
+
+def _is_split() -> Column:
+    """Aggregate: whether an order has several sellers, without the shuffle of a distinct count."""
+    seller = F.xxhash64("seller_id")
+    return (F.min(seller) != F.max(seller)).alias("is_split")

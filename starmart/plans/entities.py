@@ -12,8 +12,10 @@ from starmart.operators.rows import least_per_key, newest
 from starmart.plans.gold.model import dim_customers, dim_sellers
 from starmart.plans.silver.cleaners import UNKNOWN_CATEGORY
 from starmart.plans.silver.tables import Silver
+from starmart.sources.scratch import materialize
 
 LOWEST_SCORE, HIGHEST_LOW_SCORE, HIGHEST_SCORE = 1, 2, 5
+ITEM_COLUMNS = ("order_id", "item_sequence", "product_id", "seller_id", "price", "freight_value")
 
 # The names by which reports know an order's times.
 _ORDER_TIMES = {
@@ -38,10 +40,7 @@ def current_orders(silver: Silver, *columns: str) -> DataFrame:
 
 def sold_items(silver: Silver, orders: DataFrame) -> DataFrame:
     """The items of `orders`, a table with one row per order, each with its order's columns."""
-    items = silver["order_items"].select(
-        "order_id", "item_sequence", "product_id", "seller_id", "price", "freight_value"
-    )
-    return lookup(items, orders, "order_id", "inner")
+    return lookup(silver["order_items"].select(*ITEM_COLUMNS), orders, "order_id", "inner")
 
 
 def delivery_days() -> Column:
@@ -69,9 +68,13 @@ def with_seller_state(rows: DataFrame, silver: Silver) -> DataFrame:
 
 
 def product_categories(silver: Silver) -> DataFrame:
-    """One `product_category` per product: the least, if it is listed under several."""
+    """One `product_category` per product: the least, if it is listed under several.
+
+    The table is stored, so Spark knows its size before it shuffles any items to meet it.
+    """
     listings = silver["products"].groupBy("product_id")
-    return listings.agg(F.min("product_category").alias("product_category"))
+    least = F.min("product_category").alias("product_category")
+    return materialize(listings.agg(least), "categories")
 
 
 def with_category(rows: DataFrame, categories: DataFrame) -> DataFrame:

@@ -51,7 +51,7 @@ def reach(spark: SparkSession, warehouse: Target) -> Warehouse:
 def load_gold(
     spark: SparkSession,
     silver_dir: str,
-    warehouse: Target = None,
+    warehouse: Target,
     exact_totals: bool = False,
     strict: bool = False,
     on_stored: Callable[[str], None] | None = None,

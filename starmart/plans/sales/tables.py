@@ -5,12 +5,13 @@ from pyspark.sql import functions as F
 
 from starmart.catalog import job
 from starmart.functions.measures import or_zero
+from starmart.operators.joins import lookup
 from starmart.plans.entities import (
+    ITEM_COLUMNS,
     current_orders,
     delivery_days,
     order_scores,
     product_categories,
-    sold_items,
     with_buyer,
     with_category,
     with_seller_state,
@@ -25,8 +26,12 @@ def load_sales_wide(spark: SparkSession, data_dir: str, out_dir: str | None = No
     """Replace `sales_wide`: each item sold with its order, buyer, seller and category."""
     silver = Silver.open(spark, data_dir)
     orders = current_orders(silver, "customer_id", "order_status", "purchased_at", "delivery_delay")
-    items = with_seller_state(sold_items(silver, with_buyer(orders, silver)), silver)
-    return overwrite_table(with_category(items, product_categories(silver)), out_dir, "sales_wide")
+    orders = with_buyer(orders, silver)
+    # Orders add the most columns, so they come last and the items stay narrow in every shuffle.
+    items = with_seller_state(silver["order_items"].select(*ITEM_COLUMNS), silver)
+    wide = lookup(with_category(items, product_categories(silver)), orders, "order_id", "inner")
+    columns = [*ITEM_COLUMNS, *orders.drop("order_id").columns, "seller_state", "product_category"]
+    return overwrite_table(wide.select(*columns), out_dir, "sales_wide")
 
 
 @job

@@ -18,7 +18,7 @@ from starmart.operators.rows import drop_incomplete, stack
 from starmart.plans.entities import product_categories, with_category
 from starmart.plans.silver.cleaners import clean_order_items, clean_orders
 from starmart.plans.silver.tables import Silver
-from starmart.sources.scratch import materialize, materialized
+from starmart.sources.scratch import materialized
 from starmart.sources.versioned import VersionedTable
 from starmart.streaming.base import StreamJob, add_to_totals, is_applied
 
@@ -100,7 +100,7 @@ class CategoryRevenue(StreamJob):
 
     @cached_property
     def _categories(self) -> DataFrame:
-        return materialize(product_categories(Silver.open(self.spark, self.data_dir)), "categories")
+        return product_categories(Silver.open(self.spark, self.data_dir))
 
     def _add(self, items: DataFrame, batch_id: int) -> None:
         # Items are totalled by day first, so days are copied into seven windows, not items.

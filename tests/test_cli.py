@@ -42,8 +42,8 @@ def test_three_layers_one_by_one_into_a_database(spark, small_dir, tmp_path):
     # The credentials are made up for the test. Derby gives each user a schema of their own.
     properties.write_text("# warehouse\nuser = loader\npassword=made=up\n")
     main(["bronze", raw_dir, f"{tmp_path}/bronze"])
-    main(["silver", f"{tmp_path}/bronze", "--silver-dir", f"{tmp_path}/silver"])
-    main(["gold", f"{tmp_path}/silver", "--warehouse", url, "--jdbc-properties", str(properties)])
+    main(["silver", f"{tmp_path}/bronze", f"{tmp_path}/silver"])
+    main(["gold", f"{tmp_path}/silver", url, "--jdbc-properties", str(properties)])
     loaded = Database(url, {"user": "loader"}).read(spark, "dim_date")
     assert_same(loaded, specified(small_dir, "dim_date"))
 

@@ -135,7 +135,7 @@ def test_reviews_and_repeated_rows_inflate_the_total(spark, tmp_path, exact_tota
 def test_gold_loads_the_fact_last_and_logs_what_it_finds(spark, silver_dir, odd_dir, caplog):
     caplog.set_level(logging.INFO, "starmart")
     loaded = []
-    report = load_gold(spark, silver_dir, on_stored=loaded.append)
+    report = load_gold(spark, silver_dir, None, on_stored=loaded.append)
     assert_same(report, specified(odd_dir, "gold_report"))
     assert set(loaded[:4]) == set(DIMENSIONS) and loaded[4:] == ["fact_sales"]
     (preview,) = (text for text in caplog.messages if "struct<full_date:date" in text)
@@ -146,7 +146,7 @@ def test_gold_loads_the_fact_last_and_logs_what_it_finds(spark, silver_dir, odd_
 
 def test_a_strict_gold_load_fails_on_key_faults(spark, silver_dir):
     with pytest.raises(KeyFaultError, match="dim_products"):
-        load_gold(spark, silver_dir, strict=True)
+        load_gold(spark, silver_dir, None, strict=True)
 
 
 def test_gold_checks_the_warehouse_before_it_reads(spark, tmp_path):
