@@ -66,7 +66,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     spark = start_session(f"starmart {arguments.function.__name__}", arguments.master)
     result = _call(spark, arguments)
     if isinstance(result, StreamJob):
-        result = _run_stream(result, arguments.follow)
+        result = _run_stream(result, arguments)
     if not arguments.save:
         result.show(arguments.show, truncate=False)
     elif arguments.format == "csv":
@@ -90,9 +90,12 @@ def _parser() -> argparse.ArgumentParser:
     stream = commands.add_parser("stream", help="Process extracts as they land.")
     streams = stream.add_subparsers(required=True, metavar="STREAM")
     for name, stream_type in STREAMS.items():
-        _add_command(streams, name, stream_type).add_argument(
-            "--follow", metavar="INTERVAL", help="keep running, with a batch every '1 minute', say"
-        )
+        command = _add_command(streams, name, stream_type)
+        command.set_defaults(heartbeat=None)
+        ending = command.add_mutually_exclusive_group()
+        ending.add_argument("--follow", metavar="INTERVAL", help="keep running; say '1 minute'")
+        if stream_type is OrderPayments:
+            ending.add_argument("--heartbeat", metavar="TIME", help="all up to TIME has landed")
     return parser
 
 
@@ -143,11 +146,14 @@ def _call(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame | Str
     return arguments.function(spark, **options)
 
 
-def _run_stream(stream: StreamJob, interval: str | None) -> DataFrame:
-    if interval:
-        stream.follow(interval).awaitTermination()
+def _run_stream(stream: StreamJob, arguments: argparse.Namespace) -> DataFrame:
+    if arguments.follow:
+        stream.watch(stream.follow(arguments.follow))
     else:
         stream.catch_up()
+    if arguments.heartbeat:
+        stream.heartbeat(arguments.heartbeat)
+        stream.catch_up()
     return stream.result()
 
 

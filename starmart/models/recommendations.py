@@ -17,6 +17,7 @@ from starmart.models import DEFAULT_SPLIT
 from starmart.operators.joins import lookup
 from starmart.operators.ordered import group_sum, in_order, running_sum
 from starmart.operators.rows import stack, top_per_key
+from starmart.operators.skew import shuffle_partitions
 from starmart.plans.entities import (
     current_orders,
     product_categories,
@@ -97,9 +98,8 @@ def _slots(tastes: DataFrame, count: int) -> DataFrame:
     """
     last, first = F.col("bought") + count, F.col("first_slot")
     chunk_end = F.least(first + _CHUNK - 1, last)
-    partitions = int(tastes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return (
         tastes.withColumn("first_slot", F.explode(F.sequence(F.lit(1), last, F.lit(_CHUNK))))
-        .repartition(partitions, BUYER, first)
+        .repartition(shuffle_partitions(tastes), BUYER, first)
         .withColumn("slot", F.explode(F.sequence(first, chunk_end)))
     )

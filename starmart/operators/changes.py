@@ -40,7 +40,7 @@ def version_history(df: DataFrame, keys: Sequence[str], seen_at: str) -> DataFra
     values = [name for name in df.columns if name not in (*keys, seen_at)]
     state = F.struct(*values)
     return (
-        in_order(least_per_key(df, [*keys, seen_at]), keys, [seen_at])
+        in_order(least_per_key(df, [*keys, seen_at]), keys, [seen_at], sized_by=df)
         .with_columns(_before=previous(state))
         .where(~F.col("_before").eqNullSafe(state))
         .with_columns(version_no=running_sum(F.lit(1)), valid_to=following(seen_at))

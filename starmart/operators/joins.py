@@ -29,13 +29,18 @@ def lookup(
 
 
 def as_of_join(
-    rows: DataFrame, versions: DataFrame, keys: Sequence[str], at: str, valid_from: str
+    rows: DataFrame,
+    versions: DataFrame,
+    keys: Sequence[str],
+    at: str,
+    valid_from: str,
+    sized_by: DataFrame | None = None,
 ) -> DataFrame:
     """Add to each row the latest version of its key with `valid_from` at or before `at`.
 
     A row without one keeps nulls. Rows and versions are merged into one timeline per key, so
     the work grows with their sum; a join on the key and a time range would grow with their
-    product.
+    product. `sized_by` is as for `in_order`, and stands for both tables.
     """
     added = [name for name in versions.columns if name not in keys]
 
@@ -56,7 +61,7 @@ def as_of_join(
         ]
     )
     return (
-        in_order(timeline, keys, ["_time", "_turn", "_spread"])
+        in_order(timeline, keys, ["_time", "_turn", "_spread"], sized_by)
         .with_columns(_known=last_known("_version"))
         .rows()
         .where(F.col("_turn") == 1)

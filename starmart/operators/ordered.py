@@ -1,20 +1,22 @@
 """Window calculations over groups of any size.
 
 A Spark window gives each group to one task, which fails for a seller with a third of all sales
-or for a ranking of a whole table. Here the rows are sorted into evenly sized slices instead, so
+or for a ranking of a whole table. Such rows are sorted into evenly sized slices instead, so
 a large group spans many. Windows run within a slice, and one summary row per slice carries
 totals and neighbours across the cuts.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from starmart.functions.measures import or_zero, total
+from starmart.operators.rows import stack
+from starmart.operators.skew import in_large_group
 from starmart.sources.scratch import materialize
 
 _SLICE, _ROW = "_slice", "_slice_row"
@@ -88,50 +90,92 @@ def _neighbour(value: Column | str, shift: Callable, at_edge: Callable) -> Measu
     )
 
 
+@dataclass(frozen=True)
+class _WholeGroups:
+    """Groups that each fit into a task, and so take a plain window."""
+
+    rows: DataFrame
+    window: WindowSpec
+
+    def measured(self, measures: Mapping[str, Measure]) -> DataFrame:
+        nothing = F.lit(None)
+        columns = {n: m.merge(m.within(self.window), nothing) for n, m in measures.items()}
+        return self.rows.withColumns(columns)
+
+
+@dataclass(frozen=True)
+class _SlicedGroups:
+    """Sorted slices, and the keys of the groups that may span several of them."""
+
+    rows: DataFrame
+    keys: Sequence[str]
+    cut_groups: DataFrame
+
+    def measured(self, measures: Mapping[str, Measure]) -> DataFrame:
+        piece = [_SLICE, *self.keys]
+        in_piece = Window.partitionBy(*piece).orderBy(_ROW)
+        local = self.rows.withColumns({n: m.within(in_piece) for n, m in measures.items()})
+        joined = _join_per_slice(local, self._carries(measures), piece, "left")
+        merged = {n: m.merge(F.col(n), F.col("_other")[n]) for n, m in measures.items()}
+        return joined.withColumns(merged).drop("_other")
+
+    def _carries(self, measures: Mapping[str, Measure]) -> DataFrame:
+        """What the other slices add to each piece of a cut group; at most two rows per slice."""
+        pieces = self.rows
+        if self.keys:
+            pieces = _join_per_slice(pieces, self.cut_groups, self.keys, "left_semi")
+        summaries = pieces.groupBy(_SLICE, *self.keys).agg(
+            *(measure.summary.alias(name) for name, measure in measures.items())
+        )
+        slices = Window.partitionBy(*self.keys).orderBy(_SLICE)
+        return summaries.withColumns({n: m.across(F.col(n), slices) for n, m in measures.items()})
+
+
 class Ordered:
     """Rows in a fixed order within their groups; made by `in_order`."""
 
-    def __init__(self, sliced: DataFrame, keys: Sequence[str], cut_groups: DataFrame):
-        self._sliced = sliced
-        self._keys = keys
-        self._cut_groups = cut_groups
+    def __init__(self, parts: Iterable[_WholeGroups | _SlicedGroups]):
+        self._parts = list(parts)
 
     def with_columns(self, **measures: Measure) -> Ordered:
         """Add one column per measure."""
-        rows = Window.partitionBy(_SLICE, *self._keys).orderBy(_ROW)
-        local = self._sliced.withColumns({n: m.within(rows) for n, m in measures.items()})
-        joined = _join_per_slice(local, self._carries(measures), [_SLICE, *self._keys], "left")
-        merged = {n: m.merge(F.col(n), F.col("_other")[n]) for n, m in measures.items()}
-        return Ordered(joined.withColumns(merged).drop("_other"), self._keys, self._cut_groups)
+        return Ordered(replace(part, rows=part.measured(measures)) for part in self._parts)
 
     def where(self, condition: Column) -> Ordered:
         """Keep some rows, without sorting again."""
-        return Ordered(self._sliced.where(condition), self._keys, self._cut_groups)
+        return Ordered(replace(part, rows=part.rows.where(condition)) for part in self._parts)
 
     def rows(self) -> DataFrame:
         """The rows with the added columns."""
-        return self._sliced.drop(_SLICE, _ROW)
-
-    def _carries(self, measures: dict[str, Measure]) -> DataFrame:
-        """What the other slices add to each piece of a cut group; at most two rows per slice."""
-        pieces = self._sliced
-        if self._keys:
-            pieces = _join_per_slice(pieces, self._cut_groups, self._keys, "left_semi")
-        summaries = pieces.groupBy(_SLICE, *self._keys).agg(
-            *(measure.summary.alias(name) for name, measure in measures.items())
-        )
-        slices = Window.partitionBy(*self._keys).orderBy(_SLICE)
-        return summaries.withColumns({n: m.across(F.col(n), slices) for n, m in measures.items()})
+        return stack(part.rows.drop(_SLICE, _ROW) for part in self._parts)
 
 
-def in_order(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> Ordered:
+def in_order(
+    df: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[Column | str],
+    sized_by: DataFrame | None = None,
+) -> Ordered:
     """Sort the groups of `keys` (none: the whole table) by `order`. Null keys form one group.
 
     Rows that tie stay in one slice, so `order` should end in something that tells rows apart.
+
+    Slicing costs a stored table and a second shuffle. `sized_by` limits it to the groups that
+    need it: pass a table that is cheap to read and whose groups are about as large as those of
+    `df`, such as its source. No result depends on that table.
     """
-    sliced = _slice(df, [*keys, *order])
-    # A group that spans slices is the first group of some slice.
-    return Ordered(sliced, keys, sliced.where(F.col(_ROW) == 0).select(*keys))
+
+    def sliced(rows: DataFrame) -> _SlicedGroups:
+        slices = _slice(rows, [*keys, *order])
+        # A group that spans slices is the first group of some slice.
+        return _SlicedGroups(slices, keys, slices.where(F.col(_ROW) == 0).select(*keys))
+
+    if sized_by is None or not keys:
+        return Ordered([sliced(df)])
+    window, is_large = Window.partitionBy(*keys).orderBy(*order), in_large_group(sized_by, keys)
+    if is_large is None:
+        return Ordered([_WholeGroups(df, window)])
+    return Ordered([_WholeGroups(df.where(~is_large), window), sliced(df.where(is_large))])
 
 
 def number_rows(df: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:

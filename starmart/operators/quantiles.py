@@ -34,7 +34,7 @@ def with_quantile_scores(df: DataFrame, measures: Mapping[str, Column], levels:
     """Add a score from 1 to `levels` for each measure; equal values get equal scores.
 
     The score is 1 plus `levels` times the share of strictly smaller values, rounded down. Only
-    the least value of each score is collected. `df` is read twice, so pass a stored table.
+    the least value of each score is collected. `df` is read often, so pass a stored table.
     """
     values = {name: measure.cast("double") for name, measure in measures.items()}
     long_form = df.withColumns(values).unpivot([], list(values), "measure", "value")
@@ -54,7 +54,7 @@ def _ranked_values(df: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     """Each distinct value, with the rows `below` it and its group's `value_count`."""
     counts = df.where(F.isnotnull(value)).groupBy(*keys, value).count()
     return (
-        in_order(counts, keys, [value])
+        in_order(counts, keys, [value], sized_by=df)
         .with_columns(through=running_sum("count"), value_count=group_sum("count"))
         .rows()
         .withColumn("below", F.col("through") - F.col("count"))

@@ -39,6 +39,7 @@ def with_trailing_sums(
     span: timedelta,
     values: Mapping[str, Column],
     keep: Sequence[str],
+    sized_by: DataFrame | None = None,
 ) -> DataFrame:
     """Sum `values` over the rows of each row's key that `happened` in the `span` before its `at`.
 
@@ -47,6 +48,7 @@ def with_trailing_sums(
 
     Each row enters a running sum when it happens, leaves it `span` later, and reads it at `at`.
     That is three events per row, where a range join would pair all of a busy key's rows.
+    `sized_by` is as for `in_order`.
     """
 
     def event(time: Column, sign: int) -> Column:
@@ -68,7 +70,7 @@ def with_trailing_sums(
         )
     )
     return (
-        in_order(events, keys, ["_time", "_turn", "_spread"])
+        in_order(events, keys, ["_time", "_turn", "_spread"], sized_by)
         .with_columns(**{name: running_sum(name) for name in values})
         .rows()
         .where(F.col("_turn") == 0)

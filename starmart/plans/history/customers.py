@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from starmart.catalog import job
 from starmart.operators.changes import diff_tables, version_history
 from starmart.operators.joins import as_of_join
-from starmart.operators.rows import drop_incomplete
+from starmart.operators.rows import drop_incomplete, stack
 from starmart.plans.entities import current_orders
 from starmart.plans.history.landing import landed
 from starmart.plans.silver.cleaners import clean_customers, standard_customers
@@ -26,11 +26,13 @@ def load_customer_history(
 @job
 def addresses_at_purchase(spark: SparkSession, bronze_dir: str) -> DataFrame:
     """Give each order its customer's address as it was known at the time of purchase."""
-    orders = current_orders(Silver.open(spark, bronze_dir), "customer_id", "purchased_at")
+    silver = Silver.open(spark, bronze_dir)
+    orders = current_orders(silver, "customer_id", "purchased_at")
     addresses = load_customer_history(spark, bronze_dir).select(
         "customer_id", "valid_from", "version_no", "zip_code", "city", "state"
     )
-    joined = as_of_join(orders, addresses, ["customer_id"], "purchased_at", "valid_from")
+    accounts = stack(table.select("customer_id") for table in (silver["orders"], addresses))
+    joined = as_of_join(orders, addresses, ["customer_id"], "purchased_at", "valid_from", accounts)
     return joined.drop("valid_from")
 
 

@@ -141,6 +141,7 @@ def seller_delivery_record(spark: SparkSession, data_dir: str) -> DataFrame:
             "delays": F.col("delivery_delay"),
         },
         keep=["order_id", "seller_id", "purchased_at"],
+        sized_by=silver["order_items"],
     )
     mean_delay = F.try_divide("delays", "timed")
     return record.withColumn("avg_delay_90d", mean_delay).drop("delays", "timed")

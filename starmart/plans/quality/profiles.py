@@ -15,7 +15,6 @@ from starmart.functions.parsing import (
     typed,
 )
 from starmart.operators.quality import (
-    heavy_values,
     missing_values,
     per_table,
     repeated_keys,
@@ -23,6 +22,7 @@ from starmart.operators.quality import (
     unreadable_values,
 )
 from starmart.operators.rows import tally
+from starmart.operators.skew import heavy_values
 from starmart.operators.timeline import fill_calendar
 from starmart.plans.extracts import CONVERSIONS, DATED_EXTRACTS, EXTRACTS, SOURCE_KEYS
 from starmart.session import for_each
@@ -125,7 +125,8 @@ def heavy_keys(spark: SparkSession, bronze_dir: str, min_share: float = 0.01) ->
     """Find the sellers, products, buyers and zip prefixes that dominate their extracts."""
 
     def find(column: str) -> DataFrame:
-        heavy = heavy_values(read_table(spark, bronze_dir, JOIN_KEYS[column]), column, min_share)
+        rows = read_table(spark, bronze_dir, JOIN_KEYS[column])
+        heavy = heavy_values(rows, typed(rows, column, TEXT), min_share)
         return heavy.toDF("key_value", "approx_rows", "value_count")
 
     return per_table(for_each(spark, JOIN_KEYS, find), "column_name")

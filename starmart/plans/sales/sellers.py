@@ -44,7 +44,8 @@ def seller_statements(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy("seller_id", "order_id", "purchased_at")
         .agg(total("price").alias("revenue"))
     )
-    statements = in_order(entries, ["seller_id"], ["purchased_at", "order_id"]).with_columns(
+    in_time = in_order(entries, ["seller_id"], ["purchased_at", "order_id"], silver["order_items"])
+    statements = in_time.with_columns(
         order_no=running_sum(F.lit(1)),
         running_revenue=running_sum("revenue"),
         previous_purchased_at=previous("purchased_at"),

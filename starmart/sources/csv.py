@@ -31,6 +31,8 @@ _OPENS_FIELD = rf"\A(?:{FIELD},)*+{_OPEN_FIELD}\z"
 
 _SPLIT = ["file", "offset"]
 _HEADER_BYTES = 1 << 16
+# Putting lines together again takes a shuffle, which only pays for files this many times larger.
+_REJOIN_FACTOR = 16
 
 
 def read_csv(
@@ -46,15 +48,10 @@ def read_csv(
     Files of up to `small_file_bytes` are never split.
     """
     files = _data_files(spark, path)
-    paths = [literal_path(file.path) for file in files]
-    header = spark.read.csv(paths[0], header=True, **DIALECT).columns
+    header = spark.read.csv(literal_path(files[0].path), header=True, **DIALECT).columns
     as_text = T.StructType([T.StructField(name, TEXT) for name in header])
 
-    text = None
-    if _is_lopsided(spark, files, small_file_bytes) or _uses_crlf(spark, files[0]):
-        text = _read_by_line(spark, paths, as_text)
-    if text is None:
-        text = _read_with_spark(spark, paths, as_text, multi_line=True)
+    text = _read_as_text(spark, files, as_text, small_file_bytes)
     if schema is None:
         return with_inferred_types(text)
     # Unlike dirty number text, a column that is declared as double may hold NaN and infinities.
@@ -91,6 +88,21 @@ def _data_files(spark: SparkSession, path: str) -> list[Entry]:
     raise ValueError(f"{path} has no header line")
 
 
+def _read_as_text(
+    spark: SparkSession, files: list[Entry], schema: T.StructType, small_file_bytes: int
+) -> DataFrame:
+    """Choose the cheapest way to read the files that keeps both their text and the tasks even."""
+    paths = [literal_path(file.path) for file in files]
+    uses_crlf = _uses_crlf(spark, files[0])
+    if uses_crlf or _is_lopsided(spark, files, small_file_bytes):
+        if spark.read.text(paths).where(_flips(F.col("value")) == 1).isEmpty():
+            return _read_with_spark(spark, paths, schema, multi_line=False)
+    if uses_crlf or _is_lopsided(spark, files, _REJOIN_FACTOR * small_file_bytes):
+        if (rejoined := _read_by_line(spark, paths, schema)) is not None:
+            return rejoined
+    return _read_with_spark(spark, paths, schema, multi_line=True)
+
+
 def _is_lopsided(spark: SparkSession, files: list[Entry], small_file_bytes: int) -> bool:
     """Whether one task per file would leave most of the cluster waiting for the largest."""
     fair_share = sum(file.size for file in files) / max(spark.sparkContext.defaultParallelism, 4)
@@ -111,9 +123,6 @@ def _read_with_spark(
 
 def _read_by_line(spark: SparkSession, paths: list[str], schema: T.StructType) -> DataFrame | None:
     """Read files in parallel splits; None if stray quotes leave the record bounds unclear."""
-    if spark.read.text(paths).where(_flips(F.col("value")) == 1).isEmpty():
-        return _read_with_spark(spark, paths, schema, multi_line=False)
-
     # Stored, because the steps below must all see the same splits.
     lines = materialize(
         spark.read.text(paths, lineSep="\n").select(

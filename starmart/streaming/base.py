@@ -23,6 +23,11 @@ _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
     "spark.sql.streaming.join.stateFormatVersion": "3",
 }
+_WATCH_SECONDS = 5
+
+
+class OutOfOrderError(RuntimeError):
+    """Rows arrived after the stream had moved past their landing time."""
 
 
 @dataclass
@@ -49,14 +54,23 @@ class StreamJob(ABC):
 
     def catch_up(self) -> StreamingQuery:
         """Process everything that has landed, then stop. Returns the finished query."""
-        query = self._start(availableNow=True)
-        query.awaitTermination()
-        return query
+        return self.watch(self._start(availableNow=True))
 
     def follow(self, interval: str = "1 minute") -> StreamingQuery:
-        """Keep processing new files in the background."""
+        """Keep processing new files in the background. Pass the query to `watch`."""
         return self._start(processingTime=interval)
 
+    def watch(self, query: StreamingQuery) -> StreamingQuery:
+        """Wait until the query ends. Stop it and fail if its watermark ever discards a row."""
+        has_ended = False
+        while not has_ended:
+            has_ended = query.awaitTermination(_WATCH_SECONDS)
+            states = [state for batch in query.recentProgress for state in batch.stateOperators]
+            if skipped := sum(state.numRowsDroppedByWatermark for state in states):
+                query.stop()
+                raise OutOfOrderError(f"{skipped} rows came out of landing order and were skipped")
+        return query
+
     def _start(self, **trigger: bool | str) -> StreamingQuery:
         writer = self._writer().trigger(**trigger)
         with _defaults(self.spark, _STATE_SETTINGS):

@@ -5,6 +5,7 @@ from collections.abc import Callable, Iterator, Mapping
 import pytest
 from pyspark.sql import SparkSession
 
+from starmart.operators import skew
 from starmart.session import start_session
 from tests.marketplace import odd_extracts, supplied, write_extracts
 
@@ -42,8 +43,9 @@ def configure(spark) -> Iterator[Callable[[Mapping[str, str]], None]]:
 
 
 @pytest.fixture
-def many_tasks(configure) -> None:
-    """Run small tables as a cluster runs large ones: in many tasks, with nothing broadcast."""
+def many_tasks(configure, monkeypatch) -> None:
+    """Run small tables like large ones: in many tasks, with hot groups cut and no broadcast."""
+    monkeypatch.setattr(skew, "LARGE_GROUP_ROWS", 0)
     configure(
         {
             "spark.sql.adaptive.coalescePartitions.enabled": "false",

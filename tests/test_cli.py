@@ -56,12 +56,15 @@ def test_a_job_takes_options_and_never_saves_over_a_folder(spark, small_dir, tmp
         main(command)
 
 
-def test_a_stream_catches_up_and_prints_its_table(tmp_path, capsys):
-    (tmp_path / "raw_reviews").mkdir()
-    reviews = as_table("raw_reviews", [{"review_id": "first review", "order_id": "o"}])
-    pq.write_table(reviews, tmp_path / "raw_reviews" / "monday.parquet")
-    main(["stream", "silver_reviews", str(tmp_path), f"{tmp_path}/out"])
-    assert "first review" in capsys.readouterr().out
+def test_a_stream_resumes_and_a_heartbeat_releases_an_unpaid_order(tmp_path, capsys):
+    (tmp_path / "raw_orders").mkdir()
+    orders = as_table("raw_orders", [{"order_id": "never paid", "customer_id": "c"}])
+    pq.write_table(orders, tmp_path / "raw_orders" / "monday.parquet")
+    command = ["stream", "order_payments", str(tmp_path), f"{tmp_path}/out"]
+    main(command)
+    assert "never paid" not in capsys.readouterr().out
+    main([*command, "--heartbeat", "2024-01-05"])
+    assert capsys.readouterr().out.count("never paid") == 1
 
 
 def test_a_failed_load_exits_with_an_error(tmp_path):

@@ -31,9 +31,9 @@ def readings(count: int = 400) -> list[tuple]:
     ]
 
 
-@pytest.mark.parametrize("keys", [["key"], []])
+@pytest.mark.parametrize("keys, slice_all", [(["key"], False), (["key"], True), ([], True)])
 @pytest.mark.parametrize("count", [0, 3, 400])
-def test_measures_equal_those_of_a_single_window(spark, keys, count):
+def test_measures_equal_those_of_a_single_window(spark, keys, slice_all, count):
     df = spark.createDataFrame(readings(count), SCHEMA)
     group = Window.partitionBy(*keys)
     in_time = group.orderBy("time")
@@ -46,7 +46,7 @@ def test_measures_equal_those_of_a_single_window(spark, keys, count):
             "known": F.last("value", True).over(in_time),
         }
     )
-    sliced = ordered.in_order(df, keys, ["time"]).with_columns(
+    sliced = ordered.in_order(df, keys, ["time"], None if slice_all else df).with_columns(
         so_far=ordered.running_sum("value"),
         overall=ordered.group_sum("value"),
         before=ordered.previous("value"),

@@ -10,6 +10,7 @@ from starmart.operators import quality
 from starmart.operators.joins import lookup
 from starmart.operators.rows import drop_incomplete, least_per_key, newest, top_per_key
 from starmart.operators.schema import MissingColumnsError, conform
+from starmart.operators.skew import heavy_values
 from tests.compare import assert_same, rows
 
 
@@ -63,7 +64,7 @@ def test_conform_names_every_missing_required_column(spark):
 def test_heavy_values_are_found_among_many_rare_ones(spark):
     value = F.expr("CASE WHEN id % 50 = 0 THEN 'heavy' WHEN id % 300 = 1 THEN 'light' END")
     df = spark.range(30_000).select(F.coalesce(value, F.col("id").cast("string")).alias("key"))
-    assert rows(quality.heavy_values(df, "key", 0.01)) == [("heavy", 600, 30_000)]
+    assert rows(heavy_values(df, F.col("key"), 0.01)) == [("heavy", 600, 30_000)]
 
 
 def test_null_and_repeated_dimension_keys_neither_hide_nor_multiply_orphans(spark):

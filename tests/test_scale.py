@@ -48,9 +48,19 @@ def test_a_hot_key_is_split_even_between_two_groupings_by_it(hot_rows, how):
     assert "skew=true" in physical_plan(totals)
 
 
+@pytest.mark.usefixtures("many_tasks")
 def test_a_hot_group_is_put_in_order_by_many_tasks(hot_rows):
-    running = in_order(hot_rows, ["key"], ["value"]).with_columns(n=running_sum(F.lit(1))).rows()
-    assert largest_share(running.where("n > 0")) < 0.15
+    for sized_by in (None, hot_rows):
+        groups = in_order(hot_rows, ["key"], ["value"], sized_by)
+        running = groups.with_columns(n=running_sum(F.lit(1))).rows()
+        assert largest_share(running.where("n > 0")) < 0.15
+
+
+@pytest.mark.usefixtures("many_tasks")
+def test_ordinary_groups_are_put_in_order_with_one_shuffle(hot_rows):
+    even = hot_rows.where("key != 0")
+    running = in_order(even, ["key"], ["value"], even).with_columns(n=running_sum("value")).rows()
+    assert physical_plan(running).count("Exchange") == 1 and not running.inputFiles()
 
 
 def test_a_hot_partition_is_written_by_many_tasks(hot_rows):

@@ -10,8 +10,8 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
-from starmart.streaming.base import StreamJob
-from starmart.streaming.matching import OrderPayments, OutOfOrderError
+from starmart.streaming.base import OutOfOrderError, StreamJob
+from starmart.streaming.matching import OrderPayments
 from starmart.streaming.tables import CurrentCustomers, SilverReviews, UniquePayments
 from starmart.streaming.totals import CategoryRevenue, HourlyOrders
 from tests.compare import assert_same, rows, specified
@@ -98,9 +98,11 @@ def test_the_reach_is_48_hours_on_the_wall_clock_and_disorder_is_reported(spark,
     matches = rows(job.result().select("order_id", "payment_sequence"))
     assert matches == [("autumn", -48), ("autumn", 48), ("spring", -48), ("spring", 48)]
 
-    deliver(job, "raw_orders", orders[:1])
-    with pytest.raises(OutOfOrderError):
-        job.catch_up()
+    for run in (job.catch_up, lambda: job.watch(job.follow("1 second"))):
+        deliver(job, "raw_orders", orders[:1])
+        with pytest.raises(OutOfOrderError):
+            run()
+    assert not spark.streams.active
 
 
 def test_only_rows_more_than_30_days_late_are_set_aside(spark, tmp_path):
