@@ -42,9 +42,8 @@ def order_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
 
     surprises = F.col("surprises")
     main = F.array_position(surprises, F.nullif(F.array_max(surprises), F.lit(0.0))).cast("int")
-    return orders.withColumn(
-        "surprises", F.array(*(_surprise(bins[name], histograms[name]) for name in bins))
-    ).select(
+    per_trait = (_surprise(position, histograms[name]) for name, position in bins.items())
+    return orders.withColumn("surprises", F.array(*per_trait)).select(
         "order_id",
         sum(surprises[n] for n in range(len(bins))).alias("anomaly_score"),
         F.elt(main, *map(F.lit, bins)).alias("main_reason"),

@@ -7,7 +7,7 @@ per category they bought from, and one with all products. Reading each shelf jus
 get past what the buyer owns gives the exact top of the list without scoring all products.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.catalog import job
@@ -33,8 +33,7 @@ BUYER = "customer_unique_id"
 # A buyer's taste starts out as that of everyone, with the weight of this many products.
 PRIOR_PRODUCTS = 4
 
-_GENERAL = "all"
-_PLACE = ["shelf", "slot"]
+_GENERAL_SHELF = "all"
 _CHUNK = 10_000
 
 
@@ -44,27 +43,8 @@ def recommend_products(
 ) -> DataFrame:
     """Recommend to each buyer products that they have not bought, from purchases before `split`."""
     owned = materialize(_purchases(Silver.open(spark, data_dir), split), "purchases")
-    shelved = owned.withColumn("shelf", F.explode(F.array(_category_shelf(), F.lit(_GENERAL))))
-    tastes = shelved.groupBy(BUYER, "shelf").agg(F.count("*").alias("bought"))
     totals = owned.groupBy(BUYER).agg(F.count("*").alias("bought_in_all"))
-    tastes = materialize(lookup(tastes, totals, BUYER), "tastes")
-
-    own_taste = F.when(F.col("shelf") != _GENERAL, F.col("bought") / F.col("shelf_buyers"))
-    taste = or_zero(own_taste) + PRIOR_PRODUCTS / max(owned.count(), 1)
-    score = F.col("buyers") * taste / (F.col("bought_in_all") + PRIOR_PRODUCTS)
-    offers = lookup(_slots(tastes, count), _shelves(shelved, tastes, count), _PLACE, "inner")
-
-    # An ordinary buyer's rows share one lane, so they are cut to the best before the last shuffle.
-    lane = F.pmod(F.xxhash64("product_id"), F.ceil(F.col("bought_in_all") / _CHUNK))
-    candidates = (
-        stack([offers.withColumn("score", score), lookup(owned, totals, BUYER)])
-        .select(BUYER, lane.alias("lane"), "product_id", "score")
-        .repartition(BUYER, "lane")
-        .groupBy(BUYER, "lane", "product_id")
-        # A product read from both of its shelves keeps the score from its category's, the greater.
-        .agg(F.max("score").alias("score"), F.bool_or(F.isnull("score")).alias("is_owned"))
-        .where(~F.col("is_owned"))
-    )
+    candidates = _unowned(_offers(owned, totals, count), lookup(owned, totals, BUYER))
     best = top_per_key(candidates, [BUYER], [F.desc("score"), "product_id"], count, "rank_no")
     return best.select(BUYER, "rank_no", "product_id", "score")
 
@@ -77,8 +57,36 @@ def _purchases(silver: Silver, split: str) -> DataFrame:
     return with_category(bought.distinct(), product_categories(silver))
 
 
-def _category_shelf() -> Column:
-    return F.concat(F.lit("in "), "product_category")
+def _offers(owned: DataFrame, totals: DataFrame, count: int) -> DataFrame:
+    """The products at the top of each buyer's shelves, with their `score`."""
+    names = F.array(F.concat(F.lit("in "), "product_category"), F.lit(_GENERAL_SHELF))
+    shelved = owned.withColumn("shelf", F.explode(names))
+    bought = shelved.groupBy(BUYER, "shelf").agg(F.count("*").alias("bought"))
+    tastes = materialize(lookup(bought, totals, BUYER), "tastes")
+
+    own_taste = F.when(F.col("shelf") != _GENERAL_SHELF, F.col("bought") / F.col("shelf_buyers"))
+    taste = or_zero(own_taste) + PRIOR_PRODUCTS / max(owned.count(), 1)
+    score = F.col("buyers") * taste / (F.col("bought_in_all") + PRIOR_PRODUCTS)
+    slots, shelves = _slots(tastes, count), _shelves(shelved, tastes, count)
+    return lookup(slots, shelves, ["shelf", "slot"], "inner").withColumn("score", score)
+
+
+def _unowned(offers: DataFrame, owned: DataFrame) -> DataFrame:
+    """Each offered product once, unless the buyer has it.
+
+    A product read from both of its shelves keeps the score from its category's, the greater. An
+    ordinary buyer's rows share one lane, so they can be cut to the best before the next shuffle;
+    a buyer of very many products gets many lanes.
+    """
+    lane = F.pmod(F.xxhash64("product_id"), F.ceil(F.col("bought_in_all") / _CHUNK))
+    return (
+        stack([offers, owned])
+        .select(BUYER, lane.alias("lane"), "product_id", "score")
+        .repartition(BUYER, "lane")
+        .groupBy(BUYER, "lane", "product_id")
+        .agg(F.max("score").alias("score"), F.bool_or(F.isnull("score")).alias("is_owned"))
+        .where(~F.col("is_owned"))
+    )
 
 
 def _shelves(shelved: DataFrame, tastes: DataFrame, count: int) -> DataFrame:

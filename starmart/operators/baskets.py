@@ -8,13 +8,13 @@ worked out from its size and from membership tests instead.
 import math
 from fractions import Fraction
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions.measures import or_zero, sums
 from starmart.operators.joins import lookup
 from starmart.operators.keys import with_row_key
-from starmart.operators.rows import stack
+from starmart.operators.rows import stack, tally
 from starmart.sources.scratch import materialize
 
 
@@ -37,6 +37,7 @@ class Baskets:
             F.count_if(F.col("size") > 1).alias("shared_baskets"),
             F.sum(F.col("size") - 1).alias("weight"),
             F.max(F.when(is_large, F.struct("size", "basket"))).alias("largest"),
+            _fingerprint(F.when(is_large, F.col("basket"))).alias("circle"),
         )
         self._items = materialize(items, "basket-items")
 
@@ -72,17 +73,24 @@ class Baskets:
         return counted.where(F.col("shared") > 1)
 
     def neighbour_counts(self) -> DataFrame:
-        """Each `item` with its `neighbour_count`: the other items that share a basket with it."""
-        own = self._paired_members().select("basket", "size", "item", "aside")
-        others = self._members.withColumnRenamed("item", "other")
-        met = self._pair_up(own, others, "other").where(F.col("item") != F.col("other"))
-        distinct = met.select("item", "aside", "other").distinct()
-        elsewhere = self._test_membership(distinct, "aside", "other", "is_aside")
-        parts = [
-            elsewhere.select("item", F.isnull("is_aside").cast("bigint").alias("neighbours")),
-            self._items.select("item", or_zero(F.col("largest.size") - 1).alias("neighbours")),
-        ]
-        return stack(parts).groupBy("item").agg(F.sum("neighbours").alias("neighbour_count"))
+        """Each `item` with its `neighbour_count`: the other items that share a basket with it.
+
+        Items with the same large baskets form a circle, and meet the same items there. So large
+        baskets are gone through once per circle, and only small ones once per item.
+        """
+        delegates = self._items.groupBy("circle").agg(F.min("item").alias("item")).select("item")
+        own = self._paired_members().select("basket", "size", "item", "aside", "circle")
+        is_large = F.col("size") > self._block_size
+
+        for_circles = lookup(own.where(is_large), delegates, "item", "left_semi")
+        by_circle = materialize(self._met_outside_largest(for_circles).drop("item"), "circles")
+        by_item = self._met_outside_largest(own.where(~is_large))
+        further = lookup(by_item, by_circle, ["circle", "other"], "left_anti")
+
+        items = lookup(self._items, tally(by_circle, "circle"), "circle")
+        in_large = or_zero(F.col("largest.size") - 1) + or_zero("row_count")
+        parts = [items.withColumn("met", in_large), further.withColumn("met", F.lit(1))]
+        return stack(parts).groupBy("item").agg(F.sum("met").alias("neighbour_count"))
 
     def page_rank(self, iterations: int, damping: float) -> DataFrame:
         """The PageRank `score` of each `item` that has a neighbour; common baskets are weights.
@@ -119,10 +127,19 @@ class Baskets:
 
     def _paired_members(self) -> DataFrame:
         """The memberships that are not set aside, with the basket that their item set `aside`."""
-        items = self._items.select("item", "baskets", F.col("largest.basket").alias("aside"))
+        aside = F.col("largest.basket").alias("aside")
+        items = self._items.select("item", "baskets", "circle", aside)
         members = lookup(self._members.where(F.col("size") > 1), items, "item")
         return members.where(~F.col("basket").eqNullSafe(F.col("aside")))
 
+    def _met_outside_largest(self, members: DataFrame) -> DataFrame:
+        """Each `other` item that these memberships lead to, unless the basket set aside has it."""
+        others = self._members.withColumnRenamed("item", "other")
+        met = self._pair_up(members, others, "other").where(F.col("item") != F.col("other"))
+        distinct = met.select("item", "circle", "aside", "other").distinct()
+        set_aside = self._large_members.toDF("aside", "other")
+        return lookup(distinct, set_aside, ["aside", "other"], "left_anti").drop("aside")
+
     def _pair_up(self, left: DataFrame, right: DataFrame, right_item: str) -> DataFrame:
         """Join on the basket block by block, so that many tasks share the work on a large one."""
         blocks = F.ceil(F.col("size") / self._block_size)
@@ -136,6 +153,12 @@ class Baskets:
         return lookup(df, members, [basket, item])
 
 
+def _fingerprint(value: Column) -> Column:
+    """Aggregate: 128 bits that stand for a set of distinct values, however many there are."""
+    halves = (F.bit_xor(F.when(value.isNotNull(), F.xxhash64(F.lit(n), value))) for n in range(2))
+    return F.concat_ws(":", *map(F.hex, halves))
+
+
 def frequent_sets(
     rows: DataFrame, basket: str, item: str, max_size: int, min_support: float, min_baskets: int
 ) -> DataFrame:

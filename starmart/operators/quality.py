@@ -12,6 +12,7 @@ from starmart.functions.measures import total
 from starmart.functions.parsing import TEXT, named, typed
 from starmart.operators.joins import lookup
 from starmart.operators.rows import aggregate_rows, stack, tally
+from starmart.sources.scratch import materialize
 
 
 def per_table(reports: Mapping[str, DataFrame], label: str = "table_name") -> DataFrame:
@@ -110,9 +111,15 @@ def rule_violations(df: DataFrame, rules: Mapping[str, str]) -> DataFrame:
 
 
 def repeated_keys(df: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Keys on several rows, with their `row_count` and the `version_count` of different rows."""
+    """Keys on several rows, with their `row_count` and the `version_count` of different rows.
+
+    Hashes of the keys are counted first, so only rows whose hash repeats are compared in full.
+    """
+    hashed = df.withColumn("_key_hash", F.xxhash64(*keys))
+    repeated = tally(hashed, "_key_hash").where(F.col("row_count") > 1).select("_key_hash")
     return (
-        df.groupBy(*map(named, df.columns))
+        lookup(hashed, materialize(repeated, "repeated-keys"), "_key_hash", "left_semi")
+        .groupBy(*map(named, df.columns))
         .agg(F.count("*").alias("_copies"))
         .groupBy(*keys)
         .agg(F.sum("_copies").alias("row_count"), F.count("*").alias("version_count"))

@@ -66,6 +66,14 @@ def test_a_giant_basket_is_never_paired(spark):
     assert rows(counts) == [(2, 1), (199_999, 199_998), (200_000, 2)]
 
 
+def test_neighbours_in_overlapping_giant_baskets_are_counted_without_pairing_them(spark):
+    first = spark.range(0, 100_000).selectExpr("'first' AS cart", "id AS product")
+    second = spark.range(40_000, 130_000).selectExpr("'second' AS cart", "id AS product")
+    counts = Baskets(first.union(second), "cart", "product").neighbour_counts()
+    expected = [(89_999, 30_000), (99_999, 40_000), (129_999, 60_000)]
+    assert rows(counts.groupBy("neighbour_count").count()) == expected
+
+
 def test_frequent_sets(purchases, contents):
     counts = Counter(
         part for items in contents.values() for n in (1, 2, 3) for part in combinations(items, n)

@@ -8,6 +8,7 @@ from pyspark.sql import types as T
 
 from starmart.operators import quality
 from starmart.operators.joins import lookup
+from starmart.operators.keys import complete_dimension
 from starmart.operators.rows import drop_incomplete, least_per_key, newest, top_per_key
 from starmart.operators.schema import MissingColumnsError, conform
 from starmart.operators.skew import heavy_values
@@ -79,3 +80,14 @@ def test_null_and_repeated_dimension_keys_neither_hide_nor_multiply_orphans(spar
     assert rows(faults) == [("fk_day", 5, 1, 2, 1), ("fk_shop", 5, 0, 2, 2)]
     assert rows(quality.orphan_rows(fact, usage, ["day", "shop"])) == [(1, "A"), (2, "a"), (2, "b")]
     assert rows(quality.primary_key_faults(fact, "day")) == [(5, 1, 2)]
+
+
+def test_a_completed_dimension_has_one_row_for_every_key(spark):
+    listed = [("twice", "b"), ("twice", "a"), ("bare", None), (None, "keyless")]
+    dimension = spark.createDataFrame(listed, "shop string, city string")
+    fact = spark.createDataFrame([("twice",), ("bare",), ("new",), (None,)], "shop string")
+    assert rows(complete_dimension(dimension, fact, "shop")) == [
+        ("bare", None, False),
+        ("new", None, True),
+        ("twice", "a", False),
+    ]
