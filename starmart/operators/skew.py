@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from starmart.operators.rows import tally
 
-# One task sorts a group of this many rows in about a second.
-LARGE_GROUP_ROWS = 200_000
+# Up to this size, one task sorts a group faster than it could be cut.
+LARGE_GROUP_ROWS = 20_000
 
 
 def shuffle_partitions(df: DataFrame) -> int:

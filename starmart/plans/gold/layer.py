@@ -15,9 +15,9 @@ from starmart.operators.ordered import number_rows
 from starmart.operators.quality import primary_key_faults
 from starmart.plans.gold import model
 from starmart.plans.gold.integrity import DIMENSIONS, FACT, PRIMARY_KEYS, key_report
-from starmart.plans.silver.tables import Silver
+from starmart.plans.silver.tables import SILVER_TABLES, Silver
 from starmart.session import for_each
-from starmart.sources.parquet import overwrite_table
+from starmart.sources.parquet import overwrite_table, read_table
 from starmart.sources.scratch import scratch_folder, temporary_folder
 from starmart.sources.warehouse import Folder, Warehouse
 
@@ -63,7 +63,8 @@ def load_gold(
     `on_stored` is told the name of each finished table.
     """
     target = reach(spark, warehouse)
-    silver = Silver.stored(spark, silver_dir)
+    inputs = for_each(spark, SILVER_TABLES, lambda name: read_table(spark, silver_dir, name))
+    silver = Silver(inputs.__getitem__)
     plans = {**model.dimensions(silver), FACT: model.fact_sales(silver, exact_totals)}
     report = key_report(publish(plans, target, on_stored))
     faulty = [row.table_name for row in report.collect() if _log_findings(**row.asDict())]
