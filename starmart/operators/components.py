@@ -5,6 +5,9 @@ each node into a randomly ranked neighbour shrinks every component by a constant
 so the number of steps is logarithmic and each works on a smaller graph than the last.
 """
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,18 +15,19 @@ from starmart.operators.joins import lookup
 from starmart.sources.scratch import materialize
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(edges: DataFrame, task_edges: int = 200_000) -> DataFrame:
     """For edges between columns `a` and `b`: each `node`, and a `component` that names a member.
 
-    Nodes that are linked to no other node are left out.
+    Nodes that are linked to no other node are left out. Contraction stops at `task_edges` edges,
+    which one task joins up faster than further steps could be started.
     """
     merges: list[DataFrame] = []
     edges = _simplify(edges)
-    while not edges.isEmpty():
+    while edges.count() > task_edges:
         merges.append(_choose_leaders(edges, seed=len(merges)))
         edges = _simplify(_follow(_follow(edges, "a", merges[-1]), "b", merges[-1]))
 
-    components = merges.pop() if merges else edges.toDF("node", "component")
+    components = _union_find(edges)
     while merges:
         components = _follow(merges.pop(), "component", components)
     return components
@@ -45,6 +49,27 @@ def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
     return materialize(_follow(pointers, "component", pointers), "leaders")
 
 
+def _union_find(edges: DataFrame) -> DataFrame:
+    def join_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parents = {}
+
+        def root(node):
+            while parents.setdefault(node, node) != node:
+                parents[node] = node = parents[parents[node]]
+            return node
+
+        for batch in batches:
+            for a, b in zip(*batch.to_pydict().values()):
+                first, second = sorted([root(a), root(b)])
+                parents[second] = first
+        if parents:
+            nodes = list(parents)
+            yield pa.record_batch([nodes, [root(node) for node in nodes]], schema=batch.schema)
+
+    pairs = edges.toDF("node", "component")
+    return materialize(pairs.coalesce(1).mapInArrow(join_up, pairs.schema), "components")
+
+
 def _follow(df: DataFrame, column: str, pointers: DataFrame) -> DataFrame:
     """Replace each node in `column` by the one that it points to, if any."""
     joined = lookup(df, pointers.toDF(column, "_next"), column)

@@ -83,12 +83,14 @@ def test_frequent_sets(purchases, contents):
     assert rows(found) == sorted(expected)
 
 
-def test_components_of_a_long_chain_a_star_and_a_ring(spark):
+@pytest.mark.parametrize("task_edges", [0, 100, 1_000])
+def test_components_of_a_long_chain_a_star_and_a_ring(spark, task_edges):
     nodes = [f"n{n}" for n in random.Random(2).sample(range(700), 700)]
     chain, star, ring = nodes[:500], nodes[500:690], nodes[690:]
     edges = [*pairwise(chain), *((leaf, star[0]) for leaf in star), *pairwise(ring + ring)]
     edges += [("loop", "loop"), ("unlinked", None)]
-    labels = dict(rows(connected_components(spark.createDataFrame(edges, "a string, b string"))))
+    graph = spark.createDataFrame(edges, "a string, b string")
+    labels = dict(rows(connected_components(graph, task_edges)))
     assert labels.keys() == set(nodes)
     for members in (chain, star, ring):
         (label,) = {labels[node] for node in members}
