@@ -29,6 +29,8 @@ _TOKEN = "[A-Za-z0-9+/_-]{16,}={0,2}"
 _FIRST_STATE, _STATES = ord("+"), ord("z") - ord("+") + 1
 _PRIOR_COUNT = 0.5
 
+# What placeholders and rulers repeat.
+_FILLERS = "0_-/=+xXAf"
 # Frequent parts of names in source code.
 _NAME_PARTS = """
 account action active adapter address after application array async attribute before block buffer
@@ -54,7 +56,7 @@ class RandomnessModel:
     def log_ratio(self, token: Column) -> Column:
         """The log-likelihood ratio of a token; above 0, it looks more random than ordinary."""
         table = number_table(self.step_ratios)
-        return F.aggregate(_steps(token), F.lit(0.0), lambda total, step: total + table[step])
+        return F.aggregate(_steps(token), F.lit(0.0), lambda total, step: total + table(step))
 
 
 def fit_randomness_model(samples: DataFrame) -> RandomnessModel:
@@ -93,6 +95,8 @@ def starter_samples(docs: DataFrame, per_style: int = 2_000, max_texts: int = 1_
     names = [F.concat_ws(glue, *parts) for glue in ("", "_", "-", "/")]
     names += [F.upper(names[1]), F.concat(*capitalised), F.concat(parts[0], *capitalised[1:])]
     names += [F.concat_ws("-", parts[0], day), F.concat_ws("_", parts[1], "id", capitalised[2])]
+    filler = F.substring(F.lit(_FILLERS), (F.col("id") % len(_FILLERS) + 1).cast("int"), 1)
+    names += [F.concat(parts[3], F.repeat(filler, 12))]
 
     def labelled(rows: DataFrame, texts: list[Column], is_random: bool) -> DataFrame:
         samples = rows.select(F.explode(F.array(*texts)).alias("text"))

@@ -16,9 +16,15 @@ def characters(text: Column) -> Column:
     return F.split(text, "")
 
 
-def number_table(numbers: Iterable[float]) -> Column:
-    """A constant array of doubles, to four digits. It goes to the JVM in one call, as text."""
-    return F.split(F.lit(" ".join(f"{number:.4g}" for number in numbers)), " ").cast("array<double>")
+def number_table(numbers: Iterable[float]) -> Callable[[Column], Column]:
+    """A function that looks up one of the numbers, to four decimals, by its position.
+
+    They go to the JVM as one literal of fixed-width digits; an array would take a call apiece.
+    """
+    digits = [str(round(number * 1e4)) for number in numbers]
+    width = max(map(len, digits))
+    table = F.lit("".join(entry.zfill(width) for entry in digits).encode())
+    return lambda index: F.substring(table, index * width + 1, width).cast("string").cast("long") / 1e4
 
 
 def running_totals(numbers: Column) -> Column:

@@ -50,7 +50,7 @@ class UrlModel:
         # `hash` and `pmod` name the same bucket for a number as `HashingTF` does.
         buckets = F.transform(_grams(host, path), lambda g: F.pmod(F.hash(g), len(self.weights)))
         log_odds = F.aggregate(
-            F.array_distinct(buckets), F.lit(self.intercept), lambda total, n: total + table[n]
+            F.array_distinct(buckets), F.lit(self.intercept), lambda total, n: total + table(n)
         )
         return 1 / (1 + F.exp(-log_odds))
 
