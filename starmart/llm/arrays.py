@@ -40,10 +40,14 @@ def changes(*columns: np.ndarray) -> np.ndarray:
 
 def hash_slices(values: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """A 64-bit hash of each slice of `values`; none may be empty."""
-    places = ranges(0, lengths)
-    items = values[places + np.repeat(starts, lengths)].astype(np.uint64)
-    items += (places.view(np.uint64) + 1) * GOLDEN
-    return mix(np.add.reduceat(mix(items), offsets(lengths)[:-1]))
+    return mix(np.add.reduceat(_hash_items(values, starts, lengths), offsets(lengths)[:-1]))
+
+
+def hash_prefixes(values: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """For each item of each slice, a 64-bit hash of the slice up to and including it."""
+    items, firsts = _hash_items(values, starts, lengths), offsets(lengths)[:-1]
+    sums = np.cumsum(items)
+    return sums - np.repeat(sums[firsts] - items[firsts], lengths)
 
 
 def lists(values: np.ndarray | pa.Array, lengths: np.ndarray) -> pa.ListArray:
@@ -54,3 +58,11 @@ def lists(values: np.ndarray | pa.Array, lengths: np.ndarray) -> pa.ListArray:
 def records(**fields: np.ndarray | pa.Array) -> pa.StructArray:
     """Columns of equal length as one Arrow column of structs."""
     return pa.StructArray.from_arrays(list(fields.values()), list(fields))
+
+
+def _hash_items(values: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """A hash of each item together with its place in its slice."""
+    places = ranges(0, lengths)
+    items = values[places + np.repeat(starts, lengths)].astype(np.uint64)
+    items += (places.view(np.uint64) + 1) * GOLDEN
+    return mix(items)

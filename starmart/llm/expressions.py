@@ -24,7 +24,7 @@ def number_table(numbers: Iterable[float]) -> Callable[[Column], Column]:
     digits = [str(round(number * 1e4)) for number in numbers]
     width = max(map(len, digits))
     table = F.lit("".join(entry.zfill(width) for entry in digits).encode())
-    return lambda index: F.substring(table, index * width + 1, width).cast("string").cast("long") / 1e4
+    return lambda n: F.substring(table, n * width + 1, width).cast("string").cast("long") / 1e4
 
 
 def running_totals(numbers: Column) -> Column:

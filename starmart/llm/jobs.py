@@ -17,6 +17,7 @@ from starmart.llm.packing import pack
 from starmart.llm.personal_data import PERSONAL_KINDS, find_personal_data
 from starmart.llm.quality import COUNTS, fit_quality_model, judge_quality
 from starmart.llm.tokens import Vocabulary
+from starmart.llm.toxicity import fit_toxicity_model, grade_toxicity
 from starmart.llm.urls import ALLOW, BLOCK, filter_urls, fit_url_model, starter_urls
 from starmart.sources.parquet import read_table
 
@@ -85,6 +86,13 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     return labelled.select("doc_id", "held_out", "lang_pred", "score", "lang_spans")
 
 
+def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's expected severity: 0 is harmless, 1 mildly toxic and 2 severely so."""
+    docs, labels = (read_table(spark, data_dir, name) for name in ("documents", "labels"))
+    graded = grade_toxicity(docs, fit_toxicity_model(docs, labels, "toxic", split_flags=2))
+    return graded.select("doc_id", "toxic", "toxic_probability", "severity")
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each use of a document in a mix as large as the corpus, with its sources evened out."""
     mixed = mix_sources(read_table(spark, data_dir, "documents"))

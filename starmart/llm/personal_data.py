@@ -32,6 +32,8 @@ _LOOK_ALIKES = str.maketrans(
     "асԁеһіјорѕхуАВСЕНІЈКМОРЅТХ" "αικνορυΑΒΕΖΗΙΚΜΝΟΡΤΥΧ" "·。−",
     "acdehijopsxyABCEHIJKMOPSTX" "aikvopuABEZHIKMNOPTYX" "..-",
 )
+# The Unicode categories of invisible characters, dashes and spaces.
+_PLAIN_BY_CATEGORY = {"Cf": "", "Pd": "-", "Zs": " "}
 # The digits 0 to 9 in English, German, French and Spanish.
 _DIGIT_NAMES = (
     "zero one two three four five six seven eight nine",
@@ -154,8 +156,8 @@ def _plain_form(character: str) -> str:
     if character.isdigit():
         return str(unicodedata.digit(character))
     folded = unicodedata.normalize("NFKC", character).translate(_LOOK_ALIKES)
-    by_category = {"Cf": "", "Pd": "-", "Zs": " "}
-    return by_category.get(unicodedata.category(character), folded if folded.isascii() else character)
+    plain = folded if folded.isascii() else character
+    return _PLAIN_BY_CATEGORY.get(unicodedata.category(character), plain)
 
 
 _TRANSDUCERS = (
