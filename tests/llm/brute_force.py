@@ -14,7 +14,7 @@ def text_counts(text: str | None) -> tuple[int, ...]:
     lines = [line for line in (text or "").split("\n") if words(line)]
     windows = list(zip(found, found[1:], found[2:]))
     frequency = Counter(windows)
-    repeated = {n + k for n, window in enumerate(windows) if frequency[window] > 1 for k in range(3)}
+    repeated = {n + k for n, own in enumerate(windows) if frequency[own] > 1 for k in range(3)}
     symbols = len(re.findall(r"[#*$%&|<>]", text or ""))
     return len(found), sum(map(len, found)), symbols, len(lines) - len(set(lines)), len(repeated)
 
@@ -46,9 +46,9 @@ def classes(texts: dict[int, str | None], threshold: float = 0.8) -> dict[int, i
     return label
 
 
-def passes_luhn(digits: str) -> bool:
+def is_card_number(digits: str) -> bool:
     doubled = (int(digit) * (1 + place % 2) for place, digit in enumerate(reversed(digits)))
-    return sum(value - 9 * (value > 9) for value in doubled) % 10 == 0
+    return 14 <= len(digits) <= 19 and sum(value - 9 * (value > 9) for value in doubled) % 10 == 0
 
 
 def plain_personal_data(text: str | None) -> list[tuple[str, int, int]]:
@@ -59,7 +59,7 @@ def plain_personal_data(text: str | None) -> list[tuple[str, int, int]]:
         text,
         email=(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", bool),
         ip=(r"[0-9]+(\.[0-9]+){3}", lambda m: all(int(part) <= 255 for part in m[0].split("."))),
-        card=(r"[0-9]([ -]?[0-9])+", lambda m: 14 <= len(digits(m)) <= 19 and passes_luhn(digits(m))),
+        card=(r"[0-9]([ -]?[0-9])+", lambda m: is_card_number(digits(m))),
         phone=(r"\+[0-9][ ().0-9-]+[0-9]", lambda m: 10 <= len(digits(m)) <= 15),
     )
 
