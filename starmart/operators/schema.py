@@ -1,7 +1,7 @@
 """Give a table its shape: from a declared schema, or from its values."""
 
 import re
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -33,6 +33,7 @@ _TYPES = (
     (_DATE | _TIME, TIMESTAMP),
     (_BOOLEAN, T.BooleanType()),
 )
+_EXACT_TYPES = (*_TYPES[:2], (_FRACTION, DOUBLE), (_DATE, DATE), (_TIME, TIMESTAMP))
 
 _ISO_TIME = rf"{ISO_DATE}(?:[ T]\d\d:\d\d\S*)?"
 _BOOLEANS = ("true", "false", "True", "False", "TRUE", "FALSE")
@@ -65,16 +66,35 @@ def conform(
     return df.select(*(declared(field).alias(field.name) for field in schema))
 
 
-def with_inferred_types(text: DataFrame) -> DataFrame:
+def with_declared_types(text: DataFrame, schema: T.StructType) -> DataFrame:
+    """Convert the declared text columns, and keep all others behind them. No value is lost.
+
+    An absent column is an error at once, and a value that does not fit its type when it is read.
+    """
+    if missing := [name for name in schema.names if name not in text.columns]:
+        raise MissingColumnsError(f"missing required columns: {', '.join(missing)}")
+
+    def converted(field: T.StructField) -> Column:
+        value, fault = named(field.name), f"{field.name} is not {field.dataType.simpleString()}: "
+        failure = F.when(value.isNotNull(), F.raise_error(F.concat(F.lit(fault), value)))
+        return F.coalesce(value.try_cast(field.dataType), failure).alias(field.name)
+
+    others = (named(name) for name in text.columns if name not in schema.names)
+    return text.select(*map(converted, schema), *others)
+
+
+def with_inferred_types(text: DataFrame, verbatim: Collection[str] = ()) -> DataFrame:
     """Convert each text column to the narrowest type that fits all its values; none is lost.
 
     Spark's own CSV inference does not promise that: it takes '12,50' for a number, which then
-    reads as null, and it reads times in the session's zone.
+    reads as null, and it reads times in the session's zone. The `verbatim` columns are converted
+    only if every value casts back to the same text, so the ids '007' and '7' stay apart.
     """
     types = dict.fromkeys(text.columns, TEXT)
     if undecided := _undecided_columns(text):
-        seen = text.agg(*(F.bit_or(_spelling(named(name))) for name in undecided)).first()
-        types.update(zip(undecided, map(_covering_type, seen)))
+        spellings = ((_exact_spelling if n in verbatim else _spelling)(named(n)) for n in undecided)
+        for name, seen in zip(undecided, text.agg(*map(F.bit_or, spellings)).first()):
+            types[name] = _covering_type(seen, _EXACT_TYPES if name in verbatim else _TYPES)
     return text.select(*(named(name).cast(target).alias(name) for name, target in types.items()))
 
 
@@ -102,7 +122,22 @@ def _spelling(text: Column) -> Column:
     )
 
 
-def _covering_type(spellings: int | None) -> T.DataType:
+def _exact_spelling(text: Column) -> Column:
+    """Like `_spelling`, but only for text that is written just as Spark writes its value."""
+    spelling = F.when(text.isNull(), 0)
+    for pattern, bit, target in (
+        (r"-?+\d++", _INT, INT),
+        (r"-?+\d++", _LONG, T.LongType()),
+        (DECIMAL_NUMBER, _FRACTION, DOUBLE),
+        (ISO_DATE, _DATE, DATE),
+        (_ISO_TIME, _TIME, TIMESTAMP),
+    ):
+        survives = text.try_cast(target).cast(TEXT) == text
+        spelling = spelling.when(text.rlike(rf"\A{pattern}\z") & survives, bit)
+    return spelling.otherwise(_OTHER)
+
+
+def _covering_type(spellings: int | None, types: Sequence[tuple[int, T.DataType]]) -> T.DataType:
     if not spellings:
         return TEXT
-    return next((target for covered, target in _TYPES if not spellings & ~covered), TEXT)
+    return next((target for covered, target in types if not spellings & ~covered), TEXT)

@@ -1,16 +1,17 @@
 """Land a folder of CSV extracts as Parquet, so that later layers never parse CSV again."""
 
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from starmart.operators.quality import per_table, table_shape
-from starmart.plans.extracts import EXTRACTS, declared_schema
+from starmart.operators.quality import column_types, per_table, table_shape
+from starmart.plans.extracts import EXTRACTS, TEXT_COLUMNS, declared_schema
 from starmart.session import for_each
 from starmart.sources.csv import SUFFIX, read_csv
 from starmart.sources.files import Entry, list_folder
-from starmart.sources.parquet import overwrite_table
+from starmart.sources.parquet import overwrite_table, read_table
 
 log = logging.getLogger(__name__)
 
@@ -33,8 +34,10 @@ def load_bronze(
 ) -> DataFrame:
     """Replace one Parquet table per CSV file. Nothing is filtered, trimmed or deduplicated.
 
-    Types are inferred. With `declared_types` the nine known extracts are held to their declared
-    schemas instead, which saves a pass over their files and keeps types the same in every load.
+    Types are inferred, but ids and other declared text get a type only if it keeps the spelling
+    of every value. With `declared_types` the nine known extracts are held to their declared
+    schemas instead, which saves a pass over their files and keeps types the same in every load;
+    further columns then land as text, and a value that does not fit is an error.
 
     The first error fails the job; tables stored by then stay. `on_stored` is told the name of
     each finished table. Returns each stored table's rows, columns and null cells.
@@ -45,11 +48,23 @@ def load_bronze(
 
     def land(name: str) -> DataFrame:
         schema = declared_schema(name) if declared_types and name in EXTRACTS else None
-        rows = read_csv(spark, extracts[name].path, schema)
+        rows = read_csv(spark, extracts[name].path, schema, verbatim=TEXT_COLUMNS)
         stored = overwrite_table(rows, bronze_dir, name)
         log.info("bronze %s: loaded %d rows from %s", name, stored.count(), extracts[name].path)
         if on_stored:
             on_stored(name)
         return table_shape(stored)
 
-    return per_table(for_each(spark, extracts, land))
+    largest_first = sorted(extracts, key=lambda name: -extracts[name].size)
+    return per_table(for_each(spark, largest_first, land))
+
+
+def landed_columns(spark: SparkSession, bronze_dir: str, tables: Sequence[str]) -> DataFrame:
+    """Each stored column's position, name and `value_count`, to check a repaired header by."""
+
+    def describe(name: str) -> DataFrame:
+        stored = read_table(spark, bronze_dir, name)
+        row_count = F.lit(stored.count()).cast("long").alias("row_count")
+        return column_types(stored).select("column_no", "column_name", row_count, "value_count")
+
+    return per_table(for_each(spark, tables, describe))

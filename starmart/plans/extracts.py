@@ -1,5 +1,7 @@
 """The nine extracts that the marketplace's systems deliver."""
 
+import re
+
 from pyspark.sql import types as T
 
 from starmart.functions.parsing import DATE, DOUBLE, INT, TIMESTAMP
@@ -38,6 +40,7 @@ _COLUMNS = {
 
 EXTRACTS = tuple(_COLUMNS)
 DATED_EXTRACTS = tuple(name for name, columns in _COLUMNS.items() if "landed_at" in columns)
+TEXT_COLUMNS = frozenset(re.findall(r"(\w+) string", ",".join(_COLUMNS.values())))
 
 # What identifies a row at the source. Nothing enforces these keys.
 SOURCE_KEYS = {

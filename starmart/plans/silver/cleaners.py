@@ -7,6 +7,7 @@ chosen by value so that every rerun keeps the same one.
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from starmart.functions.dates import days_between
 from starmart.functions.geo import round_coordinate
@@ -14,7 +15,7 @@ from starmart.functions.measures import box_volume, kilograms
 from starmart.functions.parsing import DOUBLE, INT, TEXT, convert_columns, typed
 from starmart.functions.text import city_name, remap, state_code
 from starmart.operators.rows import drop_incomplete, least_per_key
-from starmart.plans.extracts import CONVERSIONS, REQUIRED_IDS
+from starmart.plans.extracts import CONVERSIONS, REQUIRED_IDS, declared_schema
 
 # Payment types that get an English name, and the category of a product that has none.
 PAYMENT_TYPE_NAMES = {"boleto": "bank slip"}
@@ -104,13 +105,14 @@ def translated_products(raw: DataFrame, translation: DataFrame) -> DataFrame:
 
 def clean_products(raw: DataFrame, translation: DataFrame) -> DataFrame:
     """Every product listing, with its English category, weight in kilograms and box volume."""
-    return translated_products(raw, translation).withColumns(
+    products = translated_products(raw, translation).withColumns(
         {
             "product_category": F.coalesce(ENGLISH_NAME, LOCAL_NAME, F.lit(UNKNOWN_CATEGORY)),
             "product_weight_kg": kilograms(typed(raw, "product_weight_g", DOUBLE)),
             "product_volume_cm3": box_volume(*(typed(raw, side, DOUBLE) for side in BOX_SIDES)),
         }
     )
+    return convert_columns(products, _declared_types(raw, "raw_products"))
 
 
 def _ids(raw: DataFrame, *names: str) -> list[Column]:
@@ -127,6 +129,11 @@ def _address(raw: DataFrame, owner: str) -> list[Column]:
 
 
 def _identified_rows(raw: DataFrame, extract: str) -> DataFrame:
-    ids = REQUIRED_IDS[extract]
-    targets = dict.fromkeys(ids, TEXT) | CONVERSIONS[extract]
-    return convert_columns(drop_incomplete(raw, ids), targets)
+    targets = _declared_types(raw, extract) | CONVERSIONS[extract]
+    return convert_columns(drop_incomplete(raw, REQUIRED_IDS[extract]), targets)
+
+
+def _declared_types(raw: DataFrame, extract: str) -> dict[str, T.DataType]:
+    """Silver has the same types in every load, whichever ones bronze inferred."""
+    present = set(raw.columns)
+    return {f.name: f.dataType for f in declared_schema(extract) if f.name in present}

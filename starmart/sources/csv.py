@@ -1,72 +1,80 @@
 """Headed UTF-8 CSV in the RFC 4180 dialect: quotes are doubled and may enclose line breaks.
 
-Spark reads such a file in a single task, because a split point could fall inside a quoted
-field. That is fine for many files of similar size, but not for one large extract, which is
-read as lines instead and put together again where a field spans several.
+Spark's own reader gives such a file to a single task, because a split point could fall inside a
+quoted field. Here files of any size are read as lines, in parallel, by one grammar:
 
-Text comes back unchanged, except that Spark's parser can drop NUL characters from quoted fields.
+- A record ends at an LF or CRLF outside quotes. Empty lines are no records; blank ones are.
+- A quote opens a field only as its first character. Any other stray quote is ordinary text.
 """
 
-import logging
+import re
+from collections import Counter
+from collections.abc import Collection
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from starmart.functions.measures import or_zero
-from starmart.functions.parsing import DOUBLE, TEXT, named
-from starmart.operators.schema import conform, with_inferred_types
-from starmart.sources.files import Entry, copy_file, list_folder, literal_path, read_bytes
-from starmart.sources.scratch import materialize, scratch_folder
-
-log = logging.getLogger(__name__)
+from starmart.operators.schema import with_declared_types, with_inferred_types
+from starmart.sources.files import Entry, list_folder, read_bytes, read_lines
+from starmart.sources.scratch import materialize
 
 SUFFIX = ".csv"
-DIALECT = {"quote": '"', "escape": '"'}
 
-_OPEN_FIELD = r'"(?:[^"]++|"")*+'
-FIELD = rf'(?:{_OPEN_FIELD}"|[^",]*+)'
+_QUOTED_TEXT = r'(?:[^"]++|"")*+'
+# Strict forms, without stray quotes.
+FIELD = rf'(?:"{_QUOTED_TEXT}"|[^",]*+)'
 RECORD = rf"\A{FIELD}(?:,{FIELD})*+\z"
-_OPENS_FIELD = rf"\A(?:{FIELD},)*+{_OPEN_FIELD}\z"
+
+_ANY_FIELD = rf'(?:"{_QUOTED_TEXT}"|(?!"))[^,\n]*+'
+_LEAVES_FIELD_OPEN = rf'\A(?:{_ANY_FIELD},)*+"{_QUOTED_TEXT}\z'
+_QUOTED_FIELD = rf'"({_QUOTED_TEXT})"([^,]*+)'
+_HEADER = re.compile(rf"\ufeff?+(?:\r?\n)*+({_ANY_FIELD}(?:,{_ANY_FIELD})*+)\n")
+_HEADER_BYTES = (1 << 12, 1 << 20)
 
 _SPLIT = ["file", "offset"]
-_HEADER_BYTES = 1 << 16
-# Putting lines together again takes a shuffle, which only pays for files this many times larger.
-_REJOIN_FACTOR = 16
+# Where a reader is: outside a quoted field, or inside one.
+_STATES = _OUTSIDE, _INSIDE = 0, 1
 
 
 def read_csv(
     spark: SparkSession,
     path: str,
     schema: T.StructType | None = None,
-    small_file_bytes: int = 8 << 20,
+    verbatim: Collection[str] = (),
 ) -> DataFrame:
     """Read a CSV file, or a folder of files with the same header. Empty fields become null.
 
-    With a `schema`, columns are matched by name and unreadable values become null. Without
-    one, each column gets the narrowest type that fits all its values, which takes another pass.
-    Files of up to `small_file_bytes` are never split.
+    With a `schema`, columns are matched by name and undeclared ones stay text. Without one, each
+    column gets the narrowest type that fits all its values, which takes another pass; those named
+    in `verbatim` only get a type that keeps their spelling.
+
+    A blank column name becomes `_c` and its position; a repeated one gets its position appended.
+    Short records are filled with nulls. Nothing is dropped in silence: a value that does not fit
+    its declared type, a value beyond the last column and a quote that never closes are errors.
     """
     files = _data_files(spark, path)
-    header = spark.read.csv(literal_path(files[0].path), header=True, **DIALECT).columns
-    as_text = T.StructType([T.StructField(name, TEXT) for name in header])
-
-    text = _read_as_text(spark, files, as_text, small_file_bytes)
+    headers = {_header(spark, file) for file in files}
+    names, *differing = {_column_names(header) for header in headers}
+    if differing:
+        raise ValueError(f"the files of {path} have different headers: {sorted(headers)[:2]}")
+
+    records = _body(read_lines(spark, files), headers, len(files))
+    fields = records.select(_split(F.col("record"), len(names), path).alias("fields"))
+    text = fields.select(*(_unquote(F.get("fields", n)).alias(c) for n, c in enumerate(names)))
     if schema is None:
-        return with_inferred_types(text)
-    # Unlike dirty number text, a column that is declared as double may hold NaN and infinities.
-    doubles = [field.name for field in schema if field.dataType == DOUBLE and field.name in header]
-    return conform(text.withColumns({n: named(n).try_cast(DOUBLE) for n in doubles}), schema)
+        return with_inferred_types(text, verbatim)
+    return with_declared_types(text, schema)
 
 
 def write_csv(df: DataFrame, folder: str, header: bool = True) -> None:
     """Fill a new folder with CSV files for `read_csv`, trimming nothing."""
     df.write.options(
         header=header,
+        escape='"',
         ignoreLeadingWhiteSpace=False,
         ignoreTrailingWhiteSpace=False,
         timestampNTZFormat="yyyy-MM-dd HH:mm:ss.SSSSSS",
-        **DIALECT,
     ).csv(folder)
 
 
@@ -77,114 +85,128 @@ def without_carriage_return(line: Column) -> Column:
 
 def _data_files(spark: SparkSession, path: str) -> list[Entry]:
     entries = [entry for entry in list_folder(spark, path) if entry.size and not entry.is_folder]
-    visible = [entry for entry in entries if not entry.name.startswith(("_", "."))]
-    if visible:
-        return visible
     if len(entries) == 1 and path.endswith(entries[0].name):
-        # Spark skips a file whose name starts with '_' or '.', even when asked for it by name.
-        copy = f"{scratch_folder(spark, 'csv')}/file{SUFFIX}"
-        copy_file(spark, path, copy)
-        return list_folder(spark, copy)
+        return entries
+    if visible := [entry for entry in entries if not entry.is_hidden]:
+        return visible
     raise ValueError(f"{path} has no header line")
 
 
-def _read_as_text(
-    spark: SparkSession, files: list[Entry], schema: T.StructType, small_file_bytes: int
-) -> DataFrame:
-    """Choose the cheapest way to read the files that keeps both their text and the tasks even."""
-    paths = [literal_path(file.path) for file in files]
-    uses_crlf = _uses_crlf(spark, files[0])
-    if uses_crlf or _is_lopsided(spark, files, small_file_bytes):
-        if spark.read.text(paths).where(_flips(F.col("value")) == 1).isEmpty():
-            return _read_with_spark(spark, paths, schema, multi_line=False)
-    if uses_crlf or _is_lopsided(spark, files, _REJOIN_FACTOR * small_file_bytes):
-        if (rejoined := _read_by_line(spark, paths, schema)) is not None:
-            return rejoined
-    return _read_with_spark(spark, paths, schema, multi_line=True)
+def _header(spark: SparkSession, file: Entry) -> str:
+    for size in _HEADER_BYTES:
+        head = read_bytes(spark, file.path, size).decode(errors="replace")
+        if found := _HEADER.match(head + "\n" * (file.size <= size)):
+            header = found[1].removesuffix("\r")
+            if "\r" not in re.sub(f'"{_QUOTED_TEXT}"', "", header):
+                return header
+    raise ValueError(f"{file.path} has no header line that ends in LF or CRLF")
 
 
-def _is_lopsided(spark: SparkSession, files: list[Entry], small_file_bytes: int) -> bool:
-    """Whether one task per file would leave most of the cluster waiting for the largest."""
-    fair_share = sum(file.size for file in files) / max(spark.sparkContext.defaultParallelism, 4)
-    return max(file.size for file in files) > max(small_file_bytes, 2 * fair_share)
+def _column_names(header: str) -> tuple[str, ...]:
+    def unquoted(field: str) -> str:
+        quoted = re.fullmatch(_QUOTED_FIELD, field)
+        return quoted[1].replace('""', '"') + quoted[2] if quoted else field
 
+    fields = re.findall(f",({_ANY_FIELD})", f",{header}")
+    names = [unquoted(field) or f"_c{position}" for position, field in enumerate(fields)]
+    while max((uses := Counter(map(str.lower, names))).values()) > 1:
+        names = [f"{name}{n}" if uses[name.lower()] > 1 else name for n, name in enumerate(names)]
+    return tuple(names)
 
-def _uses_crlf(spark: SparkSession, file: Entry) -> bool:
-    """In such a file, Spark's multi-line reader would turn a quoted CRLF into LF."""
-    return read_bytes(spark, file.path, _HEADER_BYTES).partition(b"\n")[0].endswith(b"\r")
 
+def _body(lines: DataFrame, headers: set[str], file_count: int) -> DataFrame:
+    """Every `record` but each file's header. Lines are regrouped only if a field spans several."""
+    record = without_carriage_return(F.col("value")).alias("record")
+    like_header = record.isin(*headers)
+    open_lines = F.count_if(_state_after(F.col("value"), _OUTSIDE) == _INSIDE)
+    header_count, open_count = lines.agg(F.count_if(like_header), open_lines).first()
+    if open_count:
+        lines = materialize(_join_lines(lines), "records")
+        header_count = lines.where(like_header).count()
 
-def _read_with_spark(
-    spark: SparkSession, paths: list[str], schema: T.StructType, multi_line: bool
-) -> DataFrame:
-    reader = spark.read.options(header=True, enforceSchema=False, multiLine=multi_line, **DIALECT)
-    return reader.csv(paths, schema)
-
-
-def _read_by_line(spark: SparkSession, paths: list[str], schema: T.StructType) -> DataFrame | None:
-    """Read files in parallel splits; None if stray quotes leave the record bounds unclear."""
-    # Stored, because the steps below must all see the same splits.
-    lines = materialize(
-        spark.read.text(paths, lineSep="\n").select(
-            F.col("_metadata.file_path").alias("file"),
-            F.col("_metadata.file_block_start").alias("offset"),
-            F.monotonically_increasing_id().alias("position"),
-            F.col("value").alias("line"),
-            _flips(F.col("value")).alias("flips"),
-        ),
-        "lines",
-    )
-    if not _quotes_pair_up(lines):
-        log.warning("%s has stray quotes, so each file is read by a single task", paths[0])
-        return None
-    fields = F.from_csv(without_carriage_return(F.col("line")), schema.toDDL(), DIALECT)
-    records = _records(lines).where(~F.col("line").isin("", "\r"))
-    return records.select(fields.alias("fields")).select("fields.*")
+    body = lines.where(~like_header & (record != "")).select(record)
+    # Lines have no numbers, so records that equal the header went with it, and are put back.
+    repeats = lines.sparkSession.range(header_count - file_count).select(F.lit(min(headers)))
+    return body.union(repeats) if header_count > file_count else body
 
 
-def _flips(line: Column) -> Column:
-    """1 if the line has an odd number of quotes, and so opens or closes a field; else 0."""
-    return (F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"')))) % 2
+def _state_after(line: Column, state: int) -> Column:
+    continued = F.concat(F.lit('"'), line) if state == _INSIDE else line
+    is_open = continued.rlike(_LEAVES_FIELD_OPEN).cast("int")
+    return F.when(line.contains('"'), is_open).otherwise(state)
 
 
-def _with_flips_so_far(lines: DataFrame) -> DataFrame:
-    """Count a file's flips up to each line: within its split, plus those of earlier splits."""
+def _join_lines(text: DataFrame) -> DataFrame:
+    """One `value` per record.
+
+    A split does not know the state in which it starts, so it works out both. The outcomes of the
+    splits, one small row each, are then chained to tell which was the true one.
+    """
+    lines = materialize(_trace_splits(text), "lines")
     in_file = Window.partitionBy("file").orderBy("offset")
-    earlier = in_file.rowsBetween(Window.unboundedPreceding, -1)
-    carried = (
-        lines.groupBy(*_SPLIT)
-        .agg(F.sum("flips").alias("flips"))
-        .select(*_SPLIT, or_zero(F.sum("flips").over(earlier)).alias("carried"))
+    splits = (
+        lines.where("ends_split")
+        .withColumn("end", _chain(F.col("states"), in_file, _OUTSIDE))
+        .withColumn("start", F.lag("end", 1, _OUTSIDE).over(in_file))
+        .withColumn("own", F.col("records")[F.col("start")])
+    )
+    never_closed = F.isnull(F.lead("offset").over(in_file)) & (F.col("end") == _INSIDE)
+    failure = F.raise_error(F.concat("file", F.lit(" ends inside a quoted field")))
+    earlier = F.when(never_closed, failure).otherwise(F.sum("own").over(in_file) - F.col("own"))
+    placed = lines.join(splits.select(*_SPLIT, "start", earlier.alias("earlier")), _SPLIT)
+
+    start = F.col("start")
+    is_whole = (F.col("before")[start] == _OUTSIDE) & (F.col("states")[start] == _OUTSIDE)
+    in_sequence = F.sort_array(F.collect_list(F.struct("offset", "position", "value")))
+    rejoined = (
+        placed.where(~is_whole)
+        .groupBy("file", F.col("earlier") + F.col("records")[start])
+        .agg(F.array_join(in_sequence["value"], "\n").alias("value"))
+    )
+    return placed.where(is_whole).select("value").union(rejoined.select("value"))
+
+
+def _trace_splits(text: DataFrame) -> DataFrame:
+    """Each line's state `before` and after it, and the `records` begun, by its split's start."""
+    lines = text.select(
+        F.col("_metadata.file_path").alias("file"),
+        F.col("_metadata.file_block_start").alias("offset"),
+        F.monotonically_increasing_id().alias("position"),
+        F.array(*(_state_after(F.col("value"), state) for state in _STATES)).alias("step"),
+        "value",
     )
     in_split = Window.partitionBy(*_SPLIT).orderBy("position")
-    return lines.join(carried, _SPLIT).withColumns(
-        {
-            "flips_so_far": F.col("carried") + F.sum("flips").over(in_split),
-            "starts_split": F.row_number().over(in_split) == 1,
-        }
+    states = F.array(*(_chain(F.col("step"), in_split, start) for start in _STATES))
+    begun = (F.count_if(F.col("before")[start] == _OUTSIDE).over(in_split) for start in _STATES)
+    return (
+        lines.withColumn("states", states)
+        .withColumn("before", F.coalesce(F.lag("states").over(in_split), F.lit(list(_STATES))))
+        .withColumn("records", F.array(*begun))
+        .withColumn("ends_split", F.isnull(F.lead("position").over(in_split)))
+        .drop("step")
     )
 
 
-def _quotes_pair_up(lines: DataFrame) -> bool:
-    """Whether the lines that flip take turns at opening and closing a well-formed field."""
-    line = without_carriage_return(F.col("line"))
-    should_open = F.col("flips_so_far") % 2 == 1
-    closes = F.concat(F.lit('"'), line).rlike(RECORD)
-    fits = F.when(should_open, line.rlike(_OPENS_FIELD)).otherwise(closes)
-    balanced = F.count_if(should_open) == F.count_if(~should_open)
-    flipping = _with_flips_so_far(lines.where(F.col("flips") == 1))
-    return flipping.agg((F.count_if(~fits) == 0) & balanced).first()[0]
+def _chain(step: Column, so_far: WindowSpec, start: int) -> Column:
+    """The state after some steps, each an array that gives the next state for either state.
 
+    A step keeps the state, swaps it or sets it, so only the swaps since the last setting count.
+    """
+    swaps = F.count_if(step[_OUTSIDE] > step[_INSIDE]).over(so_far)
+    setting = F.when(step[_OUTSIDE] == step[_INSIDE], step[_OUTSIDE] + swaps)
+    return ((F.coalesce(F.last(setting, True).over(so_far), F.lit(start)) + swaps) % 2).cast("int")
 
-def _records(lines: DataFrame) -> DataFrame:
-    """One row per record after the header. Only records that span lines are regrouped."""
-    is_header = F.col("starts_split") & (F.col("offset") == 0)
-    body = _with_flips_so_far(lines).where(~is_header)
-    is_whole = (F.col("flips") == 0) & (F.col("flips_so_far") % 2 == 0)
-    in_sequence = F.sort_array(F.collect_list(F.struct("offset", "position", "line")))
-    rejoined = (
-        body.where(~is_whole)
-        .groupBy("file", F.ceil(F.col("flips_so_far") / 2))
-        .agg(F.array_join(in_sequence["line"], "\n").alias("line"))
-    )
-    return body.where(is_whole).select("line").unionByName(rejoined.select("line"))
+
+def _split(record: Column, width: int, path: str) -> Column:
+    with_quotes = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_ANY_FIELD})"), 1)
+    fields = F.when(record.contains('"'), with_quotes).otherwise(F.split(record, ","))
+    surplus = F.array_join(F.slice(fields, width + 1, F.size(fields)), "")
+    message = F.lit(f"{path} has more than {width} fields in: ")
+    failure = F.raise_error(F.concat(message, F.left(record, F.lit(200))))
+    return F.when((F.size(fields) > width) & (surplus != ""), failure).otherwise(fields)
+
+
+def _unquote(field: Column) -> Column:
+    quoted, rest = (F.regexp_extract(field, _QUOTED_FIELD, group) for group in (1, 2))
+    plain = F.concat(F.replace(quoted, F.lit('""'), F.lit('"')), rest)
+    return F.when(field.isin("", '""'), None).when(field.startswith('"'), plain).otherwise(field)

@@ -6,12 +6,13 @@ Table data never passes through here; Spark's readers and writers move it.
 import json
 import re
 import uuid
+from collections.abc import Sequence
 from contextlib import closing
 from dataclasses import dataclass
 from typing import Any
 
 from py4j.java_gateway import JavaObject
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 @dataclass(frozen=True)
@@ -24,6 +25,11 @@ class Entry:
     modified: int
     is_folder: bool
 
+    @property
+    def is_hidden(self) -> bool:
+        """Whether Spark's readers skip it, even when they are asked for it by name."""
+        return self.name.startswith(("_", "."))
+
 
 def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     """The Hadoop file system that holds `path`, and the path as that system names it."""
@@ -57,11 +63,31 @@ def list_folder(spark: SparkSession, path: str) -> list[Entry]:
     return sorted(entries, key=lambda entry: entry.name)
 
 
-def copy_file(spark: SparkSession, source: str, target: str) -> None:
-    """Copy one file, keeping the source."""
-    spark._jvm.org.apache.hadoop.fs.FileUtil.copy(
-        *locate(spark, source), *locate(spark, target), False, spark._jsc.hadoopConfiguration()
-    )
+def folder_size(spark: SparkSession, path: str) -> int:
+    """The bytes of all files in and below a folder."""
+    system, location = locate(spark, path)
+    return system.getContentSummary(location).getLength()
+
+
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Give a file or folder a new path, which must be free and on the same file system."""
+    system, location = locate(spark, source)
+    if not system.rename(location, locate(spark, target)[1]):
+        raise OSError(f"cannot move {source} to {target}")
+
+
+def read_lines(spark: SparkSession, files: Sequence[Entry]) -> DataFrame:
+    """The lines of the files as `value`, cut at LF only.
+
+    A hidden file is read in place, through a mount point that gives it a plain name.
+    """
+    reader, paths = spark.read, []
+    for file in files:
+        if file.is_hidden:
+            table, target = uuid.uuid4().hex, str(locate(spark, file.path)[1].toUri())
+            reader = reader.option(f"fs.viewfs.mounttable.{table}.link./file", target)
+        paths.append(f"viewfs://{table}/file" if file.is_hidden else literal_path(file.path))
+    return reader.text(paths, lineSep="\n")
 
 
 def literal_path(path: str) -> str:

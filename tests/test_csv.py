@@ -1,5 +1,7 @@
 """CSV files must come back as they were written. Damaged files here are made up."""
 
+import csv
+import io
 import random
 from collections import Counter
 from datetime import datetime
@@ -75,50 +77,106 @@ def test_a_large_file_is_split_although_fields_span_the_cuts(read, configure, ne
     configure({"spark.sql.files.maxPartitionBytes": "1500"})
     draw = random.Random(4)
     records = [(n, draw.choice(TEXTS), draw.choice([None, *TEXTS])) for n in range(120)]
-    table = read(csv_text([("n", "title", "text"), *records], newline), small_file_bytes=0)
+    table = read(csv_text([("n", "title", "text"), *records], newline))
     assert not any(path.endswith(".csv") for path in table.inputFiles())
     assert rows(table) == records
 
 
-@pytest.mark.parametrize("small_file_bytes", [0, 1 << 20])
+@pytest.mark.parametrize("split_bytes", ["3000", "1m"])
 @pytest.mark.parametrize("breaks", ["", "\r", "\r\n\u2028\x85\ufeff"])
-def test_random_text_comes_back_unchanged(read, configure, breaks, small_file_bytes):
-    configure({"spark.sql.files.maxPartitionBytes": "3000"})
-    draw, letters = random.Random(6), "a ,\"'\\\t#é" + breaks
+def test_random_text_comes_back_unchanged(read, configure, breaks, split_bytes):
+    configure({"spark.sql.files.maxPartitionBytes": split_bytes})
+    draw, letters = random.Random(6), "a ,\"'\\\t#é\0" + breaks
 
     def text() -> str | None:
         return "".join(draw.choices(letters, k=draw.randrange(5))) or None
 
     records = [(text(), text(), text()) for _ in range(1_000)]
-    table = read(csv_text([("a", "b", "c"), *records]), small_file_bytes=small_file_bytes)
-    assert Counter(rows(table)) == Counter(records)
+    assert Counter(rows(read(csv_text([("a", "b", "c"), *records])))) == Counter(records)
 
 
-def test_a_large_file_without_quoted_line_breaks_is_read_by_many_tasks(read, configure):
+@pytest.mark.parametrize("split_bytes", ["2000", "1m"])
+@pytest.mark.parametrize("newline, width", [("\n", 1), ("\n", 12), ("\r\n", 12)])
+def test_any_damage_is_read_alike_at_every_split_size(read, configure, newline, width, split_bytes):
+    configure({"spark.sql.files.maxPartitionBytes": split_bytes})
+    parts = [*'a "\0', '""', newline, newline, *[","] * (width > 1)]
+    body = "".join(random.Random(width).choices(parts, k=6_000)) + "a"
+    # A further line is a record of its own only if no field is open.
+    body += "" if list(csv.reader(io.StringIO(f"{body}\nend", newline="")))[-1] == ["end"] else '"'
+    parsed = filter(None, csv.reader(io.StringIO(body, newline="")))
+    expected = [tuple(field or None for field in [*row, *[""] * width][:width]) for row in parsed]
+    header = ",".join("abcdefghijkl"[:width])
+    assert Counter(rows(read(header + newline + body))) == Counter(expected)
+
+
+@pytest.mark.parametrize("last", ["", '600,5" disk\n601,"two\nlines"\n'])
+def test_a_large_file_is_read_by_many_tasks_even_with_stray_quotes(read, configure, last):
     configure({"spark.sql.files.maxPartitionBytes": "1500"})
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     records = [(n, 'a "b", c') for n in range(600)]
-    table = read(csv_text([("n", "text"), *records]), small_file_bytes=0)
-    assert table.select(F.spark_partition_id()).distinct().count() > 4
-    assert rows(table) == records
+    table = read(csv_text([("n", "text"), *records]) + last)
+    assert max(size for _, size in table.groupBy(F.spark_partition_id()).count().collect()) < 500
+    assert rows(table)[:600] == records
 
 
 def test_stray_quotes_do_not_join_records(read):
-    table = read('n,text\n1,5" disk\n2,"two\nlines"\n3,3" disk\n', small_file_bytes=0)
-    assert rows(table) == [(1, '5" disk'), (2, "two\nlines"), (3, '3" disk')]
+    table = read('a,b,c\n1,5" disk\n5" x,"two\nlines",3" y\n3,3" disk\n')
+    expected = [("1", '5" disk', None), ("3", '3" disk', None), ('5" x', "two\nlines", '3" y')]
+    assert rows(table) == expected
+
+
+def test_blank_records_and_records_like_the_header_stay(read):
+    assert rows(read("\n\r\na\nx\n \n\na\r\n")) == [(" ",), ("a",), ("x",)]
+
+
+@pytest.mark.parametrize(
+    "header, names",
+    [(",a,A,b", ["_c0", "a1", "A2", "b"]), ('a,a,a1,"b,""c"', ["a0", "a11", "a12", 'b,"c'])],
+)
+def test_blank_and_repeated_names_are_made_unique(read, header, names):
+    table = read(f'{header}\n1,2,3,"two\nlines"\n')
+    assert table.columns == names and rows(table) == [(1, 2, 3, "two\nlines")]
 
 
-@pytest.mark.parametrize("name", ["_hidden.csv", "sales [1] {2}*.csv"])
-def test_odd_file_names(read, name):
-    assert rows(read("n\n1\n", name)) == [(1,)]
+def test_files_with_different_headers_are_refused(spark, tmp_path):
+    (tmp_path / "1.csv").write_text('a,b\n1,"two\nlines"\n')
+    (tmp_path / "2.csv").write_text("b,a\nx,2\n")
+    with pytest.raises(ValueError, match="different headers"):
+        read_csv(spark, str(tmp_path))
 
 
-def test_declared_columns_are_matched_by_name(read):
+@pytest.mark.parametrize(
+    "content, error",
+    [("a,b\n1,2,3\n", "more than 2 fields"), ('a\n"1\n2\n', "ends inside"), ("a\r1\r", "CRLF")],
+)
+def test_what_cannot_be_read_whole_is_an_error(read, content, error):
+    with pytest.raises(Exception, match=error):
+        read(content).collect()
+
+
+@pytest.mark.parametrize("name", ["_hidden 100%.csv", "sales [1] {2}*.csv"])
+def test_files_with_odd_names_are_read_in_place(spark, read, name):
+    table = read("n\n1\n", name)
+    assert rows(table) == [(1,)]
+    assert spark.conf.get("spark.checkpoint.dir") not in table.inputFiles()[0]
+
+
+def test_declared_columns_are_matched_by_name_and_nothing_is_lost(read):
     schema = T.StructType.fromDDL("a int, b string")
-    assert rows(read("b,extra,a\n007,x,n/a\n", schema=schema)) == [(None, "007")]
+    assert rows(read("b,extra,a\n007,01,5\n", schema=schema)) == [(5, "007", "01")]
+    for unfit in ("n/a", "12.5"):
+        with pytest.raises(Exception, match=f"a is not int: {unfit}"):
+            read(f"b,a\n007,{unfit}\n", schema=schema).collect()
     with pytest.raises(MissingColumnsError, match="a"):
         read("b\n1\n", "short.csv", schema=schema)
 
 
+def test_verbatim_columns_get_only_types_that_keep_their_spelling(read):
+    content = "a,b,c,d,e\n7,007,1,1e2,2024-01-01 10:00:00\n-8,7,2.5,3.5,2024-01-01T10:00:00\n"
+    table = read(content, verbatim=list("abcde"))
+    assert [data_type for _, data_type in table.dtypes] == ["int", *["string"] * 4]
+
+
 def test_a_file_needs_a_header_but_no_records(read):
     assert read("a,b\n").dtypes == [("a", "string"), ("b", "string")]
     with pytest.raises(ValueError, match="no header"):
