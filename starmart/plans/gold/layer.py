@@ -5,20 +5,20 @@ scratch space, which suits a trial run.
 """
 
 import logging
-from collections.abc import Callable, Mapping
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.catalog import job
 from starmart.operators.ordered import number_rows
-from starmart.operators.quality import primary_key_faults
+from starmart.operators.quality import primary_key_faults, row_counts
 from starmart.plans.gold import model
 from starmart.plans.gold.integrity import DIMENSIONS, FACT, PRIMARY_KEYS, key_report
 from starmart.plans.silver.tables import SILVER_TABLES, Silver
 from starmart.session import for_each
 from starmart.sources.parquet import overwrite_table, read_table
-from starmart.sources.scratch import scratch_folder, temporary_folder
+from starmart.sources.scratch import scratch_folder
 from starmart.sources.warehouse import Folder, Warehouse
 
 log = logging.getLogger(__name__)
@@ -63,38 +63,60 @@ def load_gold(
     `on_stored` is told the name of each finished table.
     """
     target = reach(spark, warehouse)
-    inputs = for_each(spark, SILVER_TABLES, lambda name: read_table(spark, silver_dir, name))
-    silver = Silver(inputs.__getitem__)
-    plans = {**model.dimensions(silver), FACT: model.fact_sales(silver, exact_totals)}
-    report = key_report(publish(plans, target, on_stored))
+    silver, _ = read_silver(spark, silver_dir)
+    report = key_report(publish_star(spark, silver, target, exact_totals, on_stored))
     faulty = [row.table_name for row in report.collect() if _log_findings(**row.asDict())]
     if strict and faulty:
         raise KeyFaultError(f"key faults in {', '.join(sorted(faulty))}")
     return report
 
 
+def read_silver(spark: SparkSession, silver_dir: str) -> tuple[Silver, dict[str, int]]:
+    """Open the stored silver tables and count their rows, with a warning for each empty one."""
+    tables = for_each(spark, SILVER_TABLES, lambda name: read_table(spark, silver_dir, name))
+    counts = dict(row_counts(tables).collect())
+    for name, count in counts.items():
+        log.info("gold: read %d rows from silver %s", count, name)
+        if not count:
+            log.warning("gold: silver %s is empty", name)
+    return Silver(tables.__getitem__), counts
+
+
+def publish_star(
+    spark: SparkSession,
+    silver: Silver,
+    warehouse: Warehouse,
+    exact_totals: bool = False,
+    on_stored: Callable[[str], None] | None = None,
+) -> dict[str, DataFrame]:
+    """Build the five tables, each once, and only then replace those in the warehouse."""
+    with warehouse.staging(spark) as folder:
+
+        def stage(name: str) -> None:
+            staged = overwrite_table(model.DIMENSION_PLANS[name](silver), folder, name)
+            if name == "dim_date":
+                overwrite_table(model.fact_sales(silver, exact_totals, staged), folder, FACT)
+
+        for_each(spark, DIMENSIONS, stage)
+        return publish(spark, folder, warehouse, on_stored)
+
+
 def publish(
-    plans: Mapping[str, DataFrame],
+    spark: SparkSession,
+    staging_dir: str,
     warehouse: Warehouse,
     on_stored: Callable[[str], None] | None = None,
 ) -> dict[str, DataFrame]:
-    """Replace the four dimensions and then the fact, and return all five as loaded.
+    """Replace the four dimensions and then the fact by the staged ones; return them as loaded."""
 
-    The tables are staged first. That computes each once for both its preview and its load, and
-    leaves the warehouse alone until all have been built.
-    """
-    spark = plans[FACT].sparkSession
-    with temporary_folder(spark, "staging") as folder:
-        staged = for_each(spark, plans, lambda n: overwrite_table(plans[n], folder, n), len(plans))
-
-        def load(name: str) -> DataFrame:
-            _log_preview(name, staged[name])
-            table = warehouse.replace(name, staged[name])
-            if on_stored:
-                on_stored(name)
-            return table
-
-        return {**for_each(spark, DIMENSIONS, load), FACT: load(FACT)}
+    def load(name: str) -> DataFrame:
+        _log_preview(name, read_table(spark, staging_dir, name))
+        table = warehouse.adopt(spark, staging_dir, name)
+        if on_stored:
+            on_stored(name)
+        return table
+
+    return {**for_each(spark, DIMENSIONS, load), FACT: load(FACT)}
 
 
 @job

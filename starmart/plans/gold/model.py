@@ -1,12 +1,13 @@
 """The tables of the star schema, as plans over the silver tables."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmart.functions.dates import calendar_attributes, day_of
 from starmart.functions.measures import distinct_list
 from starmart.operators.joins import lookup
 from starmart.operators.keys import business_key, with_row_key
+from starmart.operators.rows import stack
 from starmart.plans.silver.tables import Silver
 
 _ITEM_COLUMNS = {
@@ -75,24 +76,36 @@ def dim_date(silver: Silver) -> DataFrame:
 
 def payment_totals(silver: Silver) -> DataFrame:
     """Per order with payments: `payment_rows`, `paid_total` and the list of `payment_types`."""
-    return (
-        silver["payments"]
-        .groupBy("order_id")
-        .agg(
-            F.count("*").alias("payment_rows"),
-            F.sum("payment_value").alias("paid_total"),
-            distinct_list("payment_type").alias("payment_types"),
-        )
-    )
+    return _payment_rows(silver).groupBy("order_id").agg(*_payment_measures())
+
+
+def _payment_rows(silver: Silver) -> DataFrame:
+    one = F.lit(1).alias("payment_rows")
+    return silver["payments"].select("order_id", "payment_value", "payment_type", one)
+
+
+def _payment_measures() -> list[Column]:
+    return [
+        F.sum("payment_rows").alias("payment_rows"),
+        F.sum("payment_value").alias("paid_total"),
+        distinct_list("payment_type").alias("payment_types"),
+    ]
 
 
 def review_totals(silver: Silver) -> DataFrame:
     """Per order with reviews: `review_rows` and `avg_review_score`, in range or not."""
-    return (
-        silver["reviews"]
-        .groupBy("order_id")
-        .agg(F.count("*").alias("review_rows"), F.avg("review_score").alias("avg_review_score"))
-    )
+    return _review_rows(silver).groupBy("order_id").agg(*_review_measures())
+
+
+def _review_rows(silver: Silver) -> DataFrame:
+    return silver["reviews"].select("order_id", "review_score", F.lit(1).alias("review_rows"))
+
+
+def _review_measures() -> list[Column]:
+    return [
+        F.sum("review_rows").alias("review_rows"),
+        F.avg("review_score").alias("avg_review_score"),
+    ]
 
 
 def order_versions(silver: Silver) -> DataFrame:
@@ -113,8 +126,8 @@ def order_versions(silver: Silver) -> DataFrame:
 
 def with_order_totals(orders: DataFrame, silver: Silver) -> DataFrame:
     """Add the `payment_totals` and `review_totals` of each row's order."""
-    totals = payment_totals(silver).join(review_totals(silver), "order_id", "full")
-    return lookup(orders, totals, "order_id")
+    both = stack([_payment_rows(silver), _review_rows(silver)]).groupBy("order_id")
+    return lookup(orders, both.agg(*_payment_measures(), *_review_measures()), "order_id")
 
 
 def order_metrics(silver: Silver, exact_totals: bool = False) -> DataFrame:
@@ -179,9 +192,15 @@ def item_facts(silver: Silver, metrics: DataFrame, date_column: str) -> DataFram
     )
 
 
-def fact_sales(silver: Silver, exact_totals: bool = False) -> DataFrame:
-    """Every item sold, with a unique `fact_key`, its dimension keys and its order's metrics."""
-    metrics = with_date_key(order_metrics(silver, exact_totals), dim_date(silver))
+def fact_sales(
+    silver: Silver, exact_totals: bool = False, dates: DataFrame | None = None
+) -> DataFrame:
+    """Every item sold, with a unique `fact_key`, its dimension keys and its order's metrics.
+
+    `dates` is the date dimension, if it has been built already.
+    """
+    dates = dim_date(silver) if dates is None else dates
+    metrics = with_date_key(order_metrics(silver, exact_totals), dates)
     return with_row_key(item_facts(silver, metrics, "date_key"), "fact_key")
 
 

@@ -14,7 +14,8 @@ from starmart.plans.gold import model
 from starmart.plans.gold.integrity import FACT, PRIMARY_KEYS, key_report
 from starmart.plans.gold.layer import Target, publish, reach
 from starmart.plans.silver.tables import Silver
-from starmart.sources.parquet import read_table
+from starmart.session import for_each
+from starmart.sources.parquet import overwrite_table, read_table
 from starmart.sources.scratch import materialized
 
 
@@ -29,12 +30,16 @@ def load_repaired_gold(
     placeholder; the fact is the same. Returns the key report and each table's `inferred_rows`.
     """
     target, silver = reach(spark, warehouse), Silver.open(spark, data_dir)
-    with materialized(model.fact_sales(silver, exact_totals), FACT) as fact:
-        dimensions = {
-            name: complete_dimension(table, fact, PRIMARY_KEYS[name])
-            for name, table in model.dimensions(silver).items()
-        }
-        loaded = publish({**dimensions, FACT: fact}, target)
+    with target.staging(spark) as folder, materialized(model.dim_date(silver), "dates") as dates:
+        fact = overwrite_table(model.fact_sales(silver, exact_totals, dates), folder, FACT)
+        dimensions = model.dimensions(silver) | {"dim_date": dates}
+
+        def stage(name: str) -> None:
+            completed = complete_dimension(dimensions[name], fact, PRIMARY_KEYS[name])
+            overwrite_table(completed, folder, name)
+
+        for_each(spark, dimensions, stage)
+        loaded = publish(spark, folder, target)
     count = F.count_if("is_inferred").alias("inferred_rows")
     inferred = per_table({name: loaded[name].agg(count) for name in dimensions})
     return key_report(loaded).join(inferred, "table_name", "left").fillna(0)

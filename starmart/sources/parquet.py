@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starmart.sources.files import exists, literal_path
+from starmart.sources.files import exists, list_folder, literal_path, move
 from starmart.sources.scratch import scratch_folder
 
 
@@ -37,3 +37,27 @@ def overwrite_table(
     writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
     writer.partitionBy(*partition_by).parquet(path)
     return spark.read.schema(df.schema).parquet(literal_path(path))
+
+
+def move_table(spark: SparkSession, staging_dir: str, folder: str, name: str) -> DataFrame:
+    """Replace a table by one that was staged on the same file system. No row is copied."""
+    if has_table(spark, folder, name):
+        make_room(spark, staging_dir, folder, name)
+        move_files(spark, staging_dir, folder, name)
+    else:
+        move(spark, table_path(staging_dir, name), table_path(folder, name))
+    return read_table(spark, folder, name)
+
+
+def make_room(spark: SparkSession, staging_dir: str, folder: str, name: str) -> None:
+    """Overwrite a table with the staged one's columns, but no rows and no success marker."""
+    writer = read_table(spark, staging_dir, name).limit(0).write
+    writer = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
+    writer.parquet(table_path(folder, name), "overwrite")
+
+
+def move_files(spark: SparkSession, staging_dir: str, folder: str, name: str) -> None:
+    """Move the files that a staged table still has into the table, the success marker last."""
+    files = list_folder(spark, table_path(staging_dir, name))
+    for file in sorted(files, key=lambda file: file.is_hidden):
+        move(spark, file.path, f"{table_path(folder, name)}/{file.name}")

@@ -5,6 +5,7 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -19,13 +20,12 @@ def shared_folder(spark: SparkSession) -> str:
         return configured
     if not re.fullmatch(r"local(\[.*\])?", context.master):
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="starmart-"))
-    return context.getCheckpointDir()
+    return _single_process_folder()
 
 
-def scratch_folder(spark: SparkSession, label: str) -> str:
+def scratch_folder(spark: SparkSession, label: str, parent: str | None = None) -> str:
     """Make a new, uniquely named folder that lasts until the application ends."""
-    path = f"{shared_folder(spark).rstrip('/')}/{label}-{uuid.uuid4().hex}"
+    path = f"{(parent or shared_folder(spark)).rstrip('/')}/{label}-{uuid.uuid4().hex}"
     make_folder(spark, path)
     system, location = locate(spark, path)
     system.deleteOnExit(location)
@@ -33,9 +33,9 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
 
 
 @contextmanager
-def temporary_folder(spark: SparkSession, label: str) -> Iterator[str]:
+def temporary_folder(spark: SparkSession, label: str, parent: str | None = None) -> Iterator[str]:
     """Like `scratch_folder`, but the folder is removed after the block."""
-    folder = scratch_folder(spark, label)
+    folder = scratch_folder(spark, label, parent)
     try:
         yield folder
     finally:
@@ -60,6 +60,11 @@ def materialized(df: DataFrame, label: str) -> Iterator[DataFrame]:
         yield _store(df, folder)
 
 
+@cache
+def _single_process_folder() -> str:
+    return tempfile.mkdtemp(prefix="starmart-")
+
+
 def _store(df: DataFrame, folder: str) -> DataFrame:
     df.write.parquet(f"{folder}/rows")
     return df.sparkSession.read.schema(df.schema).parquet(literal_path(f"{folder}/rows"))

@@ -8,11 +8,13 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from starmart.plans.bronze.drop_folder import load_dropped_points
 from starmart.plans.bronze.layer import load_bronze
 from starmart.plans.etl import run_etl
+from starmart.plans.gold import model
 from starmart.plans.gold.integrity import DIMENSIONS, monthly_control_totals
 from starmart.plans.gold.layer import KeyFaultError, load_gold
 from starmart.plans.gold.model import order_metrics
@@ -144,6 +146,47 @@ def test_gold_loads_the_fact_last_and_logs_what_it_finds(spark, silver_dir, odd_
     assert "dim_products" in warnings and "fk_customer" in warnings and "fk_date" not in warnings
 
 
+def test_gold_writes_each_table_once_and_logs_what_it_reads(spark, silver_dir, caplog, monkeypatch):
+    caplog.set_level(logging.INFO, "starmart")
+    write, written = DataFrameWriter.parquet, []
+
+    def recording(writer, path, *options):
+        written.append(Path(path).stem)
+        write(writer, path, *options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recording)
+    load_gold(spark, silver_dir, None)
+    assert all(written.count(name) == 1 for name in (*DIMENSIONS, "fact_sales"))
+    payments = read_table(spark, silver_dir, "payments").count()
+    assert f"gold: read {payments} rows from silver payments" in caplog.messages
+
+
+def test_a_failed_build_leaves_the_old_gold_tables(spark, silver_dir, tmp_path, monkeypatch):
+    gold = Folder(str(tmp_path))
+    gold.replace("dim_date", spark.range(1))
+    monkeypatch.setattr(model, "fact_sales", lambda *_: spark.sql("SELECT int(raise_error('no'))"))
+    with pytest.raises(Exception, match="USER_RAISED"):
+        load_gold(spark, silver_dir, gold)
+    assert [path.name for path in tmp_path.iterdir()] == ["dim_date.parquet"]
+    assert rows(gold.read(spark, "dim_date")) == [(0,)]
+
+
+def test_ids_and_text_that_look_like_numbers_reach_gold_unchanged(spark, tmp_path):
+    address = {"customer_zip_code_prefix": "01310", "customer_city": "007", "customer_state": "xa"}
+    item = {"product_id": "1.50", "seller_id": "+1"}
+    tables = write_extracts(
+        tmp_path / "tables",
+        raw_customers=[dict(address, customer_id=n, customer_unique_id=n) for n in ("007", "7")],
+        raw_orders=[
+            {"order_id": "001", "customer_id": "7", "order_delivered_carrier_date": "2024-01-02"}
+        ],
+        raw_order_items=[{"order_id": order, **item} for order in ("001", "x")],
+        raw_payments=[{"order_id": "001", "payment_installments": "1e2"}],
+    )
+    run_etl(spark, write_csv_extracts(tables, tmp_path / "raw"), str(tmp_path / "out"))
+    assert_complete_load(spark, tmp_path / "out", tables)
+
+
 def test_a_strict_gold_load_fails_on_key_faults(spark, silver_dir):
     with pytest.raises(KeyFaultError, match="dim_products"):
         load_gold(spark, silver_dir, None, strict=True)
