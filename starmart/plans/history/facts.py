@@ -5,19 +5,22 @@ every full load, so rows of different loads could not share a table.
 """
 
 import logging
+import operator
 from collections.abc import Sequence
 from datetime import datetime
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.catalog import job
-from starmart.functions.dates import month_label
+from starmart.functions.dates import month_of
 from starmart.operators.joins import lookup
 from starmart.operators.rows import stack
 from starmart.plans.gold.model import item_facts, order_metrics
 from starmart.plans.history.landing import landed
 from starmart.plans.silver.tables import Silver
+from starmart.sources.keyed import CHANGE_NO, KeyedTable
 from starmart.sources.scratch import materialized, scratch_folder
 from starmart.sources.versioned import VersionedTable
 
@@ -26,34 +29,54 @@ log = logging.getLogger(__name__)
 FACT_SOURCES = ("orders", "order_items", "payments", "reviews")
 
 
-def fact_table(spark: SparkSession, table_dir: str) -> VersionedTable:
-    """The stored fact, by purchase month; months without a changed order are not rewritten."""
-    return VersionedTable(spark, table_dir, month_label("order_date"))
+class FactTable:
+    """The stored fact, and an index of the months in which the rows of each order landed.
 
-
-def apply_increment(table: VersionedTable, silver: Silver, before: str | None = None) -> None:
-    """Apply the rows that landed since the last increment and before `before` (None: all).
-
-    How far the table has got is committed together with its rows, so a stopped increment leaves
-    no trace and a finished one is skipped.
+    An increment reads the sources only for the months that its orders have rows in, and writes
+    only the facts of those orders.
     """
-    since = table.notes().get("complete_before")
-    if since and before and datetime.fromisoformat(before) <= datetime.fromisoformat(since):
-        log.info("the fact already holds the rows landed before %s", before)
-        return
-
-    arrivals = stack(silver[name].select("order_id", "landed_at") for name in FACT_SOURCES)
-    arrivals = arrivals.where(landed(since, before))
-    # More rows may yet come with the latest landing time, so the next increment starts at it.
-    reached = before or arrivals.agg(F.max("landed_at").cast("string")).first()[0] or since
 
-    known = Silver(lambda name: silver[name].where(landed(before=before)))
-    if not table.exists():
-        table.append(_facts(known), complete_before=reached)
-        return
-    with materialized(arrivals.select("order_id").distinct(), "touched-orders") as order_ids:
-        touched = Silver(lambda name: lookup(known[name], order_ids, "order_id", "left_semi"))
-        table.replace(order_ids, _facts(touched), complete_before=reached)
+    def __init__(self, spark: SparkSession, table_dir: str):
+        self._facts = KeyedTable(spark, f"{table_dir}/facts", "order_id", _latest_builds)
+        self._index = VersionedTable(spark, f"{table_dir}/landing_months")
+
+    def read(self) -> DataFrame:
+        """The fact as of the last finished increment."""
+        return self._facts.read()
+
+    def apply_increment(self, silver: Silver, before: str | None = None) -> None:
+        """Apply the rows that landed since the last increment and before `before` (None: all).
+
+        How far the table has got is committed together with its rows, so a stopped increment
+        changes no fact and a finished one is skipped.
+        """
+        since = self._facts.versions.notes().get("complete_before")
+        if since and before and datetime.fromisoformat(before) <= datetime.fromisoformat(since):
+            log.info("the fact already holds the rows landed before %s", before)
+            return
+
+        arrivals = stack(silver[name].select("order_id", "landed_at") for name in FACT_SOURCES)
+        arrivals = arrivals.where(landed(since, before))
+        # More rows may yet come with the latest landing time, so the next increment starts at it.
+        reached = before or arrivals.agg(F.max("landed_at").cast("string")).first()[0] or since
+        landings = arrivals.select("order_id", month_of("landed_at").alias("month")).distinct()
+
+        known = Silver(lambda name: silver[name].where(landed(before=before)))
+        with materialized(landings, "landings") as stored:
+            # The index goes first: after a stop, entries too many only cost a wider read.
+            self._index.append(stored)
+            sources = self._histories(stored, known) if since else known
+            self._facts.upsert(_facts(sources), complete_before=reached)
+
+    def _histories(self, landings: DataFrame, silver: Silver) -> Silver:
+        """All source rows of the orders that have landings."""
+        order_ids = landings.select("order_id").distinct()
+        months = lookup(self._index.read(), order_ids, "order_id", "left_semi").select("month")
+        periods = months.distinct().withColumn("end", F.add_months("month", 1)).collect()
+        in_months = reduce(operator.or_, (landed(*map(str, p)) for p in periods), F.lit(False))
+        return Silver(
+            lambda name: lookup(silver[name].where(in_months), order_ids, "order_id", "left_semi")
+        )
 
 
 @job
@@ -64,12 +87,18 @@ def refresh_facts(
     cutoffs: Sequence[str] = ("2024-10-01", "2024-12-01"),
 ) -> DataFrame:
     """Bring the stored sales fact up to date, in increments cut at these landing times."""
-    table = fact_table(spark, table_dir or scratch_folder(spark, "facts"))
+    table = FactTable(spark, table_dir or scratch_folder(spark, "facts"))
     silver = Silver.open(spark, data_dir)
     for before in (*cutoffs, None):
-        apply_increment(table, silver, before)
+        table.apply_increment(silver, before)
     return table.read()
 
 
 def _facts(silver: Silver) -> DataFrame:
     return item_facts(silver, order_metrics(silver), "order_date")
+
+
+def _latest_builds(facts: DataFrame) -> DataFrame:
+    """Sources only grow, so an order never loses all its facts, and its last build stands."""
+    latest = facts.groupBy("order_id").agg(F.max(CHANGE_NO).alias(CHANGE_NO))
+    return lookup(facts, latest, latest.columns, "left_semi")

@@ -6,6 +6,7 @@ partitions that hold changed keys are rewritten.
 """
 
 import uuid
+from collections import deque
 from collections.abc import Callable, Collection, Sequence
 from typing import Any
 
@@ -13,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from starmart.sources.files import Journal, list_folder, literal_path
+from starmart.sources.files import Journal, folder_size, list_folder, literal_path, locate
 from starmart.sources.scratch import materialized
 
 _PARTITION, _WHOLE = "part", "all"
@@ -25,14 +26,24 @@ class VersionedTable:
 
     `partition` gives each row a non-null label that is safe as a folder name and has few
     values, such as its month. The `notes` of a change are stored with it, so a job's progress
-    can never disagree with its data.
+    can never disagree with its data. Folders that this object wrote and later replaced are removed
+    after `kept_versions` further changes, which gives readers of those versions time to finish.
     """
 
-    def __init__(self, spark: SparkSession, root: str, partition: Column | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        partition: Column | None = None,
+        kept_versions: int = 60,
+    ):
         self._spark = spark
         self._root = root
         self._partition = partition
         self._journal = Journal(spark, f"{root}/_versions")
+        self._kept_versions = kept_versions
+        self._own_folders: set[str] = set()
+        self._replaced: deque[set[str]] = deque()
 
     def exists(self) -> bool:
         """Whether any change has been committed."""
@@ -59,6 +70,17 @@ class VersionedTable:
             return self._spark.range(0).select(F.inline(F.lit(None).cast(T.ArrayType(schema))))
         return self._spark.read.schema(schema).parquet(*paths)
 
+    def partitions(self) -> set[str]:
+        """The labels of the partitions that hold rows."""
+        return set(self._folders())
+
+    def sizes(self) -> dict[str, int]:
+        """The bytes that each partition takes."""
+        return {
+            label: sum(folder_size(self._spark, f"{self._root}/{folder}") for folder in folders)
+            for label, folders in self._folders().items()
+        }
+
     def partitions_of(self, rows: DataFrame) -> set[str]:
         """The labels of the partitions that the rows belong to."""
         return {label for (label,) in rows.select(self._label()).distinct().collect()}
@@ -71,12 +93,9 @@ class VersionedTable:
             rows = rows.unionByName(self.read(scattered))
         self._commit(rows, scattered, notes)
 
-    def replace(self, keys: DataFrame, rows: DataFrame, **notes: Any) -> None:
-        """Remove the stored rows that match `keys`, a table of distinct keys, and add `rows`."""
-        touched = self._partitions_holding(keys)
-        if touched:
-            rows = rows.unionByName(self.read(touched).join(keys, keys.columns, "left_anti"))
-        self._commit(rows, touched, notes)
+    def overwrite(self, rows: DataFrame, **notes: Any) -> None:
+        """Replace all rows."""
+        self._commit(rows, self.partitions(), notes)
 
     def merge(
         self,
@@ -92,13 +111,14 @@ class VersionedTable:
             self._commit(resolve(changes.unionByName(self.read())), {_WHOLE}, notes)
         else:
             with materialized(changes, "changes") as rows:
-                touched = self._partitions_holding(rows.select(*keys).distinct())
+                stored = self.read().join(rows.select(*keys).distinct(), list(keys), "left_semi")
+                touched = self.partitions_of(stored)
                 self._commit(resolve(rows.unionByName(self.read(touched))), touched, notes)
 
     def unused_folders(self) -> list[str]:
-        """Folders of earlier versions and stopped writes, for a retention job to remove.
+        """Folders of earlier versions and stopped writes that remain, for a retention job.
 
-        They are never removed here, because a reader of an earlier version may still need them.
+        A run removes only what it wrote itself, and not its last `kept_versions` versions.
         """
         used = {folder for folders in self._folders().values() for folder in folders}
         return [
@@ -113,13 +133,6 @@ class VersionedTable:
         version = self._journal.latest()
         return version["partitions"] if version else {}
 
-    def _partitions_holding(self, keys: DataFrame) -> set[str]:
-        if not self.exists():
-            return set()
-        if self._partition is None:
-            return {_WHOLE}
-        return self.partitions_of(self.read().join(keys, keys.columns, "left_semi"))
-
     def _label(self) -> Column:
         return F.lit(_WHOLE) if self._partition is None else self._partition
 
@@ -134,5 +147,15 @@ class VersionedTable:
             if entry.name.startswith(f"{_PARTITION}="):
                 label = entry.name.removeprefix(f"{_PARTITION}=")
                 partitions.setdefault(label, []).append(f"{write}/{entry.name}")
+                self._own_folders.add(f"{write}/{entry.name}")
         schema = rows.schema.toNullable().jsonValue()
         self._journal.append({"schema": schema, "partitions": partitions, "notes": notes})
+        self._retire({folder for label in replaced for folder in before.get(label, ())})
+
+    def _retire(self, folders: set[str]) -> None:
+        self._replaced.append({own for own in self._own_folders if own in folders})
+        self._own_folders -= folders
+        if len(self._replaced) > self._kept_versions:
+            for folder in self._replaced.popleft():
+                system, location = locate(self._spark, f"{self._root}/{folder}")
+                system.delete(location, True)

@@ -7,14 +7,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from starmart.functions.dates import month_label
 from starmart.operators.joins import lookup
 from starmart.operators.rows import drop_incomplete, least_per_key, newest
 from starmart.plans.silver.cleaners import clean_payments, clean_reviews, standard_customers
 from starmart.plans.silver.tables import Silver
+from starmart.sources.keyed import KeyedTable
 from starmart.sources.parquet import read_table, table_path
 from starmart.sources.scratch import materialize
-from starmart.sources.versioned import VersionedTable
 from starmart.streaming.base import StreamJob
 
 
@@ -73,9 +72,9 @@ class CurrentCustomers(StreamJob):
         return changes.writeStream.foreachBatch(self._upsert)
 
     @cached_property
-    def _table(self) -> VersionedTable:
+    def _table(self) -> KeyedTable:
         root = f"{self.out_dir}/dim_customers"
-        return VersionedTable(self.spark, root, month_label("updated_at"))
+        return KeyedTable(self.spark, root, "customer_key", _latest_addresses)
 
     @cached_property
     def _coordinates(self) -> DataFrame:
@@ -94,7 +93,7 @@ class CurrentCustomers(StreamJob):
             "longitude",
             F.col("landed_at").alias("updated_at"),
         )
-        self._table.merge(rows, ["customer_key"], _latest_addresses, batch_id=batch_id)
+        self._table.upsert(_latest_addresses(rows), batch_id=batch_id)
 
 
 def _latest_addresses(rows: DataFrame) -> DataFrame:

@@ -3,14 +3,16 @@
 from datetime import datetime
 from unittest.mock import Mock
 
+import pyarrow.parquet as pq
 import pytest
 
 from starmart.plans.history.dates import extend_dim_date
-from starmart.plans.history.facts import apply_increment, fact_table, refresh_facts
+from starmart.plans.history.facts import FactTable, refresh_facts
 from starmart.plans.history.landing import loads
 from starmart.plans.history.orders import merge_exports, order_table
 from starmart.plans.silver.tables import Silver
 from starmart.sources.files import Journal
+from starmart.sources.parquet import overwrite_table
 from tests.compare import assert_same, rows, specified
 from tests.marketplace import write_extracts
 
@@ -32,14 +34,14 @@ def test_order_batches_may_repeat_and_come_in_any_order(spark, odd_dir, tmp_path
 
 
 def test_a_stopped_refresh_goes_on_and_a_replay_changes_nothing(spark, odd_dir, tmp_path):
-    table, silver = fact_table(spark, str(tmp_path)), Silver.open(spark, odd_dir)
-    apply_increment(table, silver, "2020-01-01")
-    apply_increment(table, silver, "2024-03-10 02:00")
+    table, silver = FactTable(spark, str(tmp_path)), Silver.open(spark, odd_dir)
+    table.apply_increment(silver, "2020-01-01")
+    table.apply_increment(silver, "2024-03-10 02:00")
     first_load = table.read().toArrow()
     with pytest.MonkeyPatch.context() as patch, pytest.raises(OSError, match="stopped"):
         patch.setattr(Journal, "append", Mock(side_effect=OSError("stopped")))
-        apply_increment(table, silver, "2024-08-01")
-    apply_increment(table, silver, "2024-03-10 02:00")
+        table.apply_increment(silver, "2024-08-01")
+    table.apply_increment(silver, "2024-03-10 02:00")
     assert_same(table.read(), first_load)
 
     for _ in range(2):
@@ -47,25 +49,38 @@ def test_a_stopped_refresh_goes_on_and_a_replay_changes_nothing(spark, odd_dir,
         assert_same(refreshed, specified(odd_dir, "item_facts"))
 
 
-def test_an_increment_rewrites_only_the_months_of_the_orders_it_touches(spark, tmp_path):
+def test_an_increment_reads_and_writes_only_what_its_orders_need(spark, tmp_path):
     later = {"landed_at": datetime(2024, 6, 1)}
+    untouched = [(f"old {n}", {"landed_at": datetime(2023, 1, 9)}) for n in range(5_000)]
     bronze_dir = write_extracts(
         tmp_path / "bronze",
         raw_orders=[
-            order("untouched", "2023-01-05"),
+            *(order(name, "2023-01-05") | landing for name, landing in untouched),
             order("paid late", "2023-02-05"),
             order("after its item", "2023-03-05") | later,
         ],
-        raw_order_items=[item("untouched"), item("paid late"), item("after its item")],
+        raw_order_items=[
+            *(item(name) | landing for name, landing in untouched),
+            item("paid late"),
+            item("after its item"),
+        ],
         raw_payments=[{"order_id": "paid late", "payment_value": "5", **later}],
     )
-    table, silver = fact_table(spark, f"{tmp_path}/facts"), Silver.open(spark, bronze_dir)
-    apply_increment(table, silver, "2024-02-01")
-    january = table.read(["2023-01"]).inputFiles()
-    apply_increment(table, silver)
-    totals = rows(table.read().select("order_id", "total_order_value"))
-    assert totals == [("after its item", None), ("paid late", 5.0), ("untouched", None)]
-    assert table.read(["2023-01"]).inputFiles() == january
+    cleaned = Silver.open(spark, bronze_dir)
+    silver = Silver(lambda n: overwrite_table(cleaned[n], f"{tmp_path}/silver", n, ["landed_at"]))
+    table = FactTable(spark, f"{tmp_path}/table")
+    table.apply_increment(silver, "2024-02-01")
+
+    first_files = set(tmp_path.glob("table/**/part-*"))
+    for file in tmp_path.glob("silver/*/landed_at=2023-01*/part-*"):
+        # Made-up damage: a reader that opened this month would fail.
+        file.write_bytes(b"unreadable")
+    table.apply_increment(silver)
+    new_files = set(tmp_path.glob("table/**/part-*")) - first_files
+    assert sum(pq.read_metadata(file).num_rows for file in new_files) == 2 + 2
+    totals = dict(rows(table.read().select("order_id", "total_order_value")))
+    assert (len(totals), totals["after its item"], totals["paid late"]) == (5_002, None, 5.0)
+    assert table.read().count() == 5_002
 
 
 def test_repeating_the_loads_adds_no_date(spark, odd_dir, tmp_path):

@@ -3,6 +3,7 @@
 from pathlib import Path
 from unittest.mock import Mock
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -10,6 +11,7 @@ from starmart.operators.rows import least_per_key
 from starmart.session import for_each
 from starmart.sources import versioned
 from starmart.sources.files import Journal
+from starmart.sources.keyed import KeyedTable
 from starmart.sources.parquet import overwrite_table, read_table
 from starmart.sources.scratch import materialize, materialized, shared_folder
 from starmart.sources.versioned import VersionedTable
@@ -78,8 +80,8 @@ def test_merge_moves_rows_between_partitions_and_spares_the_others(spark, table)
     assert [Path(folder).name for folder in table.unused_folders()] == ["part=feb"]
 
 
-def test_replace_can_empty_a_table(spark, table):
-    table.replace(table.read().select("id"), spark.createDataFrame([], SCHEMA))
+def test_an_overwrite_can_empty_a_table(spark, table):
+    table.overwrite(spark.createDataFrame([], SCHEMA))
     assert table.read().columns == ["id", "month", "version"] and table.read().isEmpty()
 
 
@@ -99,6 +101,30 @@ def test_many_appends_do_not_scatter_a_partition(spark, table, monkeypatch):
     assert [row[0] for row in rows(table.read())] == [1, 2, 3, *range(10, 16)]
 
 
+def test_a_run_removes_its_own_old_versions_and_no_others(spark, table, tmp_path):
+    earlier_files = table.read().inputFiles()
+    later_run = VersionedTable(spark, str(tmp_path), F.col("month"), kept_versions=1)
+    for version in range(4):
+        later_run.overwrite(spark.sql(f"SELECT 1 AS id, 'jan' AS month, {version} AS version"))
+    assert len(list(tmp_path.rglob("part-*"))) == len(earlier_files) + 2
+    assert rows(table.read()) == [(1, "jan", 3)]
+
+
+def test_small_upserts_write_only_their_own_rows_until_they_are_folded_in(spark, tmp_path):
+    def versions(count: int, version: int):
+        return spark.range(count).select("id", F.lit(version).alias("version"))
+
+    keyed = KeyedTable(spark, str(tmp_path), "id", latest)
+    for count, version in ((10_000, 1), (5, 3), (7, 2)):
+        keyed.upsert(versions(count, version))
+    assert sum(pq.read_metadata(file).num_rows for file in tmp_path.rglob("part-*")) == 10_012
+    assert rows(keyed.read().groupBy("version").count()) == [(1, 9_993), (2, 2), (3, 5)]
+
+    keyed.upsert(versions(9_000, 2), batch_id=4)
+    assert keyed.versions.read().count() == 10_000 and keyed.versions.notes()["batch_id"] == 4
+    assert rows(keyed.read().groupBy("version").count()) == [(1, 1_000), (2, 8_995), (3, 5)]
+
+
 def test_no_step_starts_after_one_has_failed(spark):
     started = []
 
