@@ -6,11 +6,12 @@ from contextlib import contextmanager
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from starmart.functions.measures import sums
 from starmart.plans.extracts import declared_schema
-from starmart.sources.files import make_folder
+from starmart.sources.files import literal_path, make_folder
 from starmart.sources.parquet import read_table, table_path
 from starmart.sources.versioned import VersionedTable
 
@@ -21,13 +22,7 @@ _STATE_SETTINGS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-    "spark.sql.streaming.join.stateFormatVersion": "3",
 }
-_WATCH_SECONDS = 5
-
-
-class OutOfOrderError(RuntimeError):
-    """Rows arrived after the stream had moved past their landing time."""
 
 
 @dataclass
@@ -54,36 +49,29 @@ class StreamJob(ABC):
 
     def catch_up(self) -> StreamingQuery:
         """Process everything that has landed, then stop. Returns the finished query."""
-        return self.watch(self._start(availableNow=True))
+        query = self._start(availableNow=True)
+        query.awaitTermination()
+        return query
 
     def follow(self, interval: str = "1 minute") -> StreamingQuery:
-        """Keep processing new files in the background. Pass the query to `watch`."""
+        """Keep processing new files in the background."""
         return self._start(processingTime=interval)
 
-    def watch(self, query: StreamingQuery) -> StreamingQuery:
-        """Wait until the query ends. Stop it and fail if its watermark ever discards a row."""
-        has_ended = False
-        while not has_ended:
-            has_ended = query.awaitTermination(_WATCH_SECONDS)
-            states = [state for batch in query.recentProgress for state in batch.stateOperators]
-            if skipped := sum(state.numRowsDroppedByWatermark for state in states):
-                query.stop()
-                raise OutOfOrderError(f"{skipped} rows came out of landing order and were skipped")
-        return query
-
     def _start(self, **trigger: bool | str) -> StreamingQuery:
         writer = self._writer().trigger(**trigger)
         with _defaults(self.spark, _STATE_SETTINGS):
             return writer.start(checkpointLocation=f"{self.out_dir}/_progress")
 
-    def _arrivals(self, extract: str, schema: str | None = None) -> DataFrame:
-        folder = f"{self.landing_dir}/{extract}"
-        make_folder(self.spark, folder)
+    def _arrivals(self, *extracts: str, schema: T.StructType | None = None) -> DataFrame:
+        """The files of one extract, or of several under a common schema, oldest first."""
+        for extract in extracts:
+            make_folder(self.spark, f"{self.landing_dir}/{extract}")
+        folders = f"{literal_path(self.landing_dir)}/{{{','.join(extracts)}}}"
         # By default Spark ignores a file that is a week older than the newest it has seen.
         reader = self.spark.readStream.option("maxFileAge", "36500d")
         if self.max_batch_bytes:
             reader = reader.option("maxBytesPerTrigger", self.max_batch_bytes)
-        return reader.schema(schema or declared_schema(extract)).parquet(folder)
+        return reader.schema(schema or declared_schema(*extracts)).parquet(folders)
 
     def _write_batch(self, table: str, rows: DataFrame, batch_id: int) -> None:
         """Append to a table that has a folder per batch, so that a replay replaces its own."""

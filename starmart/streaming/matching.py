@@ -1,100 +1,152 @@
-"""Match arriving orders with arriving payments."""
+"""Match arriving orders with arriving payments.
+
+A stream-stream join would need a watermark, which discards rows whenever files overlap in time,
+and it would keep all rows of an order in one task. Here arrivals go into a table, and each batch
+is matched against the days around it by ordinary joins, which split a hot order.
+"""
 
 from datetime import timedelta
+from functools import cached_property
+from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamWriter
 
-from starmart.functions.dates import day_of, epoch_micros, wall_clock
+from starmart.functions.dates import day_of, month_label, wall_clock
+from starmart.operators.joins import lookup
 from starmart.operators.rows import stack
+from starmart.plans.extracts import declared_schema
 from starmart.plans.silver.cleaners import clean_orders, clean_payments
-from starmart.sources.parquet import read_table, table_path
-from starmart.streaming.base import StreamJob
+from starmart.sources.versioned import VersionedTable
+from starmart.streaming.base import StreamJob, is_applied
 
-# How far apart an order and its payment may land, and how far out of order files may arrive.
+# How far apart an order and its payment may land.
 REACH = timedelta(hours=48)
-DISORDER = timedelta(hours=1)
-# How long rows wait in the state. Spark measures this in the session's zone, where a day can be
-# short, so it has a margin; what matches is decided on wall-clock times alone.
-HOLD = REACH + timedelta(days=1)
 
-_HEARTBEATS = "heartbeats"
+_ORDERS, _PAYMENTS, _HEARTBEATS = "raw_orders", "raw_payments", "heartbeats"
+_PAYMENT_COLUMNS = ("payment_sequence", "payment_type", "payment_value")
+_ORDER_KEY = ("order_id", "order_landed_at")
 _PERIOD_DAYS = 14
+_EARLIEST = "0001-01-01"
 
 
 class OrderPayments(StreamJob):
     """Pair each order row with the payments that land within 48 hours of it, before or after.
 
-    An order without one is written with null payment columns once both streams have moved more
-    than `HOLD` past it; older state is dropped too. Both extracts must therefore arrive in
-    landing order. If one of them falls silent or ends, `heartbeat` moves time on.
+    Files may come in any order and overlap in time; a pair is written as soon as both its rows
+    are there. An order without a payment is written with null payment columns once a `heartbeat`
+    has closed its 48 hours. Rows that come after their time was closed are still matched, and
+    `late_rows` lists them.
     """
 
     def result(self) -> DataFrame:
-        return read_table(self.spark, self.out_dir, "order_payments")
+        rows = self._read_batches("order_payments")
+        is_pair = F.isnotnull("payment_landed_at")
+        paid_after_all = rows.where("paid_late").select(*_ORDER_KEY).distinct()
+        unpaid = lookup(rows.where(~is_pair), paid_after_all, _ORDER_KEY, "left_anti")
+        return rows.where(is_pair).unionByName(unpaid).drop("paid_late")
+
+    def late_rows(self) -> DataFrame:
+        """The orders and payments that came although a heartbeat had closed their landing time."""
+        return self._seen.read().where("is_late").drop("is_late", "batch_id")
 
     def heartbeat(self, landed_through: str) -> None:
-        """Declare that after the next batch no row will come that landed by this ISO time."""
-        beat = self.spark.range(1, numPartitions=1).select(
-            (wall_clock(landed_through) + DISORDER).alias("landed_at")
-        )
-        beat.write.parquet(f"{self.landing_dir}/{_HEARTBEATS}", mode="append")
+        """Declare that all rows that landed by this ISO time have been delivered."""
+        beat = self.spark.range(1, numPartitions=1).select(wall_clock(landed_through))
+        beat.toDF("landed_at").write.parquet(f"{self.landing_dir}/{_HEARTBEATS}", mode="append")
+
+    @cached_property
+    def _seen(self) -> VersionedTable:
+        return VersionedTable(self.spark, f"{self.out_dir}/arrivals", month_label("landed_at"))
 
     def _writer(self) -> DataStreamWriter:
-        orders = clean_orders(self._arrivals("raw_orders")).select(
-            "order_id", "customer_id", "landed_at"
-        )
-        payments = clean_payments(self._arrivals("raw_payments")).drop("payment_installments")
-
-        # The period is part of the join key, which spreads a busy order id over time and keeps
-        # each probe short. A payment whose reach spans two periods is filed under both.
-        landed_at = F.col("landed_at")
-        reached = F.sequence(_period(landed_at - REACH), _period(landed_at + REACH))
-        orders = self._with_event_time(orders).withColumn("period", _period(landed_at))
-        payments = self._with_event_time(payments).withColumn("period", F.explode(reached))
-        matches = (
-            (F.col("o.order_id") == F.col("p.order_id"))
-            & (F.col("o.period") == F.col("p.period"))
-            & _within("landed_at", REACH)
-            & _within("time", HOLD)
-        )
-        return (
-            orders.alias("o")
-            .join(payments.alias("p"), matches, "left")
-            .select(
-                "o.order_id",
-                "customer_id",
-                F.col("o.landed_at").alias("order_landed_at"),
-                "payment_sequence",
-                "payment_type",
-                "payment_value",
-                F.col("p.landed_at").alias("payment_landed_at"),
-            )
-            .writeStream.format("parquet")
-            .options(path=table_path(self.out_dir, "order_payments"))
-        )
-
-    def _with_event_time(self, rows: DataFrame) -> DataFrame:
-        """Add `time`, the landing time as an instant, with a watermark that heartbeats advance."""
-        beats = self._arrivals(_HEARTBEATS, "landed_at timestamp_ntz")
-        instant = F.timestamp_micros(epoch_micros("landed_at"))
-        # Spark pushes filters below a watermark unless they use its column. So heartbeats have
-        # an id, which gets them past the join's null filter, and are dropped by way of `time`.
-        beats = beats.withColumns({"order_id": F.lit(""), "beat_time": instant})
-        return (
-            stack([rows, beats])
-            .withColumn("time", instant)
-            .withWatermark("time", f"{DISORDER.total_seconds():.0f} seconds")
-            .where(~F.col("time").eqNullSafe(F.col("beat_time")))
-            .drop("beat_time")
-        )
+        fields = {f.name: f for extract in (_ORDERS, _PAYMENTS) for f in declared_schema(extract)}
+        schema = T.StructType(list(fields.values()))
+        # As one source, the folders keep their order: no heartbeat overtakes an earlier file.
+        files = self._arrivals(_ORDERS, _PAYMENTS, _HEARTBEATS, schema=schema)
+        extract = F.split_part("_metadata.file_path", F.lit("/"), F.lit(-2))
+        return files.withColumn("extract", extract).writeStream.foreachBatch(self._match)
+
+    def _match(self, batch: DataFrame, batch_id: int) -> None:
+        if not is_applied(self._seen, batch_id):
+            self._record(batch, batch_id)
+        progress = self._seen.notes()
+        is_new = F.col("batch_id") == batch_id
+        near = self._near(progress["first"], progress["last"])
+        pairs = [_pairs(near.where(is_new), near), _pairs(near.where(~is_new), near.where(is_new))]
+        self._write_batch("order_payments", stack(pairs + self._unpaid(progress)), batch_id)
+
+    def _record(self, batch: DataFrame, batch_id: int) -> None:
+        """Store a batch, with its span of landing times and the time closed before and by it."""
+        extract, landed_at = F.col("extract"), F.col("landed_at")
+        was_closed = self._seen.notes().get("closed")
+        own_time = F.when(extract != _HEARTBEATS, landed_at)
+        closed = F.greatest(F.max(F.when(extract == _HEARTBEATS, landed_at)), _time(was_closed))
+        times = {"first": F.min(own_time), "last": F.max(own_time), "closed": closed}
+        span = batch.agg(*(time.cast("string").alias(name) for name, time in times.items())).first()
+
+        orders = clean_orders(batch.where(extract == _ORDERS))
+        payments = clean_payments(batch.where(extract == _PAYMENTS))
+        common = ("extract", "order_id", "landed_at", "customer_id")
+        rows = stack([orders.select(*common), payments.select(*common, *_PAYMENT_COLUMNS)])
+        is_late = F.coalesce(landed_at <= _time(was_closed), F.lit(False))
+        rows = rows.withColumns({"batch_id": F.lit(batch_id), "is_late": is_late})
+        self._seen.append(rows, batch_id=batch_id, was_closed=was_closed, **span.asDict())
+
+    def _unpaid(self, progress: dict[str, Any]) -> list[DataFrame]:
+        """The orders without a payment that this batch closes, or that it brings already closed."""
+        closed, was_closed, first = (progress[name] for name in ("closed", "was_closed", "first"))
+        if not closed or closed == was_closed and not (first and first <= closed):
+            return []
+        near = self._near(min(first or closed, was_closed or _EARLIEST), closed, 2 * REACH)
+        deadline = F.col("landed_at") + REACH
+        was_open = deadline > _time(was_closed or _EARLIEST)
+        is_new = F.col("batch_id") == progress["batch_id"]
+        due = near.where((deadline <= _time(closed)) & (was_open | is_new))
+
+        moments = near.dropDuplicates(["extract", "order_id", "landed_at"])
+        paid = _pairs(moments, moments).select(*_ORDER_KEY).distinct()
+        return [lookup(_orders(due), paid, _ORDER_KEY, "left_anti")]
+
+    def _near(self, first: str | None, last: str | None, margin: timedelta = REACH) -> DataFrame:
+        """The stored rows within some days of a span of times. Distant months are not opened."""
+        months = range(_month(first) - 1, _month(last) + 2) if first else ()
+        rows = self._seen.read([m for m in self._seen.partitions() if _month(m) in months])
+        return rows.where(F.col("landed_at").between(_time(first) - margin, _time(last) + margin))
+
+
+def _orders(rows: DataFrame) -> DataFrame:
+    landed_at = F.col("landed_at").alias("order_landed_at")
+    return rows.where(F.col("extract") == _ORDERS).select("order_id", "customer_id", landed_at)
+
+
+def _pairs(order_rows: DataFrame, payment_rows: DataFrame) -> DataFrame:
+    """The orders among some stored rows, with the payments in their reach among others.
+
+    The period in the key keeps a busy id's rows of distant weeks from being compared at all.
+    """
+    paid_at, ordered_at = F.col("payment_landed_at"), F.col("order_landed_at")
+    periods = F.sequence(_period(paid_at - REACH), _period(paid_at + REACH))
+    payments = (
+        payment_rows.where(F.col("extract") == _PAYMENTS)
+        .select("order_id", *_PAYMENT_COLUMNS, "landed_at", "is_late")
+        .withColumnsRenamed({"landed_at": "payment_landed_at", "is_late": "paid_late"})
+        .withColumn("period", F.explode(periods))
+    )
+    orders = _orders(order_rows).withColumn("period", _period(ordered_at))
+    pairs = lookup(orders, payments, ["order_id", "period"], "inner").drop("period")
+    return pairs.where(paid_at.between(ordered_at - REACH, ordered_at + REACH))
 
 
 def _period(time: Column) -> Column:
     return F.floor(F.unix_date(day_of(time)) / _PERIOD_DAYS)
 
 
-def _within(time: str, gap: timedelta) -> Column:
-    ordered = F.col(f"o.{time}")
-    return F.col(f"p.{time}").between(ordered - gap, ordered + gap)
+def _month(iso_time: str) -> int:
+    return 12 * int(iso_time[:4]) + int(iso_time[5:7])
+
+
+def _time(text: str | None) -> Column:
+    return F.lit(text).cast("timestamp_ntz")

@@ -39,7 +39,10 @@ def configure(spark) -> Iterator[Callable[[Mapping[str, str]], None]]:
 
     yield change
     for key, value in before.items():
-        spark.conf.set(key, value)
+        if value is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, value)
 
 
 @pytest.fixture

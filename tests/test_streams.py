@@ -4,13 +4,13 @@ import random
 import time
 import uuid
 from datetime import datetime, timedelta
-from itertools import pairwise
+from itertools import pairwise, product
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 
-from starmart.streaming.base import OutOfOrderError, StreamJob
+from starmart.streaming.base import StreamJob
 from starmart.streaming.matching import OrderPayments
 from starmart.streaming.tables import CurrentCustomers, SilverReviews, UniquePayments
 from starmart.streaming.totals import CategoryRevenue, HourlyOrders
@@ -83,7 +83,7 @@ def test_orders_meet_their_payments_across_batches_and_replays(spark, data_dir,
     assert_same(job.result(), specified(data_dir, "order_payments"))
 
 
-def test_the_reach_is_48_hours_on_the_wall_clock_and_disorder_is_reported(spark, tmp_path):
+def test_the_reach_is_48_hours_on_the_wall_clock(spark, tmp_path):
     job = new_job(spark, OrderPayments, tmp_path)
     clock_changes = {"spring": datetime(2024, 3, 10), "autumn": datetime(2024, 11, 3)}
     orders = [{"order_id": n, "customer_id": "c", "landed_at": t} for n, t in clock_changes.items()]
@@ -98,11 +98,50 @@ def test_the_reach_is_48_hours_on_the_wall_clock_and_disorder_is_reported(spark,
     matches = rows(job.result().select("order_id", "payment_sequence"))
     assert matches == [("autumn", -48), ("autumn", 48), ("spring", -48), ("spring", 48)]
 
-    for run in (job.catch_up, lambda: job.watch(job.follow("1 second"))):
-        deliver(job, "raw_orders", orders[:1])
-        with pytest.raises(OutOfOrderError):
-            run()
-    assert not spark.streams.active
+
+def test_overlapping_files_lose_no_pair_in_small_batches(spark, odd_dir, tmp_path):
+    job = new_job(spark, OrderPayments, tmp_path, max_batch_bytes=1)
+    for name, part in product(("raw_orders", "raw_payments"), range(2)):
+        deliver(job, name, read_extracts(odd_dir)[name][part::2])
+    job.heartbeat("2030-01-01")
+    assert len(job.catch_up().recentProgress) == 5
+    assert_same(job.result(), specified(odd_dir, "order_payments"))
+    assert job.late_rows().isEmpty()
+
+
+def test_rows_that_come_after_their_heartbeat_are_listed_and_still_matched(spark, tmp_path):
+    job = new_job(spark, OrderPayments, tmp_path)
+    deliver(job, "raw_orders", [{"order_id": "early", "customer_id": "c"}])
+    job.heartbeat("2024-06-01")
+    job.catch_up()
+    assert rows(job.result().select("order_id", "payment_value")) == [("early", None)]
+
+    deliver(job, "raw_orders", [{"order_id": "late", "customer_id": "c"}])
+    deliver(job, "raw_payments", [{"order_id": "early", "payment_value": "5"}])
+    job.catch_up()
+    assert rows(job.result().select("order_id", "payment_value")) == [("early", 5), ("late", None)]
+    assert rows(job.late_rows().select("order_id")) == [("early",), ("late",)]
+
+
+@pytest.mark.usefixtures("many_tasks")
+def test_the_payments_of_a_hot_order_are_matched_by_many_tasks(spark, tmp_path, configure):
+    configure(
+        {
+            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "20k",
+            "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "20k",
+            "spark.sql.files.minPartitionNum": "16",
+        }
+    )
+    job, ids = new_job(spark, OrderPayments, tmp_path), [str(n % 3 and n) for n in range(24_000)]
+    deliver(job, "raw_orders", [{"order_id": key, "customer_id": "c"} for key in set(ids)])
+    payments = [{"order_id": key, "payment_sequence": n} for n, key in enumerate(ids)]
+    for part in range(8):
+        deliver(job, "raw_payments", payments[part::8])
+    job.catch_up()
+    files = Path(job.out_dir).glob("order_payments.parquet/*/part-*")
+    hot_rows = [pq.ParquetFile(file).read()["order_id"].to_pylist().count("0") for file in files]
+    assert sum(hot_rows) == 8_000 and max(hot_rows) <= 4_000
 
 
 def test_only_rows_more_than_30_days_late_are_set_aside(spark, tmp_path):
