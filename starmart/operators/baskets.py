@@ -11,10 +11,10 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starmart.functions.measures import or_zero, sums
+from starmart.functions.measures import or_zero, sums, total
 from starmart.operators.joins import lookup
 from starmart.operators.keys import with_row_key
-from starmart.operators.rows import stack, tally
+from starmart.operators.rows import stack, tally, top_per_key
 from starmart.sources.scratch import materialize
 
 
@@ -72,25 +72,22 @@ class Baskets:
         counted = pairs.select("a", "b", shared.alias("shared"), "baskets_a", "baskets_b")
         return counted.where(F.col("shared") > 1)
 
-    def neighbour_counts(self) -> DataFrame:
+    def neighbour_counts(self, listed: int = 32) -> DataFrame:
         """Each `item` with its `neighbour_count`: the other items that share a basket with it.
 
-        Items with the same large baskets form a circle, and meet the same items there. So large
-        baskets are gone through once per circle, and only small ones once per item.
+        Items with the same large baskets form a circle, and meet the same items there. Each
+        circle lists its `listed` largest baskets, in which nobody is paired. Only in its further
+        large baskets are circles paired, and only in small baskets are items.
         """
-        delegates = self._items.groupBy("circle").agg(F.min("item").alias("item")).select("item")
-        own = self._paired_members().select("basket", "size", "item", "aside", "circle")
-        is_large = F.col("size") > self._block_size
+        circles, members = self._circles(listed)
+        unlisted = self._pairs_in_unlisted(members)
+        in_large = stack([self._met_in_listed(members), unlisted]).groupBy("circle")
+        own = lookup(self._items, in_large.agg((F.sum("met") - 1).alias("met")), "circle")
 
-        for_circles = lookup(own.where(is_large), delegates, "item", "left_semi")
-        by_circle = materialize(self._met_outside_largest(for_circles).drop("item"), "circles")
-        by_item = self._met_outside_largest(own.where(~is_large))
-        further = lookup(by_item, by_circle, ["circle", "other"], "left_anti")
-
-        items = lookup(self._items, tally(by_circle, "circle"), "circle")
-        in_large = or_zero(F.col("largest.size") - 1) + or_zero("row_count")
-        parts = [items.withColumn("met", in_large), further.withColumn("met", F.lit(1))]
-        return stack(parts).groupBy("item").agg(F.sum("met").alias("neighbour_count"))
+        ends = ["circle", "other_circle"]
+        in_small = lookup(self._pairs_in_small(circles), unlisted, ends, "left_anti")
+        parts = [own, in_small.withColumn("met", F.lit(1))]
+        return stack(parts).groupBy("item").agg(total("met").alias("neighbour_count"))
 
     def page_rank(self, iterations: int, damping: float) -> DataFrame:
         """The PageRank `score` of each `item` that has a neighbour; common baskets are weights.
@@ -128,17 +125,67 @@ class Baskets:
     def _paired_members(self) -> DataFrame:
         """The memberships that are not set aside, with the basket that their item set `aside`."""
         aside = F.col("largest.basket").alias("aside")
-        items = self._items.select("item", "baskets", "circle", aside)
+        items = self._items.select("item", "baskets", aside)
         members = lookup(self._members.where(F.col("size") > 1), items, "item")
         return members.where(~F.col("basket").eqNullSafe(F.col("aside")))
 
-    def _met_outside_largest(self, members: DataFrame) -> DataFrame:
-        """Each `other` item that these memberships lead to, unless the basket set aside has it."""
-        others = self._members.withColumnRenamed("item", "other")
-        met = self._pair_up(members, others, "other").where(F.col("item") != F.col("other"))
-        distinct = met.select("item", "circle", "aside", "other").distinct()
-        set_aside = self._large_members.toDF("aside", "other")
-        return lookup(distinct, set_aside, ["aside", "other"], "left_anti").drop("aside")
+    def _circles(self, listed: int) -> tuple[DataFrame, DataFrame]:
+        """Each `circle` with its `weight` in items and its `list`; then the same per basket."""
+        delegates = (
+            self._items.where(F.isnotnull("largest"))
+            .groupBy("circle")
+            .agg(F.min("item").alias("item"), F.count("*").alias("weight"))
+        )
+        large = self._members.where(F.col("size") > self._block_size)
+        members = materialize(lookup(large, delegates, "item", "inner").drop("item"), "members")
+        largest = top_per_key(members, ["circle"], [F.desc("size"), "basket"], listed, "rank")
+        in_order = F.sort_array(F.collect_list(F.struct("rank", "basket")))["basket"].alias("list")
+        circles = materialize(largest.groupBy("circle", "weight").agg(in_order), "circles")
+        return circles, lookup(members, circles.drop("weight"), "circle")
+
+    def _met_in_listed(self, members: DataFrame) -> DataFrame:
+        """Per circle and listed basket, the items `met` there first, its own included.
+
+        Two circles first meet in a basket if their lists have nothing in common before it. So
+        only the distinct beginnings of the lists are compared, of which a giant basket has few.
+        """
+        place = F.array_position("list", F.col("basket")).cast("int")
+        earlier = F.when(place > 0, F.slice("list", 1, place - 1))
+        listed = members.where(place > 0).withColumn("earlier", earlier)
+        starts = listed.groupBy("basket", "earlier").agg(*sums("weight"))
+        sizes = tally(starts, "basket").withColumnRenamed("row_count", "size")
+        starts = materialize(lookup(starts, sizes, "basket"), "list-starts")
+        others = starts.withColumnRenamed("earlier", "other_earlier")
+        new = (
+            self._pair_up(starts.drop("weight"), others, "other_earlier")
+            .where(~F.arrays_overlap("earlier", "other_earlier"))
+            .groupBy("basket", "earlier")
+            .agg(F.sum("weight").alias("met"))
+        )
+        return lookup(listed, new, ["basket", "earlier"], "inner").select("circle", "met")
+
+    def _pairs_in_unlisted(self, members: DataFrame) -> DataFrame:
+        """Circles that meet only in baskets that one of them does not list, in both directions."""
+        unlisted = members.where(~F.array_contains("list", F.col("basket")))
+        pairs = self._pair_strangers(unlisted, members, "circle")
+        forth = pairs.select("circle", "other_circle", F.col("other_weight").alias("met"))
+        back = pairs.select("other_circle", "circle", "weight")
+        return materialize(forth.union(back).distinct(), "circle-pairs")
+
+    def _pairs_in_small(self, circles: DataFrame) -> DataFrame:
+        """Items that share a small basket but no listed one, with their circles."""
+        lists = lookup(self._items.select("item", "circle"), circles, "circle")
+        small = self._members.where(F.col("size").between(2, self._block_size))
+        members = lookup(small, lists, "item")
+        pairs = self._pair_strangers(members, members, "item")
+        return pairs.select("item", "other_item", "circle", "other_circle").distinct()
+
+    def _pair_strangers(self, left: DataFrame, right: DataFrame, name: str) -> DataFrame:
+        """Different members of a basket whose lists have nothing in common."""
+        renamed = {own: f"other_{own}" for own in right.columns if own not in ("basket", "size")}
+        pairs = self._pair_up(left, right.withColumnsRenamed(renamed), f"other_{name}")
+        have_met = F.coalesce(F.arrays_overlap("list", "other_list"), F.lit(False))
+        return pairs.where(~have_met & (F.col(name) != F.col(f"other_{name}")))
 
     def _pair_up(self, left: DataFrame, right: DataFrame, right_item: str) -> DataFrame:
         """Join on the basket block by block, so that many tasks share the work on a large one."""

@@ -33,8 +33,8 @@ def purchases(spark, contents):
     return spark.createDataFrame(members + members[::3], "cart string, product string")
 
 
-@pytest.mark.parametrize("block_size", [1, 4, 100])
-def test_pairs_and_neighbours_whatever_counts_as_large(purchases, contents, block_size):
+@pytest.mark.parametrize("block_size, listed", [(1, 2), (4, 1), (4, 32), (100, 32)])
+def test_pairs_and_neighbours_whatever_counts_as_large(purchases, contents, block_size, listed):
     baskets = Baskets(purchases, "cart", "product", block_size)
     own = Counter(item for items in contents.values() for item in items)
     shared = Counter(pair for items in contents.values() for pair in combinations(items, 2))
@@ -42,7 +42,7 @@ def test_pairs_and_neighbours_whatever_counts_as_large(purchases, contents, bloc
     neighbours = Counter(item for pair in shared for item in pair)
     assert baskets.count() == len(contents)
     assert rows(baskets.repeated_pairs()) == sorted(repeated)
-    assert dict(rows(baskets.neighbour_counts())) == {item: neighbours[item] for item in own}
+    assert dict(rows(baskets.neighbour_counts(listed))) == {item: neighbours[item] for item in own}
 
 
 def test_page_rank_equals_that_of_the_explicit_graph(purchases, contents):
@@ -74,6 +74,13 @@ def test_neighbours_in_overlapping_giant_baskets_are_counted_without_pairing_the
     assert rows(counts.groupBy("neighbour_count").count()) == expected
 
 
+def test_giant_baskets_are_not_paired_even_if_their_items_differ_elsewhere(spark):
+    carts = "explode(array(-1, -2, id DIV 40, 2500 + id % 2500)) AS cart"
+    purchases = spark.range(100_000).selectExpr(carts, "id AS product")
+    counts = Baskets(purchases, "cart", "product").neighbour_counts()
+    assert rows(counts.groupBy("neighbour_count").count()) == [(99_999, 100_000)]
+
+
 def test_frequent_sets(purchases, contents):
     counts = Counter(
         part for items in contents.values() for n in (1, 2, 3) for part in combinations(items, n)
