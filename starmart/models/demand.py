@@ -5,20 +5,20 @@ whole marketplace is forecast, and each category gets its long-run share. Median
 day from passing for a trend.
 """
 
-import statistics
-
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.catalog import job
 from starmart.functions.dates import day_of
-from starmart.functions.measures import or_zero, total
+from starmart.functions.measures import or_zero
 from starmart.plans.entities import current_orders, product_categories, sold_items, with_category
 from starmart.plans.silver.tables import Silver
 from starmart.sources.scratch import materialize
 
-# How many days before the split inform the level, and the weekly rhythm and category shares.
-LEVEL_DAYS, PATTERN_DAYS = 28, 364
+# All earlier days count, each half as much per so many days of age: the level changes quickly,
+# and the weekly rhythm and the category shares slowly.
+LEVEL_HALF_LIFE, PATTERN_HALF_LIFE = 14, 364
 # Absolute errors are least at the median, which for a count lies about this far below the mean.
 MEDIAN_OFFSET = 1 / 3
 
@@ -38,13 +38,12 @@ def forecast_demand(
         "demand",
     )
     past = demand.where(day < 0)
-    recent = past.where(day >= -PATTERN_DAYS)
-    rates = _weekday_rates(dict(recent.groupBy(day).agg(F.sum(units)).collect()))
+    rates = _weekday_rates(dict(past.groupBy(day).agg(F.sum(units)).collect()))
 
-    expected = F.col("recent_units") * F.get(F.lit(rates), day % 7)
+    expected = F.col("weighted_units") * F.get(F.lit(rates), day % 7)
     return (
         past.groupBy("product_category")
-        .agg(total(F.when(day >= -PATTERN_DAYS, units)).alias("recent_units"))
+        .agg(F.sum(units * 2 ** (day / PATTERN_HALF_LIFE)).alias("weighted_units"))
         .withColumn("day", F.explode(F.sequence(F.lit(0), F.lit(horizon_days - 1))))
         .join(demand, ["product_category", "day"], "left")
         .select(
@@ -57,20 +56,23 @@ def forecast_demand(
 
 
 def _weekday_rates(totals: dict[int, int]) -> list[float]:
-    """For days 0 to 6 from the split, the expected units per unit sold in the pattern period.
+    """For days 0 to 6 from the split, the expected units per unit sold, weighted by its age.
 
-    `totals` holds the marketplace's units by day, for at most `PATTERN_DAYS` negative days.
+    `totals` holds the marketplace's units by negative day; the calendar bounds their number.
     """
-    if not totals:
+    days = np.arange(min([*totals, -7]), 0)
+    units = np.array([totals.get(day, 0) for day in days.tolist()])
+    weights, weekdays = 2.0 ** (days / PATTERN_HALF_LIFE), days % 7
+    rhythm = np.array([_typical(units[weekdays == n], weights[weekdays == n]) for n in range(7)])
+    trading = rhythm[weekdays] > 0
+    if not trading.any():
         return [0.0] * 7
-    series = {day: totals.get(day, 0) for day in range(min(*totals, -7), 0)}
-    rhythm = [_typical([n for day, n in series.items() if day % 7 == w]) for w in range(7)]
-    level = _typical(
-        [n / rhythm[day % 7] for day, n in series.items() if day >= -LEVEL_DAYS and rhythm[day % 7]]
-    )
-    return [level * typical / sum(totals.values()) for typical in rhythm]
+    relative = units[trading] / rhythm[weekdays[trading]]
+    level = _typical(relative, 2.0 ** (days[trading] / LEVEL_HALF_LIFE))
+    return (level * rhythm / (units @ weights)).tolist()
 
 
-def _typical(values: list[float]) -> float:
-    """The median, or the mean where sales are so sparse that the median is 0."""
-    return statistics.median(values) or statistics.fmean(values)
+def _typical(values: np.ndarray, weights: np.ndarray) -> float:
+    """The weighted median, or the weighted mean where sales are so sparse that the median is 0."""
+    median = np.quantile(values, 0.5, weights=weights, method="inverted_cdf")
+    return float(median or np.average(values, weights=weights))

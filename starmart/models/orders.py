@@ -10,7 +10,7 @@ from starmart.catalog import job
 from starmart.functions.dates import elapsed_days
 from starmart.functions.measures import clamp, or_zero
 from starmart.models import DEFAULT_SPLIT
-from starmart.models.supervised import least_squares, logistic, train_and_score
+from starmart.models.supervised import logistic, robust_linear, train_and_score
 from starmart.operators.joins import lookup
 from starmart.plans.entities import (
     HIGHEST_LOW_SCORE,
@@ -102,7 +102,7 @@ def predict_freight(spark: SparkSession, data_dir: str, split: str = DEFAULT_SPL
         "billed_kg_km": billed_kg * km,
     }
     keep = ["order_id", "item_sequence", "product_id", "seller_id", "freight_value"]
-    scored = train_and_score(rows, split, least_squares, "freight_value", features, keep)
+    scored = train_and_score(rows, split, robust_linear, "freight_value", features, keep)
     return scored.select(*keep, F.greatest("prediction", F.lit(0.0)).alias("predicted_freight"))
 
 

@@ -1,6 +1,7 @@
 """Fit a linear MLlib model on earlier purchases and score every later one."""
 
 import logging
+import math
 from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.ml.classification import LogisticRegression
@@ -15,6 +16,9 @@ from starmart.sources.scratch import materialize
 
 log = logging.getLogger(__name__)
 
+# The first two are multiples of the median label; the limit only keeps squares from overflowing.
+_HUBER_TOLERANCE, _WILDEST_LABEL, _REWEIGHTINGS = 0.25, 1e6, 3
+
 # Given training rows and rows to score, a learner returns the latter with a `prediction`.
 Learner = Callable[[DataFrame, DataFrame], DataFrame]
 
@@ -26,9 +30,22 @@ def logistic(training: DataFrame, scoring: DataFrame) -> DataFrame:
     return model.transform(scoring).withColumn("prediction", vector_to_array("probability")[1])
 
 
-def least_squares(training: DataFrame, scoring: DataFrame) -> DataFrame:
-    """Predict the label itself. The normal equations need a single pass over the rows."""
-    model = LinearRegression(regParam=1e-3, solver="normal").fit(training)
+def robust_linear(training: DataFrame, scoring: DataFrame) -> DataFrame:
+    """Predict a label of 0 or more under the Huber loss, so that a mistyped one cannot tilt it.
+
+    Each step solves the normal equations in one pass, with less weight for the rows that the
+    step before missed by more than a fraction of the median label.
+    """
+    label = F.col("label")
+    (usual,) = training.where(label > 0).approxQuantile("label", [0.5], 1e-3)
+    training = training.withColumn("label", F.least(label, F.lit(_WILDEST_LABEL * usual)))
+    tolerance = _HUBER_TOLERANCE * usual
+    weight = tolerance / F.greatest(F.abs(label - F.col("prediction")), F.lit(tolerance))
+    regression = LinearRegression(regParam=1e-3, solver="normal", weightCol="weight")
+    fitted = training.withColumn("prediction", F.lit(usual))
+    for _ in range(_REWEIGHTINGS):
+        model = regression.fit(fitted.withColumn("weight", weight).drop("prediction"))
+        fitted = model.transform(training)
     log.info("linear model: intercept %.4g, weights %s", model.intercept, model.coefficients)
     return model.transform(scoring)
 
@@ -43,8 +60,8 @@ def train_and_score(
 ) -> DataFrame:
     """Learn from rows with `purchased_at` before `split`; return the later ones' `prediction`.
 
-    A missing feature takes its training mean. If the training labels do not vary there is
-    nothing to learn, and the prediction is their value, or 0 without any.
+    Only finite labels are learned from, and a missing feature takes its training mean. If those
+    labels do not vary there is nothing to learn: the prediction is their value, or 0 without any.
     """
     examples = materialize(
         rows.select(
@@ -55,7 +72,8 @@ def train_and_score(
         ),
         "examples",
     )
-    training, scoring = examples.where("is_training"), examples.where("NOT is_training")
+    training = examples.where(F.col("is_training") & (F.abs("label") < math.inf))
+    scoring = examples.where("NOT is_training")
     least, greatest, *means = training.agg(
         F.min("label"), F.max("label"), *map(F.avg, features)
     ).first()

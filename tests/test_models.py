@@ -77,6 +77,19 @@ def test_freight(spark, data_dir, has_signal):
         assert error <= 0.7 * (usual - scored.freight_value).abs().mean()
 
 
+def test_mistyped_freight_neither_fails_nor_tilts_the_model(spark, small_dir, tmp_path):
+    sales = table(small_dir, "sales_wide")
+    earlier = set(sales[sales.purchased_at < DEFAULT_SPLIT].order_id)
+    extracts = read_extracts(small_dir)
+    items = [item for item in extracts["raw_order_items"] if item["order_id"] in earlier]
+    for item, typo in zip(items[::9], ("1e999", "1e300", "99999")):
+        item["freight_value"] = typo
+    folders = (small_dir, write_extracts(tmp_path, **extracts))
+    scored = (predict_freight(spark, folder).toPandas() for folder in folders)
+    before, after = ((s.predicted_freight - s.freight_value).abs().mean() for s in scored)
+    assert after < 1.05 * before
+
+
 @pytest.mark.parametrize(
     "predict, extract, outcome",
     [
@@ -203,6 +216,19 @@ def test_the_demand_forecast_beats_the_recent_mean(spark, data_dir, has_signal):
         assert error < (recent_mean - forecast.actual_units).abs().sum()
 
 
+def test_sales_of_any_age_inform_the_forecast(spark, tmp_path):
+    days = [str(day) for day in pd.date_range("2023-01-01", "2024-12-03").date]
+    sales = [(day, "old" if day < "2023-11" else "new") for day in days] * 10
+    bronze_dir = write_extracts(
+        tmp_path,
+        raw_orders=[dict(order_id=d, customer_id="c", order_purchase_timestamp=d) for d in days],
+        raw_order_items=[dict(order_id=day, product_id=p, seller_id="s") for day, p in sales],
+        raw_products=[dict(product_id=p, product_category_name=p) for p in ("old", "new")],
+    )
+    means = dict(rows(forecast_demand(spark, bronze_dir).groupBy(1).avg("forecast_units")))
+    assert 2 < means["old"] < means["new"] < 8
+
+
 def test_a_planted_fault_gets_the_highest_anomaly_score(spark, tmp_path):
     ids = [f"o{n}" for n in range(200)]
     order = {"customer_id": "c", "order_purchase_timestamp": str(datetime(2024, 1, 1))}
