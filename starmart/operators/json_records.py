@@ -29,6 +29,8 @@ def flatten_records(
     body = F.col("_parsed.body")
     tests = [
         F.col("_parsed.complete"),
+        # Text can complete an object around it or an array, but only one whole value does both.
+        F.json_array_length(F.concat(F.lit("["), payload, F.lit("]"))) == 1,
         F.col("_parsed.damaged").isNull(),
         *(body[name].isNotNull() for name in schema.names),
         ~F.exists(body[records], F.isnull),

@@ -273,6 +273,10 @@ def _crew_polls() -> Rows:
         good[:-5],
         f"{good} and more",
         f"[{good}]",
+        f'{good},"x":1',
+        f'{good},"complete":true}} junk',
+        f'null,"body":{good}',
+        f"{good}] junk",
         good.replace("number", "Number"),
         '{"number": 0, "people": []}',
         '{"number": "1", "people": [{"name": "A", "craft": "B"}]}',
