@@ -7,7 +7,7 @@ from starmart.llm.texts import text_or_empty
 
 
 def bounded_sample(df: DataFrame, max_rows: int) -> DataFrame:
-    """The `max_rows` distinct rows with the least hashes, or all if there are no more.
+    """At most `max_rows` distinct rows: those with the least hashes.
 
     A filter first lets about twice that number through, so the task that picks them does not
     get a list from every partition.

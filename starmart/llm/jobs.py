@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from starmart.llm.credentials import find_secrets, fit_randomness_model, starter_samples
 from starmart.llm.duplicates import near_duplicate_classes
+from starmart.llm.fingerprints import sketch
 from starmart.llm.language import fit_language_model, identify_language
 from starmart.llm.mixing import mix_sources
 from starmart.llm.packing import pack
@@ -71,6 +72,12 @@ def secret_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select("doc_id", *_span_report(F.col("secrets"), by_pattern, kinds))
 
 
+def document_sketches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's fingerprint, for later containment tests."""
+    docs = read_table(spark, data_dir, "documents")
+    return docs.select("doc_id", sketch("text").alias("sketch"))
+
+
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each page's URL is allowed, and by which rule, if not by the classifier."""
     pages = read_table(spark, data_dir, "pages")
@@ -101,6 +108,20 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+JOBS = {
+    "quality": document_quality,
+    "duplicates": duplicate_classes,
+    "personal-data": personal_data_report,
+    "packing": packed_pieces,
+    "secrets": secret_report,
+    "fingerprints": document_sketches,
+    "urls": url_verdicts,
+    "languages": document_languages,
+    "toxicity": document_toxicity,
+    "mixing": source_mix,
+}
+
+
 def _span_report(spans: Column, base: Column, kinds: Sequence[str]) -> list[Column]:
     def listed(some: Column) -> Column:
         parts = F.transform(some, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
