@@ -10,8 +10,11 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 
 from starmart.catalog import all_jobs
+from starmart.plans.bronze.archive import replay_fact
 from starmart.plans.bronze.layer import load_bronze
+from starmart.plans.erasure import erase_expired_accounts
 from starmart.plans.etl import run_etl
+from starmart.plans.gold.gate import load_gold_if_complete
 from starmart.plans.gold.layer import SPLIT_COLUMNS, Target, load_gold
 from starmart.plans.silver.layer import load_silver
 from starmart.session import start_session
@@ -22,7 +25,15 @@ from starmart.streaming.matching import OrderPayments
 from starmart.streaming.tables import CurrentCustomers, SilverReviews, UniquePayments
 from starmart.streaming.totals import CategoryRevenue, HourlyOrders
 
-LAYERS = {"bronze": load_bronze, "silver": load_silver, "gold": load_gold, "etl": run_etl}
+LAYERS = {
+    "bronze": load_bronze,
+    "silver": load_silver,
+    "gold": load_gold,
+    "gated-gold": load_gold_if_complete,
+    "etl": run_etl,
+    "replay": replay_fact,
+    "erase": erase_expired_accounts,
+}
 
 STREAMS = {
     "silver_reviews": SilverReviews,
@@ -147,12 +158,11 @@ def _call(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame | Str
 
 
 def _run_stream(stream: StreamJob, arguments: argparse.Namespace) -> DataFrame:
-    if arguments.follow:
-        stream.watch(stream.follow(arguments.follow))
-    else:
-        stream.catch_up()
     if arguments.heartbeat:
         stream.heartbeat(arguments.heartbeat)
+    if arguments.follow:
+        stream.follow(arguments.follow).awaitTermination()
+    else:
         stream.catch_up()
     return stream.result()
 

@@ -1,5 +1,6 @@
 """Standard spellings for names, codes and lists."""
 
+import unicodedata
 from collections.abc import Mapping
 
 import pyarrow as pa
@@ -43,3 +44,13 @@ def spelling_key(text: Column | str) -> Column:
 
     unaccented = F.regexp_replace(decompose(F.lower(text)), r"\p{M}+", "")
     return F.trim(F.regexp_replace(unaccented, "[ -]+", " "))
+
+
+def words(text: Column | str) -> Column:
+    """The runs of letters, marks and digits, in lower case and composed Unicode form."""
+
+    @F.arrow_udf("string")
+    def compose(values: pa.Array) -> pa.Array:
+        return pa.array([v and unicodedata.normalize("NFC", v) for v in values.to_pylist()], "str")
+
+    return F.regexp_extract_all(compose(F.lower(text)), F.lit(r"[\p{L}\p{M}\p{Nd}]+"), 0)

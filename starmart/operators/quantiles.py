@@ -13,21 +13,28 @@ from starmart.operators.ordered import group_sum, in_order, running_sum
 
 
 def exact_medians(df: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
-    """Per key, the `value_count` of non-null values and their `median`.
+    """Per key, the `value_count` of non-null values and their `median`."""
+    return exact_quantiles(df, keys, value, median=0.5)
 
-    An even count gives the mean of the two middle values.
+
+def exact_quantiles(df: DataFrame, keys: Sequence[str], value: str, **shares: float) -> DataFrame:
+    """Per key, the `value_count` of non-null values and the named quantiles.
+
+    A quantile between two values is interpolated, so the median of an even count is their mean.
     """
-    count = F.col("value_count")
 
     def value_at(position: Column) -> Column:
         return F.max(F.when(F.col("below") <= position, F.col(value)))
 
-    lower, upper = value_at(F.floor((count - 1) / 2)), value_at(F.floor(count / 2))
-    return (
-        _ranked_values(df, keys, value)
-        .groupBy(*keys)
-        .agg(F.max(count).alias("value_count"), ((lower + upper) / 2).alias("median"))
-    )
+    def quantile(share: float) -> Column:
+        position = (F.col("value_count") - 1) * share
+        lower, upper = value_at(F.floor(position)), value_at(F.ceil(position))
+        part = F.max(position) % 1
+        return F.when(part == 0, lower).otherwise(lower * (1 - part) + upper * part)
+
+    quantiles = (quantile(share).alias(name) for name, share in shares.items())
+    groups = _ranked_values(df, keys, value).groupBy(*keys)
+    return groups.agg(F.max("value_count").alias("value_count"), *quantiles)
 
 
 def with_quantile_scores(df: DataFrame, measures: Mapping[str, Column], levels: int) -> DataFrame:
