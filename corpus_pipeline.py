@@ -1,9 +1,8 @@
 """From raw documents to packed training sequences, in five stages.
 
 A stage takes the session, the documents that the stage before kept, and the folder of the input
-tables. All but the last return documents with the columns that they got. Null, empty and long
-texts, null and repeated ids, extra columns and empty tables pass through every stage as its
-operator's docstring says.
+tables. All but the last return documents, with any extra columns unchanged whatever their names.
+Every stage works on whole texts, however long, and makes an empty table of an empty one.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,7 +10,7 @@ from pyspark.sql import functions as F
 
 from starmart.llm.credentials import fit_randomness_model, mask_secrets, starter_samples
 from starmart.llm.duplicates import drop_near_duplicates
-from starmart.llm.jobs import END_OF_DOCUMENT, piece_manifest
+from starmart.llm.jobs import END_OF_DOCUMENT
 from starmart.llm.language import fit_language_model, keep_identified
 from starmart.llm.mixing import Mixture, mix_sources
 from starmart.llm.packing import pack
@@ -25,31 +24,46 @@ MIXTURE = Mixture(budget=0.8, entropy=1.0, max_epochs=1.0)
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts without letters, and those mostly in none of the languages that `lang` names."""
+    """Drop texts that are null, without letters, or mostly in no language that `lang` names.
+
+    A row with a null `lang` is judged but not learned from. Repeated rows are judged alike.
+    """
     return keep_identified(docs, fit_language_model(docs))
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group of copies and near copies, keep the document with the least id."""
+    """Of each group of copies and near copies, keep the document with the least id.
+
+    Null ids come last. Null and blank texts are one group, and of repeated rows one stays.
+    """
     return drop_near_duplicates(docs)
 
 
 def hide_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Mask keys, passwords and random tokens, and count `n_chars` anew. No document is dropped."""
+    """Mask keys, passwords and random tokens, and count `n_chars` anew.
+
+    No row is dropped, repeated or not. A null text stays null and gets a null count.
+    """
     masked = mask_secrets(docs, fit_randomness_model(starter_samples(docs)))
     return masked.withColumn("n_chars", F.length("text").cast("long"))
 
 
 def balance_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Thin out the large sources, as `MIXTURE` says."""
+    """Thin out the large sources, as `MIXTURE` says.
+
+    Null is a source of its own, a null or empty text is one token, and repeated rows each count.
+    """
     boxed = docs.select("doc_id", "text", "source", F.struct("*").dropFields("text").alias("rest"))
     columns = (F.col(n) if n == "text" else F.col("rest")[n].alias(n) for n in docs.columns)
     return mix_sources(boxed, MIXTURE).select(*columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """List the pieces of the documents in sequences of 2,048 tokens."""
-    return piece_manifest(pack(docs, Vocabulary(), END_OF_DOCUMENT))
+    """The pieces of the documents, with their token ids, in sequences of 2,048 tokens.
+
+    A null or empty text is its end mark alone. Repeated rows are each packed; null ids come last.
+    """
+    return pack(docs, Vocabulary(), END_OF_DOCUMENT).withColumn("ids_crc32", F.crc32("ids"))
 
 
 STAGES = [
