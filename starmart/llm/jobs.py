@@ -53,13 +53,8 @@ def personal_data_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where each piece of each document lies in the training sequences."""
-    docs = read_table(spark, data_dir, "documents")
-    return piece_manifest(pack(docs, Vocabulary(), END_OF_DOCUMENT))
-
-
-def piece_manifest(pieces: DataFrame) -> DataFrame:
-    """Packed pieces with a checksum in place of their ids."""
+    """Where each piece of each document lies in the training sequences, with a checksum."""
+    pieces = pack(read_table(spark, data_dir, "documents"), Vocabulary(), END_OF_DOCUMENT)
     return pieces.withColumn("ids", F.crc32("ids")).withColumnRenamed("ids", "ids_crc32")
 
 

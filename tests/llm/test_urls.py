@@ -20,7 +20,7 @@ def model(spark):
     return fit_url_model(starter_urls(spark))
 
 
-def judge(spark, urls, rules, model, *columns: str) -> dict:
+def apply(spark, urls, rules, model, *columns: str) -> dict:
     pages = spark.createDataFrame([(url,) for url in urls], "url string")
     judged = filter_urls(pages, rules, model).select("url", *columns)
     return {row[0]: row[1:] for row in rows(judged)}
@@ -39,7 +39,7 @@ def test_hosts_paths_and_the_longest_rule(spark, model):
         "": ("", "", None),
         None: ("", "", None),
     }
-    assert judge(spark, expected, URL_RULES, model, "host", "path", "rule") == expected
+    assert apply(spark, expected, URL_RULES, model, "host", "path", "rule") == expected
 
 
 def test_a_rule_prevails_and_the_classifier_judges_the_rest(spark, model):
@@ -51,12 +51,12 @@ def test_a_rule_prevails_and_the_classifier_judges_the_rest(spark, model):
         "https://town-library.example.org/hours": ("allow",),
         "https://orchard.example.org/apples": ("allow",),
     }
-    assert judge(spark, expected, URL_RULES, model, "verdict") == expected
+    assert apply(spark, expected, URL_RULES, model, "verdict") == expected
 
 
 def test_equally_long_rules_go_by_the_longer_host(spark, model):
     url, rules = "http://a.example.org/b/c", {"a.example.org/": "block", "example.org/b/": "allow"}
-    assert judge(spark, [url], rules, model, "verdict") == {url: ("block",)}
+    assert apply(spark, [url], rules, model, "verdict") == {url: ("block",)}
 
 
 def test_own_labels_decide_what_is_blocked(spark):
@@ -64,7 +64,7 @@ def test_own_labels_decide_what_is_blocked(spark):
     labelled = [(f"http://{name}{n}.example/", names[name]) for name in names for n in range(9)]
     own = fit_url_model(spark.createDataFrame([*labelled, (None, True), ("x", None)], LABELLED))
     expected = {"http://a-library.example/x": ("block",), "http://a-casino.example/x": ("allow",)}
-    assert judge(spark, expected, {}, own, "verdict") == expected
+    assert apply(spark, expected, {}, own, "verdict") == expected
 
 
 def test_the_training_sample_is_bounded_and_repeatable(spark):
