@@ -60,7 +60,8 @@ def read_csv(
         raise ValueError(f"the files of {path} have different headers: {sorted(headers)[:2]}")
 
     records = _body(read_lines(spark, files), headers, len(files))
-    fields = records.select(_split(F.col("record"), len(names), path).alias("fields"))
+    fields = records.select(_split(F.col("record")).alias("fields"))
+    fields = fields.withColumn("fields", _within_width(F.col("fields"), len(names), path))
     text = fields.select(*(_unquote(F.get("fields", n)).alias(c) for n, c in enumerate(names)))
     if schema is None:
         return with_inferred_types(text, verbatim)
@@ -197,12 +198,15 @@ def _chain(step: Column, so_far: WindowSpec, start: int) -> Column:
     return ((F.coalesce(F.last(setting, True).over(so_far), F.lit(start)) + swaps) % 2).cast("int")
 
 
-def _split(record: Column, width: int, path: str) -> Column:
+def _split(record: Column) -> Column:
     with_quotes = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_ANY_FIELD})"), 1)
-    fields = F.when(record.contains('"'), with_quotes).otherwise(F.split(record, ","))
+    return F.when(record.contains('"'), with_quotes).otherwise(F.split(record, ","))
+
+
+def _within_width(fields: Column, width: int, path: str) -> Column:
     surplus = F.array_join(F.slice(fields, width + 1, F.size(fields)), "")
     message = F.lit(f"{path} has more than {width} fields in: ")
-    failure = F.raise_error(F.concat(message, F.left(record, F.lit(200))))
+    failure = F.raise_error(F.concat(message, F.left(F.array_join(fields, ","), F.lit(200))))
     return F.when((F.size(fields) > width) & (surplus != ""), failure).otherwise(fields)
 
 
