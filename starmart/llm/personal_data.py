@@ -112,7 +112,9 @@ def scan(text: str) -> list[Span]:
             continue
         for edits in reversed(trail):
             start, end = _source(edits, start)[0], _source(edits, end - 1)[1]
-        spans.setdefault((kind, start, end), Span(kind, start, end, hidden=True))
+        # One number word after a complete number, such as "one" or "un", belongs to the prose.
+        if kind == "email" or (kind, start, text.rfind(" ", start, end)) not in spans:
+            spans.setdefault((kind, start, end), Span(kind, start, end, hidden=True))
     return sorted(spans.values(), key=lambda s: (s.start, PERSONAL_KINDS.index(s.kind), s.end))
 
 

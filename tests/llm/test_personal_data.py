@@ -52,6 +52,10 @@ def test_ordinary_phrases_are_left_alone(text):
     assert scan(text) == []
 
 
+def test_a_number_word_after_a_complete_number_is_no_part_of_it():
+    assert scan("+1 202 555 0147 one more time") == [("phone", 0, 15, False)]
+
+
 def test_plain_spans_equal_brute_force_and_no_text_is_skipped(spark):
     draw = random.Random(1)
     parts = [*"a.@+-_ (é", "0", "25", "256", "1.2", "4111 1111", "11111111", "+1 (202) 555", "b.c"]
