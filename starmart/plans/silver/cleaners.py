@@ -135,5 +135,6 @@ def _identified_rows(raw: DataFrame, extract: str) -> DataFrame:
 
 def _declared_types(raw: DataFrame, extract: str) -> dict[str, T.DataType]:
     """Silver has the same types in every load, whichever ones bronze inferred."""
-    present = set(raw.columns)
-    return {f.name: f.dataType for f in declared_schema(extract) if f.name in present}
+    declared = {field.name: field.dataType for field in declared_schema(extract)}
+    differing = (f.name for f in raw.schema if declared.get(f.name, f.dataType) != f.dataType)
+    return {name: declared[name] for name in differing}
