@@ -6,9 +6,12 @@
    candidate in it. A task verifies a tile exactly and returns a spanning forest, never all pairs.
 3. Crowded buckets are first linked within random tiles. Their members then mostly share a class,
    and only the strays need step 2, so a huge group of near copies costs linear work.
-4. Classes are the connected components of the links.
+4. A bucket that is still crowded with strays holds texts that are related but not alike, such as
+   the pages of one template. Prefix filtering divides it into small buckets and loses no link.
+5. Classes are the connected components of the links.
 
-No bucket is capped: every candidate pair is verified, or is already known to share a class.
+No bucket is capped: every candidate pair is verified, is ruled out by an exact bound, or is
+already known to share a class.
 """
 
 from dataclasses import dataclass
@@ -20,6 +23,7 @@ from pyspark.sql import functions as F
 
 from starmart.functions.parsing import named
 from starmart.llm.arrays import lists
+from starmart.llm.prefixes import prefix_buckets
 from starmart.llm.probminhash import Verifier, band_buckets
 from starmart.llm.texts import SHINGLE_WORDS, per_text, text_or_empty
 from starmart.operators.components import connected_components
@@ -47,6 +51,11 @@ class Likeness:
     band_rows: int = 6
     block_bytes: int = 1 << 20
 
+    @property
+    def crowd_bytes(self) -> int:
+        """How much text makes a crowd, whose pairs are too many to try."""
+        return _CROWDED_BLOCKS * self.block_bytes
+
 
 def near_duplicate_classes(docs: DataFrame, likeness: Likeness = Likeness()) -> DataFrame:
     """Each row's `doc_id`, its `class_id` (the least id in its class) and the `class_size`.
@@ -103,7 +112,8 @@ def _classified_texts(docs: DataFrame, likeness: Likeness) -> DataFrame:
     candidates = _with_texts(lookup(nodes, members.select("node").distinct(), "node", "semi"), rows)
 
     early = materialize(_verify(_crowd_tiles(members, likeness), candidates, likeness), "links")
-    tiles = _remaining_tiles(members, connected_components(early), likeness)
+    known = connected_components(early)
+    tiles = _remaining_tiles(_divide_crowds(members, known, candidates, likeness), known, likeness)
     components = connected_components(early.union(_verify(tiles, candidates, likeness)))
     return lookup(nodes, components, "node").withColumn("class", F.coalesce("component", "node"))
 
@@ -154,7 +164,7 @@ def _with_texts(nodes: DataFrame, rows: DataFrame) -> DataFrame:
 
 def _crowd_tiles(members: DataFrame, likeness: Likeness) -> DataFrame:
     """Deal each member of crowded buckets into two random tiles, which ties the tiles together."""
-    crowded = members.where(F.col("bucket_bytes") > _CROWDED_BLOCKS * likeness.block_bytes)
+    crowded = members.where(F.col("bucket_bytes") > likeness.crowd_bytes)
     chosen = top_per_key(crowded, ["node"], [F.desc("bucket_bytes"), "bucket"], 2, "rank")
     share = F.pmod(F.xxhash64("bucket", "node"), F.ceil(chosen.bucket_bytes / likeness.block_bytes))
     return chosen.select(
@@ -165,23 +175,51 @@ def _crowd_tiles(members: DataFrame, likeness: Likeness) -> DataFrame:
     )
 
 
+def _divide_crowds(
+    members: DataFrame, known: DataFrame, candidates: DataFrame, likeness: Likeness
+) -> DataFrame:
+    """The members, with prefix buckets in place of the buckets that hold a crowd of strays."""
+    crowded = lookup(members.where(F.col("bucket_bytes") > likeness.crowd_bytes), known, "node")
+    crowded = crowded.withColumn("class", F.coalesce("component", "node"))
+    classes = crowded.groupBy("bucket", "class").agg(F.sum("bytes").alias("bytes"))
+    strays = classes.groupBy("bucket").agg((F.sum("bytes") - F.max("bytes")).alias("bytes"))
+    mixed = materialize(strays.where(strays.bytes > likeness.crowd_bytes).drop("bytes"), "crowds")
+
+    banded = members.select("node", "bytes", "bucket", F.lit(True).alias("anchor"))
+    if mixed.isEmpty():
+        return banded
+    nodes = lookup(crowded, mixed, "bucket", "semi").select("node", "bytes", "class").distinct()
+    texts = materialize(nodes.join(candidates.select("node", "text"), "node"), "crowd-texts")
+    divided = prefix_buckets(texts, likeness.shingle_words, likeness.threshold)
+    divided = lookup(divided, texts.select("node", "bytes"), "node")
+    return materialize(lookup(banded, mixed, "bucket", "anti").unionByName(divided), "buckets")
+
+
 def _remaining_tiles(members: DataFrame, known: DataFrame, likeness: Likeness) -> DataFrame:
     """The tiles that each node must visit to meet its candidates outside its known class.
 
-    A bucket is led by its largest class. Two members of different classes include a stray from
-    that class, so it is enough that strays visit all blocks of a bucket, and all visit theirs.
+    A bucket is led by its largest class. A missing link joins at least one stray from that class,
+    and at least one anchor. So it is enough that the fewer of these two roam: they visit all
+    blocks of the bucket, and all members visit theirs.
     """
     sized = lookup(known, known.groupBy("component").count(), "component")
     standing = F.struct(
         F.coalesce("count", F.lit(1)).alias("size"), F.coalesce("component", "node").alias("class")
     )
     ranked = lookup(members, sized, "node").withColumn("standing", standing)
-    leaders = ranked.groupBy("bucket").agg(F.max("standing").alias("leader"))
+    classes = ranked.groupBy("bucket", "standing").agg(
+        F.count("*").alias("members"), F.count_if("anchor").alias("anchors")
+    )
+    strays = F.sum("members") - F.max_by("members", "standing")
+    leaders = classes.groupBy("bucket").agg(
+        F.max("standing").alias("leader"), (F.sum("anchors") < strays).alias("few_anchors")
+    )
     led = lookup(ranked, leaders, "bucket")
+    roams = F.when(led.few_anchors, led.anchor).otherwise(led.standing != led.leader)
 
     homes = led.groupBy("node", "bytes", F.col("standing.class").alias("class")).agg(
         F.max("leader").alias("home"),
-        F.collect_list(F.struct("bucket", (led.standing != led.leader).alias("stray"))).alias("in"),
+        F.collect_list(F.struct("bucket", roams.alias("roams"))).alias("in"),
     )
     laid_out = in_order(homes, [], ["home", "class", "node"]).with_columns(end=running_sum("bytes"))
     block = F.floor(F.col("end") / likeness.block_bytes).alias("block")
@@ -192,8 +230,8 @@ def _remaining_tiles(members: DataFrame, known: DataFrame, likeness: Likeness) -
         tile = F.array(F.least("block", "other"), F.greatest("block", "other")).alias("tile")
         return lookup(guests, blocks, "bucket", "inner").select(tile, "node", "block", "class")
 
-    strays = placed.where("stray")
-    return visits(strays, placed).union(visits(placed.where("NOT stray"), strays)).distinct()
+    roaming = placed.where("roams")
+    return visits(roaming, placed).union(visits(placed.where("NOT roams"), roaming)).distinct()
 
 
 def _verify(tiles: DataFrame, candidates: DataFrame, likeness: Likeness) -> DataFrame:
@@ -216,6 +254,7 @@ def _spanning_forest(tile: pa.Table, likeness: Likeness) -> np.ndarray:
     links = []
     for row in range(len(tile)):
         waiting = np.flatnonzero((sides[:row] != sides[row]) & (classes[:row] != classes[row]))
+        waiting = verifier.plausible(row, waiting)
         waiting = waiting[(buckets[waiting] == buckets[row]).any(axis=1)]
         # An early link settles a whole class, so the candidates are tried in growing portions.
         portion = 2

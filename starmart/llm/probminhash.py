@@ -5,11 +5,15 @@ each in proportion to its weights. With equal weights it is the ordinary Jaccard
 """
 
 from collections.abc import Iterator, Sequence
+from typing import TypeVar
 
 import numpy as np
+from pyspark.sql import Column
 
 from starmart.llm.arrays import GOLDEN, mix, offsets, ranges
-from starmart.llm.texts import shingles
+from starmart.llm.texts import Bags, shingles
+
+Shares = TypeVar("Shares", np.ndarray, Column)
 
 _ROUNDING = 1e-9
 
@@ -19,6 +23,20 @@ def weigh(counts: np.ndarray) -> np.ndarray:
     return 1 + np.log(counts)
 
 
+def weight_shares(bags: Bags) -> np.ndarray:
+    """Each shingle's share of the weight of its text."""
+    weights = weigh(bags.counts)
+    return weights / np.repeat(np.add.reduceat(weights, offsets(bags.sizes)[:-1]), bags.sizes)
+
+
+def may_reach(a: Shares, b: Shares, threshold: float) -> Shares:
+    """Whether two texts can be that similar if at most a and b of their weights are shared.
+
+    Their similarity is at most ab / (a + b - ab).
+    """
+    return a * b > (threshold - 2 * _ROUNDING) * (a + b - a * b)
+
+
 def signatures(
     hashes: np.ndarray, weights: np.ndarray, sizes: np.ndarray, registers: int
 ) -> np.ndarray:
@@ -82,11 +100,17 @@ class Verifier:
 
     def __init__(self, texts: Sequence[str], width: int, threshold: float):
         bags = shingles(texts, width)
-        weights, self._sizes, self._starts = weigh(bags.counts), bags.sizes, offsets(bags.sizes)
-        self._shares = weights / np.repeat(np.add.reduceat(weights, self._starts[:-1]), bags.sizes)
-        distinct, self._shingles = np.unique(bags.hashes, return_inverse=True)
-        self._spread = np.zeros(len(distinct))
-        self._threshold = threshold - _ROUNDING
+        self._sizes, self._starts = bags.sizes, offsets(bags.sizes)
+        self._shares = weight_shares(bags)
+        _, self._shingles, holders = np.unique(bags.hashes, return_inverse=True, return_counts=True)
+        is_shared = holders[self._shingles] > 1
+        self._overlaps = np.add.reduceat(self._shares * is_shared, self._starts[:-1])
+        self._spread = np.zeros(len(holders))
+        self._threshold = threshold
+
+    def plausible(self, text: int, others: np.ndarray) -> np.ndarray:
+        """Those of `others` that are not ruled out by the shingles which only one text has."""
+        return others[may_reach(self._overlaps[[text]], self._overlaps[others], self._threshold)]
 
     def similar(self, text: int, others: np.ndarray) -> Iterator[int]:
         """Those of `others` whose similarity to `text` reaches the threshold."""
@@ -97,10 +121,9 @@ class Verifier:
         self._spread[self._shingles[own]] = 0
         y = self._shares[places] * (x > 0)
 
-        # If the shared shingles hold shares a and b, the similarity is at most ab / (a + b - ab).
         bounds = offsets(self._sizes[others])
         a, b = np.add.reduceat(x, bounds[:-1]), np.add.reduceat(y, bounds[:-1])
-        for other in np.flatnonzero(a * b >= self._threshold * (a + b - a * b)):
+        for other in np.flatnonzero(may_reach(a, b, self._threshold)):
             shared = bounds[other] + np.flatnonzero(y[bounds[other] : bounds[other + 1]])
-            if probability_jaccard(x[shared], y[shared]) >= self._threshold:
+            if probability_jaccard(x[shared], y[shared]) >= self._threshold - _ROUNDING:
                 yield others[other]

@@ -2,6 +2,7 @@
 
 import random
 from collections import Counter
+from itertools import combinations
 
 import numpy as np
 import pytest
@@ -11,6 +12,7 @@ from starmart.llm import duplicates
 from starmart.llm.arrays import GOLDEN, mix
 from starmart.llm.duplicates import Likeness, drop_near_duplicates, near_duplicate_classes
 from starmart.llm.jobs import duplicate_classes
+from starmart.llm.prefixes import prefix_buckets
 from starmart.llm.probminhash import Verifier, probability_jaccard, signatures
 from starmart.sources.parquet import read_table
 from tests.compare import rows
@@ -25,6 +27,23 @@ def edited(text: str, edits: int, draw: random.Random) -> str:
     return " ".join(words)
 
 
+def phrase(name: str, words: int) -> str:
+    return " ".join(f"{name}-{n}" for n in range(words))
+
+
+@pytest.fixture
+def tile_sizes(monkeypatch) -> list[int]:
+    """The number of texts in each tile that is verified during the test."""
+    sizes, verify = [], duplicates._verify
+
+    def counting(tiles, *rest):
+        sizes.extend(size for _, size in tiles.groupBy("tile").count().collect())
+        return verify(tiles, *rest)
+
+    monkeypatch.setattr(duplicates, "_verify", counting)
+    return sizes
+
+
 def test_registers_agree_as_often_as_the_probability_jaccard_says():
     draw = np.random.default_rng(1)
     x, y = (dict(zip(range(first, first + 30), draw.random(30) ** 3 + 0.01)) for first in (0, 6))
@@ -72,14 +91,7 @@ def test_classes_equal_brute_force_however_the_work_is_divided(spark, block_byte
     assert rows(found) == [(doc, label, sizes[label]) for doc, label in expected.items()]
 
 
-def test_a_huge_group_takes_small_tiles_and_linear_work(spark, monkeypatch):
-    tile_sizes, verify = [], duplicates._verify
-
-    def counting(tiles, *rest):
-        tile_sizes.extend(size for _, size in tiles.groupBy("tile").count().collect())
-        return verify(tiles, *rest)
-
-    monkeypatch.setattr(duplicates, "_verify", counting)
+def test_a_huge_group_takes_small_tiles_and_linear_work(spark, tile_sizes):
     ending = F.when(F.col("id") % 2 == 0, F.col("id"))
     text = F.concat_ws(" ", F.lit(prose(0, 80)), ending).alias("text")
     docs = spark.range(6_000).select(F.col("id").alias("doc_id"), text)
@@ -88,6 +100,34 @@ def test_a_huge_group_takes_small_tiles_and_linear_work(spark, monkeypatch):
     assert max(tile_sizes) < 150 and sum(tile_sizes) < 3 * 3_000
 
 
+def test_pages_of_one_template_take_linear_work_and_keep_their_links(spark, tile_sizes):
+    texts = [f"{phrase('template', 100)} {phrase(f'page{n // 2}', 22)} {n}" for n in range(3_000)]
+    found = near_duplicate_classes(numbered(spark, texts), Likeness(block_bytes=50_000))
+    assert rows(found) == [(n, n - n % 2, 2) for n in range(3_000)]
+    assert max(tile_sizes) < 150 and sum(tile_sizes) < 4 * 3_000
+
+
+def test_prefix_buckets_hold_every_similar_pair_with_an_anchor(spark):
+    draw, template = random.Random(5), phrase("template", 44)
+    texts = [f"{template} {phrase(f'page{n % 25}', draw.randrange(16))}" for n in range(60)]
+    texts += [template + " again and again and" * n for n in range(8)]
+    texts += [f"{template} {phrase('borderline', 10)}", "", None]
+    nodes = numbered(spark, texts).withColumns(dict.fromkeys(("node", "class"), F.col("doc_id")))
+    members = prefix_buckets(nodes, 5, 0.8).collect()
+    met = {
+        frozenset([a.node, b.node])
+        for a, b in combinations(members, 2)
+        if a.bucket == b.bucket and (a.anchor or b.anchor)
+    }
+    weights = [brute_force.shingle_weights(text) for text in texts]
+    similar = {
+        frozenset([a, b])
+        for a, b in combinations(range(len(texts)), 2)
+        if brute_force.probability_jaccard(weights[a], weights[b]) >= 0.8 - 1e-9
+    }
+    assert frozenset([60, 68]) in similar <= met
+
+
 def test_odd_rows(spark):
     docs = odd_documents(spark)
     alone = [(n, n, 1) for n in range(3, 8)]
