@@ -1,7 +1,7 @@
 """Give a table its shape: from a declared schema, or from its values."""
 
 import re
-from collections.abc import Collection, Sequence
+from collections.abc import Collection, Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -38,7 +38,6 @@ _EXACT_TYPES = (*_TYPES[:2], (_FRACTION, DOUBLE), (_DATE, DATE), (_TIME, TIMESTA
 _ISO_TIME = rf"{ISO_DATE}(?:[ T]\d\d:\d\d\S*)?"
 _BOOLEANS = ("true", "false", "True", "False", "TRUE", "FALSE")
 _COULD_BE_TYPED = re.compile("|".join([DECIMAL_NUMBER, _ISO_TIME, *_BOOLEANS]), re.ASCII)
-_FIRST_ROWS = 2_000
 
 
 class MissingColumnsError(ValueError):
@@ -83,25 +82,31 @@ def with_declared_types(text: DataFrame, schema: T.StructType) -> DataFrame:
     return text.select(*map(converted, schema), *others)
 
 
-def with_inferred_types(text: DataFrame, verbatim: Collection[str] = ()) -> DataFrame:
-    """Convert each text column to the narrowest type that fits all its values; none is lost.
+def spellings_of(text: Column, some_values: Iterable[str | None], verbatim: bool = False) -> Column:
+    """An aggregate of all ways in which a column's values are written, as bits.
+
+    One word among `some_values` of the column proves that it is text, and spares it the work.
+    """
+    if not all(map(_COULD_BE_TYPED.fullmatch, filter(None, some_values))):
+        return F.lit(_OTHER)
+    return F.bit_or((_exact_spelling if verbatim else _spelling)(text))
+
+
+def with_inferred_types(
+    text: DataFrame, spellings: Sequence[int], verbatim: Collection[str] = ()
+) -> DataFrame:
+    """Convert each text column to the narrowest type that fits its `spellings_of`; none is lost.
 
     Spark's own CSV inference does not promise that: it takes '12,50' for a number, which then
     reads as null, and it reads times in the session's zone. The `verbatim` columns are converted
     only if every value casts back to the same text, so the ids '007' and '7' stay apart.
     """
-    types = dict.fromkeys(text.columns, TEXT)
-    if undecided := _undecided_columns(text):
-        spellings = ((_exact_spelling if n in verbatim else _spelling)(named(n)) for n in undecided)
-        for name, seen in zip(undecided, text.agg(*map(F.bit_or, spellings)).first()):
-            types[name] = _covering_type(seen, _EXACT_TYPES if name in verbatim else _TYPES)
-    return text.select(*(named(name).cast(target).alias(name) for name, target in types.items()))
 
+    def converted(name: str, seen: int) -> Column:
+        target = _covering_type(seen, _EXACT_TYPES if name in verbatim else _TYPES)
+        return named(name).cast(target).alias(name)
 
-def _undecided_columns(text: DataFrame) -> list[str]:
-    """One word among the first rows proves that a column is text; the others need a full pass."""
-    columns = zip(text.columns, zip(*text.head(_FIRST_ROWS)))
-    return [n for n, values in columns if all(map(_COULD_BE_TYPED.fullmatch, filter(None, values)))]
+    return text.select(*map(converted, text.columns, spellings))
 
 
 def _spelling(text: Column) -> Column:
@@ -137,7 +142,7 @@ def _exact_spelling(text: Column) -> Column:
     return spelling.otherwise(_OTHER)
 
 
-def _covering_type(spellings: int | None, types: Sequence[tuple[int, T.DataType]]) -> T.DataType:
+def _covering_type(spellings: int, types: Sequence[tuple[int, T.DataType]]) -> T.DataType:
     if not spellings:
         return TEXT
     return next((target for covered, target in types if not spellings & ~covered), TEXT)

@@ -9,13 +9,18 @@ quoted field. Here files of any size are read as lines, in parallel, by one gram
 
 import re
 from collections import Counter
-from collections.abc import Collection
+from collections.abc import Collection, Iterator, Sequence
+from itertools import pairwise
+from typing import NamedTuple
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from starmart.operators.schema import with_declared_types, with_inferred_types
+from starmart.operators.schema import spellings_of, with_declared_types, with_inferred_types
 from starmart.sources.files import Entry, list_folder, read_bytes, read_lines
 from starmart.sources.scratch import materialize
 
@@ -31,6 +36,7 @@ _LEAVES_FIELD_OPEN = rf'\A(?:{_ANY_FIELD},)*+"{_QUOTED_TEXT}\z'
 _QUOTED_FIELD = rf'"({_QUOTED_TEXT})"([^,]*+)'
 _HEADER = re.compile(rf"\ufeff?+(?:\r?\n)*+({_ANY_FIELD}(?:,{_ANY_FIELD})*+)\n")
 _HEADER_BYTES = (1 << 12, 1 << 20)
+_FIRST_LINES = 2_000
 
 _SPLIT = ["file", "offset"]
 # Where a reader is: outside a quoted field, or inside one.
@@ -59,12 +65,18 @@ def read_csv(
     if differing:
         raise ValueError(f"the files of {path} have different headers: {sorted(headers)[:2]}")
 
-    records = _body(read_lines(spark, files), headers, len(files))
+    lines, inferred = read_lines(spark, files), names if schema is None else ()
+    profile = _profile(lines, headers, len(files), inferred, verbatim)
+    if profile is None:
+        lines = _join_lines(lines)
+        profile = _profile(lines, headers, len(files), inferred, verbatim)
+
+    records = _body(lines, headers, profile.header_repeats)
     fields = records.select(_split(F.col("record")).alias("fields"))
     fields = fields.withColumn("fields", _within_width(F.col("fields"), len(names), path))
     text = fields.select(*(_unquote(F.get("fields", n)).alias(c) for n, c in enumerate(names)))
     if schema is None:
-        return with_inferred_types(text, verbatim)
+        return with_inferred_types(text, profile.spellings, verbatim)
     return with_declared_types(text, schema)
 
 
@@ -115,20 +127,56 @@ def _column_names(header: str) -> tuple[str, ...]:
     return tuple(names)
 
 
-def _body(lines: DataFrame, headers: set[str], file_count: int) -> DataFrame:
-    """Every `record` but each file's header. Lines are regrouped only if a field spans several."""
+class _Profile(NamedTuple):
+    """How many records equal the header, and how the values of each column are written."""
+
+    header_repeats: int
+    spellings: list[int]
+
+
+def _profile(
+    lines: DataFrame,
+    headers: set[str],
+    file_count: int,
+    names: Sequence[str],
+    verbatim: Collection[str],
+) -> _Profile | None:
+    """Take each line for a record and measure them in one pass; None if a field spans lines."""
+    record = without_carriage_return(F.col("value"))
+    cells = lines.select(
+        record.isin(*headers).alias("like_header"),
+        (_state_after(F.col("value"), _OUTSIDE) == _INSIDE).alias("is_open"),
+        _split(record).alias("fields"),
+    )
+    values = {f"value{n}": _unquote(F.get("fields", n)) for n in range(len(names))}
+    cells = cells.withColumns(values).drop("fields")
+    first = [line for line in cells.head(_FIRST_LINES) if not line.like_header]
+    if any(line.is_open for line in first):
+        return None
+
+    spellings = (
+        spellings_of(F.col(value), (line[value] for line in first), name in verbatim)
+        for value, name in zip(values, names)
+    )
+    totals = cells.groupBy("like_header").agg(F.count("*"), F.bool_or("is_open"), *spellings)
+    header_repeats, seen = 0, [0] * len(names)
+    for like_header, count, is_open, *found in totals.collect():
+        if is_open:
+            return None
+        if like_header:
+            header_repeats = count = count - file_count
+        if count > 0:
+            seen = [a | b for a, b in zip(seen, found)]
+    return _Profile(header_repeats, seen)
+
+
+def _body(lines: DataFrame, headers: set[str], header_repeats: int) -> DataFrame:
+    """Every `record` but each file's header."""
     record = without_carriage_return(F.col("value")).alias("record")
-    like_header = record.isin(*headers)
-    open_lines = F.count_if(_state_after(F.col("value"), _OUTSIDE) == _INSIDE)
-    header_count, open_count = lines.agg(F.count_if(like_header), open_lines).first()
-    if open_count:
-        lines = materialize(_join_lines(lines), "records")
-        header_count = lines.where(like_header).count()
-
-    body = lines.where(~like_header & (record != "")).select(record)
+    body = lines.where(~record.isin("", *headers)).select(record)
     # Lines have no numbers, so records that equal the header went with it, and are put back.
-    repeats = lines.sparkSession.range(header_count - file_count).select(F.lit(min(headers)))
-    return body.union(repeats) if header_count > file_count else body
+    repeats = lines.sparkSession.range(header_repeats).select(F.lit(min(headers)))
+    return body.union(repeats) if header_repeats > 0 else body
 
 
 def _state_after(line: Column, state: int) -> Column:
@@ -141,12 +189,15 @@ def _join_lines(text: DataFrame) -> DataFrame:
     """One `value` per record.
 
     A split does not know the state in which it starts, so it works out both. The outcomes of the
-    splits, one small row each, are then chained to tell which was the true one.
+    splits, one small row each, are then chained to tell which was the true one. The two usually
+    agree from the first quoted field on, and a line that is a record in both is never shuffled.
     """
     lines = materialize(_trace_splits(text), "lines")
     in_file = Window.partitionBy("file").orderBy("offset")
     splits = (
-        lines.where("ends_split")
+        lines.where("ends_batch")
+        .groupBy(*_SPLIT)
+        .agg(*(F.max_by(name, "position").alias(name) for name in ("states", "records")))
         .withColumn("end", _chain(F.col("states"), in_file, _OUTSIDE))
         .withColumn("start", F.lag("end", 1, _OUTSIDE).over(in_file))
         .withColumn("own", F.col("records")[F.col("start")])
@@ -154,7 +205,8 @@ def _join_lines(text: DataFrame) -> DataFrame:
     never_closed = F.isnull(F.lead("offset").over(in_file)) & (F.col("end") == _INSIDE)
     failure = F.raise_error(F.concat("file", F.lit(" ends inside a quoted field")))
     earlier = F.when(never_closed, failure).otherwise(F.sum("own").over(in_file) - F.col("own"))
-    placed = lines.join(splits.select(*_SPLIT, "start", earlier.alias("earlier")), _SPLIT)
+    splits = splits.select(*_SPLIT, "start", earlier.alias("earlier"))
+    placed = lines.where("NOT is_record").join(splits, _SPLIT)
 
     start = F.col("start")
     is_whole = (F.col("before")[start] == _OUTSIDE) & (F.col("states")[start] == _OUTSIDE)
@@ -164,28 +216,57 @@ def _join_lines(text: DataFrame) -> DataFrame:
         .groupBy("file", F.col("earlier") + F.col("records")[start])
         .agg(F.array_join(in_sequence["value"], "\n").alias("value"))
     )
-    return placed.where(is_whole).select("value").union(rejoined.select("value"))
+    others = placed.where(is_whole).select("value").union(rejoined.select("value"))
+    return lines.where("is_record").select("value").union(materialize(others, "records"))
 
 
 def _trace_splits(text: DataFrame) -> DataFrame:
-    """Each line's state `before` and after it, and the `records` begun, by its split's start."""
+    """Each line's state `before` and after it, and the `records` begun, by its split's start.
+
+    A task reads its lines in order, so it can trace them where a window would need a shuffle.
+    """
+
+    def follow(steps: np.ndarray, start: int) -> np.ndarray:
+        swaps = np.cumsum(steps[:, _OUTSIDE] > steps[:, _INSIDE])
+        is_setting = steps[:, _OUTSIDE] == steps[:, _INSIDE]
+        last_setting = np.maximum.accumulate(is_setting * np.arange(1, len(steps) + 1))
+        return (np.append(start, steps[:, _OUTSIDE] + swaps)[last_setting] + swaps) % 2
+
+    def within_splits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ends = np.union1d(*(pc.run_end_encode(batch[name]).run_ends for name in _SPLIT))
+            yield from (batch[first:end] for first, end in pairwise([0, *ends.tolist()]))
+
+    def trace(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        reached = {}
+        for batch in within_splits(batches):
+            split = tuple(batch[name][0].as_py() for name in _SPLIT)
+            starts, begun = reached.get(split, (_STATES, 0))
+            steps = batch["step"].flatten().to_numpy().reshape(-1, 2)
+            states = np.column_stack([follow(steps, start) for start in starts])
+            before = np.vstack([starts, states[:-1]])
+            records = begun + np.cumsum(before == _OUTSIDE, axis=0)
+            reached = {split: (states[-1], records[-1])}
+
+            bounds = np.arange(0, states.size + 1, 2, np.int32)
+            pairs = (pa.ListArray.from_arrays(bounds, x.ravel()) for x in (before, states, records))
+            is_record = np.all((before == _OUTSIDE) & (states == _OUTSIDE), axis=1)
+            ends_batch = np.arange(len(batch)) == len(batch) - 1
+            yield pa.record_batch([*batch.columns[:-1], *pairs, is_record, ends_batch], names)
+
     lines = text.select(
         F.col("_metadata.file_path").alias("file"),
         F.col("_metadata.file_block_start").alias("offset"),
         F.monotonically_increasing_id().alias("position"),
-        F.array(*(_state_after(F.col("value"), state) for state in _STATES)).alias("step"),
         "value",
+        F.array(*(_state_after(F.col("value"), state) for state in _STATES)).alias("step"),
     )
-    in_split = Window.partitionBy(*_SPLIT).orderBy("position")
-    states = F.array(*(_chain(F.col("step"), in_split, start) for start in _STATES))
-    begun = (F.count_if(F.col("before")[start] == _OUTSIDE).over(in_split) for start in _STATES)
-    return (
-        lines.withColumn("states", states)
-        .withColumn("before", F.coalesce(F.lag("states").over(in_split), F.lit(list(_STATES))))
-        .withColumn("records", F.array(*begun))
-        .withColumn("ends_split", F.isnull(F.lead("position").over(in_split)))
-        .drop("step")
+    schema = T.StructType.fromDDL(
+        "file string, offset long, position long, value string, before array<long>,"
+        " states array<long>, records array<long>, is_record boolean, ends_batch boolean"
     )
+    names = schema.names
+    return lines.mapInArrow(trace, schema)
 
 
 def _chain(step: Column, so_far: WindowSpec, start: int) -> Column:

@@ -119,6 +119,23 @@ def test_a_large_file_is_read_by_many_tasks_even_with_stray_quotes(read, configu
     assert rows(table)[:600] == records
 
 
+def test_one_late_line_break_is_found_and_does_not_spoil_the_types(read, configure):
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "1001"})
+    table = read("n,text\n" + '1,"a, b"\n' * 3_001 + '2,"two\nlines, and, commas"\n3,c\n')
+    assert table.dtypes == [("n", "int"), ("text", "string")]
+    assert rows(table) == [(1, "a, b")] * 3_001 + [(2, "two\nlines, and, commas"), (3, "c")]
+
+
+def test_only_lines_in_doubt_are_regrouped(spark, read):
+    table = read('n,text\n1,"two\nlines"\n' + '2,"a, b"\n3,c\n' * 500)
+    regrouped = spark.read.parquet(*(path for path in table.inputFiles() if "/records-" in path))
+    assert table.count() == 1_001 and regrouped.count() < 5
+
+
+def test_a_record_like_the_header_counts_for_the_types(read):
+    assert rows(read("a,7\n1,2\na,7\n")) == [("1", 2), ("a", 7)]
+
+
 def test_stray_quotes_do_not_join_records(read):
     table = read('a,b,c\n1,5" disk\n5" x,"two\nlines",3" y\n3,3" disk\n')
     expected = [("1", '5" disk', None), ("3", '3" disk', None), ('5" x', "two\nlines", '3" y')]
