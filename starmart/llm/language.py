@@ -113,7 +113,12 @@ def identify_language(
 
 
 def keep_identified(docs: DataFrame, model: LanguageModel, min_score: float = 0.3) -> DataFrame:
-    """The rows to which `identify_language` gives at least `min_score`, unchanged."""
+    """The rows to which `identify_language` gives at least `min_score`, unchanged.
+
+    A model without languages has nothing to judge by, and keeps every text that has a letter.
+    """
+    if not model.languages:
+        return docs.where(text_or_empty("text").rlike(r"\p{L}"))
     scored = identify_language(docs.select(F.struct("*").alias("doc"), "text"), model)
     return scored.where(F.col("score") >= min_score).select("doc.*")
 

@@ -67,6 +67,11 @@ def test_gibberish_unknown_scripts_and_texts_without_letters_are_rejected(spark,
     assert keep_identified(docs, model).collect() == docs.head(1)
 
 
+def test_a_corpus_without_labels_loses_only_texts_without_letters(spark):
+    docs = numbered(spark, [prose(1), "中文", "12 + 3", "", None])
+    assert keep_identified(docs, fit_language_model(docs)).collect() == docs.head(2)
+
+
 def test_odd_rows_and_empty_tables(spark):
     docs = odd_documents(spark)
     model = fit_language_model(docs)
