@@ -26,7 +26,8 @@ MIXTURE = Mixture(budget=0.8, entropy=1.0, max_epochs=1.0)
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop texts that are null, without letters, or mostly in no language that `lang` names.
 
-    A row with a null `lang` is judged but not learned from. Repeated rows are judged alike.
+    A row with a null `lang` is judged but not learned from; if no row has one, all texts with
+    letters stay. Repeated rows are judged alike.
     """
     return keep_identified(docs, fit_language_model(docs))
 
