@@ -47,6 +47,7 @@ _FEATURES = _TRIGRAMS + len(_SCRIPT_NUMBERS) + 1
 _MIN_SCRIPT_SHARE = 0.01
 _MIN_UNSEEN_SHARE = 0.02
 _RULED_OUT = -1e6
+_PIECE_WORDS = 512
 _RESULT = "lang string, score double, spans array<struct<lang: string, start: long, end: long>>"
 
 
@@ -123,32 +124,63 @@ def keep_identified(docs: DataFrame, model: LanguageModel, min_score: float = 0.
     return scored.where(F.col("score") >= min_score).select("doc.*")
 
 
-def viterbi(scores: np.ndarray, lengths: np.ndarray, penalty: float) -> np.ndarray:
+def viterbi(
+    scores: np.ndarray, lengths: np.ndarray, penalty: float, piece_words: int = _PIECE_WORDS
+) -> np.ndarray:
     """The best state of each word, from `scores[state, word]` and the words per text.
 
-    The words are regrouped by position, longest text first, so that one step serves all texts.
+    A long text is cut into pieces that advance side by side. A piece is redone until it starts as
+    the one before it ends, so the cuts never change the result. That seldom takes more than one
+    repeat, because paths soon forget their start (Maleki and others, PPoPP 2014).
     """
-    steps = ranges(0, lengths)
-    bounds = offsets(np.bincount(steps))
-    places = bounds[steps] + np.repeat(np.argsort(np.argsort(-lengths)), lengths)
-    stages = [slice(*pair) for pair in zip(bounds.tolist(), bounds[1:].tolist())]
+    counts = -(-lengths // piece_words)
+    before = piece_words * ranges(0, counts)
+    sizes = np.minimum(np.repeat(lengths, counts) - before, piece_words)
+    firsts = offsets(sizes)[:-1]
 
-    # How far the best path that ends in each state lies behind the best of all.
     lag = np.empty(scores.shape)
-    lag[:, places] = scores
-    previous = np.zeros((len(scores), len(lengths)))
-    for stage in stages:
-        current = lag[:, stage]
+    starts, stale = np.zeros((len(scores), len(sizes))), np.arange(len(sizes))
+    while len(stale):
+        _advance(lag, scores, firsts[stale], sizes[stale], starts[:, stale], penalty)
+        handed_on = np.where(before > 0, np.maximum(lag[:, firsts - 1], -penalty), 0.0)
+        starts, stale = handed_on, np.flatnonzero((handed_on != starts).any(axis=0))
+    return _trace_back(lag, lengths, penalty)
+
+
+def _advance(
+    lag: np.ndarray,
+    scores: np.ndarray,
+    firsts: np.ndarray,
+    sizes: np.ndarray,
+    starts: np.ndarray,
+    penalty: float,
+) -> None:
+    """Fill in, for some pieces, how far the best path into each state lags behind the best of all.
+
+    The words are regrouped by position, longest piece first, so that one step serves all pieces.
+    """
+    order = np.argsort(-sizes)
+    widths = np.bincount(ranges(0, sizes))
+    words = firsts[order][ranges(0, widths)] + np.repeat(np.arange(len(widths)), widths)
+    regrouped, previous = scores.take(words, axis=1).astype(float), starts[:, order]
+    for current in np.hsplit(regrouped, offsets(widths)[1:-1]):
         current += np.maximum(previous[:, : current.shape[1]], -penalty)
         current -= current.max(axis=0)
         previous = current
+    lag[:, words] = regrouped
+
 
+def _trace_back(lag: np.ndarray, lengths: np.ndarray, penalty: float) -> np.ndarray:
+    """The best path. Only words at which several states are within a switch depend on the next."""
     path, may_stay = lag.argmax(axis=0), lag >= -penalty
-    for stage, after in zip(stages[-2::-1], stages[:0:-1]):
-        states = path[after]
-        words = np.arange(stage.start, stage.start + len(states))
-        np.copyto(path[stage][: len(states)], states, where=may_stay[states, words])
-    return path[places]
+    is_open = may_stay.sum(axis=0) > 1
+    is_open[np.cumsum(lengths[lengths > 0]) - 1] = False
+    words = np.flatnonzero(is_open[:-1] & ~is_open[1:])
+    while len(words):
+        following = path[words + 1]
+        path[words] = np.where(may_stay[following, words], following, path[words])
+        words = words[is_open[words - 1]] - 1
+    return path
 
 
 class _Letters:

@@ -44,6 +44,26 @@ def test_viterbi_finds_the_best_of_all_paths():
         assert found.tolist() == best.tolist()
 
 
+@pytest.mark.parametrize("penalty", [0.0, 2.0, 25.0, 1e4])
+@pytest.mark.parametrize("piece_words", [1, 7, 64])
+def test_cutting_texts_into_pieces_does_not_change_the_path(penalty, piece_words):
+    def word_by_word(scores: np.ndarray) -> list[int]:
+        totals = [np.zeros(len(scores))]
+        for word in scores.T:
+            totals.append(word + np.maximum(totals[-1], totals[-1].max() - penalty))
+        path = []
+        for total in totals[:0:-1]:
+            stays = path and total[path[-1]] >= total.max() - penalty
+            path.append(path[-1] if stays else total.argmax())
+        return path[::-1]
+
+    lengths = np.array([0, 300, 1, 64, 0, 65, 128, 0])
+    scores = np.random.default_rng(2).integers(-2, 3, (4, lengths.sum())).astype(np.float32)
+    texts = np.hsplit(scores, np.cumsum(lengths)[:-1])
+    expected = [state for own in texts for state in word_by_word(own)]
+    assert viterbi(scores, lengths, penalty, piece_words).tolist() == expected
+
+
 def test_a_mixed_text_is_cut_into_spans(spark, model):
     parts = [prose(50, 20, "en"), prose(51, 60, "de"), prose(52, 15, "ru"), "学习中文我们在学校"]
     text = "\U0001f600 " + " 12 ".join(parts)
