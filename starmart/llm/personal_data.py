@@ -1,14 +1,16 @@
 """Find and mask email addresses, IP addresses, card numbers and phone numbers, even in disguise.
 
-Patterns first run on the text as it is. A chain of transducers then undoes look-alike
+Patterns first run on the text as it is. A chain of transducers then undoes escapes, look-alike
 characters, spelled digits and written-out marks, and the patterns run again. Each transducer
 records its edits, so a match in the normalised text maps back to the characters it came from.
 """
 
+import html
 import unicodedata
 from bisect import bisect_right
 from collections.abc import Callable, Iterator, Sequence
 from typing import NamedTuple
+from urllib.parse import unquote
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -32,6 +34,8 @@ _LOOK_ALIKES = str.maketrans(
     "асԁеһіјорѕхуАВСЕНІЈКМОРЅТХ" "αικνορυΑΒΕΖΗΙΚΜΝΟΡΤΥΧ" "·。−",
     "acdehijopsxyABCEHIJKMOPSTX" "aikvopuABEZHIKMNOPTYX" "..-",
 )
+# Letters that pass for digits within a number.
+_DIGIT_LOOK_ALIKES = str.maketrans("OoIl", "0011")
 # The Unicode categories of invisible characters, dashes and spaces.
 _PLAIN_BY_CATEGORY = {"Cf": "", "Pd": "-", "Zs": " "}
 # The digits 0 to 9 in English, German, French and Spanish.
@@ -43,21 +47,30 @@ _DIGIT_NAMES = (
 )
 _DIGITS = {name: str(n) for names in _DIGIT_NAMES for n, name in enumerate(names.split())}
 _DIGIT_WORD = f"(?:{'|'.join(_DIGITS)})"
+_REPEATS = {"double": 2, "triple": 3}
+_REPEAT_WORD = f"(?:{'|'.join(_REPEATS)})"
+_NUMBER_WORD = f"(?:{_DIGIT_WORD}|{_REPEAT_WORD}|oh)"
 _AT_WORD = "(?:at|arroba|arobase)"
 _DOT_WORD = "(?:dot|punkt|point|punto)"
 _OPEN, _CLOSE = r" {0,3}[\[({<] ?", r" ?[\])}>] {0,3}"
-_HIDDEN_AT = rf"{_OPEN}(?:{_AT_WORD}|@){_CLOSE}| @ |_at_"
-_HIDDEN_DOT = rf"{_OPEN}(?:{_DOT_WORD}|\.){_CLOSE}| (?:{_DOT_WORD}|\.) |_dot_"
-# A plain "at" is an ordinary word, unless a hidden dot follows or a mailbox-like name precedes.
+_HIDDEN_AT = rf"{_OPEN}(?:{_AT_WORD}|@){_CLOSE}| ?@ |_at_| -{_AT_WORD}- "
+_HIDDEN_DOT = rf"{_OPEN}(?:{_DOT_WORD}|\.){_CLOSE}| (?:{_DOT_WORD}|-{_DOT_WORD}-|\.) |_dot_"
+# The usual top-level domains other than country codes, and English words that look like a code.
+_GENERIC_DOMAIN = "(?:com|org|net|edu|gov|mil|int|info|biz|app|dev|xyz|online|tech|email)"
+_SHORT_WORD = "(?:am|an|as|at|be|by|do|go|he|if|in|is|it|me|my|no|of|on|or|so|to|up|us|we)"
+_TOP_LEVEL = rf"(?:{_GENERIC_DOMAIN}|(?!{_SHORT_WORD}[ '’]\w)[a-z]{{2}})\b"
+# A plain "at" is an ordinary word, unless a domain with a hidden dot follows, a mailbox-like name
+# precedes, or it alone is in capitals.
 _PLAIN_AT = (
-    rf" {_AT_WORD} (?=[a-z0-9.-]{{1,253}}(?:{_HIDDEN_DOT})[a-z])"
-    rf"|(?<=[a-z][._0-9][a-z0-9]{{1,64}}) {_AT_WORD} "
-    r"(?=[a-z0-9.-]{1,253}\.(?:com|org|net|edu|gov|[a-z]{2})\b)"
+    rf" {_AT_WORD} (?=[a-z0-9.-]{{1,253}}(?:{_HIDDEN_DOT})"
+    rf"(?:[a-z0-9-]{{1,63}}(?:\.|{_HIDDEN_DOT})){{0,8}}{_TOP_LEVEL})"
+    rf"|(?<=[a-z][._0-9][a-z0-9]{{1,64}}) {_AT_WORD} (?=[a-z0-9.-]{{1,253}}\.{_TOP_LEVEL})"
+    r"|(?-i: AT (?<=[a-z] AT )(?=[a-z]))"
 )
 # Whatever can be found holds one of these, which one fast pass over a chunk rules out.
 _CLUE = (
-    rf"[0-9@\[({{<_]|[^\x00-\x7F\xC0-\xFF]|(?i:\b{_DIGIT_WORD}\W+{_DIGIT_WORD}\b"
-    rf"| (?:{_DOT_WORD}|\.) | {_AT_WORD} [a-z0-9.-]+\.[a-z])"
+    rf"[0-9@\[({{<_]|&#?\w+;|[^\x00-\x7F\xC0-\xFF]|(?i:\b{_NUMBER_WORD}\W+{_NUMBER_WORD}\b"
+    rf"| (?:{_DOT_WORD}|-[a-z]+-|\.) | {_AT_WORD} \S+\.\S)"
 )
 _SPANS = pa.list_(
     pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64(), "hidden": pa.bool_()})
@@ -162,11 +175,30 @@ def _plain_form(character: str) -> str:
     return _PLAIN_BY_CATEGORY.get(unicodedata.category(character), plain)
 
 
+def _repeated_digit(phrase: str) -> str:
+    return " ".join(phrase[-1] * _REPEATS.get(phrase[:-2].lower(), 1))
+
+
 _TRANSDUCERS = (
+    _Transducer(r"&#?\w{1,8};|%[2-7][0-9A-Fa-f]", lambda escape: html.unescape(unquote(escape))),
     _Transducer(r"[^\x00-\x7F\xC0-\u024F\u3400-\uD7AF]", _plain_form),
+    _Transducer(
+        r"(?<!\S)(?:[\w.+-] ){2,64}+@(?: [\w.-]){3,252} \w\b",
+        lambda spaced_out: spaced_out.replace(" ", ""),
+    ),
     _Transducer(rf"(?i)\b{_DIGIT_WORD}\b", lambda name: _DIGITS.get(name.lower(), name)),
+    _Transducer(rf"(?i)oh\b(?<=(?:[0-9]|{_REPEAT_WORD})(?:[ -]oh){{1,18}})", lambda _: "0"),
+    _Transducer(rf"(?i)\b{_REPEAT_WORD}[ -][0-9]\b", _repeated_digit),
     _Transducer(rf"(?i){_HIDDEN_AT}|{_PLAIN_AT}", lambda _: "@"),
     _Transducer(rf"(?i){_HIDDEN_DOT}", lambda _: "."),
+    # Only positions are reported, so any plain letter can stand for an accented one in an address.
+    _Transducer(
+        r"[\xC0-\u024F\u0300-\u036F](?:(?=[\w.+-]{0,64}+@)|(?<=@[\w.-]{1,253}))", lambda _: "a"
+    ),
+    _Transducer(
+        r"\b(?=[OoIl]{0,3}[0-9])[0-9]{0,18}+[OoIl][0-9OoIl]{0,18}\b",
+        lambda number: number.translate(_DIGIT_LOOK_ALIKES),
+    ),
     _Transducer(r"(?i)\bplus ?(?=[0-9])", lambda _: "+"),
     _Transducer(r"(?<=\b[0-9])(?: |, )(?=[0-9]\b)", lambda _: ""),
 )

@@ -28,6 +28,19 @@ DISGUISES = [
     ("email", "jane\uff20example\uff0ecom"),
     ("email", "ja\u200bne@exam\u00adple.com"),
     ("email", "o\ufb03ce @ example . com"),
+    ("email", "jane&#64;example&#x2E;com"),
+    ("email", "jane&commat;example&period;com"),
+    ("email", "jane%40example.com"),
+    ("email", "jane -at- example -dot- com"),
+    ("email", "jane AT example.com"),
+    ("email", "jane@ example.com"),
+    ("email", "jane at mail dot example dot it"),
+    ("email", "j a n e @ e x a m p l e . c o m"),
+    ("email", "rené.müller@exämple.com"),
+    ("email", "rene\u0301@example.com"),
+    ("card", "4111 1l11 llI1 111l"),
+    ("phone", "+1 2O2 555 O147"),
+    ("phone", "plus double four double seven oh oh nine double oh triple one"),
     ("ip", "192[.]0[.]2[.]17"),
     ("ip", "one nine two dot zero dot two dot one seven"),
     ("card", "four one one one 1111 one one one one 1 1 1 1"),
@@ -46,7 +59,19 @@ def test_a_disguised_span_maps_back_to_its_own_characters(kind, disguised):
 
 @pytest.mark.parametrize(
     "text",
-    ["look at example.com now", "meet @ 5.30 or at nine", "at this point one or two", "v1.2.3.400"],
+    [
+        "look at example.com now",
+        "meet @ 5.30 or at nine",
+        "at this point one or two",
+        "v1.2.3.400",
+        "we are at this point in time",
+        "but at some point it's over",
+        "and at that point nobody knew",
+        "look at the dot on the map",
+        "we stayed at home . then it rained",
+        "SHOP AT EXAMPLE.COM",
+        "oh, a double one &amp; 50%25 off",
+    ],
 )
 def test_ordinary_phrases_are_left_alone(text):
     assert scan(text) == []
@@ -70,7 +95,9 @@ def test_plain_spans_equal_brute_force_and_no_text_is_skipped(spark):
     assert {span.kind for spans in found.values() for span in spans} == set(PERSONAL_KINDS)
 
 
-@pytest.mark.parametrize("unit", ["a", "1", " ", "1 ", "a.", "a@", "+1(", "one ", "a at "])
+@pytest.mark.parametrize(
+    "unit", ["a", "1", " ", "1 ", "a.", "a@", "+1(", "one ", "a at ", "é", "oh ", "&#", "%41", "1l"]
+)
 def test_endless_runs_take_linear_time(unit):
     start = time.process_time()
     assert scan(unit * 60_000 + "; x@example.com")[-1].kind == "email"
