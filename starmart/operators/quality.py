@@ -172,6 +172,25 @@ def is_orphan() -> Column:
     return F.isnotnull("key_value") & (F.col("dimension_rows") == 0)
 
 
+def fold_known_keys(usage: DataFrame) -> DataFrame:
+    """Shrink `key_usage` to its orphans, and one row without a value for the rest of each key.
+
+    That row also holds the dimension's `null_keys` and `duplicate_keys`, so one shuffle of the
+    keys serves both the primary and the foreign key checks.
+    """
+    is_null, rows = F.isnull("key_value"), F.col("dimension_rows")
+    return (
+        usage.groupBy("key_name", F.when(is_orphan(), F.col("key_value")).alias("orphan"))
+        .agg(
+            F.sum("fact_rows").alias("fact_rows"),
+            F.sum(rows).alias("dimension_rows"),
+            total(F.when(is_null, rows)).alias("null_keys"),
+            F.count_if(~is_null & (rows > 1)).alias("duplicate_keys"),
+        )
+        .withColumnRenamed("orphan", "key_value")
+    )
+
+
 def foreign_key_faults(usage: DataFrame, constraints: Mapping[str, str]) -> DataFrame:
     """From `key_usage`, the null and orphaned keys of each named constraint on a key."""
 

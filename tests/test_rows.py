@@ -91,3 +91,16 @@ def test_a_completed_dimension_has_one_row_for_every_key(spark):
         ("new", None, True),
         ("twice", "a", False),
     ]
+
+
+def test_folded_key_usage_keeps_the_orphans_and_the_faults_of_the_dimension(spark):
+    fact, shops = (
+        spark.createDataFrame([(key,) for key in keys], "shop string")
+        for keys in (["a", "a", "x", "x", "y", None], ["a", "a", "a", "b", None, None])
+    )
+    folded = quality.fold_known_keys(quality.key_usage(fact, {"shop": shops}))
+    assert {row.key_value: row[2:] for row in folded.collect()} == {
+        None: (3, 6, 2, 1),
+        "x": (2, 0, 0, 0),
+        "y": (1, 0, 0, 0),
+    }
