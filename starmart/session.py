@@ -11,12 +11,23 @@ from pyspark.sql import SparkSession
 Name = TypeVar("Name")
 Result = TypeVar("Result")
 
+# A load is hundreds of short Spark jobs, so the fixed cost of planning and compiling each counts.
+_DEFAULTS = {
+    "spark.ui.enabled": "false",
+    # Recording the call site of every column expression takes several calls into the JVM.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # With a class loader per session, generated code looks for its classes over the network.
+    "spark.sql.artifact.isolation.enabled": "false",
+    # One load generates more classes than the usual 100, and would compile them again and again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+}
+
 
 def start_session(
     name: str, master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """A session for the jobs. They also run in any other session; results do not depend on it."""
-    builder = SparkSession.builder.appName(name).config("spark.ui.enabled", "false")
+    builder = SparkSession.builder.appName(name).config(map=_DEFAULTS)
     if master:
         builder = builder.master(master)
     return builder.config(map=dict(settings or {})).getOrCreate()
