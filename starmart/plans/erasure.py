@@ -1,11 +1,15 @@
 """Erase accounts that are past their retention date from all three stored layers."""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.functions.parsing import TEXT
 from starmart.operators.joins import lookup
 from starmart.operators.rows import stack
+from starmart.operators.screening import KeyScreen, key_remover
 from starmart.plans.history.landing import landed
 from starmart.sources.files import Journal
 from starmart.sources.parquet import make_room, move_files, overwrite_table, read_table
@@ -38,14 +42,13 @@ def erase_expired_accounts(spark: SparkSession, lake_dir: str, retention_date: s
     """
     swap = _Swap(spark, lake_dir)
     swap.finish()
-    expired_ids = _expired_ids(spark, f"{lake_dir}/bronze", retention_date)
-    with materialized(expired_ids, "expired") as expired:
+    with _removers(spark, lake_dir, retention_date) as (remove_customers, remove_orders):
 
         def erase(layer: str, name: str, column: str) -> DataFrame:
             stored = read_table(spark, f"{lake_dir}/{layer}", name)
-            ids = expired.where(F.col("is_order") == (column == "order_id"))
-            keyed, before = stored.withColumn("_id", stored[column].cast(TEXT)), stored.count()
-            kept = swap.replace(layer, name, lookup(keyed, ids, "_id", "left_anti").drop("_id"))
+            remove = remove_orders if column == "order_id" else remove_customers
+            keyed, before = stored.withColumn("_id", _id(column)), stored.count()
+            kept = swap.replace(layer, name, remove(keyed).drop("_id"))
             return spark.range(1).select(
                 F.lit(layer).alias("layer"),
                 F.lit(name).alias("table_name"),
@@ -56,22 +59,52 @@ def erase_expired_accounts(spark: SparkSession, lake_dir: str, retention_date: s
         return stack(erase(*table) for table in PERSONAL_TABLES)
 
 
-def _expired_ids(spark: SparkSession, bronze_dir: str, retention_date: str) -> DataFrame:
+@contextmanager
+def _removers(
+    spark: SparkSession, lake_dir: str, retention_date: str
+) -> Iterator[tuple[Callable[[DataFrame], DataFrame], ...]]:
+    """Two functions, which drop the stored rows whose `_id` is an expired customer or order."""
+
+    def stored_ids(*columns: str) -> DataFrame:
+        return stack(
+            read_table(spark, f"{lake_dir}/{layer}", name).select(_id(column))
+            for layer, name, column in PERSONAL_TABLES
+            if column in columns
+        )
+
+    bronze_dir = f"{lake_dir}/bronze"
     accounts, orders = (read_table(spark, bronze_dir, n) for n in ("raw_customers", "raw_orders"))
-    customer = F.col("customer_id").cast(TEXT).alias("_id")
-    expired_customers = (
-        stack(table.select(customer, "landed_at") for table in (accounts, orders))
+    with (
+        materialized(_expired_customers(accounts, orders, retention_date), "expired") as customers,
+        materialized(_expired_orders(orders, customers), "expired") as their_orders,
+        key_remover(customers, "_id", stored_ids("customer_id", "customer_key")) as by_customer,
+        key_remover(their_orders, "_id", stored_ids("order_id")) as by_order,
+    ):
+        yield by_customer, by_order
+
+
+def _expired_customers(accounts: DataFrame, orders: DataFrame, retention_date: str) -> DataFrame:
+    return (
+        stack(table.select(_id("customer_id"), "landed_at") for table in (accounts, orders))
         .groupBy("_id")
         .agg(F.every(landed(before=retention_date)).alias("expired"))
         .where("expired")
     )
-    expired_orders = (
-        lookup(orders.select("order_id", customer), expired_customers, "_id")
-        .groupBy(F.col("order_id").cast(TEXT).alias("_id"))
-        .agg(F.every(F.isnotnull("expired")).alias("is_order"))
-        .where("is_order")
+
+
+def _expired_orders(orders: DataFrame, expired_customers: DataFrame) -> DataFrame:
+    owners = orders.select("order_id", _id("customer_id"))
+    passed, others = KeyScreen.of(expired_customers, "_id").split(owners)
+    return (
+        stack([lookup(passed, expired_customers, "_id"), others])
+        .groupBy(_id("order_id"))
+        .agg(F.every(F.isnotnull("expired")).alias("expired"))
+        .where("expired")
     )
-    return expired_orders.union(expired_customers.select("_id", F.lit(False)))
+
+
+def _id(column: str) -> Column:
+    return F.col(column).cast(TEXT).alias("_id")
 
 
 class _Swap:

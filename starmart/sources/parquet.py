@@ -4,6 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from starmart.sources.compression import compact_writer
 from starmart.sources.files import exists, list_folder, literal_path, move
 from starmart.sources.scratch import scratch_folder
 
@@ -34,7 +35,7 @@ def overwrite_table(
     spark = df.sparkSession
     path = table_path(folder or scratch_folder(spark, "table"), name)
     rows = df.hint("rebalance", *partition_by) if partition_by else df
-    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
+    writer = compact_writer(rows).mode("overwrite").option("partitionOverwriteMode", "static")
     writer.partitionBy(*partition_by).parquet(path)
     return spark.read.schema(df.schema).parquet(literal_path(path))
 

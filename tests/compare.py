@@ -1,5 +1,8 @@
 """Compare a job's result with DuckDB's answer to its SQL."""
 
+import io
+import re
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -34,6 +37,15 @@ def physical_plan(df: DataFrame) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def largest_shuffle(df: DataFrame) -> float:
+    """Run a small query, and return the rows of its largest shuffle to three digits."""
+    df.collect()
+    with redirect_stdout(io.StringIO()) as plan:
+        df.explain("formatted")
+    counts = re.findall(r"ShuffleQueryStage .*rowCount=([\d.E+]+)", plan.getvalue())
+    return max(map(float, counts), default=0)
+
+
 def assert_same(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
     """Equal columns, types and rows in any row order; doubles may differ in their last digits."""
     actual, expected = (t.toArrow() if isinstance(t, DataFrame) else t for t in (actual, expected))

@@ -7,6 +7,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
+from starmart.plans import erasure
 from starmart.plans.bronze.archive import archive_load, replay_fact
 from starmart.plans.erasure import PERSONAL_TABLES, erase_expired_accounts
 from starmart.plans.extracts import DATED_EXTRACTS
@@ -15,7 +16,7 @@ from starmart.plans.silver.layer import load_silver
 from starmart.sources import parquet
 from starmart.sources.files import Journal
 from starmart.sources.parquet import overwrite_table, read_table
-from tests.compare import assert_same, rows, specified
+from tests.compare import assert_same, largest_shuffle, rows, specified
 
 
 def test_an_empty_silver_table_leaves_the_warehouse_untouched(spark, odd_dir, tmp_path, caplog):
@@ -60,3 +61,25 @@ def test_a_stopped_erasure_is_finished_and_no_file_keeps_a_row(spark, tmp_path):
     files = [file for file in tmp_path.rglob("*.parquet") if file.is_file()]
     stored = [key for file in files for key in pq.read_table(file)["order_id"].to_pylist()]
     assert len(stored) == 24 and "gone" not in stored
+
+
+def test_an_erasure_too_large_to_broadcast_shuffles_no_whole_table(
+    spark, tmp_path, configure, monkeypatch
+):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    owners = [f"owner {n}" for n in range(2_000)]
+    landings = [datetime(2023 if n < 100 else 2024, 6, 1) for n in range(2_000)]
+    for layer, name, column in PERSONAL_TABLES:
+        (tmp_path / layer).mkdir(exist_ok=True)
+        table = pa.table({"order_id": owners, column: owners, "landed_at": landings})
+        pq.write_table(table, tmp_path / layer / f"{name}.parquet")
+    shuffles = []
+
+    def measure_and_write(kept, *place):
+        shuffles.append(largest_shuffle(kept))
+        return overwrite_table(kept, *place)
+
+    monkeypatch.setattr(erasure, "overwrite_table", measure_and_write)
+    report = erase_expired_accounts(spark, str(tmp_path), "2024-01-01")
+    assert rows(report.select("rows_deleted", "rows_kept")) == [(100, 1_900)] * 12
+    assert len(shuffles) == 12 and max(shuffles) < 200

@@ -59,6 +59,18 @@ def test_overwrite_leaves_no_old_partition_even_in_dynamic_mode(spark, tmp_path,
     assert rows(read_table(spark, str(tmp_path), "sales")) == [(1, "feb")]
 
 
+def test_tables_use_zstandard_unless_the_session_names_a_codec(spark, tmp_path):
+    session = spark.newSession()
+
+    def stored_codec() -> str:
+        overwrite_table(session.range(3, numPartitions=1), str(tmp_path), "numbers")
+        return pq.read_metadata(next(tmp_path.rglob("part-*"))).row_group(0).column(0).compression
+
+    assert stored_codec() == "ZSTD"
+    session.conf.set("spark.sql.parquet.compression.codec", "snappy")
+    assert stored_codec() == "SNAPPY"
+
+
 def test_journal_returns_its_last_whole_record(spark, tmp_path):
     journal = Journal(spark, str(tmp_path))
     # A made-up half record, as a stopped writer would leave it.
