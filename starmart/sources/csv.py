@@ -80,14 +80,18 @@ def read_csv(
     return with_declared_types(text, schema)
 
 
-def write_csv(df: DataFrame, folder: str, header: bool = True) -> None:
-    """Fill a new folder with CSV files for `read_csv`, trimming nothing."""
+def write_csv(df: DataFrame, folder: str, header: bool = True, **options: str) -> None:
+    """Fill a new folder with CSV files for `read_csv`, trimming nothing.
+
+    Further `options` go to Spark's writer. Compressed files must be unpacked before they are read.
+    """
     df.write.options(
         header=header,
         escape='"',
         ignoreLeadingWhiteSpace=False,
         ignoreTrailingWhiteSpace=False,
         timestampNTZFormat="yyyy-MM-dd HH:mm:ss.SSSSSS",
+        **options,
     ).csv(folder)
 
 
