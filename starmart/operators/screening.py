@@ -63,6 +63,10 @@ class KeyScreen:
         passed, others = (placed.where(side).drop("_block", *_WORDS) for side in (passes, ~passes))
         return passed, others
 
+    def passing(self, rows: DataFrame) -> DataFrame:
+        """The rows whose key may be listed."""
+        return self.split(rows)[0]
+
 
 @contextmanager
 def key_remover(
@@ -74,8 +78,8 @@ def key_remover(
     usually few enough for Spark to broadcast; if not, the rows that pass are shuffled too.
     """
     with KeyScreen.of(keys, key).stored() as screen:
-        passing, _ = screen.split(among.select(key))
-        unlisted = lookup(passing.distinct(), keys.select(key), key, "left_anti")
+        passing = screen.passing(among.select(key)).distinct()
+        unlisted = lookup(passing, keys.select(key), key, "left_anti")
         with materialized(unlisted, "unlisted") as spared:
 
             def remove(rows: DataFrame) -> DataFrame:

@@ -6,7 +6,8 @@ every full load, so rows of different loads could not share a table.
 
 import logging
 import operator
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager, nullcontext
 from datetime import datetime
 from functools import reduce
 
@@ -17,6 +18,7 @@ from starmart.catalog import job
 from starmart.functions.dates import month_of
 from starmart.operators.joins import lookup
 from starmart.operators.rows import stack
+from starmart.operators.screening import KeyScreen
 from starmart.plans.gold.model import item_facts, order_metrics
 from starmart.plans.history.landing import landed
 from starmart.plans.silver.tables import Silver
@@ -37,8 +39,10 @@ class FactTable:
     """
 
     def __init__(self, spark: SparkSession, table_dir: str):
-        self._facts = KeyedTable(spark, f"{table_dir}/facts", "order_id", _latest_builds)
-        self._index = VersionedTable(spark, f"{table_dir}/landing_months")
+        self._facts = KeyedTable(
+            spark, f"{table_dir}/facts", "order_id", _latest_builds, rebalance_appends=False
+        )
+        self._index = VersionedTable(spark, f"{table_dir}/landing_months", rebalance_appends=False)
 
     def read(self) -> DataFrame:
         """The fact as of the last finished increment."""
@@ -65,18 +69,30 @@ class FactTable:
         with materialized(landings, "landings") as stored:
             # The index goes first: after a stop, entries too many only cost a wider read.
             self._index.append(stored)
-            sources = self._histories(stored, known) if since else known
-            self._facts.upsert(_facts(sources), complete_before=reached)
+            with self._histories(stored, known) if since else nullcontext(known) as sources:
+                self._facts.upsert(_facts(sources), complete_before=reached)
+
+    @contextmanager
+    def _histories(self, landings: DataFrame, silver: Silver) -> Iterator[Silver]:
+        """Exactly the orders that have landings, with all their items, payments and reviews.
 
-    def _histories(self, landings: DataFrame, silver: Silver) -> Silver:
-        """All source rows of the orders that have landings."""
+        A few children of other orders pass the screen too. Without their order they give no fact.
+        """
         order_ids = landings.select("order_id").distinct()
-        months = lookup(self._index.read(), order_ids, "order_id", "left_semi").select("month")
-        periods = months.distinct().withColumn("end", F.add_months("month", 1)).collect()
-        in_months = reduce(operator.or_, (landed(*map(str, p)) for p in periods), F.lit(False))
-        return Silver(
-            lambda name: lookup(silver[name].where(in_months), order_ids, "order_id", "left_semi")
-        )
+        with KeyScreen.of(landings, "order_id").stored() as screen:
+
+            def affected(rows: DataFrame) -> DataFrame:
+                return lookup(screen.passing(rows), order_ids, "order_id", "left_semi")
+
+            months = affected(self._index.read()).select("month").distinct()
+            periods = months.withColumn("end", F.add_months("month", 1)).collect()
+            in_months = reduce(operator.or_, (landed(*map(str, p)) for p in periods), F.lit(False))
+
+            def history(name: str) -> DataFrame:
+                rows = silver[name].where(in_months)
+                return affected(rows) if name == "orders" else screen.passing(rows)
+
+            yield Silver(history)
 
 
 @job

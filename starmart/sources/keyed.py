@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.operators.joins import lookup
+from starmart.operators.screening import KeyScreen
 from starmart.sources.versioned import VersionedTable
 
 # The number of the change that brought a row, or 0 once it is part of the base.
@@ -20,7 +21,7 @@ class KeyedTable:
 
     `resolve` gets all stored rows of the changed keys and returns those that stand. Once the
     changes take `max_change_share` of the base's bytes they are folded into it, so on average a
-    row is rewritten a constant number of times.
+    row is rewritten a constant number of times. `rebalance_appends` is as for `VersionedTable`.
     """
 
     def __init__(
@@ -30,17 +31,19 @@ class KeyedTable:
         key: str,
         resolve: Callable[[DataFrame], DataFrame],
         max_change_share: float = 0.5,
+        rebalance_appends: bool = True,
     ):
         label = F.when(F.col(CHANGE_NO) == 0, _BASE).otherwise(_CHANGES)
-        self.versions = VersionedTable(spark, root, label)
+        self.versions = VersionedTable(spark, root, label, rebalance_appends=rebalance_appends)
         self._key, self._resolve, self._max_change_share = key, resolve, max_change_share
 
     def read(self) -> DataFrame:
         """The rows that stand. Only those of changed keys go through `resolve`."""
         base, changes = self.versions.read([_BASE]), self.versions.read([_CHANGES])
         keys = changes.select(self._key).distinct()
-        contested = lookup(base, keys, self._key, "left_semi").unionByName(changes)
-        settled = lookup(base, keys, self._key, "left_anti")
+        passed, unchanged = KeyScreen.of(changes, self._key).split(base)
+        contested = lookup(passed, keys, self._key, "left_semi").unionByName(changes)
+        settled = unchanged.unionByName(lookup(passed, keys, self._key, "left_anti"))
         return settled.unionByName(self._resolve(contested)).drop(CHANGE_NO)
 
     def upsert(self, rows: DataFrame, **notes: Any) -> None:

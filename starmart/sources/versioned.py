@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from starmart.sources.compression import compact_writer
 from starmart.sources.files import Journal, folder_size, list_folder, literal_path, locate
 from starmart.sources.scratch import materialized
 
@@ -28,6 +29,9 @@ class VersionedTable:
     values, such as its month. The `notes` of a change are stored with it, so a job's progress
     can never disagree with its data. Folders that this object wrote and later replaced are removed
     after `kept_versions` further changes, which gives readers of those versions time to finish.
+
+    Rows are shuffled into files of even size. Without `rebalance_appends`, appended rows are
+    written where they lie, which suits rows of one partition that have just been shuffled.
     """
 
     def __init__(
@@ -36,12 +40,14 @@ class VersionedTable:
         root: str,
         partition: Column | None = None,
         kept_versions: int = 60,
+        rebalance_appends: bool = True,
     ):
         self._spark = spark
         self._root = root
         self._partition = partition
         self._journal = Journal(spark, f"{root}/_versions")
         self._kept_versions = kept_versions
+        self._rebalance_appends = rebalance_appends
         self._own_folders: set[str] = set()
         self._replaced: deque[set[str]] = deque()
 
@@ -91,7 +97,7 @@ class VersionedTable:
         scattered = {part for part in folders if len(folders[part]) >= _MAX_FOLDERS_PER_PARTITION}
         if scattered:
             rows = rows.unionByName(self.read(scattered))
-        self._commit(rows, scattered, notes)
+        self._commit(rows, scattered, notes, rebalance=self._rebalance_appends or bool(scattered))
 
     def overwrite(self, rows: DataFrame, **notes: Any) -> None:
         """Replace all rows."""
@@ -136,10 +142,14 @@ class VersionedTable:
     def _label(self) -> Column:
         return F.lit(_WHOLE) if self._partition is None else self._partition
 
-    def _commit(self, rows: DataFrame, replaced: set[str], notes: dict[str, Any]) -> None:
+    def _commit(
+        self, rows: DataFrame, replaced: set[str], notes: dict[str, Any], rebalance: bool = True
+    ) -> None:
         write = f"data-{uuid.uuid4().hex}"
-        labelled = rows.withColumn(_PARTITION, self._label()).hint("rebalance", _PARTITION)
-        labelled.write.partitionBy(_PARTITION).parquet(f"{self._root}/{write}")
+        labelled = rows.withColumn(_PARTITION, self._label())
+        if rebalance:
+            labelled = labelled.hint("rebalance", _PARTITION)
+        compact_writer(labelled).partitionBy(_PARTITION).parquet(f"{self._root}/{write}")
 
         before = self._folders()
         partitions = {label: folders for label, folders in before.items() if label not in replaced}

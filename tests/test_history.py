@@ -1,19 +1,22 @@
 """Incremental loads must end like a full load, whatever is repeated, reordered or stopped."""
 
 from datetime import datetime
+from hashlib import sha256
 from unittest.mock import Mock
 
 import pyarrow.parquet as pq
 import pytest
 
+from starmart.operators import screening
 from starmart.plans.history.dates import extend_dim_date
 from starmart.plans.history.facts import FactTable, refresh_facts
 from starmart.plans.history.landing import loads
 from starmart.plans.history.orders import merge_exports, order_table
 from starmart.plans.silver.tables import Silver
 from starmart.sources.files import Journal
+from starmart.sources.keyed import KeyedTable
 from starmart.sources.parquet import overwrite_table
-from tests.compare import assert_same, rows, specified
+from tests.compare import assert_same, largest_shuffle, rows, specified
 from tests.marketplace import write_extracts
 
 
@@ -83,6 +86,46 @@ def test_an_increment_reads_and_writes_only_what_its_orders_need(spark, tmp_path
     assert table.read().count() == 5_002
 
 
+def paid_in_two_parts(folder, order_count: int, late_count: int) -> str:
+    """Orders with an item and a payment each, of which some get a second payment a year later."""
+    names = [sha256(str(n).encode()).hexdigest() for n in range(order_count)]
+    early, late = ({"landed_at": datetime(year, 6, 1)} for year in (2023, 2024))
+    payments = [{"order_id": name, "payment_value": "5"} for name in names]
+    return write_extracts(
+        folder,
+        raw_orders=[order(name, "2023-05-05") | early for name in names],
+        raw_order_items=[item(name) | early for name in names],
+        raw_payments=[*(p | early for p in payments), *(p | late for p in payments[:late_count])],
+    )
+
+
+def test_untouched_orders_are_shuffled_neither_to_refresh_nor_to_read(
+    spark, tmp_path, configure, monkeypatch
+):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    bronze_dir = paid_in_two_parts(tmp_path / "bronze", 3_000, 50)
+    table, silver = FactTable(spark, f"{tmp_path}/table"), Silver.open(spark, bronze_dir)
+    table.apply_increment(silver, "2024-01-01")
+    shuffles, upsert = [], KeyedTable.upsert
+
+    def measure_and_upsert(keyed, facts, **notes):
+        shuffles.append(largest_shuffle(facts))
+        upsert(keyed, facts, **notes)
+
+    monkeypatch.setattr(KeyedTable, "upsert", measure_and_upsert)
+    table.apply_increment(silver)
+    assert 50 <= max(shuffles) < 300
+    assert 50 <= largest_shuffle(table.read()) < 300
+    assert_same(table.read(), specified(bronze_dir, "item_facts"))
+
+
+def test_a_refresh_is_exact_even_behind_a_full_screen(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(screening, "_MAX_BLOCKS", 1)
+    bronze_dir = paid_in_two_parts(tmp_path / "bronze", 3_000, 400)
+    refreshed = refresh_facts(spark, bronze_dir, f"{tmp_path}/table", ["2024-01-01"])
+    assert_same(refreshed, specified(bronze_dir, "item_facts"))
+
+
 def test_repeating_the_loads_adds_no_date(spark, odd_dir, tmp_path):
     for _ in range(2):
         extended = extend_dim_date(spark, odd_dir, str(tmp_path))
