@@ -22,6 +22,7 @@ from pyspark.sql import types as T
 
 from starmart.operators.schema import spellings_of, with_declared_types, with_inferred_types
 from starmart.sources.files import Entry, list_folder, read_bytes, read_lines
+from starmart.sources.parquet import overwrite_table
 from starmart.sources.scratch import materialize
 
 SUFFIX = ".csv"
@@ -196,7 +197,7 @@ def _join_lines(text: DataFrame) -> DataFrame:
     splits, one small row each, are then chained to tell which was the true one. The two usually
     agree from the first quoted field on, and a line that is a record in both is never shuffled.
     """
-    lines = materialize(_trace_splits(text), "lines")
+    lines = overwrite_table(_trace_splits(text), None, "lines")
     in_file = Window.partitionBy("file").orderBy("offset")
     splits = (
         lines.where("ends_batch")

@@ -6,6 +6,7 @@ import random
 from collections import Counter
 from datetime import datetime
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -82,6 +83,13 @@ def test_a_large_file_is_split_although_fields_span_the_cuts(read, configure, ne
     assert rows(table) == records
 
 
+def test_the_working_copy_of_a_file_with_quoted_line_breaks_is_compact(read):
+    table = read(csv_text([("n", "text"), (1, "two\nlines"), (2, "one line")]))
+    copies = [pq.read_metadata(path) for path in table.inputFiles() if "/lines" in path]
+    assert {copy.row_group(0).column(0).compression for copy in copies} == {"ZSTD"}
+    assert rows(table) == [(1, "two\nlines"), (2, "one line")]
+
+
 @pytest.mark.parametrize("split_bytes", ["3000", "1m"])
 @pytest.mark.parametrize("breaks", ["", "\r", "\r\n\u2028\x85\ufeff"])
 def test_random_text_comes_back_unchanged(read, configure, breaks, split_bytes):
