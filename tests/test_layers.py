@@ -23,7 +23,7 @@ from starmart.plans.sales.revenue import daily_revenue
 from starmart.plans.silver.layer import load_customers, load_silver
 from starmart.plans.silver.monthly_orders import partition_orders, read_month
 from starmart.plans.silver.tables import SILVER_TABLES, Silver
-from starmart.sources.parquet import read_table
+from starmart.sources.parquet import overwrite_table, read_table
 from starmart.sources.warehouse import Folder
 from tests.compare import assert_same, rows, specified
 from tests.marketplace import as_table, odd_extracts, write_csv_extracts, write_extracts
@@ -232,6 +232,32 @@ def test_a_restart_goes_on_at_the_layer_that_failed(spark, raw_dir, landed_dir,
     assert_complete_load(spark, tmp_path, landed_dir)
 
 
+def test_a_restart_keeps_only_finished_silver_tables_that_are_unchanged(
+    spark, raw_dir, landed_dir, tmp_path
+):
+    def files() -> dict[str, set[Path]]:
+        return {table.stem: set(table.glob("part-*")) for table in (tmp_path / "silver").iterdir()}
+
+    def stop_at_the_last_table(layer: str, table: str) -> None:
+        if (layer, table) == ("silver", SILVER_TABLES[-1]):
+            raise Stop(table)
+
+    with pytest.raises(Stop):
+        run_etl(spark, raw_dir, str(tmp_path), on_stored=stop_at_the_last_table)
+    before = files()
+    # Made-up damage: a file that is cut off, and a table that something else has emptied.
+    min(before["orders"]).write_bytes(b"PAR1")
+    overwrite_table(spark.range(0), f"{tmp_path}/silver", "payments")
+    translation = "raw_category_translation"
+    overwrite_table(read_table(spark, landed_dir, translation), f"{tmp_path}/bronze", translation)
+
+    report = run_etl(spark, raw_dir, str(tmp_path))
+    rebuilt = {name for name, stored in files().items() if stored != before[name]}
+    assert rebuilt == {"orders", "payments", "products"}
+    assert_same(report, specified(landed_dir, "layer_row_counts"))
+    assert_complete_load(spark, tmp_path, landed_dir)
+
+
 def test_a_restart_begins_anew_if_the_extracts_have_changed(spark, tmp_path):
     for content in ("n\n1\n", "n\n1\n2\n"):
         (tmp_path / "only.csv").write_text(content)
