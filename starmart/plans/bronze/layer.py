@@ -31,6 +31,7 @@ def load_bronze(
     bronze_dir: str,
     declared_types: bool = False,
     on_stored: Callable[[str], None] | None = None,
+    on_counted: Callable[[str, int], None] | None = None,
 ) -> DataFrame:
     """Replace one Parquet table per CSV file. Nothing is filtered, trimmed or deduplicated.
 
@@ -40,7 +41,8 @@ def load_bronze(
     further columns then land as text, and a value that does not fit is an error.
 
     The first error fails the job; tables stored by then stay. `on_stored` is told the name of
-    each finished table. Returns each stored table's rows, columns and null cells.
+    each finished table, after `on_counted` has been told its name and rows. Returns each stored
+    table's rows, columns and null cells.
     """
     extracts = find_extracts(spark, raw_dir)
     if not extracts:
@@ -50,7 +52,10 @@ def load_bronze(
         schema = declared_schema(name) if declared_types and name in EXTRACTS else None
         rows = read_csv(spark, extracts[name].path, schema, verbatim=TEXT_COLUMNS)
         stored = overwrite_table(rows, bronze_dir, name)
-        log.info("bronze %s: loaded %d rows from %s", name, stored.count(), extracts[name].path)
+        row_count = stored.count()
+        log.info("bronze %s: loaded %d rows from %s", name, row_count, extracts[name].path)
+        if on_counted:
+            on_counted(name, row_count)
         if on_stored:
             on_stored(name)
         return table_shape(stored)

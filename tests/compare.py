@@ -2,14 +2,16 @@
 
 import io
 import re
-from contextlib import redirect_stdout
+from collections import Counter
+from collections.abc import Iterator
+from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
 
 import duckdb
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from starmart.specs import specification
 
@@ -46,6 +48,31 @@ def largest_shuffle(df: DataFrame) -> float:
     return max(map(float, counts), default=0)
 
 
+@contextmanager
+def parquet_scans(spark: SparkSession) -> Iterator[Counter]:
+    """After the block, how often its queries scanned each folder, by name and columns read."""
+    store, scans = spark._jsparkSession.sharedState().statusStore(), Counter()
+
+    def last_query() -> int:
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        return store.executionsList().last().executionId() if store.executionsCount() else -1
+
+    # Plans cut long paths short otherwise.
+    setting = "spark.sql.maxMetadataStringLength"
+    length, first = spark.conf.get(setting), last_query() + 1
+    spark.conf.set(setting, "2000")
+    try:
+        yield scans
+    finally:
+        spark.conf.set(setting, length)
+    scan = r"FileScan parquet \[(.*?)\].* Location: [^\]]*/([^/\]]+)\]"
+    for query in range(first, last_query() + 1):
+        nodes = store.planGraph(query).allNodes()
+        for n in range(nodes.size()):
+            if found := re.match(scan, nodes.apply(n).desc()):
+                scans[found[2].removesuffix(".parquet"), *re.findall(r"(\w+)#", found[1])] += 1
+
+
 def assert_same(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
     """Equal columns, types and rows in any row order; doubles may differ in their last digits."""
     actual, expected = (t.toArrow() if isinstance(t, DataFrame) else t for t in (actual, expected))

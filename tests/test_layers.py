@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from starmart.plans.bronze.drop_folder import load_dropped_points
 from starmart.plans.bronze.layer import load_bronze
 from starmart.plans.etl import run_etl
+from starmart.plans.extracts import EXTRACTS
 from starmart.plans.gold import model
 from starmart.plans.gold.integrity import DIMENSIONS, monthly_control_totals
 from starmart.plans.gold.layer import KeyFaultError, load_gold
@@ -25,7 +26,7 @@ from starmart.plans.silver.monthly_orders import partition_orders, read_month
 from starmart.plans.silver.tables import SILVER_TABLES, Silver
 from starmart.sources.parquet import overwrite_table, read_table
 from starmart.sources.warehouse import Folder
-from tests.compare import assert_same, rows, specified
+from tests.compare import assert_same, parquet_scans, rows, specified
 from tests.marketplace import as_table, odd_extracts, write_csv_extracts, write_extracts
 
 
@@ -212,6 +213,33 @@ def test_a_full_load_and_its_rerun(spark, raw_dir, landed_dir, tmp_path):
     assert_complete_load(spark, tmp_path, landed_dir)
 
 
+def test_a_load_counts_each_bronze_and_silver_table_once(
+    spark, raw_dir, landed_dir, tmp_path, caplog
+):
+    caplog.set_level(logging.INFO, "starmart")
+    with parquet_scans(spark) as scans:
+        report = run_etl(spark, raw_dir, str(tmp_path))
+        assert_same(report, specified(landed_dir, "layer_row_counts"))
+    assert {scans[name,] for name in (*EXTRACTS, *SILVER_TABLES)} == {1}
+    for table in specified(landed_dir, "silver_shapes").to_pylist():
+        name, read, written = table["table_name"], table["rows_read"], table["rows_written"]
+        assert f"silver {name}: read {read} rows, wrote {written}" in caplog.messages
+        assert f"gold: read {written} rows from silver {name}" in caplog.messages
+
+
+def test_a_table_that_changed_after_a_stop_is_counted_anew(spark, raw_dir, tmp_path, caplog):
+    with pytest.raises(Stop):
+        run_etl(spark, raw_dir, str(tmp_path), on_stored=stop_in("gold"))
+    for layer, name in (("bronze", "raw_payments"), ("silver", "payments")):
+        folder = f"{tmp_path}/{layer}"
+        overwrite_table(read_table(spark, folder, name).limit(0), folder, name)
+
+    report = run_etl(spark, raw_dir, str(tmp_path))
+    emptied = [("bronze", "raw_payments", 0), ("silver", "payments", 0)]
+    assert rows(report.where("row_count = 0")) == emptied
+    assert "gold: silver payments is empty" in caplog.messages
+
+
 def test_a_restart_goes_on_at_the_layer_that_failed(spark, raw_dir, landed_dir, tmp_path):
     def files(layer: str) -> set[Path]:
         return set((tmp_path / layer).rglob("part-*"))
