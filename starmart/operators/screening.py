Copy each table in one scan when erasing expired accounts

Symptom: expired_account_erasure read all columns of each of its twelve tables twice, and read the orders twice to find the expired ones.
Evidence: Rows were split at the key screen and united again, and each half scanned the whole table. On 0.11 GB the query read 62,509,919 rows with 129 Parquet scans in its plans and shuffled 356 MB.
Fix: Rows are marked in one pass by the screen and the few keys that pass it by mistake, and the same marks find the expired orders. Those keys are broadcast only up to a fixed bound; beyond it the table is split as before.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1692 -> 1361 s, shuffle 3.56 -> 3.49 GB, spill 0.00 -> 0.00 GB, read 9.19 -> 6.41 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 243 -> 243 MB; at 6 GB of input CPU 6012 -> 5610 s, shuffle 21.21 -> 20.79 GB, spill 0.00 -> 0.00 GB, read 55.55 -> 38.64 GB, longest task 16 -> 21 s, peak JVM execution memory of a task 470 -> 470 MB; with hot keys, at 1 GB of input CPU 1362 -> 1444 s, shuffle 3.55 -> 3.48 GB, spill 0.00 -> 0.00 GB, read 9.13 -> 6.37 GB, longest task 8 -> 9 s, peak JVM execution memory of a task 243 -> 243 MB.

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import operator
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass, replace
 from functools import reduce
@@ -19,6 +19,8 @@ _WORDS = tuple(f"_word_{n}" for n in range(8))
 _KEYS_PER_BLOCK = 32
 # Bounds the broadcast at 32 MB of bits. Beyond 16 million keys, more of the others pass.
 _MAX_BLOCKS = 1 << 19
+# Bounds the broadcast of keys that pass by mistake at about 10 MB of ids, Spark's usual limit.
+_MAX_SPARED_KEYS = 1 << 18
 
 
 @dataclass(frozen=True)
@@ -53,14 +55,19 @@ class KeyScreen:
         with materialized(self.blocks, "screen") as blocks:
             yield replace(self, blocks=blocks)
 
-    def split(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """Without a shuffle: the rows whose key may be listed, and the rest, with all null keys."""
+    def mark(self, rows: DataFrame, name: str) -> DataFrame:
+        """Without a shuffle, add column `name`: whether the key may be listed. Null never is."""
         hashed = F.xxhash64(self.key)
         in_block = _block(hashed, self.block_count) == F.col("_block")
         placed = rows.join(F.broadcast(self.blocks), in_block, "left")
         hits = (F.col(word).bitwiseAND(bit) != 0 for word, bit in _bits(hashed).items())
         passes = F.coalesce(reduce(operator.and_, hits, F.isnotnull(self.key)), F.lit(False))
-        passed, others = (placed.where(side).drop("_block", *_WORDS) for side in (passes, ~passes))
+        return placed.withColumn(name, passes).drop("_block", *_WORDS)
+
+    def split(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """Without a shuffle: the rows whose key may be listed, and the rest, with all null keys."""
+        marked, passes = self.mark(rows, "_passes"), F.col("_passes")
+        passed, others = (marked.where(side).drop("_passes") for side in (passes, ~passes))
         return passed, others
 
     def passing(self, rows: DataFrame) -> DataFrame:
@@ -68,25 +75,42 @@ class KeyScreen:
         return self.split(rows)[0]
 
 
+@dataclass(frozen=True)
+class KeyRemover:
+    """An exact test for listed keys: a screen, and the `spared` keys that pass it by mistake."""
+
+    screen: KeyScreen
+    spared: DataFrame
+    spared_count: int
+
+    def __call__(self, rows: DataFrame) -> DataFrame:
+        """The rows whose key is not listed."""
+        return self.mark(rows, "_listed").where(~F.col("_listed")).drop("_listed")
+
+    def mark(self, rows: DataFrame, name: str) -> DataFrame:
+        """Add column `name`: whether the key is listed. Null never is."""
+        key, spared = self.screen.key, self.spared.withColumn("_spared", F.lit(True))
+        if self.spared_count <= _MAX_SPARED_KEYS:
+            checked = lookup(self.screen.mark(rows, name), F.broadcast(spared), key)
+            return checked.withColumn(name, F.col(name) & F.isnull("_spared")).drop("_spared")
+        passed, others = self.screen.split(rows)
+        checked = lookup(passed, spared, key).withColumn(name, F.isnull("_spared")).drop("_spared")
+        return others.withColumn(name, F.lit(False)).union(checked)
+
+
 @contextmanager
-def key_remover(
-    keys: DataFrame, key: str, among: DataFrame
-) -> Iterator[Callable[[DataFrame], DataFrame]]:
+def key_remover(keys: DataFrame, key: str, among: DataFrame) -> Iterator[KeyRemover]:
     """An exact anti join with the stored `keys`, for any table whose keys are all in `among`.
 
     Only keys are shuffled to find those that pass the screen without being listed. They are
-    usually few enough for Spark to broadcast; if not, the rows that pass are shuffled too.
+    usually few enough to broadcast, and a table is then read once and not shuffled. If not, it
+    is read twice, so that only the rows that pass are shuffled.
     """
     with KeyScreen.of(keys, key).stored() as screen:
         passing = screen.passing(among.select(key)).distinct()
         unlisted = lookup(passing, keys.select(key), key, "left_anti")
         with materialized(unlisted, "unlisted") as spared:
-
-            def remove(rows: DataFrame) -> DataFrame:
-                passed, others = screen.split(rows)
-                return others.union(lookup(passed, spared, key, "left_semi"))
-
-            yield remove
+            yield KeyRemover(screen, spared, spared.count())
 
 
 def _block(hashed: Column, block_count: int) -> Column:

@@ -1,15 +1,14 @@
 """Erase accounts that are past their retention date from all three stored layers."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.functions.parsing import TEXT
-from starmart.operators.joins import lookup
 from starmart.operators.rows import stack
-from starmart.operators.screening import KeyScreen, key_remover
+from starmart.operators.screening import KeyRemover, key_remover
 from starmart.plans.history.landing import landed
 from starmart.sources.files import Journal
 from starmart.sources.parquet import make_room, move_files, overwrite_table, read_table
@@ -62,7 +61,7 @@ def erase_expired_accounts(spark: SparkSession, lake_dir: str, retention_date: s
 @contextmanager
 def _removers(
     spark: SparkSession, lake_dir: str, retention_date: str
-) -> Iterator[tuple[Callable[[DataFrame], DataFrame], ...]]:
+) -> Iterator[tuple[KeyRemover, KeyRemover]]:
     """Two functions, which drop the stored rows whose `_id` is an expired customer or order."""
 
     def stored_ids(*columns: str) -> DataFrame:
@@ -76,8 +75,8 @@ def _removers(
     accounts, orders = (read_table(spark, bronze_dir, n) for n in ("raw_customers", "raw_orders"))
     with (
         materialized(_expired_customers(accounts, orders, retention_date), "expired") as customers,
-        materialized(_expired_orders(orders, customers), "expired") as their_orders,
         key_remover(customers, "_id", stored_ids("customer_id", "customer_key")) as by_customer,
+        materialized(_expired_orders(orders, by_customer), "expired") as their_orders,
         key_remover(their_orders, "_id", stored_ids("order_id")) as by_order,
     ):
         yield by_customer, by_order
@@ -92,13 +91,11 @@ def _expired_customers(accounts: DataFrame, orders: DataFrame, retention_date: s
     )
 
 
-def _expired_orders(orders: DataFrame, expired_customers: DataFrame) -> DataFrame:
-    owners = orders.select("order_id", _id("customer_id"))
-    passed, others = KeyScreen.of(expired_customers, "_id").split(owners)
+def _expired_orders(orders: DataFrame, expired_customers: KeyRemover) -> DataFrame:
     return (
-        stack([lookup(passed, expired_customers, "_id"), others])
+        expired_customers.mark(orders.select("order_id", _id("customer_id")), "expired")
         .groupBy(_id("order_id"))
-        .agg(F.every(F.isnotnull("expired")).alias("expired"))
+        .agg(F.every("expired").alias("expired"))
         .where("expired")
     )
 

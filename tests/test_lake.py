@@ -16,7 +16,7 @@ from starmart.plans.silver.layer import load_silver
 from starmart.sources import parquet
 from starmart.sources.files import Journal
 from starmart.sources.parquet import overwrite_table, read_table
-from tests.compare import assert_same, largest_shuffle, rows, specified
+from tests.compare import assert_same, largest_shuffle, parquet_scans, rows, specified
 
 
 def test_an_empty_silver_table_leaves_the_warehouse_untouched(spark, odd_dir, tmp_path, caplog):
@@ -63,6 +63,31 @@ def test_a_stopped_erasure_is_finished_and_no_file_keeps_a_row(spark, tmp_path):
     assert len(stored) == 24 and "gone" not in stored
 
 
+def test_an_erasure_copies_each_table_in_one_scan(spark, tmp_path):
+    old, new = datetime(2023, 6, 1), datetime(2024, 6, 1)
+    orders, owners, landings = zip(
+        *[("repeated", "gone", old)] * 2,
+        ("shared", "gone", old),
+        ("shared", "kept", new),
+        ("ownerless", None, old),
+        (None, "gone", old),
+    )
+    for layer, name, column in PERSONAL_TABLES:
+        (tmp_path / layer).mkdir(exist_ok=True)
+        table = pa.table({column: owners, "order_id": orders, "landed_at": landings, "n": range(6)})
+        pq.write_table(table[: 0 if name == "reviews" else 6], tmp_path / layer / f"{name}.parquet")
+    with parquet_scans(spark) as scans:
+        report = rows(erase_expired_accounts(spark, str(tmp_path), "2024-01-01"))
+
+    full_scans = {name: count for (name, *columns), count in scans.items() if "n" in columns}
+    for layer, name, column in PERSONAL_TABLES:
+        kept = [] if name == "reviews" else [2, 3, 4, 5] if column == "order_id" else [3, 4]
+        stored = read_table(spark, f"{tmp_path}/{layer}", name)
+        assert sorted(row.n for row in stored.collect()) == kept
+        assert (layer, name, 6 - len(kept) if kept else 0, len(kept)) in report
+    assert full_scans == {name: 1 for _, name, _ in PERSONAL_TABLES}
+
+
 def test_an_erasure_too_large_to_broadcast_shuffles_no_whole_table(
     spark, tmp_path, configure, monkeypatch
 ):

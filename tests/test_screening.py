@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from starmart.operators import screening
 from starmart.operators.screening import KeyScreen, key_remover
-from tests.compare import assert_same
+from tests.compare import assert_same, physical_plan
 
 
 def test_every_listed_key_passes_and_few_others_do(spark):
@@ -24,3 +24,16 @@ def test_keys_are_removed_exactly_even_behind_a_full_screen(spark, monkeypatch,
     keys = table.where(listed)
     with key_remover(keys, "key", table) as remove:
         assert_same(remove(table), table.join(keys, "key", "left_anti").select(table.columns))
+
+
+@pytest.mark.usefixtures("many_tasks")
+@pytest.mark.parametrize("bound, is_shuffled", [(4_000, False), (10, True)])
+def test_spared_keys_are_broadcast_only_up_to_a_bound(spark, monkeypatch, bound, is_shuffled):
+    monkeypatch.setattr(screening, "_MAX_BLOCKS", 1)
+    monkeypatch.setattr(screening, "_MAX_SPARED_KEYS", bound)
+    table = spark.range(9_000).withColumn("key", F.nullif(F.hex(F.col("id") % 4_000), F.lit("0")))
+    is_listed = F.expr("id % 2 = 0 AND key IS NOT NULL")
+    with key_remover(table.where("id % 2 = 0"), "key", table) as remove:
+        assert ("SortMergeJoin" in physical_plan(remove(table))) == is_shuffled
+        assert_same(remove(table), table.where(~is_listed))
+        assert_same(remove.mark(table, "listed"), table.withColumn("listed", is_listed))
