@@ -210,7 +210,8 @@ def _join_lines(text: DataFrame) -> DataFrame:
     never_closed = F.isnull(F.lead("offset").over(in_file)) & (F.col("end") == _INSIDE)
     failure = F.raise_error(F.concat("file", F.lit(" ends inside a quoted field")))
     earlier = F.when(never_closed, failure).otherwise(F.sum("own").over(in_file) - F.col("own"))
-    splits = splits.select(*_SPLIT, "start", earlier.alias("earlier"))
+    # Stored because both branches below use it, and so that Spark sees how small it is.
+    splits = materialize(splits.select(*_SPLIT, "start", earlier.alias("earlier")), "splits")
     placed = lines.where("NOT is_record").join(splits, _SPLIT)
 
     start = F.col("start")

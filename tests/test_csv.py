@@ -14,7 +14,7 @@ from pyspark.sql import types as T
 from starmart.operators.quality import column_types
 from starmart.operators.schema import MissingColumnsError
 from starmart.sources.csv import read_csv, write_csv
-from tests.compare import assert_same, rows
+from tests.compare import assert_same, parquet_scans, rows
 from tests.marketplace import COMMENTS, csv_text
 
 TEXTS = [*filter(None, COMMENTS), "\n", '"\n"', "a\n\nb", "#1", "lone\rreturn", " ", "x\n" * 900]
@@ -140,6 +140,13 @@ def test_only_lines_in_doubt_are_regrouped(spark, read):
     assert table.count() == 1_001 and regrouped.count() < 5
 
 
+def test_the_splits_of_a_file_are_chained_once(spark, read):
+    with parquet_scans(spark) as scans:
+        table = read("n,text\n" + '1,"two\nlines"\n' * 2 + "\n2,\n")
+    assert sum(count for columns, count in scans.items() if "ends_batch" in columns) == 1
+    assert rows(table) == [(1, "two\nlines"), (1, "two\nlines"), (2, None)]
+
+
 def test_a_record_like_the_header_counts_for_the_types(read):
     assert rows(read("a,7\n1,2\na,7\n")) == [("1", 2), ("a", 7)]
 
