Count all tables together before and after an erasure

Symptom: expired_account_erasure opened and counted its twelve tables one by one, in dozens of short jobs that each waited for the last.
Evidence: On 0.01 GB the query ran 210 stages with 46 exchanges; 48 of the stages only counted one of those tables.
Fix: The tables are opened once for all steps. One aggregate counts them before the erasure, and one counts them as stored afterwards.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1692 -> 1361 s, shuffle 3.56 -> 3.49 GB, spill 0.00 -> 0.00 GB, read 9.19 -> 6.41 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 243 -> 243 MB; at 6 GB of input CPU 6012 -> 5610 s, shuffle 21.21 -> 20.79 GB, spill 0.00 -> 0.00 GB, read 55.55 -> 38.64 GB, longest task 16 -> 21 s, peak JVM execution memory of a task 470 -> 470 MB; with hot keys, at 1 GB of input CPU 1362 -> 1444 s, shuffle 3.55 -> 3.48 GB, spill 0.00 -> 0.00 GB, read 9.13 -> 6.37 GB, longest task 8 -> 9 s, peak JVM execution memory of a task 243 -> 243 MB.

@@ -1,12 +1,13 @@
 """Erase accounts that are past their retention date from all three stored layers."""
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.functions.parsing import TEXT
+from starmart.operators.quality import key_counts
 from starmart.operators.rows import stack
 from starmart.operators.screening import KeyRemover, key_remover
 from starmart.plans.history.landing import landed
@@ -41,38 +42,50 @@ def erase_expired_accounts(spark: SparkSession, lake_dir: str, retention_date: s
     """
     swap = _Swap(spark, lake_dir)
     swap.finish()
-    with _removers(spark, lake_dir, retention_date) as (remove_customers, remove_orders):
-
-        def erase(layer: str, name: str, column: str) -> DataFrame:
-            stored = read_table(spark, f"{lake_dir}/{layer}", name)
+    stored = _open_tables(spark, lake_dir)
+    before = _count_rows(stored)
+    with _removers(stored, retention_date) as (remove_customers, remove_orders):
+        for layer, name, column in PERSONAL_TABLES:
             remove = remove_orders if column == "order_id" else remove_customers
-            keyed, before = stored.withColumn("_id", _id(column)), stored.count()
-            kept = swap.replace(layer, name, remove(keyed).drop("_id"))
-            return spark.range(1).select(
-                F.lit(layer).alias("layer"),
-                F.lit(name).alias("table_name"),
-                F.lit(before - kept).cast("long").alias("rows_deleted"),
-                F.lit(kept).cast("long").alias("rows_kept"),
-            )
+            keyed = stored[name].withColumn("_id", _id(column))
+            swap.replace(layer, name, remove(keyed).drop("_id"))
+    kept = _count_rows(_open_tables(spark, lake_dir))
+    return stack(
+        spark.range(1).select(
+            F.lit(layer).alias("layer"),
+            F.lit(name).alias("table_name"),
+            F.lit(before[name] - kept[name]).cast("long").alias("rows_deleted"),
+            F.lit(kept[name]).cast("long").alias("rows_kept"),
+        )
+        for layer, name, _ in PERSONAL_TABLES
+    )
+
+
+def _open_tables(spark: SparkSession, lake_dir: str) -> dict[str, DataFrame]:
+    return {
+        name: read_table(spark, f"{lake_dir}/{layer}", name) for layer, name, _ in PERSONAL_TABLES
+    }
+
 
-        return stack(erase(*table) for table in PERSONAL_TABLES)
+def _count_rows(tables: Mapping[str, DataFrame]) -> dict[str, int]:
+    """The rows of each table, from one aggregate over them all that reads no column."""
+    return key_counts(tables).collect()[0].asDict()
 
 
 @contextmanager
 def _removers(
-    spark: SparkSession, lake_dir: str, retention_date: str
+    stored: Mapping[str, DataFrame], retention_date: str
 ) -> Iterator[tuple[KeyRemover, KeyRemover]]:
     """Two functions, which drop the stored rows whose `_id` is an expired customer or order."""
 
     def stored_ids(*columns: str) -> DataFrame:
         return stack(
-            read_table(spark, f"{lake_dir}/{layer}", name).select(_id(column))
-            for layer, name, column in PERSONAL_TABLES
+            stored[name].select(_id(column))
+            for _, name, column in PERSONAL_TABLES
             if column in columns
         )
 
-    bronze_dir = f"{lake_dir}/bronze"
-    accounts, orders = (read_table(spark, bronze_dir, n) for n in ("raw_customers", "raw_orders"))
+    accounts, orders = stored["raw_customers"], stored["raw_orders"]
     with (
         materialized(_expired_customers(accounts, orders, retention_date), "expired") as customers,
         key_remover(customers, "_id", stored_ids("customer_id", "customer_key")) as by_customer,
@@ -111,12 +124,11 @@ class _Swap:
         self._spark, self._lake_dir, self._staging_dir = spark, lake_dir, f"{lake_dir}/erasure"
         self._journal = Journal(spark, f"{self._staging_dir}/_progress")
 
-    def replace(self, layer: str, name: str, rows: DataFrame) -> int:
-        """Replace a table by rows that may come from it, and count what it then holds."""
+    def replace(self, layer: str, name: str, rows: DataFrame) -> None:
+        """Replace a table by rows that may come from it."""
         overwrite_table(rows, self._staging_dir, name)
         self._journal.append({"layer": layer, "name": name, "step": "staged"})
         self.finish()
-        return read_table(self._spark, f"{self._lake_dir}/{layer}", name).count()
 
     def finish(self) -> None:
         """Take the steps that the last replacement has left."""

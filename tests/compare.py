@@ -51,7 +51,16 @@ def largest_shuffle(df: DataFrame) -> float:
 @contextmanager
 def parquet_scans(spark: SparkSession) -> Iterator[Counter]:
     """After the block, how often its queries scanned each folder, by name and columns read."""
-    store, scans = spark._jsparkSession.sharedState().statusStore(), Counter()
+    scans = Counter()
+    with parquet_scans_by_query(spark) as queries:
+        yield scans
+    scans.update(scan for query in queries for scan in query)
+
+
+@contextmanager
+def parquet_scans_by_query(spark: SparkSession) -> Iterator[list[list[tuple[str, ...]]]]:
+    """After the block, the scans of each of its queries: the folder's name, then the columns."""
+    store, queries = spark._jsparkSession.sharedState().statusStore(), []
 
     def last_query() -> int:
         spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
@@ -62,15 +71,16 @@ def parquet_scans(spark: SparkSession) -> Iterator[Counter]:
     length, first = spark.conf.get(setting), last_query() + 1
     spark.conf.set(setting, "2000")
     try:
-        yield scans
+        yield queries
     finally:
         spark.conf.set(setting, length)
     scan = r"FileScan parquet \[(.*?)\].* Location: [^\]]*/([^/\]]+)\]"
     for query in range(first, last_query() + 1):
-        nodes = store.planGraph(query).allNodes()
+        nodes, scans = store.planGraph(query).allNodes(), []
         for n in range(nodes.size()):
             if found := re.match(scan, nodes.apply(n).desc()):
-                scans[found[2].removesuffix(".parquet"), *re.findall(r"(\w+)#", found[1])] += 1
+                scans.append((found[2].removesuffix(".parquet"), *re.findall(r"(\w+)#", found[1])))
+        queries.append(scans)
 
 
 def assert_same(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:

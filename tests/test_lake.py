@@ -16,7 +16,14 @@ from starmart.plans.silver.layer import load_silver
 from starmart.sources import parquet
 from starmart.sources.files import Journal
 from starmart.sources.parquet import overwrite_table, read_table
-from tests.compare import assert_same, largest_shuffle, parquet_scans, rows, specified
+from tests.compare import (
+    assert_same,
+    largest_shuffle,
+    parquet_scans,
+    parquet_scans_by_query,
+    rows,
+    specified,
+)
 
 
 def test_an_empty_silver_table_leaves_the_warehouse_untouched(spark, odd_dir, tmp_path, caplog):
@@ -88,6 +95,20 @@ def test_an_erasure_copies_each_table_in_one_scan(spark, tmp_path):
     assert full_scans == {name: 1 for _, name, _ in PERSONAL_TABLES}
 
 
+def test_an_erasure_counts_all_tables_together_before_and_after(spark, tmp_path):
+    for layer, name, column in PERSONAL_TABLES:
+        (tmp_path / layer).mkdir(exist_ok=True)
+        row = {"order_id": "gone", column: "gone", "landed_at": datetime(2023, 6, 1)}
+        pq.write_table(pa.Table.from_pylist([row]), tmp_path / layer / f"{name}.parquet")
+    with parquet_scans_by_query(spark) as queries:
+        report = erase_expired_accounts(spark, str(tmp_path), "2024-01-01")
+
+    assert rows(report.select("rows_deleted", "rows_kept")) == [(1, 0)] * 12
+    without_columns = {(name,) for _, name, _ in PERSONAL_TABLES}
+    counted = [len(without_columns.intersection(scans)) for scans in queries]
+    assert list(filter(None, counted)) == [12, 12]
+
+
 def test_an_erasure_too_large_to_broadcast_shuffles_no_whole_table(
     spark, tmp_path, configure, monkeypatch
 ):
