@@ -6,7 +6,9 @@ from unittest.mock import Mock
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
+from starmart.operators import screening
 from starmart.plans import erasure
 from starmart.plans.bronze.archive import archive_load, replay_fact
 from starmart.plans.erasure import PERSONAL_TABLES, erase_expired_accounts
@@ -70,7 +72,9 @@ def test_a_stopped_erasure_is_finished_and_no_file_keeps_a_row(spark, tmp_path):
     assert len(stored) == 24 and "gone" not in stored
 
 
-def test_an_erasure_copies_each_table_in_one_scan(spark, tmp_path):
+def test_an_erasure_copies_each_table_in_one_scan(spark, tmp_path, monkeypatch):
+    # All keys share their bits, so some pass the screen by mistake, as they do in large tables.
+    monkeypatch.setattr(screening, "_bits", lambda _: dict.fromkeys(screening._WORDS, F.lit(1)))
     old, new = datetime(2023, 6, 1), datetime(2024, 6, 1)
     orders, owners, landings = zip(
         *[("repeated", "gone", old)] * 2,
